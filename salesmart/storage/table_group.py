@@ -1,0 +1,156 @@
+"""Parquet tables that incremental jobs change together, batch by batch.
+
+A batch writes only the rows it changes, into new folders, and then adds one small JSON file that
+lists the folders of every table. Until that file exists the batch is invisible, so a stop never
+leaves half a batch. Reading is a scan plus an anti join against the keys that later batches
+replaced; the large, unchanged part of a table is neither rewritten nor shuffled by a small batch.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from salesmart.operators.joins import lookup_join
+from salesmart.session import run_together
+from salesmart.storage.folders import Folder
+
+# Stored with each row: its commit, whether it is data, and whether it ends its key's older rows.
+_VERSION, _IS_DATA, _REPLACES = "_version", "_is_data", "_replaces"
+
+
+@dataclass(frozen=True)
+class Change:
+    """What one batch does to one table. Made by ``overwrite``, ``append`` and ``upsert``."""
+
+    rows: DataFrame
+    key: Sequence[str] = ()
+    starts_afresh: bool = False
+
+
+def overwrite(rows: DataFrame) -> Change:
+    """The table becomes exactly these rows."""
+    return Change(_marked(rows, True, False), starts_afresh=True)
+
+
+def append(rows: DataFrame, removing: DataFrame | None = None) -> Change:
+    """Add rows, after removing the stored ones that match the key columns of ``removing``."""
+    added = _marked(rows, True, False)
+    if removing is None:
+        return Change(added)
+    removed = _marked(removing, False, True)
+    return Change(added.unionByName(removed, allowMissingColumns=True), removing.columns)
+
+
+def upsert(rows: DataFrame, key: Sequence[str], delete_flag: str | None = None) -> Change:
+    """Insert or replace by key. A row whose ``delete_flag`` column is true deletes its key."""
+    if delete_flag is None:
+        return Change(_marked(rows, True, True), key)
+    return Change(_marked(rows, ~F.col(delete_flag), True).drop(delete_flag), key)
+
+
+def _marked(rows: DataFrame, is_data: Column | bool, replaces: bool) -> DataFrame:
+    return rows.withColumns({_IS_DATA: F.lit(is_data), _REPLACES: F.lit(replaces)})
+
+
+class TableGroup:
+    """The tables in one folder, as of its latest commit. One writer at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+        self._commits = Folder(spark, f"{folder}/commits")
+        latest = max((name for name in self._commits.names() if name.endswith(".json")), default="")
+        self._state = {"version": 0, "stream_batch": -1, "tables": {}}
+        if latest:
+            self._state = json.loads(self._commits.read_text(latest))
+
+    @property
+    def stream_batch(self) -> int:
+        """The id of the last micro-batch that was committed here, or -1."""
+        return self._state["stream_batch"]
+
+    def has(self, name: str) -> bool:
+        return name in self._state["tables"]
+
+    def read(self, name: str) -> DataFrame:
+        table = self._state["tables"][name]
+        rows = self._scan(table, table["parts"]).where(_IS_DATA)
+        if table["replacing_parts"]:
+            replaced = (
+                self._scan(table, table["replacing_parts"])
+                .where(_REPLACES)
+                .groupBy(*table["key"])
+                .agg(F.max(_VERSION).alias("_replaced_in"))
+            )
+            rows = lookup_join(rows, replaced, table["key"])
+            rows = rows.where(f"({_VERSION} < _replaced_in) IS NOT TRUE")
+        columns = [field["name"] for field in table["schema"]["fields"]]
+        return rows.select(*columns).drop(_VERSION, _IS_DATA, _REPLACES)
+
+    def read_matching(self, name: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows whose key occurs in the batch.
+
+        The batch's range of the first key column reaches the scan, so that row groups outside it
+        are skipped: with ids that grow over time, most of the history is never read.
+        """
+        low, high = batch.agg(F.min(key[0]), F.max(key[0])).first()
+        in_range = self.read(name).where(F.col(key[0]).between(F.lit(low), F.lit(high)))
+        return lookup_join(in_range, batch.select(*key).distinct(), key, "left_semi")
+
+    def commit(self, changes: Mapping[str, Change], stream_batch: int | None = None) -> None:
+        """Apply the changes to their tables, all or none."""
+        version = self._state["version"] + 1
+        writes = [partial(self._write, name, change, version) for name, change in changes.items()]
+        written = dict(zip(changes, run_together(self.spark, *writes)))
+        state = {
+            "version": version,
+            "stream_batch": self.stream_batch if stream_batch is None else stream_batch,
+            "tables": {**self._state["tables"], **written},
+        }
+        self._commits.add_text(f"{version:012d}.json", json.dumps(state))
+        self._state = state
+
+    def compact(self, max_parts: int = 64) -> None:
+        """Rewrite each table that has gathered more than ``max_parts`` batches as a single one."""
+        tables = self._state["tables"]
+        scattered = [name for name in tables if len(tables[name]["parts"]) > max_parts]
+        if scattered:
+            self.commit({name: overwrite(self.read(name)) for name in scattered})
+
+    def unused_folders(self) -> list[str]:
+        """What compaction and stopped batches left behind, for a retention job to remove."""
+        return [
+            f"{self.folder}/{name}/{part}"
+            for name, table in self._state["tables"].items()
+            for part in Folder(self.spark, f"{self.folder}/{name}").names()
+            if f"{name}/{part}" not in table["parts"]
+        ]
+
+    def _write(self, name: str, change: Change, version: int) -> dict:
+        """Write one table's change to a new folder and return the table's new description."""
+        earlier = {"parts": [], "replacing_parts": [], "key": []}
+        if self.has(name) and not change.starts_afresh:
+            earlier = self._state["tables"][name]
+        if change.key and earlier["key"] not in ([], list(change.key)):
+            raise ValueError(f"{name} is keyed by {earlier['key']}, not by {list(change.key)}")
+        part = f"{name}/{version:012d}-{uuid4().hex[:12]}"
+        rows = change.rows.withColumn(_VERSION, F.lit(version))
+        rows.write.parquet(f"{self.folder}/{part}")
+        return {
+            "schema": rows.schema.jsonValue(),
+            "key": list(change.key) or earlier["key"],
+            "parts": [*earlier["parts"], part],
+            "replacing_parts": earlier["replacing_parts"] + ([part] if change.key else []),
+        }
+
+    def _scan(self, table: dict, parts: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
+        return reader.parquet(*[f"{self.folder}/{part}" for part in parts])

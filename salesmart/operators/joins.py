@@ -36,6 +36,17 @@ def _hide_partitioning(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.greatest(name, name) for name in key})
 
 
+def matching_rows(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in a batch.
+
+    The batch's range of keys reaches the scan, so that row groups outside it are skipped: with ids
+    that grow over time, most of the history is never read.
+    """
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    in_range = history.where(F.col(key).between(F.lit(low), F.lit(high)))
+    return lookup_join(in_range, batch.select(key).distinct(), key, "left_semi")
+
+
 def sized_lookup(
     lookup: DataFrame, size: LookupSize, limit_bytes: int = BROADCAST_LIMIT_BYTES
 ) -> DataFrame:

@@ -59,7 +59,7 @@ def clean_customer_records(
         {
             "customer_id": F.upper("customer_id"),
             "customer_name_raw": F.col("customer_name"),
-            "customer_name": F.regexp_replace(name, r"\A\z", text.UNKNOWN),
+            "customer_name": text.or_unknown(F.nullif(name, F.lit(""))),
             "email": F.lower("email"),
             "phone": text.null_if_in("phone", policy.phone_placeholders),
             "postal_code": text.restore_code("postal_code", policy.postal_width, pad_when),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,11 +80,12 @@ def enrich_lines(
     *,
     lookup_size: LookupSize = "auto",
     match_needs_category: bool = True,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One enriched row per clean line; what a lookup lacks reads 'Unknown'.
 
     A listed product without a category counts as MISSING, since no report can place it, unless
-    ``match_needs_category`` is false.
+    ``match_needs_category`` is false. The columns in ``keep`` pass through unchanged.
     """
     joined = with_product(with_customer(lines, customers, lookup_size), products, lookup_size)
     product_found = "product_has_category" if match_needs_category else "product_is_listed"
@@ -91,7 +94,7 @@ def enrich_lines(
             "customer_lookup_status": _status("customer_is_listed"),
             "product_lookup_status": _status(product_found),
         }
-    ).select(*ENRICHED_COLUMNS)
+    ).select(*ENRICHED_COLUMNS, *keep)
 
 
 def _status(found: str) -> Column:

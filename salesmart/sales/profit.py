@@ -45,6 +45,10 @@ class Report:
     keys: tuple[str, ...]
     highest_first: bool = False
 
+    @property
+    def view(self) -> str:
+        return f"profit_by_{self.name}"
+
     def totals(self, profits: DataFrame) -> DataFrame:
         """The report's rows, unsorted, from any table with its keys and ``total_profit``."""
         return profits.groupBy(*self.keys).agg(F.expr(_REPORT_TOTAL))

@@ -38,6 +38,10 @@ class SourceSpec:
     def raw_table(self) -> str:
         return f"{self.name}_raw"
 
+    @property
+    def receipts_table(self) -> str:
+        return f"{self.name}_receipts"
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

@@ -22,6 +22,9 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def create(self) -> None:
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The names of its entries; none if the folder is absent."""
         if not self.exists():

@@ -95,16 +95,6 @@ class TableGroup:
         columns = [field["name"] for field in table["schema"]["fields"]]
         return rows.select(*columns).drop(_VERSION, _IS_DATA, _REPLACES)
 
-    def read_matching(self, name: str, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The stored rows whose key occurs in the batch.
-
-        The batch's range of the first key column reaches the scan, so that row groups outside it
-        are skipped: with ids that grow over time, most of the history is never read.
-        """
-        low, high = batch.agg(F.min(key[0]), F.max(key[0])).first()
-        in_range = self.read(name).where(F.col(key[0]).between(F.lit(low), F.lit(high)))
-        return lookup_join(in_range, batch.select(*key).distinct(), key, "left_semi")
-
     def commit(self, changes: Mapping[str, Change], stream_batch: int | None = None) -> None:
         """Apply the changes to their tables, all or none."""
         version = self._state["version"] + 1

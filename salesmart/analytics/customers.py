@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import MONEY_TOTAL, money_sum, ratio
 from salesmart.functions.text import or_unknown
+from salesmart.operators.broadcasts import sized_lookup
 from salesmart.operators.joins import lookup_join
 from salesmart.operators.ranking import running_totals
 from salesmart.sales.enrichment import with_customer
@@ -87,7 +88,8 @@ def profit_concentration(by_customer: DataFrame) -> DataFrame:
 
 def territory_profit(lines: DataFrame, customers: DataFrame) -> DataFrame:
     """Business and margin per year, country, region, state and segment."""
-    located = lookup_join(lines, customers.select("customer_id", *_TERRITORY), "customer_id")
+    territories = sized_lookup(customers.select("customer_id", *_TERRITORY))
+    located = lookup_join(lines, territories, "customer_id")
     return (
         located.groupBy("order_year", *[or_unknown(name).alias(name) for name in _TERRITORY])
         .agg(

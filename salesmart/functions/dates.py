@@ -13,12 +13,12 @@ from salesmart.functions.text import matches
 DAY_MONTH_YEAR = "d/M/yyyy"
 
 # The digits that each field of a date format stands for. The calendar has no year 0.
-_FIELD_DIGITS = {
-    "d": "[0-9]{1,2}",
-    "dd": "[0-9]{2}",
-    "M": "[0-9]{1,2}",
-    "MM": "[0-9]{2}",
-    "yyyy": "(?!0000)[0-9]{4}",
+_FIELDS = {
+    "d": "(?<day>[0-9]{1,2})",
+    "dd": "(?<day>[0-9]{2})",
+    "M": "(?<month>[0-9]{1,2})",
+    "MM": "(?<month>[0-9]{2})",
+    "yyyy": "(?!0000)(?<year>[0-9]{4})",
 }
 _SECONDS_PER_DAY = 86_400
 
@@ -26,19 +26,22 @@ _SECONDS_PER_DAY = 86_400
 def parse_date(text: Column | str, formats: Sequence[str] = (DAY_MONTH_YEAR,)) -> Column:
     """The date under the first numeric format that fits exactly, or null.
 
-    Spark alone would also take '001/2/+12017', so the shape is checked first. That also spares
-    the parser an exception for most bad values.
+    The digits are put in ISO order and cast. Spark's own format parser takes nearly twice as long,
+    and would also accept '001/2/+12017'.
     """
-    attempts = [F.when(matches(text, _shape(form)), F.try_to_date(text, form)) for form in formats]
-    return F.coalesce(*attempts)
+    in_iso_order = [
+        F.regexp_replace(text, rf"(?s)\A(?:{_shape(form)}|.*)\z", "${year}-${month}-${day}")
+        for form in formats
+    ]
+    return F.coalesce(*[written.try_cast("date") for written in in_iso_order])
 
 
 def _shape(date_format: str) -> str:
     pieces = [run.group() for run in re.finditer(r"(.)\1*", date_format)]
-    unknown = [piece for piece in pieces if piece.isalpha() and piece not in _FIELD_DIGITS]
-    if unknown:
-        raise ValueError(f"Unsupported fields in date format {date_format}: {', '.join(unknown)}")
-    return "".join(_FIELD_DIGITS.get(piece, re.escape(piece)) for piece in pieces)
+    fields = [piece for piece in pieces if piece.isalpha()]
+    if sorted(field[0] for field in fields) != ["M", "d", "y"] or set(fields) - set(_FIELDS):
+        raise ValueError(f"A date format takes d or dd, M or MM, and yyyy, unlike {date_format!r}")
+    return "".join(_FIELDS.get(piece, re.escape(piece)) for piece in pieces)
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -56,18 +56,23 @@ def consolidate(
     ``least`` maps output names to the columns whose least value they take. Each of ``varieties``
     gets ``<name>_count`` (distinct values), each of ``ranges`` gets ``min_<name>`` and
     ``max_<name>``, and each of ``conflicts`` gets ``<name>_conflict_flag``. ``copies`` says how
-    many records a row stands for. The flags compare extremes instead of counting, so a reader
-    that needs no counts gets a plan with a single shuffle.
+    many records a row stands for.
+
+    Distinct counts copy every row once per column, so they get an aggregate of their own, which
+    stays hash-based and which Spark drops from the plan of any reader that ignores them.
     """
-    measures = [F.min(source).alias(name) for name, source in least.items()]
-    measures.append(_record_count(copies).alias("source_record_count"))
-    measures += [F.count_distinct(name).alias(f"{name}_count") for name in varieties]
+    leading = [F.min(source).alias(name) for name, source in least.items()]
+    leading.append(_record_count(copies).alias("source_record_count"))
+    trailing = {}
     for name in ranges:
-        measures += [F.min(name).alias(f"min_{name}"), F.max(name).alias(f"max_{name}")]
-    measures += [
-        (~F.min(name).eqNullSafe(F.max(name))).alias(f"{name}_conflict_flag") for name in conflicts
-    ]
-    return rows.groupBy(*key).agg(*measures)
+        trailing.update({f"min_{name}": F.min(name), f"max_{name}": F.max(name)})
+    for name in conflicts:
+        trailing[f"{name}_conflict_flag"] = ~F.min(name).eqNullSafe(F.max(name))
+    groups = rows.groupBy(*key)
+    extremes = groups.agg(*leading, *[value.alias(name) for name, value in trailing.items()])
+    counts = groups.agg(*[F.count_distinct(name).alias(f"{name}_count") for name in varieties])
+    joined = extremes.join(counts, list(key), "left")
+    return joined.select(*joined.drop(*trailing).columns, *trailing)
 
 
 def _record_count(copies: str | None) -> Column:

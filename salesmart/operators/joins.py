@@ -2,20 +2,11 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
-LookupSize = Literal["auto", "small", "large"]
-
-BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
-_BYTES_PER_VALUE = 16
-
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "left"
@@ -47,32 +38,6 @@ def matching_rows(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return lookup_join(in_range, batch.select(key).distinct(), key, "left_semi")
 
 
-def sized_lookup(
-    lookup: DataFrame, size: LookupSize, limit_bytes: int = BROADCAST_LIMIT_BYTES
-) -> DataFrame:
-    """Apply what the caller says about a lookup's size. It never changes a join's result.
-
-    'auto' leaves the choice to Spark's statistics and 'large' rules out a broadcast. 'small' is
-    verified: the lookup is measured, and shuffled after all if it exceeds ``limit_bytes``.
-    """
-    if size == "auto":
-        return lookup
-    if size == "small":
-        measured = _size_in_bytes(lookup)
-        if measured <= limit_bytes:
-            return F.broadcast(lookup)
-        log.warning("A lookup declared small holds %d bytes and is not broadcast", measured)
-    elif size != "large":
-        raise ValueError(f"Lookup size must be auto, small or large, not {size!r}")
-    return lookup.hint("merge")
-
-
-def _size_in_bytes(rows: DataFrame) -> int:
-    text = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
-    width = F.octet_length(text) + _BYTES_PER_VALUE * len(rows.columns)
-    return rows.agg(F.sum(width)).first()[0] or 0
-
-
 def as_of_join(facts: DataFrame, versions: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """Give each fact the ``value`` that held for its key on its day, and the key's first one.
 

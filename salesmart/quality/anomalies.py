@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import money_sum, ratio
+from salesmart.operators.broadcasts import sized_lookup
 from salesmart.operators.dedup import repeated_keys
 from salesmart.operators.joins import lookup_join
 from salesmart.operators.ranking import exact_quantiles
@@ -45,8 +46,9 @@ def mispriced_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
         """CASE WHEN price + 0.01 < quantity * min_unit_price THEN 'BELOW'
                 WHEN price - 0.01 > quantity * max_unit_price THEN 'ABOVE' END"""
     )
+    prices = sized_lookup(products.select("product_id", *price_range))
     return (
-        lookup_join(lines, products.select("product_id", *price_range), "product_id", "inner")
+        lookup_join(lines, prices, "product_id", "inner")
         .select("row_id", "product_id", "quantity", "price", *price_range, direction.alias("direction"))
         .where("direction IS NOT NULL")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import count_sum, money_sum
 from salesmart.functions.text import business_key, stripped
+from salesmart.operators.broadcasts import sized_lookup
 from salesmart.operators.checks import CheckFailed, control_totals, key_report, labelled_union
 from salesmart.operators.joins import lookup_join
 from salesmart.operators.rules import split_valid
@@ -101,7 +102,8 @@ def measure_fanout(
 ) -> DataFrame:
     """How far joining every record would inflate lines and profit, computed without doing so."""
     for key, records in (("customer_id", customer_records), ("product_id", product_records)):
-        lines = lookup_join(lines, records.groupBy(key).agg(F.count("*").alias(f"{key}_rows")), key)
+        counts = records.groupBy(key).agg(F.count("*").alias(f"{key}_rows"))
+        lines = lookup_join(lines, sized_lookup(counts), key)
     by_factors = lines.groupBy(
         F.coalesce("customer_id_rows", F.lit(1)).alias("customers"),
         F.coalesce("product_id_rows", F.lit(1)).alias("products"),

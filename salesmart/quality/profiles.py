@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import text
 from salesmart.functions.numbers import count_sum, money_sum
+from salesmart.operators.broadcasts import sized_lookup
 from salesmart.operators.joins import lookup_join
 from salesmart.sales.products import clean_product_records
 from salesmart.sources.specs import CUSTOMERS
@@ -64,7 +65,7 @@ def profile_orders(typed: DataFrame, customers: DataFrame, products: DataFrame)
     coverage = []
     for kind, lookup in (("product", products), ("customer", customers)):
         key, listed = f"{kind}_id", f"{kind}_listed"
-        typed = lookup_join(typed, lookup.select(key, F.lit(True).alias(listed)), key)
+        typed = lookup_join(typed, sized_lookup(lookup.select(key, F.lit(True).alias(listed))), key)
         unlisted = F.when((F.col(key) != "") & F.col(listed).isNull(), F.col(key))
         coverage.append(F.count_distinct(unlisted).alias(f"unlisted_{kind}_ids"))
         coverage.append(F.count(unlisted).alias(f"unlisted_{kind}_lines"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import utc_date
 from salesmart.functions.numbers import ratio
 from salesmart.functions.text import UNKNOWN, is_filled, null_if_in, or_unknown
+from salesmart.operators.broadcasts import sized_lookup
 from salesmart.operators.joins import lookup_join
 from salesmart.sales.customers import DETAILS
 from salesmart.sales.enrichment import with_customer, with_product
@@ -48,7 +49,8 @@ def lines_ahead_of_product(lines: DataFrame, product_records: DataFrame) -> Data
         or_unknown(F.min("sub_category")).alias("product_sub_category"),
         utc_date(F.min("ingested_at")).alias("first_load"),
     )
-    placed = lookup_join(lines, products.where("product_category IS NOT NULL"), "product_id", "inner")
+    categorised = sized_lookup(products.where("product_category IS NOT NULL"))
+    placed = lookup_join(lines, categorised, "product_id", "inner")
     return placed.select(
         "row_id",
         "product_id",

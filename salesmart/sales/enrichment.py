@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import or_unknown
+from salesmart.operators.broadcasts import LookupSize, sized_lookup
 from salesmart.operators.checks import require_unique_key
-from salesmart.operators.joins import LookupSize, lookup_join, sized_lookup
+from salesmart.operators.joins import lookup_join
 from salesmart.session import run_together
 
 ENRICHED_COLUMNS = (

@@ -17,6 +17,7 @@ from pyspark.sql.types import DataType, IntegerType, LongType
 from salesmart.functions.dates import DAY_MONTH_YEAR, parse_date
 from salesmart.functions.numbers import FINE_MONEY, FRACTION, MONEY, to_number
 from salesmart.functions.text import business_key, stripped
+from salesmart.operators.broadcasts import sized_lookup
 from salesmart.operators.dedup import repeated_keys
 from salesmart.operators.joins import lookup_join
 from salesmart.operators.rules import IS_VALID, Rule, apply_rules, passes
@@ -79,9 +80,9 @@ def _number(raw: DataFrame, name: str, target: DataType) -> Column:
 
 
 def repeated_row_ids(raw: DataFrame) -> DataFrame:
-    """The row ids that more than one raw line claims."""
+    """The row ids that more than one raw line claims, ready to be joined to the lines."""
     raw = ORDERS.conform(raw)
-    return repeated_keys(raw.select(_number(raw, "row_id", LongType())), "row_id")
+    return sized_lookup(repeated_keys(raw.select(_number(raw, "row_id", LongType())), "row_id"))
 
 
 def judge_lines(lines: DataFrame, repeated: DataFrame) -> DataFrame:

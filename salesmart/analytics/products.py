@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.numbers import money_sum, ratio
 from salesmart.operators.baskets import frequent_pairs
 from salesmart.operators.joins import lookup_join
-from salesmart.storage.folders import materialize
+from salesmart.storage.scratch import materialize
 
 _DRILL_DOWN = ("order_year", "product_category", "product_sub_category")
 

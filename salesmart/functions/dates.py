@@ -8,17 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesmart.functions.text import matches
+from salesmart.functions.text import as_column, matches
 
 DAY_MONTH_YEAR = "d/M/yyyy"
 
 # The digits that each field of a date format stands for. The calendar has no year 0.
 _FIELDS = {
-    "d": "(?<day>[0-9]{1,2})",
-    "dd": "(?<day>[0-9]{2})",
-    "M": "(?<month>[0-9]{1,2})",
-    "MM": "(?<month>[0-9]{2})",
-    "yyyy": "(?!0000)(?<year>[0-9]{4})",
+    "d": "[0-9]{1,2}",
+    "dd": "[0-9]{2}",
+    "M": "[0-9]{1,2}",
+    "MM": "[0-9]{2}",
+    "yyyy": "(?!0000)[0-9]{4}",
 }
 _SECONDS_PER_DAY = 86_400
 
@@ -26,22 +26,25 @@ _SECONDS_PER_DAY = 86_400
 def parse_date(text: Column | str, formats: Sequence[str] = (DAY_MONTH_YEAR,)) -> Column:
     """The date under the first numeric format that fits exactly, or null.
 
-    The digits are put in ISO order and cast. Spark's own format parser takes nearly twice as long,
-    and would also accept '001/2/+12017'.
+    The digits are put in ISO order and cast. Spark's own format parser is slower, depends on the
+    session's parser policy, and would also accept '001/2/+12017'.
     """
-    in_iso_order = [
-        F.regexp_replace(text, rf"(?s)\A(?:{_shape(form)}|.*)\z", "${year}-${month}-${day}")
-        for form in formats
-    ]
-    return F.coalesce(*[written.try_cast("date") for written in in_iso_order])
-
-
-def _shape(date_format: str) -> str:
-    pieces = [run.group() for run in re.finditer(r"(.)\1*", date_format)]
-    fields = [piece for piece in pieces if piece.isalpha()]
-    if sorted(field[0] for field in fields) != ["M", "d", "y"] or set(fields) - set(_FIELDS):
-        raise ValueError(f"A date format takes d or dd, M or MM, and yyyy, unlike {date_format!r}")
-    return "".join(_FIELDS.get(piece, re.escape(piece)) for piece in pieces)
+    return F.coalesce(*[_parse_as(as_column(text), date_format) for date_format in formats])
+
+
+def _parse_as(text: Column, date_format: str) -> Column:
+    separator = date_format.lstrip("dMy")[:1]
+    fields = date_format.split(separator or None)
+    if set(fields) - set(_FIELDS) or sorted(field[0] for field in fields) != ["M", "d", "y"]:
+        raise ValueError(
+            f"A date format takes d or dd, M or MM, yyyy and one separator, unlike {date_format!r}"
+        )
+    first, last = F.substring_index(text, separator, 1), F.substring_index(text, separator, -1)
+    middle = F.substring_index(F.substring_index(text, separator, 2), separator, -1)
+    digits = {field[0]: part for field, part in zip(fields, (first, middle, last))}
+    shape = re.escape(separator).join(_FIELDS[field] for field in fields)
+    in_iso_order = F.concat_ws("-", digits["y"], digits["M"], digits["d"])
+    return F.when(matches(text, shape), in_iso_order.try_cast("date"))
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -75,4 +75,4 @@ def filled_count(names: Iterable[str]) -> Column:
 
 def utf8_text(content: Column | str) -> Column:
     """The bytes of a UTF-8 file as text, without a byte order mark."""
-    return F.ltrim(as_column(content).cast("string"), F.lit("﻿"))
+    return F.ltrim(as_column(content).cast("string"), F.lit("\N{BYTE ORDER MARK}"))

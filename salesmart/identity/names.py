@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.text import ALL_LETTERS, UNKNOWN
 from salesmart.operators.joins import lookup_join
-from salesmart.storage.folders import materialize
+from salesmart.storage.scratch import materialize
 
 # A run of non-letters that is more than apostrophes and hyphens. It is replaced by the gap sign.
 _STRAY = f"['-]*+[^{ALL_LETTERS}'-][^{ALL_LETTERS}]*+"

@@ -11,7 +11,7 @@ from salesmart.operators.components import component_roots
 from salesmart.operators.joins import lookup_join
 from salesmart.operators.similarity import near_pairs
 from salesmart.sales.enrichment import with_customer
-from salesmart.storage.folders import materialize
+from salesmart.storage.scratch import materialize
 
 MIN_PHONE_DIGITS = 7
 

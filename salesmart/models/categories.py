@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.models.scored import Scored
 from salesmart.operators.joins import lookup_join
-from salesmart.storage.folders import materialize
+from salesmart.storage.scratch import materialize
 
 # Every category is taken to have shown every clue this often.
 _SMOOTHING = 0.1

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import MONEY_TOTAL, money_sum, ratio
 from salesmart.models.scored import Scored
-from salesmart.storage.folders import materialize
+from salesmart.storage.scratch import materialize
 
 # Each year further back counts this much less.
 _DECAY = 0.5

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.numbers import ratio
 from salesmart.models.scored import Scored
 from salesmart.operators.joins import lookup_join
-from salesmart.storage.folders import materialize
+from salesmart.storage.scratch import materialize
 
 # In the order of fitting: each factor explains what the ones before it left over.
 FACTORS = ("product_sub_category", "ship_mode", "product_id")

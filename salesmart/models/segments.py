@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.storage.folders import materialize
+from salesmart.storage.scratch import materialize
 
 MEASURES = ("recency_days", "order_count", "total_price")
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup_join
-from salesmart.storage.folders import materialize
+from salesmart.storage.scratch import materialize
 
 
 def frequent_pairs(contents: DataFrame, min_baskets: int, tile_size: int = 256) -> DataFrame:

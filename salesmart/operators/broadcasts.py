@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.storage.folders import materialize
+from salesmart.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 

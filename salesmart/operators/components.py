@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup_join
-from salesmart.storage.folders import materialize
+from salesmart.storage.scratch import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.broadcasts import sized_lookup
+
+# An as-of join compares a fact with the versions of one period, so with this many at most.
+_PERIOD_DAYS = 32
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "left"
@@ -24,18 +29,23 @@ def lookup_join(
 
 
 def _hide_partitioning(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    return rows.withColumns({name: F.greatest(name, name) for name in key})
+    """The same values, by an expression that the optimizer does not see through."""
+    return rows.withColumns({name: F.expr(f"greatest(`{name}`, `{name}`)") for name in key})
 
 
-def matching_rows(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose key occurs in a batch.
+def within_key_range(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table from a batch's least key to its greatest.
 
-    The batch's range of keys reaches the scan, so that row groups outside it are skipped: with ids
-    that grow over time, most of the history is never read.
+    The bounds reach the scan, so with ids that grow over time most row groups are never read.
     """
     low, high = batch.agg(F.min(key), F.max(key)).first()
-    in_range = history.where(F.col(key).between(F.lit(low), F.lit(high)))
-    return lookup_join(in_range, batch.select(key).distinct(), key, "left_semi")
+    return history.where(F.col(key).between(F.lit(low), F.lit(high)))
+
+
+def matching_rows(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in a batch."""
+    keys = sized_lookup(batch.select(key).distinct())
+    return lookup_join(within_key_range(history, batch, key), keys, key, "left_semi")
 
 
 def as_of_join(facts: DataFrame, versions: DataFrame, key: str, day: str, value: str) -> DataFrame:
@@ -43,23 +53,38 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, day: str, value:
 
     ``versions`` has the columns ``key``, ``day`` (from when) and ``value``, a struct that orders
     the versions of a key. The result adds ``as_of`` (null before the first version) and
-    ``earliest``. Facts never meet a key's whole history: the distinct days of both sides are merged
-    into one timeline per key, which the calendar bounds, and the facts join that by key and day.
+    ``earliest``. The facts are read once and never meet a key's whole history: its two open ends
+    are one row, and the versions between them are looked up by key and period.
     """
-    asked = facts.select(key, day, F.lit(True).alias("_asked"))
-    days = (
-        asked.unionByName(versions.select(key, day, value), allowMissingColumns=True)
-        .groupBy(key, day)
-        .agg(F.max("_asked").alias("_asked"), F.min(value).alias("_first"), F.max(value).alias("_last"))
+    timeline = Window.partitionBy(key).orderBy("_from")
+    spans = (
+        versions.groupBy(key, F.col(day).alias("_from"))
+        .agg(F.min(value).alias("_opening"), F.max(value).alias("_closing"))
+        .withColumn("_until", F.lead("_from").over(timeline) - 1)
+        .withColumn("earliest", F.first("_opening").over(timeline))
+    )
+    ends = spans.where("_until IS NULL").selectExpr(
+        f"`{key}`", "earliest", "_from AS _latest_from", "_closing AS _latest"
+    )
+    between = spans.where("_until IS NOT NULL").select(
+        F.col(key).alias("_key"),
+        F.explode(F.sequence(_period("_from"), _period("_until"))).alias("_period"),
+        "_from",
+        "_until",
+        "_closing",
     )
-    timeline = Window.partitionBy(key).orderBy(day)
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    answers = days.select(
-        key,
-        day,
-        "_asked",
-        F.last("_last", ignorenulls=True).over(so_far).alias("as_of"),
-        F.first("_first", ignorenulls=True).over(whole).alias("earliest"),
+    covers_fact = [
+        F.col(key) == F.col("_key"),
+        _period(day) == F.col("_period"),
+        F.col(day).between(F.col("_from"), F.col("_until")),
+    ]
+    as_of = F.when(F.col(day) >= F.col("_latest_from"), F.col("_latest"))
+    return (
+        lookup_join(facts, sized_lookup(ends), key)
+        .join(sized_lookup(between, "small"), covers_fact, "left")
+        .select(*facts.columns, as_of.otherwise(F.col("_closing")).alias("as_of"), "earliest")
     )
-    return lookup_join(facts, answers.where("_asked").drop("_asked"), [key, day])
+
+
+def _period(day: str) -> Column:
+    return F.floor(F.unix_date(day) / _PERIOD_DAYS)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup_join
-from salesmart.storage.folders import materialize
+from salesmart.storage.scratch import materialize
 
 _BINS_PER_UNIT = 1024
 

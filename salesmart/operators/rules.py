@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,17 @@ class Rule(NamedTuple):
     expects: str
 
 
+def with_settled_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, but each value is computed once, however many rules then test it.
+
+    Spark would copy a column's expression into every filter on it. It moves no filter through a
+    generator, so the values come out of one that yields a single row.
+    """
+    settled = F.explode(F.array(F.struct(*[value.alias(name) for name, value in columns.items()])))
+    others = [f"`{name}`" for name in rows.columns if name not in columns]
+    return rows.withColumn("_settled", settled).selectExpr(*others, "_settled.*")
+
+
 def passes(rules: Sequence[Rule]) -> Column:
     """A filter for the rows that fail no rule, as plain conditions that can reach the scan."""
     return F.expr(" AND ".join(f"({rule.expects})" for rule in rules))

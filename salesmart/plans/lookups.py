@@ -13,7 +13,7 @@ from salesmart.sales.products import diff_products, product_lookup
 from salesmart.sources.extracts import Extract, landed_files
 from salesmart.sources.specs import CUSTOMERS, PRODUCTS
 from salesmart.storage.catalog import Schema
-from salesmart.storage.folders import materialize
+from salesmart.storage.scratch import materialize
 from salesmart.storage.table_group import TableGroup, append, overwrite, upsert
 
 LOOKUP, SET_ASIDE, RECEIPTS = "customers_enriched", "customers_set_aside", "customers_receipts"

@@ -22,7 +22,7 @@ from salesmart.sales.enrichment import enrich_lines
 from salesmart.sales.products import clean_product_records
 from salesmart.session import run_together
 from salesmart.storage.catalog import Schema
-from salesmart.storage.folders import materialize, scratch_folder
+from salesmart.storage.scratch import materialize, scratch_folder
 from salesmart.storage.release import Release
 from salesmart.storage.table_group import TableGroup
 

@@ -9,7 +9,7 @@ from salesmart.operators.joins import lookup_join
 from salesmart.operators.rules import REASON
 from salesmart.sales.corrections import deciding_corrections
 from salesmart.sales.orders import DUPLICATE_ROW_ID, LINE_COLUMNS
-from salesmart.storage.folders import materialize
+from salesmart.storage.scratch import materialize
 from salesmart.storage.table_group import TableGroup, overwrite, upsert
 
 RELEASED, REMAINING = "released_lines", "remaining_quarantine"

@@ -12,7 +12,7 @@ from salesmart.operators.broadcasts import sized_lookup
 from salesmart.operators.dedup import repeated_keys
 from salesmart.operators.joins import lookup_join
 from salesmart.operators.ranking import exact_quantiles
-from salesmart.storage.folders import materialize
+from salesmart.storage.scratch import materialize
 
 _QUARTILES = {"lower_quartile": Fraction(1, 4), "upper_quartile": Fraction(3, 4)}
 

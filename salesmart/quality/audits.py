@@ -16,7 +16,7 @@ from salesmart.sales.enrichment import with_customer, with_product
 from salesmart.sales.products import clean_product_records
 from salesmart.sales.profit import aggregate_lines
 from salesmart.sources.specs import ORDERS
-from salesmart.storage.folders import materialize
+from salesmart.storage.scratch import materialize
 
 # Each comparison's source stage and the stages that together are its target.
 _COMPARISONS = {

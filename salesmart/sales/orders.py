@@ -10,17 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegerType, LongType
 
 from salesmart.functions.dates import DAY_MONTH_YEAR, parse_date
-from salesmart.functions.numbers import FINE_MONEY, FRACTION, MONEY, to_number
+from salesmart.functions.numbers import FINE_MONEY, MONEY, to_number
 from salesmart.functions.text import business_key, stripped
 from salesmart.operators.broadcasts import sized_lookup
 from salesmart.operators.dedup import repeated_keys
 from salesmart.operators.joins import lookup_join
-from salesmart.operators.rules import IS_VALID, Rule, apply_rules, passes
+from salesmart.operators.rules import IS_VALID, Rule, apply_rules, passes, with_settled_columns
 from salesmart.sources.specs import ORDERS
 
 LINE_COLUMNS = (*ORDERS.columns, "order_year")
@@ -45,44 +44,41 @@ ORDER_RULES = (
 # The rules that a line can be judged by without seeing any other.
 LINE_RULES = tuple(rule for rule in ORDER_RULES if rule.code != DUPLICATE_ROW_ID)
 
+# Profit is booked to four places and only then rounded to cents: 0.00495 gives 0.01.
+_NUMBER_TYPES = {**ORDERS.number_types, "profit": FINE_MONEY}
+_DATES = ("order_date", "ship_date")
+
 
 def type_lines(
     raw: DataFrame, keep: Sequence[str] = (), date_formats: Sequence[str] = (DAY_MONTH_YEAR,)
 ) -> DataFrame:
     """Standardise raw lines, whose numbers may be typed or text. Bad cells become null."""
+    raw = ORDERS.conform(raw).withColumns({name: stripped(name) for name in _DATES})
+    standard = {
+        "order_id": stripped("order_id"),
+        "ship_mode": stripped("ship_mode"),
+        "customer_id": business_key("customer_id"),
+        "product_id": business_key("product_id"),
+        **{name: parse_date(name, date_formats) for name in _DATES},
+    }
+    for name, target in _NUMBER_TYPES.items():
+        if (source := raw.schema[name].dataType) != target:
+            standard[name] = to_number(name, source, target)
+    standard["profit"] = standard.get("profit", F.col("profit")).cast(MONEY)
+    typed = with_settled_columns(raw, standard)
+    return typed.withColumn("order_year", F.year("order_date")).select(*LINE_COLUMNS, *keep)
+
+
+def row_ids(raw: DataFrame) -> DataFrame:
+    """The typed ``row_id`` of every raw line. No other column is read."""
     raw = ORDERS.conform(raw)
-    dates = [
-        parse_date(stripped(name), date_formats).alias(f"_{name}")
-        for name in ("order_date", "ship_date")
-    ]
-    # Filters are not pushed through a generator, so each date is parsed once, not once per rule.
-    dated = raw.select("*", F.inline(F.array(F.struct(*dates))))
-    return dated.select(
-        _number(raw, "row_id", LongType()),
-        stripped("order_id").alias("order_id"),
-        F.col("_order_date").alias("order_date"),
-        F.col("_ship_date").alias("ship_date"),
-        stripped("ship_mode").alias("ship_mode"),
-        business_key("customer_id").alias("customer_id"),
-        business_key("product_id").alias("product_id"),
-        _number(raw, "quantity", IntegerType()),
-        _number(raw, "price", MONEY),
-        _number(raw, "discount", FRACTION),
-        # Profit is booked to four places and only then rounded to cents: 0.00495 gives 0.01.
-        _number(raw, "profit", FINE_MONEY).cast(MONEY).alias("profit"),
-        F.year("_order_date").alias("order_year"),
-        *keep,
-    )
-
-
-def _number(raw: DataFrame, name: str, target: DataType) -> Column:
-    return to_number(name, raw.schema[name].dataType, target).alias(name)
+    row_id = to_number("row_id", raw.schema["row_id"].dataType, _NUMBER_TYPES["row_id"])
+    return raw.select(row_id.alias("row_id"))
 
 
 def repeated_row_ids(raw: DataFrame) -> DataFrame:
     """The row ids that more than one raw line claims, ready to be joined to the lines."""
-    raw = ORDERS.conform(raw)
-    return sized_lookup(repeated_keys(raw.select(_number(raw, "row_id", LongType())), "row_id"))
+    return sized_lookup(repeated_keys(row_ids(raw), "row_id"))
 
 
 def judge_lines(lines: DataFrame, repeated: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from salesmart.sales.history import customer_versions, lines_with_version
 from salesmart.sales.orders import quarantined
 from salesmart.session import run_together
 from salesmart.storage.catalog import Schema
-from salesmart.storage.folders import materialize
+from salesmart.storage.scratch import materialize
 
 
 def customer_records_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,10 @@ class SourceSpec:
     def required_headings(self) -> list[str]:
         return [field.heading for field in self.fields if field.required]
 
+    @property
+    def number_types(self) -> dict[str, DataType]:
+        return {field.name: field.type for field in self.fields if not field.is_text}
+
     def file_schema(self) -> StructType:
         """The declared types under the files' headings."""
         return StructType([StructField(field.heading, field.type) for field in self.fields])

@@ -8,7 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.storage.folders import scratch_folder
+from salesmart.storage.scratch import scratch_folder
 
 
 def quoted(identifier: str) -> str:

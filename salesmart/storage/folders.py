@@ -1,13 +1,10 @@
-"""Folders on the cluster's file system, and scratch space that outlives any executor."""
+"""Folders and small files on whatever file system the cluster uses."""
 
 from __future__ import annotations
 
-import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -19,6 +16,11 @@ class Folder:
         self._path = self._path_class(location)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    @property
+    def location(self) -> str:
+        """The full address, file system included."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -39,50 +41,33 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
-        """Add a small file that appears whole or not at all. An existing one is never replaced."""
-        draft, target = self._child(f"_draft-{uuid4().hex}"), self._child(name)
-        stream = self._files.create(draft, False)
+        """Add a small file that appears whole or not at all."""
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(target.toString())
+        self.rename(draft, name)
 
-    def add_temporary_folder(self, label: str) -> str:
-        """Make a new, uniquely named folder inside, which goes when the application ends."""
-        child = self._child(f"{label}-{uuid4().hex}")
-        self._files.mkdirs(child)
-        self._files.deleteOnExit(child)
-        return self._files.makeQualified(child).toString()
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is still free. Nothing is ever replaced."""
+        target = self._child(new_name)
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(target.toString())
 
     def _child(self, name: str):
         return self._path_class(self._path, name)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share. Only a local session gets one made for it."""
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="salesmart-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared one, for as long as the application runs."""
-    return Folder(spark, shared_folder(spark)).add_temporary_folder(label)
-
+class TemporaryFolder(Folder):
+    """A new folder of a unique name, which goes when the application ends at the latest."""
 
-def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
-    """Compute the rows once into the shared folder and read them from there.
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._path)
 
-    This cuts lineage in a way that survives lost executors, and gives the planner a true size.
-    """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark, label)}/data"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    def discard(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -22,7 +22,7 @@ from salesmart.runs import Run
 from salesmart.sales import orders
 from salesmart.sources.extracts import Extract
 from salesmart.sources.specs import ORDERS, SourceSpec
-from salesmart.storage.folders import materialize
+from salesmart.storage.scratch import materialize
 from salesmart.storage.table_group import Change, TableGroup, append, upsert
 from salesmart.streaming.job import table_writer
 

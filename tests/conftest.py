@@ -9,7 +9,7 @@ import pytest
 
 from salesmart.session import local_session
 from salesmart.storage.catalog import Schema
-from salesmart.storage.folders import CHECKPOINT_SETTING
+from salesmart.storage.scratch import CHECKPOINT_SETTING
 from salesmart.storage.table_group import TableGroup
 from tests.rows import Tables, awkward_tables
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,26 +21,27 @@ _TRIVIAL_ESTIMATE = 4 * 2**20
 _BYTES_PER_VALUE = 16
 
 
-def sized_lookup(lookup: DataFrame, size: LookupSize = "auto") -> DataFrame:
+def sized_lookup(lookup: DataFrame, size: LookupSize = "auto", stored: bool = False) -> DataFrame:
     """Prepare a lookup for a join with far more rows. This never changes the join's result.
 
     Spark can only guess the size of a consolidated lookup from that of its raw records, and by the
-    time it knows better it has already shuffled the large side. So 'auto' computes any lookup that
-    is not trivial right away, measures it, and broadcasts it if it is within the limit. 'small'
-    measures even a trivial one, and 'large' rules out a broadcast without measuring.
+    time it knows better it has already shuffled the large side. So 'auto' measures any lookup that
+    is not trivial, and broadcasts it if it is within the limit. 'small' measures even a trivial
+    one, and 'large' rules out a broadcast without measuring. A lookup that is not ``stored`` yet
+    is written out first, so that measuring and joining don't each compute it.
     """
-    if size not in ("auto", "small", "large"):
+    if size not in get_args(LookupSize):
         raise ValueError(f"Lookup size must be auto, small or large, not {size!r}")
     if size == "large":
         return lookup.hint("merge")
     if size == "auto" and _estimated_bytes(lookup) <= _TRIVIAL_ESTIMATE:
         return lookup
-    lookup = materialize(lookup, "lookup")
+    if not stored:
+        lookup = materialize(lookup, "lookup")
     measured = _measured_bytes(lookup)
     if measured <= int(lookup.sparkSession.conf.get(LIMIT_SETTING, str(_DEFAULT_LIMIT))):
         return F.broadcast(lookup)
-    if size == "small":
-        log.warning("A lookup declared small holds %d bytes and is not broadcast", measured)
+    log.info("The lookup of %s holds %d bytes and is shuffled", lookup.columns[0], measured)
     return lookup.hint("merge")
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import MONEY_TOTAL, count_sum, money_sum
+from salesmart.storage.scratch import materialize
 
 
 class CheckFailed(ValueError):
@@ -37,21 +38,28 @@ def require_columns(rows: DataFrame, required: Iterable[str]) -> None:
         raise CheckFailed("MISSING_COLUMNS", f"Missing required columns: {', '.join(absent)}")
 
 
-def key_report(rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """One row on how far the columns are a key. A null in any of them makes a null key."""
+def _key_counts(rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Each value of the key with its ``_copies`` and its ``_fault``, if it has one."""
     key = [key] if isinstance(key, str) else key
-    copies = F.col("_copies")
     has_null = F.expr(" OR ".join(f"`{name}` IS NULL" for name in key))
-    repeated = ~has_null & (copies > 1)
-    counts = (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("_copies"))
-        .agg(
-            count_sum(copies).alias("row_count"),
-            count_sum(copies, has_null).alias("null_key_rows"),
-            F.count_if(repeated).alias("duplicate_keys"),
-            count_sum(copies, repeated).alias("duplicate_rows"),
-        )
+    fault = F.when(has_null, "NULL_KEY").when(F.col("_copies") > 1, "DUPLICATE_KEY")
+    return rows.groupBy(*key).agg(F.count("*").alias("_copies")).withColumn("_fault", fault)
+
+
+def offending_keys(rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """The key values that are null or repeated, each with its ``row_count`` and ``fault``."""
+    faulty = _key_counts(rows, key).where("_fault IS NOT NULL")
+    return faulty.withColumnsRenamed({"_copies": "row_count", "_fault": "fault"})
+
+
+def key_report(rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """One row on how far the columns are a key. A null in any of them makes a null key."""
+    repeated = F.col("_fault") == "DUPLICATE_KEY"
+    counts = _key_counts(rows, key).agg(
+        count_sum("_copies").alias("row_count"),
+        count_sum("_copies", F.col("_fault") == "NULL_KEY").alias("null_key_rows"),
+        F.count_if(repeated).alias("duplicate_keys"),
+        count_sum("_copies", repeated).alias("duplicate_rows"),
     )
     outcome = (
         F.when(F.col("null_key_rows") > 0, "NULL_KEY")
@@ -82,9 +90,13 @@ def control_totals(
     ``amount`` is the money column to add up, if any. ``weight`` says how many lines a row of an
     aggregate stands for.
     """
+    return rows.agg(*_totals(amount, weight))
+
+
+def _totals(amount: str | None, weight: str | None = None) -> list[Column]:
     count = count_sum(weight) if weight else F.count("*")
     total = money_sum(amount) if amount else F.lit(None).cast(MONEY_TOTAL)
-    return rows.agg(count.alias("row_count"), total.alias("total_profit"))
+    return [count.alias("row_count"), total.alias("total_profit")]
 
 
 def measure(**totals: DataFrame) -> dict[str, Row]:
@@ -122,3 +134,24 @@ def reconcile_profit(
         source=control_totals(source, source_amount), target=control_totals(target, target_amount)
     )
     require_same_profit(**totals)
+
+
+def derive_reconciled(
+    lines: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+    amount: str = "profit",
+    weight: str | None = None,
+) -> DataFrame:
+    """Store ``derive(lines)``, and hand it out only if it accounts for every line and cent.
+
+    The lines are totalled as they flow past, not read again. A stage that is repeated after the
+    loss of an executor counts twice that way, so only a recount can fail the check.
+    """
+    passing = Observation()
+    stored = materialize(derive(lines.observe(passing, *_totals("profit"))), "reconciled")
+    found = control_totals(stored, amount, weight).first()
+    if not found.row_count or found.asDict() != passing.get:
+        expected = control_totals(lines, "profit").first()
+        require_same_count(expected, found)
+        require_same_profit(expected, found)
+    return stored

@@ -11,6 +11,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Serial numbers are counted in blocks of 2^3 neighbours.
+_BLOCK_BITS = 3
+
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The non-null values of ``key`` that occur more than once. Only that column is read."""
@@ -18,6 +21,25 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     return counts.where("_copies > 1").select(key)
 
 
+def repeated_serials(rows: DataFrame, key: str) -> DataFrame:
+    """``repeated_keys`` for an integer key, several times cheaper if its values are serial numbers.
+
+    Counting a nearly unique key shuffles a row for every row. Here a block of neighbouring values
+    shares one row of counters, which tasks can fill before the shuffle. Any values count exactly.
+    """
+    block_size = 2**_BLOCK_BITS
+    counters = ", ".join(f"sum(IF(slot = {slot}, 1, 0))" for slot in range(block_size))
+    return (
+        rows.selectExpr(f"`{key}` >> {_BLOCK_BITS} AS block", f"`{key}` & {block_size - 1} AS slot")
+        .where("block IS NOT NULL")
+        .groupBy("block")
+        .agg(F.expr(f"array({counters}) AS counters"))
+        .selectExpr("block", "posexplode(counters) AS (slot, copies)")
+        .where("copies > 1")
+        .selectExpr(f"(block << {_BLOCK_BITS}) + slot AS `{key}`")
+    )
+
+
 def keep_one(
     rows: DataFrame,
     key: Sequence[str],

@@ -33,19 +33,13 @@ def _hide_partitioning(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.expr(f"greatest(`{name}`, `{name}`)") for name in key})
 
 
-def within_key_range(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table from a batch's least key to its greatest.
+def key_range(batch: DataFrame, key: str) -> Column:
+    """A filter for a large table's rows from a batch's least key to its greatest.
 
     The bounds reach the scan, so with ids that grow over time most row groups are never read.
     """
     low, high = batch.agg(F.min(key), F.max(key)).first()
-    return history.where(F.col(key).between(F.lit(low), F.lit(high)))
-
-
-def matching_rows(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose key occurs in a batch."""
-    keys = sized_lookup(batch.select(key).distinct())
-    return lookup_join(within_key_range(history, batch, key), keys, key, "left_semi")
+    return F.col(key).between(F.lit(low), F.lit(high))
 
 
 def as_of_join(facts: DataFrame, versions: DataFrame, key: str, day: str, value: str) -> DataFrame:

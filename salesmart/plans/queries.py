@@ -16,14 +16,13 @@ from salesmart.plans.build import build_sales, sales_summary, stage_cleaned, sta
 from salesmart.plans.partitions import refresh_years, store_by_year
 from salesmart.plans.replay import replay_quarantine
 from salesmart.plans.reports import serve_reports
-from salesmart.sales.corrections import check_corrections
+from salesmart.sales.corrections import judge_corrections
 from salesmart.sales.data import SalesData
-from salesmart.sales.enrichment import enrich_lines
 from salesmart.sales.products import clean_product_records
 from salesmart.session import run_together
 from salesmart.storage.catalog import Schema
-from salesmart.storage.scratch import materialize, scratch_folder
 from salesmart.storage.release import Release
+from salesmart.storage.scratch import materialize, scratch_folder
 from salesmart.storage.table_group import TableGroup
 
 EARLIER_RUN_AT = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -113,17 +112,15 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each quarantined row id, whether it is cancelled, corrected, a mere copy or still open."""
     data = SalesData.in_folder(spark, data_dir)
     quarantine = materialize(data.rejected_lines(), "quarantine")
-    checked = check_corrections(data.order_corrections)
-    return replay_quarantine(_scratch_tables(spark), quarantine, checked)
+    judged = judge_corrections(data.order_corrections)
+    return replay_quarantine(_scratch_tables(spark), quarantine, judged)
 
 
 def year_partition_refresh(
     spark: SparkSession, data_dir: str, last_refresh_at: datetime = LAST_REFRESH_AT
 ) -> DataFrame:
     """Store older lines by year, bring in those loaded since, and describe each year afterwards."""
-    data = SalesData.in_folder(spark, data_dir)
-    clean = data.clean_lines("ingested_at")
-    lines = enrich_lines(clean, data.customers, data.products, keep=["ingested_at"])
+    lines = SalesData.in_folder(spark, data_dir).enriched_lines("ingested_at")
     is_new = F.col("ingested_at") >= F.lit(last_refresh_at)
     location = f"{scratch_folder(spark, 'by_year')}/order_enriched"
     new_lines, _ = run_together(

@@ -12,7 +12,6 @@ from salesmart.operators.checks import CheckFailed, control_totals, key_report,
 from salesmart.operators.joins import lookup_join
 from salesmart.operators.rules import split_valid
 from salesmart.sales.data import SalesData
-from salesmart.sales.enrichment import with_customer, with_product
 from salesmart.sales.products import clean_product_records
 from salesmart.sales.profit import aggregate_lines
 from salesmart.sources.specs import ORDERS
@@ -49,8 +48,8 @@ def reconcile_stages(data: SalesData) -> DataFrame:
     """Line counts and profit from stage to stage, each stage measured on its own rows."""
     needed = ("order_year", "customer_id", "product_id", "profit", "is_valid")
     clean, quarantine = split_valid(materialize(data.checked_lines().select(*needed), "checked"))
-    enriched = with_product(with_customer(clean, data.customers), data.products)
-    aggregate = aggregate_lines(clean, data.customers, data.products)
+    enriched = data.lookups.with_product(data.lookups.with_customer(clean))
+    aggregate = aggregate_lines(clean, data.lookups)
     stages = {
         "raw": control_totals(ORDERS.conform(data.orders_raw), "profit"),
         "clean": control_totals(clean, "profit"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import DAY_MONTH_YEAR
+from salesmart.operators.checks import CheckFailed
 from salesmart.sales import orders
 from salesmart.sales.customers import (
     DEFAULT_POLICY,
@@ -18,9 +19,10 @@ from salesmart.sales.customers import (
     clean_customer_records,
     customer_lookup,
 )
-from salesmart.sales.enrichment import enrich_lines, with_customer, with_product
+from salesmart.sales.enrichment import Lookups, with_customer, with_product
 from salesmart.sales.products import product_lookup
 from salesmart.sales.profit import Report, aggregate_lines
+from salesmart.sources.specs import SOURCES
 from salesmart.storage.catalog import Schema
 
 
@@ -50,6 +52,17 @@ class SalesData:
         earlier = F.col("ingested_at") < F.lit(instant)
         return replace(self, table=lambda name: self.table(name).where(earlier))
 
+    def require_columns(self) -> None:
+        """Raise one error that names every required column that any raw table lacks."""
+        tables = zip(SOURCES, (self.customers_raw, self.products_raw, self.orders_raw))
+        gaps = [
+            f"{', '.join(missing)} in {spec.raw_table}"
+            for spec, records in tables
+            if (missing := spec.missing_from(records))
+        ]
+        if gaps:
+            raise CheckFailed("MISSING_COLUMNS", f"Missing required columns: {'; '.join(gaps)}")
+
     @cached_property
     def orders_raw(self) -> DataFrame:
         return self.table("orders_raw")
@@ -76,6 +89,10 @@ class SalesData:
         """The product lookup."""
         return product_lookup(self.products_raw)
 
+    @cached_property
+    def lookups(self) -> Lookups:
+        return Lookups(self.customers, self.products)
+
     @cached_property
     def repeated_row_ids(self) -> DataFrame:
         return orders.repeated_row_ids(self.orders_raw)
@@ -99,11 +116,11 @@ class SalesData:
         """Clean lines with product details only, for the many reports that need no customer's."""
         return with_product(self.clean_lines(*keep), self.products)
 
-    def enriched_lines(self) -> DataFrame:
-        return enrich_lines(self.clean_lines(), self.customers, self.products)
+    def enriched_lines(self, *keep: str) -> DataFrame:
+        return self.lookups.enrich(self.clean_lines(*keep), keep=keep)
 
     def aggregate(self) -> DataFrame:
-        return aggregate_lines(self.clean_lines(), self.customers, self.products)
+        return aggregate_lines(self.clean_lines(), self.lookups)
 
     def report_totals(self, report: Report) -> DataFrame:
         """A standard report's rows, unsorted, straight from the lines and the lookups it needs."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,55 +48,84 @@ def require_lookup_keys(customers: DataFrame, products: DataFrame) -> None:
     )
 
 
-def with_customer(rows: DataFrame, customers: DataFrame, size: LookupSize = "auto") -> DataFrame:
-    """Add ``customer_name``, ``customer_country`` and ``customer_is_listed``."""
-    details = customers.select(*CUSTOMER_DETAILS, F.lit(True).alias("_listed"))
-    joined = lookup_join(rows, sized_lookup(details, size), "customer_id")
-    return joined.withColumns(
-        {
-            "customer_name": or_unknown("customer_name"),
-            "customer_country": or_unknown("country"),
-            "customer_is_listed": F.col("_listed").isNotNull(),
+class Lookups:
+    """The two lookups, measured once by ``sized_lookup`` for any number of joins."""
+
+    def __init__(
+        self,
+        customers: DataFrame,
+        products: DataFrame,
+        size: LookupSize = "auto",
+        stored: bool = False,
+    ):
+        self._customers, self._products = run_together(
+            customers.sparkSession,
+            partial(sized_lookup, _listed(customers, CUSTOMER_DETAILS), size, stored),
+            partial(sized_lookup, _listed(products, PRODUCT_DETAILS), size, stored),
+        )
+
+    def with_customer(self, rows: DataFrame) -> DataFrame:
+        return _join_customer(rows, self._customers)
+
+    def with_product(self, rows: DataFrame) -> DataFrame:
+        return _join_product(rows, self._products)
+
+    def enrich(
+        self, lines: DataFrame, *, match_needs_category: bool = True, keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """One enriched row per clean line; what a lookup lacks reads 'Unknown'.
+
+        A listed product without a category counts as MISSING, since no report can place it, unless
+        ``match_needs_category`` is false. The columns in ``keep`` pass through unchanged.
+        """
+        product_found = "product_has_category" if match_needs_category else "product_is_listed"
+        statuses = {
+            "customer_lookup_status": _status("customer_is_listed"),
+            "product_lookup_status": _status(product_found),
         }
-    ).drop("country", "_listed")
+        joined = self.with_product(self.with_customer(lines))
+        return joined.withColumns(statuses).select(*ENRICHED_COLUMNS, *keep)
+
+
+def enrich_lines(
+    lines: DataFrame, customers: DataFrame, products: DataFrame, lookup_size: LookupSize = "auto"
+) -> DataFrame:
+    """``Lookups.enrich`` for lookups that are used once."""
+    return Lookups(customers, products, lookup_size).enrich(lines)
+
+
+def with_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add ``customer_name``, ``customer_country`` and ``customer_is_listed``."""
+    return _join_customer(rows, sized_lookup(_listed(customers, CUSTOMER_DETAILS)))
 
 
-def with_product(rows: DataFrame, products: DataFrame, size: LookupSize = "auto") -> DataFrame:
+def with_product(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Add the product's category and sub-category, whether it is listed, and if with a category."""
-    details = products.select(*PRODUCT_DETAILS, F.lit(True).alias("_listed"))
-    joined = lookup_join(rows, sized_lookup(details, size), "product_id")
-    return joined.withColumns(
-        {
-            "product_category": or_unknown("category"),
-            "product_sub_category": or_unknown("sub_category"),
-            "product_is_listed": F.col("_listed").isNotNull(),
-            "product_has_category": F.col("category").isNotNull(),
-        }
-    ).drop("category", "sub_category", "_listed")
+    return _join_product(rows, sized_lookup(_listed(products, PRODUCT_DETAILS)))
 
 
-def enrich_lines(
-    lines: DataFrame,
-    customers: DataFrame,
-    products: DataFrame,
-    *,
-    lookup_size: LookupSize = "auto",
-    match_needs_category: bool = True,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """One enriched row per clean line; what a lookup lacks reads 'Unknown'.
-
-    A listed product without a category counts as MISSING, since no report can place it, unless
-    ``match_needs_category`` is false. The columns in ``keep`` pass through unchanged.
-    """
-    joined = with_product(with_customer(lines, customers, lookup_size), products, lookup_size)
-    product_found = "product_has_category" if match_needs_category else "product_is_listed"
-    return joined.withColumns(
-        {
-            "customer_lookup_status": _status("customer_is_listed"),
-            "product_lookup_status": _status(product_found),
-        }
-    ).select(*ENRICHED_COLUMNS, *keep)
+def _listed(lookup: DataFrame, details: Sequence[str]) -> DataFrame:
+    return lookup.selectExpr(*details, "true AS _listed")
+
+
+def _join_customer(rows: DataFrame, details: DataFrame) -> DataFrame:
+    found = {
+        "customer_name": or_unknown("customer_name"),
+        "customer_country": or_unknown("country"),
+        "customer_is_listed": F.col("_listed").isNotNull(),
+    }
+    return lookup_join(rows, details, "customer_id").withColumns(found).drop("country", "_listed")
+
+
+def _join_product(rows: DataFrame, details: DataFrame) -> DataFrame:
+    found = {
+        "product_category": or_unknown("category"),
+        "product_sub_category": or_unknown("sub_category"),
+        "product_is_listed": F.col("_listed").isNotNull(),
+        "product_has_category": F.col("category").isNotNull(),
+    }
+    joined = lookup_join(rows, details, "product_id")
+    return joined.withColumns(found).drop("category", "sub_category", "_listed")
 
 
 def _status(found: str) -> Column:

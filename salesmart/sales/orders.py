@@ -17,7 +17,7 @@ from salesmart.functions.dates import DAY_MONTH_YEAR, parse_date
 from salesmart.functions.numbers import FINE_MONEY, MONEY, to_number
 from salesmart.functions.text import business_key, stripped
 from salesmart.operators.broadcasts import sized_lookup
-from salesmart.operators.dedup import repeated_keys
+from salesmart.operators.dedup import repeated_serials
 from salesmart.operators.joins import lookup_join
 from salesmart.operators.rules import IS_VALID, Rule, apply_rules, passes, with_settled_columns
 from salesmart.sources.specs import ORDERS
@@ -69,16 +69,11 @@ def type_lines(
     return typed.withColumn("order_year", F.year("order_date")).select(*LINE_COLUMNS, *keep)
 
 
-def row_ids(raw: DataFrame) -> DataFrame:
-    """The typed ``row_id`` of every raw line. No other column is read."""
-    raw = ORDERS.conform(raw)
-    row_id = to_number("row_id", raw.schema["row_id"].dataType, _NUMBER_TYPES["row_id"])
-    return raw.select(row_id.alias("row_id"))
-
-
 def repeated_row_ids(raw: DataFrame) -> DataFrame:
     """The row ids that more than one raw line claims, ready to be joined to the lines."""
-    return sized_lookup(repeated_keys(row_ids(raw), "row_id"))
+    raw = ORDERS.conform(raw)
+    row_id = to_number("row_id", raw.schema["row_id"].dataType, _NUMBER_TYPES["row_id"])
+    return sized_lookup(repeated_serials(raw.select(row_id.alias("row_id")), "row_id"))
 
 
 def judge_lines(lines: DataFrame, repeated: DataFrame) -> DataFrame:

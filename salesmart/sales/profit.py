@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import MONEY
-from salesmart.sales.enrichment import with_customer, with_product
+from salesmart.sales.enrichment import Lookups
 
 AGGREGATE_KEY = ("order_year", "product_category", "product_sub_category", "customer_id")
 AGGREGATE_COLUMNS = (*AGGREGATE_KEY, "customer_name", "total_profit", "order_line_count")
@@ -22,14 +22,14 @@ def aggregate_enriched(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy(*AGGREGATE_KEY, "customer_name").agg(*_measures())
 
 
-def aggregate_lines(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def aggregate_lines(lines: DataFrame, lookups: Lookups) -> DataFrame:
     """The same aggregate straight from clean lines.
 
     Names are looked up after grouping, so the lines of a dominant customer are summed where they
     lie and never meet in a join.
     """
-    groups = with_product(lines, products).groupBy(*AGGREGATE_KEY).agg(*_measures())
-    return with_customer(groups, customers).select(*AGGREGATE_COLUMNS)
+    groups = lookups.with_product(lines).groupBy(*AGGREGATE_KEY).agg(*_measures())
+    return lookups.with_customer(groups).select(*AGGREGATE_COLUMNS)
 
 
 def _measures() -> list[Column]:

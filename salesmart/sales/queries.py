@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.broadcasts import LookupSize
-from salesmart.operators.checks import control_totals, require_same_count, require_same_profit
+from salesmart.operators.checks import derive_reconciled
 from salesmart.runs import Run
 from salesmart.sales import profit
 from salesmart.sales.corrections import check_corrections
 from salesmart.sales.customers import records_without_id
 from salesmart.sales.data import SalesData
-from salesmart.sales.enrichment import enrich_lines, require_lookup_keys
+from salesmart.sales.enrichment import Lookups, require_lookup_keys
 from salesmart.sales.history import customer_versions, lines_with_version
 from salesmart.sales.orders import quarantined
 from salesmart.session import run_together
 from salesmart.storage.catalog import Schema
-from salesmart.storage.scratch import materialize
 
 
 def customer_records_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,18 +62,21 @@ def order_enriched(
 ) -> DataFrame:
     """Clean lines with customer and product details; keys are checked before, counts after."""
     data = SalesData.in_folder(spark, data_dir)
-    require_lookup_keys(data.customers, data.products)
-    lines = data.clean_lines()
-    enriched = enrich_lines(lines, data.customers, data.products, lookup_size=lookup_size)
-    return _reconciled(lines, enriched, "profit")
+    _, lookups, lines = run_together(
+        spark,
+        partial(require_lookup_keys, data.customers, data.products),
+        partial(Lookups, data.customers, data.products, lookup_size),
+        data.clean_lines,
+    )
+    return derive_reconciled(lines, lookups.enrich)
 
 
 def profit_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per year, category, sub-category and customer, reconciled with the lines."""
     data = SalesData.in_folder(spark, data_dir)
-    lines = data.clean_lines()
-    aggregate = profit.aggregate_lines(lines, data.customers, data.products)
-    return _reconciled(lines, aggregate, "total_profit", weight="order_line_count")
+    lookups, lines = run_together(spark, lambda: data.lookups, data.clean_lines)
+    aggregate = partial(profit.aggregate_lines, lookups=lookups)
+    return derive_reconciled(lines, aggregate, "total_profit", weight="order_line_count")
 
 
 def corrections_checked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,19 +117,6 @@ def orders_with_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines_with_version(data.clean_lines(), versions)
 
 
-def _reconciled(
-    lines: DataFrame, result: DataFrame, amount: str, weight: str | None = None
-) -> DataFrame:
-    """Compute a result, and hand it out only if it accounts for every line and cent."""
-    stored, expected = run_together(
-        lines.sparkSession, lambda: materialize(result), control_totals(lines, "profit").first
-    )
-    found = control_totals(stored, amount, weight).first()
-    require_same_count(expected, found)
-    require_same_profit(expected, found)
-    return stored
-
-
 def _report(spark: SparkSession, data_dir: str, report: profit.Report) -> DataFrame:
     return report.sort(SalesData.in_folder(spark, data_dir).report_totals(report))
 

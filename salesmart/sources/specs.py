@@ -62,27 +62,34 @@ class SourceSpec:
         """The declared types under the files' headings."""
         return StructType([StructField(field.heading, field.type) for field in self.fields])
 
+    def missing_from(self, records: DataFrame) -> list[str]:
+        """The required columns that the records lack, sorted, named in the records' own style."""
+        by_heading = bool(self._renames(records))
+        required = [field for field in self._absent(records) if field.required]
+        return sorted(field.heading if by_heading else field.name for field in required)
+
     def conform(self, records: DataFrame) -> DataFrame:
         """The records under table names, whether they come with those or with the headings.
 
-        Absent required columns raise one error that names them all, in the style that the input
-        uses. Absent optional columns become null. Other columns pass through.
+        Absent required columns raise one error that names them all. Absent optional columns become
+        null. Other columns pass through.
         """
-        present = set(records.columns)
-        renames = {
-            field.heading: field.name
-            for field in self.fields
-            if field.heading in present and field.name not in present
-        }
-        absent = [field for field in self.fields if not {field.heading, field.name} & present]
-        needed = [field.heading if renames else field.name for field in absent if field.required]
-        require_columns(records, needed)
-        if renames:
+        require_columns(records, self.missing_from(records))
+        if renames := self._renames(records):
             records = records.withColumnsRenamed(renames)
-        if absent:
+        if absent := self._absent(records):
             records = records.withColumns({f.name: F.lit(None).cast(f.type) for f in absent})
         return records
 
+    def _renames(self, records: DataFrame) -> dict[str, str]:
+        present = set(records.columns)
+        under_heading = [field for field in self.fields if field.heading in present]
+        return {field.heading: field.name for field in under_heading if field.name not in present}
+
+    def _absent(self, records: DataFrame) -> list[Field]:
+        present = set(records.columns)
+        return [field for field in self.fields if not {field.heading, field.name} & present]
+
 
 # The headings, types and required columns that the source systems deliver.
 CUSTOMERS = SourceSpec(

@@ -8,12 +8,14 @@ point leaves readers with either the whole earlier run or the whole new one.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
 from salesmart.runs import Run
+from salesmart.session import run_together
 from salesmart.storage.catalog import Schema, literal, quoted
 
 CURRENT = "current_release"
@@ -58,17 +60,29 @@ class Release:
         self._staged[name] = self.schema.read(table)
         return self._staged[name]
 
+    def stage_part(self, name: str, whole: str, columns: Sequence[str], where: str) -> DataFrame:
+        """Stage some rows and columns of a staged table under their own name, without a copy."""
+        part, source = f"{name}__{self._colour}", self.schema.sql_name(f"{whole}__{self._colour}")
+        self._detach_view(name)
+        shown = ", ".join(map(quoted, columns))
+        self.schema.define_view(part, f"SELECT {shown} FROM {source} WHERE {where}")
+        self._staged[name] = self.schema.read(part)
+        return self._staged[name]
+
     def staged(self, name: str) -> DataFrame:
         return self._staged[name]
 
     def publish(self) -> None:
         """Make all staged tables visible in one step."""
-        for name in self._staged:
-            self.schema.define_view(name, self._following_pointer(name))
+        if not self.schema.has(CURRENT):
+            self.schema.define_view(CURRENT, "SELECT CAST(NULL AS STRING) AS colour")
+        self._for_all_staged(self._attach_view)
         self._write_pointer(CURRENT)
         self._live = self._colour
-        for name in self._staged:
-            self._detach_view(name)
+        self._for_all_staged(self._detach_view)
+
+    def _for_all_staged(self, step: Callable[[str], None]) -> None:
+        run_together(self.schema.spark, *[partial(step, name) for name in self._staged])
 
     def _written_by_this_run(self, table: str) -> bool:
         if not self.schema.has(table):
@@ -86,10 +100,8 @@ class Release:
         else:
             self.schema.spark.sql(f"DROP VIEW {self.schema.sql_name(name)}")
 
-    def _following_pointer(self, name: str) -> str:
-        """A query for the rows of whichever colour is current, in the new table's columns."""
-        if not self._live and not self.schema.has(CURRENT):
-            self.schema.define_view(CURRENT, "SELECT CAST(NULL AS STRING) AS colour")
+    def _attach_view(self, name: str) -> None:
+        """Make the view show whichever colour is current, in the new table's columns."""
         branches = []
         for colour in filter(None, (self._colour, self._live)):
             table = f"{name}__{colour}"
@@ -105,7 +117,7 @@ class Release:
                 f"SELECT {columns} FROM {self.schema.sql_name(table)} "
                 f"WHERE (SELECT colour FROM {self.schema.sql_name(CURRENT)}) = '{colour}'"
             )
-        return " UNION ALL ".join(branches)
+        self.schema.define_view(name, " UNION ALL ".join(branches))
 
     def _write_pointer(self, view: str) -> None:
         self.schema.define_view(

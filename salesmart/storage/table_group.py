@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from salesmart.operators.joins import lookup_join
+from salesmart.operators.broadcasts import sized_lookup
+from salesmart.operators.joins import key_range, lookup_join
 from salesmart.session import run_together
 from salesmart.storage.folders import Folder
 
@@ -80,9 +81,13 @@ class TableGroup:
     def has(self, name: str) -> bool:
         return name in self._state["tables"]
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, where: Column | None = None) -> DataFrame:
+        """A table's rows. A filter given as ``where`` is sure to be applied at the scan."""
         table = self._state["tables"][name]
         rows = self._scan(table, table["parts"]).where(_IS_DATA)
+        columns = rows.drop(_VERSION, _IS_DATA, _REPLACES).columns
+        if where is not None:
+            rows = rows.where(where)
         if table["replacing_parts"]:
             replaced = (
                 self._scan(table, table["replacing_parts"])
@@ -90,10 +95,14 @@ class TableGroup:
                 .groupBy(*table["key"])
                 .agg(F.max(_VERSION).alias("_replaced_in"))
             )
-            rows = lookup_join(rows, replaced, table["key"])
+            rows = lookup_join(rows, sized_lookup(replaced), table["key"])
             rows = rows.where(f"({_VERSION} < _replaced_in) IS NOT TRUE")
-        columns = [field["name"] for field in table["schema"]["fields"]]
-        return rows.select(*columns).drop(_VERSION, _IS_DATA, _REPLACES)
+        return rows.select(*columns)
+
+    def read_matching(self, name: str, batch: DataFrame, key: str) -> DataFrame:
+        """The rows of a table whose ``key`` occurs in a batch."""
+        keys = sized_lookup(batch.select(key).distinct())
+        return lookup_join(self.read(name, key_range(batch, key)), keys, key, "left_semi")
 
     def commit(self, changes: Mapping[str, Change], stream_batch: int | None = None) -> None:
         """Apply the changes to their tables, all or none."""
@@ -134,11 +143,12 @@ class TableGroup:
         part = f"{name}/{version:012d}-{uuid4().hex[:12]}"
         rows = change.rows.withColumn(_VERSION, F.lit(version))
         rows.write.parquet(f"{self.folder}/{part}")
+        replacing = [part] if change.key and earlier["parts"] else []
         return {
             "schema": rows.schema.jsonValue(),
             "key": list(change.key) or earlier["key"],
             "parts": [*earlier["parts"], part],
-            "replacing_parts": earlier["replacing_parts"] + ([part] if change.key else []),
+            "replacing_parts": earlier["replacing_parts"] + replacing,
         }
 
     def _scan(self, table: dict, parts: Sequence[str]) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.operators.dedup import keep_one
-from salesmart.operators.joins import matching_rows
 from salesmart.operators.rules import split_valid
 from salesmart.sales.corrections import PRECEDENCE, judge_corrections
 from salesmart.storage.table_group import Change, TableGroup, append, upsert
@@ -41,7 +40,7 @@ def keep_latest_corrections(
             *[F.when(~F.col("is_cancelled"), F.col(name)).alias(name) for name in _SHOWN],
         )
         if tables.has(LATEST):
-            states = states.unionByName(matching_rows(tables.read(LATEST), valid, "row_id"))
+            states = states.unionByName(tables.read_matching(LATEST, valid, "row_id"))
         count = "correction_count"
         latest = keep_one(states, ["row_id"], PRECEDENCE, greatest=True, count_as=count, copies=count)
         return {LATEST: upsert(latest.select(*states.columns), ["row_id"]), REJECTED: append(rejected)}

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from salesmart.storage.scratch import scratch_scope
 from salesmart.storage.table_group import Change, TableGroup
 
 BatchChanges = Callable[[TableGroup, DataFrame], Mapping[str, Change]]
@@ -21,6 +22,7 @@ def table_writer(
     had gone through, it is recognised and not applied a second time.
     """
 
+    @scratch_scope()
     def apply(batch: DataFrame, batch_id: int) -> None:
         tables = TableGroup(batch.sparkSession, folder)
         if batch_id < tables.stream_batch:

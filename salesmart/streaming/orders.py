@@ -2,21 +2,21 @@
 
 A row id may come again after any length of time, so no watermark could ever let these jobs forget
 one. They keep their memory in the output tables instead of Spark's state store: a batch looks up
-only its own ids there, and its copies are counted before they are shuffled.
+only its own range of ids there, and copies are counted before they are shuffled.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.functions.numbers import ratio
-from salesmart.operators.dedup import repeated_keys
-from salesmart.operators.joins import matching_rows
-from salesmart.operators.rules import passes, reason_codes
+from salesmart.operators.broadcasts import sized_lookup
+from salesmart.operators.checks import labelled_union
+from salesmart.operators.dedup import repeated_serials
+from salesmart.operators.joins import key_range, lookup_join
+from salesmart.operators.rules import REASON, passes, reason_codes
 from salesmart.plans.aggregate_upkeep import AGGREGATE, AggregateUpkeep
 from salesmart.runs import Run
 from salesmart.sales import orders
@@ -52,16 +52,21 @@ def split_by_quality(
     """
 
     def changes(tables: TableGroup, batch: DataFrame) -> dict[str, Change]:
-        repeated, reopened = _recurrences(tables, batch)
+        stored = _stored_lines(tables, batch)
+        repeated = _recurring_ids(batch, stored)
+        unique_so_far = stored.where(~F.array_contains(reason_codes(), orders.DUPLICATE_ROW_ID))
+        reopened = lookup_join(unique_so_far, repeated, "row_id", "left_semi")
+        if tables.has(CLEAN):
+            reopened = materialize(reopened, "reopened")
         accepted = orders.accepted_lines(batch, repeated)
-        rejected = orders.rejected_lines(batch.unionByName(reopened.drop("was_clean")), repeated)
-        withdrawn = reopened.select("row_id") if tables.has(CLEAN) else None
+        rejected = orders.rejected_lines(batch.unionByName(reopened.drop(REASON)), repeated)
+        withdrawn = reopened.select("row_id")
         result = {
             CLEAN: append(accepted, removing=withdrawn),
             QUARANTINE: append(orders.quarantined(rejected, Run().started_at), removing=withdrawn),
         }
         if upkeep and tables.has(CLEAN):
-            result[AGGREGATE] = upkeep.after(tables, accepted, reopened.where("was_clean"))
+            result[AGGREGATE] = upkeep.after(tables, accepted, reopened.where(F.col(REASON) == ""))
         elif upkeep:
             result[AGGREGATE] = upkeep.initial(accepted)
         return result
@@ -69,43 +74,42 @@ def split_by_quality(
     return table_writer(orders.type_lines(raw_lines), folder, changes)
 
 
-class _Recurrences(NamedTuple):
-    """The batch's row ids that are repeats, and the stored lines that had theirs to themselves."""
+def _stored_lines(tables: TableGroup, batch: DataFrame) -> DataFrame:
+    """The lines of both tables, with their reasons, that lie in the batch's range of row ids."""
+    if not tables.has(CLEAN):
+        return batch.limit(0).withColumn(REASON, F.lit(""))
+    nearby = key_range(batch, "row_id")
+    clean = tables.read(CLEAN, nearby).withColumn(REASON, F.lit(""))
+    return clean.unionByName(tables.read(QUARANTINE, nearby).drop("rejected_timestamp"))
 
-    repeated: DataFrame
-    reopened: DataFrame
 
-
-def _recurrences(tables: TableGroup, batch: DataFrame) -> _Recurrences:
-    if not tables.has(CLEAN):
-        nothing = batch.limit(0).withColumn("was_clean", F.lit(False))
-        return _Recurrences(repeated_keys(batch, "row_id"), nothing)
-    stored = tables.read(CLEAN).unionByName(tables.read(QUARANTINE), allowMissingColumns=True)
-    earlier = matching_rows(stored, batch, "row_id").select(
-        *orders.LINE_COLUMNS,
-        F.col("rejected_timestamp").isNull().alias("was_clean"),
-        F.array_contains(reason_codes(), orders.DUPLICATE_ROW_ID).alias("was_repeated"),
-    )
-    earlier = materialize(earlier, "earlier_lines")
-    repeated = repeated_keys(batch.select("row_id").union(earlier.select("row_id")), "row_id")
-    return _Recurrences(repeated, earlier.where("was_repeated IS NOT TRUE").drop("was_repeated"))
+def _recurring_ids(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The row ids that the two hold more than once between them, found without moving a line."""
+    ids = batch.select("row_id").union(stored.select("row_id"))
+    return sized_lookup(materialize(repeated_serials(ids, "row_id"), "recurring"), stored=True)
 
 
 def drop_redeliveries(raw_lines: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep the first delivery of each line, as stored. Lines without a row id all pass."""
+    """Keep the first delivery of each line, as stored. Lines without a row id all pass.
+
+    Only lines whose row id recurs can be repeats, so only those are compared column by column.
+    """
 
     def changes(tables: TableGroup, batch: DataFrame) -> dict[str, Change]:
-        identified = batch.where("row_id IS NOT NULL").withColumn("seen", F.lit(False))
+        stored = batch.limit(0)
         if tables.has(DELIVERIES):
-            earlier = matching_rows(tables.read(DELIVERIES), batch, "row_id")
-            identified = identified.unionByName(earlier.withColumn("seen", F.lit(True)))
-        first = (
-            identified.groupBy(*ORDERS.columns)
-            .agg(F.min("ingested_at").alias("ingested_at"), F.bool_or("seen").alias("seen"))
-            .where("NOT seen")
-            .drop("seen")
+            stored = tables.read(DELIVERIES, key_range(batch, "row_id"))
+        recurring = _recurring_ids(batch, stored)
+        both = labelled_union("origin", {"batch": batch, "stored": stored})
+        first_of_kind = (
+            lookup_join(both, recurring, "row_id", "left_semi")
+            .groupBy(*ORDERS.columns)
+            .agg(F.min("ingested_at").alias("ingested_at"), F.expr("every(origin = 'batch') AS new"))
+            .where("new")
+            .drop("new")
         )
-        return {DELIVERIES: append(first.unionByName(batch.where("row_id IS NULL")))}
+        unrivalled = lookup_join(batch, recurring, "row_id", "left_anti")
+        return {DELIVERIES: append(unrivalled.unionByName(first_of_kind))}
 
     lines = ORDERS.conform(raw_lines).select(*ORDERS.columns, "ingested_at")
     return table_writer(lines, folder, changes)

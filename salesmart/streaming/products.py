@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from salesmart.operators.joins import matching_rows
 from salesmart.sales.products import clean_product_records, consolidate_products, identified
 from salesmart.storage.table_group import Change, TableGroup, append, upsert
 from salesmart.streaming.job import table_writer
@@ -25,7 +24,7 @@ def keep_product_lookup(raw_records: DataFrame, folder: str) -> DataStreamWriter
         arrived = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
         known = arrived
         if tables.has(VARIANTS):
-            known = arrived.unionByName(matching_rows(tables.read(VARIANTS), batch, "product_id"))
+            known = arrived.unionByName(tables.read_matching(VARIANTS, batch, "product_id"))
         return {
             VARIANTS: append(arrived),
             LOOKUP: upsert(consolidate_products(known, copies="copies"), ["product_id"]),

@@ -2,100 +2,195 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.operators.checks import CheckFailed
+from salesmart.plans import corrections, lookups
+from salesmart.plans.aggregate_upkeep import AGGREGATE, AggregateUpkeep
 from salesmart.plans.build import build_sales
-from salesmart.plans.ingestion import ingest_sources, refused_files
+from salesmart.plans.ingestion import ingest_bulk, ingest_sources, refused_files
 from salesmart.plans.nightly import files_to_reports
 from salesmart.plans.reports import serve_reports
+from salesmart.queries import QUERIES
 from salesmart.sales.data import SalesData
 from salesmart.sales.profit import REPORTS
 from salesmart.session import start_session
+from salesmart.sources.extracts import arriving_files, require_file_columns
+from salesmart.sources.specs import ORDERS, PRODUCTS
 from salesmart.storage.catalog import Schema
 from salesmart.storage.release import Release
+from salesmart.storage.table_group import TableGroup
+from salesmart.streaming import orders
+from salesmart.streaming.corrections import keep_latest_corrections
+from salesmart.streaming.job import catch_up
+from salesmart.streaming.products import keep_product_lookup
 
 log = logging.getLogger(__name__)
 
+_BULK_SOURCES = {spec.name: spec for spec in (ORDERS, PRODUCTS)}
+_ROW_STREAMS = {
+    "quality": orders.split_by_quality,
+    "profit": orders.split_by_quality,
+    "redeliveries": orders.drop_redeliveries,
+    "reject-rate": orders.watch_reject_rate,
+    "products": keep_product_lookup,
+    "corrections": keep_latest_corrections,
+}
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if a check refused to publish."""
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one job. The exit status is 1 if a check failed."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("salesmart").setLevel(logging.INFO)
     try:
-        args.job(start_session(), args)
+        args.job(Jobs(spark or start_session(), args))
     except CheckFailed as failure:
-        log.error("Nothing was published. %s: %s", failure.code, failure)
+        log.error("%s: %s", failure.code, failure)
         return 1
     return 0
 
 
-def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    raw = _schema(spark, args, args.raw_schema)
-    _show(ingest_sources(args.source_folder, raw), args)
-    _show(refused_files(raw), args)
-
-
-def _build(spark: SparkSession, args: argparse.Namespace) -> None:
-    data = SalesData.in_schema(_schema(spark, args, args.raw_schema))
-    sales = _schema(spark, args, args.sales_schema)
-    release = Release.resume(sales) if args.resume else Release(sales)
-    _show(build_sales(data, release, **_build_options(args)), args)
-
-
-def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    sales = _schema(spark, args, args.sales_schema)
-    serve_reports(sales)
-    for report in REPORTS:
-        _show(sales.read(report.view), args)
-
-
-def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
-    raw, sales = _schema(spark, args, args.raw_schema), _schema(spark, args, args.sales_schema)
-    files_to_reports(args.source_folder, raw, sales, **_build_options(args))
-    _show(refused_files(raw), args)
-    _report(spark, args)
-
-
-def _schema(spark: SparkSession, args: argparse.Namespace, name: str) -> Schema:
-    return Schema(spark, name, args.location and f"{args.location}/{name}", args.format)
-
-
-def _build_options(args: argparse.Namespace) -> dict:
-    return {"lookup_size": args.lookup_size, "partition_by_year": args.partition_by_year}
-
-
-def _show(rows: DataFrame, args: argparse.Namespace) -> None:
-    rows.show(args.show, truncate=False)
-
-
-def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--raw-schema", default="raw", help="schema or catalog.schema")
-    common.add_argument("--sales-schema", default="sales", help="schema or catalog.schema")
-    common.add_argument("--location", help="folder for schemas that don't exist yet")
-    common.add_argument("--format", default="parquet", help="any table format that is installed")
-    common.add_argument("--show", type=int, default=20, help="rows to print of each result")
-    source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("source_folder", help="where the extracts have landed")
-    building = argparse.ArgumentParser(add_help=False)
-    building.add_argument("--lookup-size", choices=("auto", "small", "large"), default="auto")
-    building.add_argument("--partition-by-year", action="store_true")
-
-    parser = argparse.ArgumentParser(prog="salesmart", description=__doc__)
-    jobs = parser.add_subparsers(required=True)
-    ingest = jobs.add_parser("ingest", parents=[source, common], help="files to raw tables")
-    ingest.set_defaults(job=_ingest)
-    build = jobs.add_parser("build", parents=[common, building], help="raw tables to sales tables")
+class Jobs:
+    """One method per sub-command; its docstring is the sub-command's help."""
+
+    def __init__(self, spark: SparkSession, args: Namespace):
+        self.spark, self.args = spark, args
+        self.raw, self.sales = (
+            Schema(spark, name, args.location and f"{args.location}/{name}", args.format)
+            for name in (args.raw_schema, args.sales_schema)
+        )
+
+    def check_files(self) -> None:
+        """Fail if a landed file lacks a required column."""
+        require_file_columns(self.spark, self.args.source_folder)
+
+    def ingest(self) -> None:
+        """Load landed files into the three raw tables."""
+        self._show(ingest_sources(self.args.source_folder, self.raw))
+        self._show(refused_files(self.raw))
+
+    def ingest_bulk(self) -> None:
+        """Load one raw table from large files with one record per line."""
+        spec = _BULK_SOURCES[self.args.source]
+        self._show(ingest_bulk(self.args.source_folder, spec, self.raw, strict=self.args.strict))
+
+    def build(self) -> None:
+        """Build, check and publish the sales tables."""
+        release = Release.resume(self.sales) if self.args.resume else Release(self.sales)
+        self._show(build_sales(SalesData.in_schema(self.raw), release, **self._build_options()))
+
+    def report(self) -> None:
+        """Define and print the four profit reports."""
+        serve_reports(self.sales)
+        for report in REPORTS:
+            self._show(self.sales.read(report.view))
+
+    def nightly(self) -> None:
+        """Ingest, build and report in one run."""
+        files_to_reports(self.args.source_folder, self.raw, self.sales, **self._build_options())
+        self._show(refused_files(self.raw))
+        self.report()
+
+    def merge_corrections(self) -> None:
+        """Apply Parquet corrections to a working copy of the clean lines and their aggregate."""
+        tables, upkeep = TableGroup(self.spark, self.args.tables_folder), self._upkeep()
+        if not tables.has(corrections.LINES):
+            corrections.store_lines(tables, self.sales.read("orders_clean"))
+        if not tables.has(AGGREGATE):
+            corrections.store_aggregate(tables, upkeep)
+        feed = self.spark.read.parquet(self.args.source_folder)
+        corrections.merge_backlog(tables, feed, self.args.batches, upkeep)
+
+    def merge_customers(self) -> None:
+        """Merge landed workbooks into a working copy of the customer lookup."""
+        tables = TableGroup(self.spark, self.args.tables_folder)
+        if not tables.has(lookups.LOOKUP):
+            lookups.store_customers(tables, self.sales.read("customers_enriched"))
+        merged = lookups.merge_customer_workbooks(tables, self.args.source_folder)
+        self._show(merged.groupBy("merge_action").count())
+
+    def stream_files(self) -> None:
+        """Append order files to a raw table as they land."""
+        files = arriving_files(self.spark, self.args.source_folder, ORDERS)
+        self._run(orders.ingest_files(files, self.args.tables_folder))
+
+    def stream_rows(self) -> None:
+        """Keep tables current from a folder in which raw Parquet rows arrive."""
+        inbox = self.args.source_folder
+        rows = self.spark.readStream.schema(self.spark.read.parquet(inbox).schema).parquet(inbox)
+        options = {"upkeep": self._upkeep()} if self.args.stream == "profit" else {}
+        self._run(_ROW_STREAMS[self.args.stream](rows, self.args.tables_folder, **options))
+
+    def query(self) -> None:
+        """Run an analysis, audit or model on a folder of raw Parquet tables."""
+        result = QUERIES[self.args.name](self.spark, self.args.source_folder)
+        if self.args.output:
+            result.write.format(self.args.format).save(self.args.output)
+        else:
+            self._show(result)
+
+    def _build_options(self) -> dict:
+        return {name: getattr(self.args, name) for name in ("lookup_size", "partition_by_year")}
+
+    def _upkeep(self) -> AggregateUpkeep:
+        return AggregateUpkeep(*map(self.sales.read, ("customers_enriched", "products_enriched")))
+
+    def _run(self, writer: DataStreamWriter) -> None:
+        if self.args.every:
+            writer.trigger(processingTime=self.args.every).start().awaitTermination()
+        else:
+            catch_up(writer)
+
+    def _show(self, rows: DataFrame) -> None:
+        rows.show(self.args.show, truncate=False)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="salesmart", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    def command(job: Callable[[Jobs], None], *folders: str) -> ArgumentParser:
+        added = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
+        added.set_defaults(job=job)
+        for folder in folders:
+            added.add_argument(folder)
+        added.add_argument("--raw-schema", default="raw", help="schema or catalog.schema")
+        added.add_argument("--sales-schema", default="sales", help="schema or catalog.schema")
+        added.add_argument("--location", help="folder for schemas that don't exist yet")
+        added.add_argument("--format", default="parquet", help="any table format that is installed")
+        added.add_argument("--show", type=int, default=20, help="rows to print of each result")
+        return added
+
+    command(Jobs.check_files, "source_folder")
+    command(Jobs.ingest, "source_folder")
+    bulk = command(Jobs.ingest_bulk, "source_folder")
+    bulk.add_argument("source", choices=_BULK_SOURCES)
+    bulk.add_argument("--strict", action="store_true", help="fail on an unreadable record")
+
+    build, nightly = command(Jobs.build), command(Jobs.nightly, "source_folder")
     build.add_argument("--resume", action="store_true", help="finish a build that was stopped")
-    build.set_defaults(job=_build)
-    report = jobs.add_parser("report", parents=[common], help="define and print the reports")
-    report.set_defaults(job=_report)
-    nightly = jobs.add_parser("nightly", parents=[source, common, building], help="all three")
-    nightly.set_defaults(job=_nightly)
+    for building in (build, nightly):
+        building.add_argument("--lookup-size", choices=("auto", "small", "large"), default="auto")
+        building.add_argument("--partition-by-year", action="store_true")
+    command(Jobs.report)
+
+    merge = command(Jobs.merge_corrections, "source_folder", "tables_folder")
+    merge.add_argument("--batches", type=int, default=1, help="commits to cut a backlog into")
+    command(Jobs.merge_customers, "source_folder", "tables_folder")
+
+    files = command(Jobs.stream_files, "source_folder", "tables_folder")
+    rows = command(Jobs.stream_rows, "source_folder", "tables_folder")
+    rows.add_argument("stream", choices=_ROW_STREAMS)
+    for streaming in (files, rows):
+        streaming.add_argument("--every", help="keep running, such as '5 minutes'; else catch up")
+
+    query = command(Jobs.query, "source_folder")
+    query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
+    query.add_argument("--output", help="new folder to write the result to instead of printing it")
     return parser

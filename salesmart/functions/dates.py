@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesmart.functions.text import as_column, matches
+from salesmart.functions.text import as_column, matches, stripped
 
 DAY_MONTH_YEAR = "d/M/yyyy"
 
@@ -47,6 +47,16 @@ def _parse_as(text: Column, date_format: str) -> Column:
     return F.when(matches(text, shape), in_iso_order.try_cast("date"))
 
 
+def guess_date(text: Column | str) -> Column:
+    """The date behind a text that may be ISO or month first, or carry a time or a two-digit year.
+
+    Day first is tried before month first, and two-digit years are taken to lie in this century.
+    """
+    without_time = F.regexp_replace(stripped(text), r"[ T][0-9]{1,2}(?::[0-9]{2}){1,2}\z", "")
+    full_year = F.regexp_replace(without_time, r"/([0-9]{2})\z", "/20$1")
+    return parse_date(full_year, (DAY_MONTH_YEAR, "yyyy-M-d", "M/d/yyyy"))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC calendar day of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

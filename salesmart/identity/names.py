@@ -22,7 +22,7 @@ _STRAY = f"['-]*+[^{ALL_LETTERS}'-][^{ALL_LETTERS}]*+"
 _GAP = "?"
 # What a gap may stand for, by kind of damage.
 _FILLINGS = {"inserted": [""], "for_space": [" "], "for_letter": list(ascii_lowercase)}
-# An unseen word counts as this many sightings.
+# The chance of an unseen word, in sightings. The readings of one kind of damage share it.
 _UNSEEN = 0.5
 # A mailbox often ends in a tag that runs into the surname; up to this many letters may be one.
 _MAX_TAG_LETTERS = 4
@@ -69,15 +69,16 @@ def _vocabulary(records: DataFrame) -> DataFrame:
     in_name = F.when(_is_intact(), F.split(F.lower("customer_name"), "[ -]"))
     in_mailbox = F.filter(_mailbox_words(), lambda _, i: i < F.array_size(_mailbox_words()) - 1)
     words = F.flatten(F.array_compact(F.array(in_name, in_mailbox)))
-    return records.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("seen"))
+    sightings = records.select(F.explode(words).alias("word"))
+    return sightings.groupBy("word").agg(F.count("*").alias("seen"))
 
 
 def _mend(damaged: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Repair names word by word."""
     spaced = F.split(F.regexp_replace("customer_name_raw", " +- +", "-"), " +")
-    mailbox = F.concat_ws(" ", F.lit(""), _mailbox_words())
+    mailbox = F.concat_ws(" ", F.lit(""), _mailbox_words()).alias("mailbox")
     words = (
-        damaged.select("customer_id", mailbox.alias("mailbox"), F.posexplode(spaced).alias("place", "raw"))
+        damaged.select("customer_id", mailbox, F.posexplode(spaced).alias("place", "raw"))
         .withColumn("gapped", F.trim(F.regexp_replace("raw", _STRAY, _GAP), F.lit(_GAP)))
         .where(F.col("gapped").rlike(r"\p{L}"))
     )
@@ -113,10 +114,12 @@ def _best_readings(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .agg(F.min(F.zeroifnull("seen")).alias("seen")),
         "readings",
     )
+    # One row per kind of damage, so three at most.
     kinds = readings.groupBy("kind").agg((F.count_if("confirmed") + 1).alias("cases"))
     # Where there was a space, a capital follows; that is what parts two unseen readings.
     odd_case = F.col("reading").rlike(r"\A\p{Lu}.*(?: \p{Ll}|\p{Ll}\p{Lu})")
-    score = F.col("cases") / F.col("options") * (F.col("seen") + _UNSEEN) * F.when(odd_case, 0.01).otherwise(1)
+    plausibility = F.col("cases") * F.when(odd_case, 0.01).otherwise(1)
+    score = plausibility * (F.col("seen") + _UNSEEN / F.col("options"))
     strength = F.when(F.col("confirmed"), 2).when(F.col("seen") > 0, 1).otherwise(0)
     best = F.max(F.struct("confirmed", score.alias("score"), "reading", strength.alias("strength")))
     return (
@@ -144,7 +147,8 @@ def _recover(nameless: DataFrame, records: DataFrame, vocabulary: DataFrame) ->
         .select("customer_id", _mailbox_words().alias("words"))
         .where("array_size(words) > 1")
         .withColumn("tag", F.explode(F.sequence(F.lit(0), F.lit(_MAX_TAG_LETTERS))))
-        .withColumn("word", F.expr("left(element_at(words, -1), length(element_at(words, -1)) - tag)"))
+        .withColumn("last_word", F.element_at("words", -1))
+        .withColumn("word", F.expr("left(last_word, length(last_word) - tag)"))
     )
     name = F.expr("initcap(concat_ws(' ', slice(words, 1, array_size(words) - 1), word))")
     spelled = (

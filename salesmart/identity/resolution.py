@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import money_sum
 from salesmart.functions.text import UNKNOWN
+from salesmart.operators.broadcasts import sized_lookup
 from salesmart.operators.components import component_roots
 from salesmart.operators.joins import lookup_join
 from salesmart.operators.similarity import near_pairs
@@ -41,7 +42,7 @@ def identity_links(records: DataFrame) -> DataFrame:
 
 def with_identity(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``identity_id``; an id without a link is its own identity."""
-    linked = lookup_join(rows, links, "customer_id")
+    linked = lookup_join(rows, sized_lookup(links, stored=True), "customer_id")
     return linked.withColumn("identity_id", F.coalesce("identity_id", "customer_id"))
 
 
@@ -73,9 +74,8 @@ def identity_profit(lines: DataFrame, links: DataFrame, customers: DataFrame) ->
 
 def lookalike_customers(customers: DataFrame) -> DataFrame:
     """The pairs of customers with one postal code and names at most two edits apart."""
-    comparable = customers.where(
-        (F.col("customer_id") != "") & (F.col("postal_code") != "") & (F.col("customer_name") != UNKNOWN)
-    )
+    named = customers.where(F.col("customer_name") != UNKNOWN)
+    comparable = named.where("customer_id <> '' AND postal_code <> ''")
     names = comparable.select("customer_id", "postal_code", F.lower("customer_name"))
     pairs = near_pairs(names.toDF("id", "block", "text"))
     return pairs.toDF("customer_id_a", "customer_id_b", "postal_code", "name_distance")

@@ -20,14 +20,15 @@ def suggest_categories(products: DataFrame, held_out: Column) -> Scored:
     """
     known = F.when((F.col("category") != "") & ~F.col("category_conflict_flag"), F.col("category"))
     role = F.when(known.isNull(), "OPEN").when(held_out, "TEST").otherwise("TRAIN")
-    described = products.select(
-        "product_id", role.alias("product_role"), known.alias("known_category"), _clues().alias("clues")
+    described = products.select("product_id", role, known, _clues()).toDF(
+        "product_id", "product_role", "known_category", "clues"
     )
     described = materialize(described, "product_clues")
-    training = described.where("product_role = 'TRAIN'").withColumnRenamed("known_category", "category")
-    asked = described.where("product_role <> 'TRAIN'")
+    is_training = F.col("product_role") == "TRAIN"
+    training = described.where(is_training).withColumnRenamed("known_category", "category")
+    asked = described.where(~is_training)
 
-    commonest = training.groupBy("category").count().agg(F.max(F.struct("count", "category"))).first()[0]
+    commonest = training.groupBy("category").count().orderBy(F.desc("count"), "category").first()
     fallback = F.lit(commonest and commonest.category).cast("string")
     rows = asked.join(_likeliest(training, asked), "product_id", "left").select(
         "product_id",
@@ -63,8 +64,10 @@ def _likeliest(training: DataFrame, asked: DataFrame) -> DataFrame:
     sightings = training.select("category", F.explode("clues").alias("clue"))
     counts = materialize(sightings.groupBy("clue", "category").count(), "clue_counts")
     vocabulary = counts.select("clue").distinct()
-    unseen = F.ln(_SMOOTHING / (F.sum(F.array_size("clues")) + _SMOOTHING * (vocabulary.count() + 1)))
-    categories = training.groupBy("category").agg(F.ln(F.count("*")).alias("prior"), unseen.alias("unseen"))
+    all_sightings = F.sum(F.array_size("clues")) + _SMOOTHING * (vocabulary.count() + 1)
+    categories = training.groupBy("category").agg(
+        F.ln(F.count("*")).alias("prior"), F.ln(_SMOOTHING / all_sightings).alias("unseen")
+    )
 
     clues = asked.select("product_id", F.explode("clues").alias("clue"))
     familiar = lookup_join(clues, vocabulary, "clue", "left_semi").groupBy("product_id").count()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import ratio
 from salesmart.models.scored import Scored
+from salesmart.operators.broadcasts import sized_lookup
 from salesmart.operators.joins import lookup_join
 from salesmart.storage.scratch import materialize
 
@@ -40,9 +41,10 @@ class MarginModel:
 
     @classmethod
     def fit(cls, lines: DataFrame) -> MarginModel:
-        """Learn from categorised lines, which are read once and summed per product and ship mode."""
+        """Learn from categorised lines, read once and summed per product and ship mode."""
         low, high = map(F.lit, _MARGIN_RANGE)
-        x, y = F.col("discount").cast("double"), F.least(F.greatest(ratio("profit", "price"), low), high)
+        x = F.col("discount").cast("double")
+        y = F.least(F.greatest(ratio("profit", "price"), low), high)
         terms = {"n": F.lit(1.0), "x": x, "y": y, "xx": x * x, "xy": x * y}
         sums = [F.sum(term).alias(name) for name, term in terms.items()]
         cells = materialize(lines.where("price > 0").groupBy(*FACTORS).agg(*sums), "margin_cells")
@@ -58,7 +60,8 @@ class MarginModel:
         effects = {}
         for factor in FACTORS:
             effect = (F.sum(unexplained) / (F.sum("n") + _PRIOR_LINES)).alias(f"{factor}_effect")
-            effects[factor] = materialize(cells.groupBy(factor).agg(effect), "margin_effects")
+            levels = materialize(cells.groupBy(factor).agg(effect), "margin_effects")
+            effects[factor] = sized_lookup(levels, stored=True)
             cells = lookup_join(cells, effects[factor], factor)
             unexplained -= F.col("n") * F.col(f"{factor}_effect")
         return cls(intercept, slope, effects)
@@ -114,10 +117,8 @@ def score_loss_risk(categorised: DataFrame, cutoff: date) -> Scored:
 
 def _loss_curve(predicted: DataFrame) -> Column:
     """A logistic curve from expected margin to probability of loss, fitted on a fine histogram."""
-    histogram = predicted.groupBy(
-        F.round("expected_margin", 3).alias("margin"), F.col("is_loss").cast("double").alias("label")
-    ).count()
-    histogram = materialize(histogram, "margin_histogram")
+    binned = predicted.selectExpr("round(expected_margin, 3) AS margin", "double(is_loss) AS label")
+    histogram = materialize(binned.groupBy("margin", "label").count(), "margin_histogram")
     base_rate = histogram.agg(ratio(F.sum(F.expr("label * count")), F.sum("count"))).first()[0]
     if base_rate in (None, 0.0, 1.0):
         return F.lit(0.5 if base_rate is None else base_rate)

@@ -44,7 +44,9 @@ def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_customers(SalesData.in_folder(spark, data_dir).clean_lines())
 
 
-def monthly_profit_forecast(spark: SparkSession, data_dir: str, year: int = CUTOFF.year) -> DataFrame:
+def monthly_profit_forecast(
+    spark: SparkSession, data_dir: str, year: int = CUTOFF.year
+) -> DataFrame:
     """A year's monthly profit per category, forecast from earlier years and as it turned out."""
     lines = SalesData.in_folder(spark, data_dir).categorised_lines()
     return forecast_profit(lines, year).reported("Profit forecast")

@@ -74,7 +74,7 @@ def _tiled_pairs(contents: DataFrame, tile_size: int) -> DataFrame:
 def _add_skipped(
     found: DataFrame, skipped: DataFrame, in_large: DataFrame, min_baskets: int
 ) -> DataFrame:
-    """Complete the counts. The item that skipped the smaller basket skipped all that are missing."""
+    """Complete the counts. The item that skipped the smaller basket skipped all missing ones."""
     for side in "ab":
         found = lookup_join(found, skipped.toDF(f"item_{side}", f"skipped_{side}"), f"item_{side}")
     missing = F.least("skipped_a", "skipped_b")

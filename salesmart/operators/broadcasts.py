@@ -7,6 +7,7 @@ from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from salesmart.storage.scratch import materialize
 
@@ -19,6 +20,7 @@ _DEFAULT_LIMIT = 128 * 2**20
 # Below this estimate a lookup is not worth a job of its own, and Spark needs no advice.
 _TRIVIAL_ESTIMATE = 4 * 2**20
 _BYTES_PER_VALUE = 16
+_FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 
 
 def sized_lookup(lookup: DataFrame, size: LookupSize = "auto", stored: bool = False) -> DataFrame:
@@ -50,6 +52,8 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 
 def _measured_bytes(rows: DataFrame) -> int:
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    width = F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_VALUE * len(rows.columns)
+    """A fixed amount per value, plus the written length of every value whose length varies."""
+    varying = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
+    written = F.concat_ws("", *[F.col(name).cast("string") for name in varying])
+    width = F.octet_length(written) + _BYTES_PER_VALUE * len(rows.columns)
     return rows.agg(F.sum(width)).first()[0] or 0

@@ -34,7 +34,7 @@ def _least_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Let every link skip ahead to the least root of its own root."""
     onward = _least_roots(links).withColumnRenamed("node", "root")
-    return lookup_join(links, onward, "root").select("node", F.coalesce("least", "root").alias("root"))
+    return lookup_join(links, onward, "root").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:

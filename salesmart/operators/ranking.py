@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.broadcasts import sized_lookup
 from salesmart.operators.joins import lookup_join
 from salesmart.storage.scratch import materialize
 
@@ -85,14 +86,14 @@ def exact_quantiles(
     ).select(*group, "_bin", F.struct(*positions).alias("_wanted"))
 
     values = (
-        lookup_join(binned, wanted_bins, [*group, "_bin"], "inner")
+        lookup_join(binned, sized_lookup(wanted_bins), [*group, "_bin"], "inner")
         .groupBy(*group, "_bin", "_wanted", value)
         .agg(F.count("*").alias("_rows"))
     )
     ranked = running_totals(values, [*group, "_bin"], [F.asc(value)], {"_last": F.col("_rows")})
-    first = F.col("_last") - F.col("_rows") + 1
+    first, last = F.col("_last") - F.col("_rows") + 1, F.col("_last")
     picks = [
-        F.max(F.when(F.col("_wanted")[name].between(first, F.col("_last")), F.col(value))).alias(name)
+        F.max(F.when(F.col("_wanted")[name].between(first, last), F.col(value))).alias(name)
         for name in shares
     ]
     return ranked.groupBy(*group).agg(*picks)

@@ -29,7 +29,9 @@ _IDS_PER_LANE = 1024
 _SIGNATURE = """xxhash64(
     block, base, i, j,
     substr(text, 1, i * base div parts),
-    substr(text, (i + 1) * base div parts + grow_i + 1, j * base div parts - (i + 1) * base div parts),
+    substr(
+        text, (i + 1) * base div parts + grow_i + 1, j * base div parts - (i + 1) * base div parts
+    ),
     substr(text, (j + 1) * base div parts + grow_i + grow_j + 1)
 )"""
 
@@ -78,7 +80,8 @@ def _near_texts(texts: DataFrame) -> DataFrame:
     return (
         longer.join(shorter.hint("merge"), ["signature", "block"])
         .where("length(text) > length(other) OR text > other")
-        .select("block", "text", "other", F.levenshtein("text", "other", MAX_EDITS).alias("distance"))
+        .select("block", "text", "other")
+        .withColumn("distance", F.levenshtein("text", "other", MAX_EDITS))
         .where("distance > 0")
         .distinct()
     )

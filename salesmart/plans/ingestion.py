@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.numbers import count_sum
 from salesmart.operators.checks import labelled_union
 from salesmart.runs import Run
-from salesmart.session import run_together
+from salesmart.session import SMALL_FILES, run_together, settings
+from salesmart.sources.bulk import read_bulk
 from salesmart.sources.extracts import read_extract
 from salesmart.sources.specs import SOURCES, SourceSpec
 from salesmart.storage.catalog import Schema
@@ -38,12 +39,22 @@ def ingest_source(
     return stored
 
 
+def ingest_bulk(path: str, spec: SourceSpec, raw: Schema, **options: bool) -> DataFrame:
+    """Overwrite one raw table from files too large for a task each, and read it back.
+
+    ``options`` are those of ``read_bulk``.
+    """
+    raw.create()
+    return raw.overwrite(spec.raw_table, Run().stamp(read_bulk(raw.spark, path, spec, **options)))
+
+
 def ingest_sources(source_folder: str, raw: Schema, run: Run | None = None) -> DataFrame:
     """Overwrite all three raw tables in one run, and return one summary row for each."""
     run = run or Run()
     raw.create()
     loads = [partial(ingest_source, source_folder, spec, raw, run) for spec in SOURCES]
-    run_together(raw.spark, *loads)
+    with settings(raw.spark, SMALL_FILES):
+        run_together(raw.spark, *loads)
     summaries = {spec.raw_table: _summary(raw, spec) for spec in SOURCES}
     return labelled_union("table_name", summaries).withColumn("run_id", F.lit(run.id))
 
@@ -63,5 +74,6 @@ def _summary(raw: Schema, spec: SourceSpec) -> DataFrame:
 
 def refused_files(raw: Schema) -> DataFrame:
     """The files that the latest ingestion refused, with the reason for each."""
-    receipts = labelled_union("source", {spec.name: raw.read(spec.receipts_table) for spec in SOURCES})
-    return receipts.where("refusal IS NOT NULL").select("source", "source_file", "refusal")
+    receipts = {spec.name: raw.read(spec.receipts_table) for spec in SOURCES}
+    refused = labelled_union("source", receipts).where("refusal IS NOT NULL")
+    return refused.select("source", "source_file", "refusal")

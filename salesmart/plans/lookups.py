@@ -41,7 +41,7 @@ def merge_customer_workbooks(
         files = files.join(merged, "source_file", "left_anti")
     with Extract.parse(files, CUSTOMERS).parsed_once() as extract:
         records = customers.clean_customer_records(extract.records, policy, keep=["source_file"])
-        offered = materialize(customers.best_records(records.drop("source_file"), policy), "offered")
+        offered = materialize(customers.best_records(records.drop("source_file"), policy))
         tables.commit(
             {
                 LOOKUP: upsert(_merged(tables.read(LOOKUP), offered, policy), ["customer_id"]),
@@ -65,7 +65,8 @@ def _merged(stored: DataFrame, offered: DataFrame, policy: customers.CustomerPol
         .when(F.col("before") == record, "UNCHANGED")
         .otherwise("UPDATED")
     )
-    compared = best.join(rivals.select("customer_id", record.alias("before")), "customer_id", "left")
+    earlier = rivals.select("customer_id", record.alias("before"))
+    compared = best.join(earlier, "customer_id", "left")
     return compared.withColumn("merge_action", action).drop("before")
 
 

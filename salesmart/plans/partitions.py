@@ -9,7 +9,7 @@ from salesmart.operators.joins import lookup_join
 
 
 def store_by_year(lines: DataFrame, location: str) -> None:
-    """Write a new table. Every task writes its own part of each year, so a big year is no burden."""
+    """Write a new table. Each task writes its own part of a year, so a big year is no burden."""
     lines.write.partitionBy("order_year").parquet(location)
 
 

@@ -109,7 +109,7 @@ def profit_aggregate_incremental(spark: SparkSession, data_dir: str, batches: in
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each quarantined row id, whether it is cancelled, corrected, a mere copy or still open."""
+    """For each quarantined row id, whether it is cancelled, corrected, a mere copy or open."""
     data = SalesData.in_folder(spark, data_dir)
     quarantine = materialize(data.rejected_lines(), "quarantine")
     judged = judge_corrections(data.order_corrections)

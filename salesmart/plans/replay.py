@@ -15,7 +15,9 @@ from salesmart.storage.table_group import TableGroup, overwrite, upsert
 RELEASED, REMAINING = "released_lines", "remaining_quarantine"
 
 
-def replay_quarantine(tables: TableGroup, quarantine: DataFrame, corrections: DataFrame) -> DataFrame:
+def replay_quarantine(
+    tables: TableGroup, quarantine: DataFrame, corrections: DataFrame
+) -> DataFrame:
     """Store the released lines and what stays in quarantine; return each row id's resolution.
 
     Released lines are upserted by row id, so a second replay releases nothing twice.
@@ -29,7 +31,8 @@ def replay_quarantine(tables: TableGroup, quarantine: DataFrame, corrections: Da
         }
     )
     shown = ("order_id", "order_date", "customer_id", "product_id", "profit")
-    return resolved.select("row_id", "rejected_rows", "resolution", *[f"line.{name}" for name in shown])
+    released = [f"line.{name}" for name in shown]
+    return resolved.select("row_id", "rejected_rows", "resolution", *released)
 
 
 def _resolve(quarantine: DataFrame, corrections: DataFrame) -> DataFrame:

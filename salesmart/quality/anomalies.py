@@ -26,8 +26,9 @@ def conflicting_orders(lines: DataFrame) -> DataFrame:
         F.count("*").alias("lines"), F.sum("profit").alias("profit")
     )
     headers = materialize(headers, "order_headers")
+    disputed = sized_lookup(repeated_keys(headers, "order_id"))
     return (
-        lookup_join(headers, repeated_keys(headers, "order_id"), "order_id", "left_semi")
+        lookup_join(headers, disputed, "order_id", "left_semi")
         .groupBy("order_id")
         .agg(
             F.sum("lines").alias("line_count"),
@@ -49,20 +50,24 @@ def mispriced_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     prices = sized_lookup(products.select("product_id", *price_range))
     return (
         lookup_join(lines, prices, "product_id", "inner")
-        .select("row_id", "product_id", "quantity", "price", *price_range, direction.alias("direction"))
+        .select("row_id", "product_id", "quantity", "price", *price_range)
+        .withColumn("direction", direction)
         .where("direction IS NOT NULL")
     )
 
 
 def margin_outliers(categorised: DataFrame, fence: float = 3.0) -> DataFrame:
-    """The lines whose margin lies ``fence`` quartile ranges outside their sub-category's quartiles."""
+    """The lines whose margin is ``fence`` quartile ranges past their sub-category's quartiles."""
     group = "product_sub_category"
     # Whole cents are exact as doubles, so equal ratios always give equal margins.
     margin = ratio(F.col("profit") * 100, F.col("price") * 100)
     priced = categorised.where("price > 0").select("row_id", group, "price", "profit")
     margins = materialize(priced.withColumn("margin", margin), "margins")
-    quartiles = exact_quantiles(margins, [group], "margin", _QUARTILES)
+    quartiles = sized_lookup(exact_quantiles(margins, [group], "margin", _QUARTILES))
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     excess = F.greatest(lower - F.col("margin"), F.col("margin") - upper)
-    outliers = lookup_join(margins, quartiles, group, "inner").where(excess > fence * (upper - lower))
-    return outliers.select(*margins.columns, *_QUARTILES)
+    return (
+        lookup_join(margins, quartiles, group, "inner")
+        .where(excess > fence * (upper - lower))
+        .select(*margins.columns, *_QUARTILES)
+    )

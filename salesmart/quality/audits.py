@@ -1,4 +1,4 @@
-"""Audits across tables: keys, totals from stage to stage, and the harm of unconsolidated lookups."""
+"""Audits across tables: keys, totals from stage to stage, and the harm of raw lookups."""
 
 from __future__ import annotations
 
@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import count_sum, money_sum
-from salesmart.functions.text import business_key, stripped
 from salesmart.operators.broadcasts import sized_lookup
-from salesmart.operators.checks import CheckFailed, control_totals, key_report, labelled_union
+from salesmart.operators.checks import (
+    CheckFailed,
+    control_totals,
+    key_report,
+    labelled_union,
+    offending_keys,
+)
 from salesmart.operators.joins import lookup_join
 from salesmart.operators.rules import split_valid
 from salesmart.sales.data import SalesData
+from salesmart.sales.orders import line_keys
 from salesmart.sales.products import clean_product_records
 from salesmart.sales.profit import aggregate_lines
 from salesmart.sources.specs import ORDERS
@@ -28,15 +34,12 @@ _COMPARISONS = {
 
 def audit_keys(data: SalesData) -> DataFrame:
     """Nulls and duplicates in each table's key, before and after consolidation."""
-    raw_lines = ORDERS.conform(data.orders_raw)
-    line_ids = raw_lines.select(
-        stripped("order_id").alias("order_id"), business_key("product_id").alias("product_id")
-    )
+    lines = line_keys(data.orders_raw)
     keys = [
         ("customers_raw", data.customer_records(), ["customer_id"]),
         ("products_raw", clean_product_records(data.products_raw), ["product_id"]),
-        ("orders_raw", raw_lines, ["row_id"]),
-        ("orders_raw", line_ids, ["order_id", "product_id"]),
+        ("orders_raw", lines, ["row_id"]),
+        ("orders_raw", lines, ["order_id", "product_id"]),
         ("customers_enriched", data.customers, ["customer_id"]),
         ("products_enriched", data.products, ["product_id"]),
     ]
@@ -44,6 +47,46 @@ def audit_keys(data: SalesData) -> DataFrame:
     return labelled_union("key_name", reports)
 
 
+def key_violations(data: SalesData) -> DataFrame:
+    """The values that keep each raw table's id from being a key, with their number of rows."""
+    tables = {
+        "customers_raw": (data.customer_records(), "customer_id"),
+        "products_raw": (clean_product_records(data.products_raw), "product_id"),
+        "orders_raw": (line_keys(data.orders_raw), "row_id"),
+    }
+    found = {
+        f"{name}.{key}": offending_keys(rows, key).select(
+            F.col(key).cast("string").alias("key_value"), "row_count", "fault"
+        )
+        for name, (rows, key) in tables.items()
+    }
+    return labelled_union("key_name", found)
+
+
+def resent_files(files: DataFrame) -> DataFrame:
+    """The files whose content had already landed under another name, each with that first file.
+
+    ``files`` has ``file_name``, ``landed_at`` and ``content``. Only digests are shuffled.
+    """
+    digest = F.sha2(F.col("content").cast("binary"), 256).alias("digest")
+    digests = materialize(files.select("file_name", "landed_at", digest), "digests")
+    originals = (
+        digests.groupBy("digest")
+        .agg(F.min(F.struct("landed_at", "file_name")).alias("first"), F.count("*").alias("files"))
+        .where("files > 1")
+    )
+    return (
+        lookup_join(digests, originals, "digest", "inner")
+        .where("file_name <> first.file_name")
+        .selectExpr(
+            "file_name",
+            "landed_at",
+            "first.file_name AS first_file_name",
+            "first.landed_at AS first_landed_at",
+        )
+    )
+
+
 def reconcile_stages(data: SalesData) -> DataFrame:
     """Line counts and profit from stage to stage, each stage measured on its own rows."""
     needed = ("order_year", "customer_id", "product_id", "profit", "is_valid")

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import text
 from salesmart.functions.numbers import count_sum, money_sum
-from salesmart.operators.broadcasts import sized_lookup
-from salesmart.operators.joins import lookup_join
+from salesmart.sales.data import SalesData
+from salesmart.sales.orders import line_keys
 from salesmart.sales.products import clean_product_records
 from salesmart.sources.specs import CUSTOMERS
 
@@ -43,7 +44,7 @@ def profile_products(raw: DataFrame) -> DataFrame:
         "state_conflicts": "state",
         "price_conflicts": "unit_price",
     }
-    disagreements = [(F.min(source) < F.max(source)).alias(name) for name, source in attributes.items()]
+    disagreements = [(F.min(each) < F.max(each)).alias(name) for name, each in attributes.items()]
     per_id = (
         clean_product_records(raw)
         .groupBy("product_id")
@@ -60,19 +61,17 @@ def profile_products(raw: DataFrame) -> DataFrame:
     )
 
 
-def profile_orders(typed: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """One row on all typed lines, valid or not: keys, ranges, profit and lookup coverage."""
-    coverage = []
-    for kind, lookup in (("product", products), ("customer", customers)):
-        key, listed = f"{kind}_id", f"{kind}_listed"
-        typed = lookup_join(typed, sized_lookup(lookup.select(key, F.lit(True).alias(listed))), key)
-        unlisted = F.when((F.col(key) != "") & F.col(listed).isNull(), F.col(key))
-        coverage.append(F.count_distinct(unlisted).alias(f"unlisted_{kind}_ids"))
-        coverage.append(F.count(unlisted).alias(f"unlisted_{kind}_lines"))
-    return typed.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("row_id").alias("distinct_row_ids"),
-        F.count_distinct(text.null_if_in("order_id", [""])).alias("distinct_order_ids"),
+def profile_orders(data: SalesData) -> DataFrame:
+    """One row on all typed lines, valid or not: keys, ranges, profit and lookup coverage.
+
+    Each key is counted from its own column, and only distinct ids are held against the lookups.
+    """
+    keys = line_keys(data.orders_raw)
+    counts = [
+        keys.selectExpr("count(*) AS row_count", "count(DISTINCT row_id) AS distinct_row_ids"),
+        keys.selectExpr("count(DISTINCT nullif(order_id, '')) AS distinct_order_ids"),
+    ]
+    values = data.typed_lines().agg(
         F.count_if(F.col("price") < 0).alias("negative_prices"),
         F.count_if(F.col("quantity") <= 0).alias("non_positive_quantities"),
         F.count_if(~F.col("discount").between(0, 1)).alias("discounts_out_of_range"),
@@ -80,8 +79,24 @@ def profile_orders(typed: DataFrame, customers: DataFrame, products: DataFrame)
         F.min("order_year").alias("first_year"),
         F.max("order_year").alias("last_year"),
         money_sum("profit").alias("total_profit"),
-        *coverage,
     )
+    products = _unlisted(keys, data.products, "product")
+    return _side_by_side([*counts, values, products, _unlisted(keys, data.customers, "customer")])
+
+
+def _unlisted(keys: DataFrame, lookup: DataFrame, kind: str) -> DataFrame:
+    key = f"{kind}_id"
+    used = keys.groupBy(key).agg(F.count("*").alias("lines"))
+    return used.join(lookup, key, "left_anti").agg(
+        F.count_if(text.is_filled(key)).alias(f"unlisted_{kind}_ids"),
+        count_sum("lines", text.is_filled(key)).alias(f"unlisted_{kind}_lines"),
+    )
+
+
+def _side_by_side(single_rows: Sequence[DataFrame]) -> DataFrame:
+    """One row with the columns of all."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), single_rows)
+    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
 
 
 def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -115,9 +130,9 @@ def profile_columns(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 def hot_keys(table: DataFrame, columns: Sequence[str], min_share: float = 0.005) -> DataFrame:
     """The key values that hold ``min_share`` of the rows, and none that holds under half of that.
 
-    One frequent-items sketch per column, in one scan. A sketch of m counters errs by at most 3.5 / m
-    of the rows; it is sized to err by under a quarter of ``min_share``, and values are kept from
-    three quarters of it on. Null counts as the empty key.
+    One frequent-items sketch per column, in one scan. A sketch of m counters errs by at most
+    3.5 / m of the rows; it is sized to err by under a quarter of ``min_share``, and values are kept
+    from three quarters of it on. Null counts as the empty key.
     """
     counters, reported = math.ceil(16 / min_share), math.ceil(2 / min_share)
     sketches = []

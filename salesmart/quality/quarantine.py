@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import utc_date
+from salesmart.functions.dates import guess_date, utc_date
 from salesmart.functions.numbers import count_sum, money_sum, ratio
 from salesmart.operators.joins import lookup_join
-from salesmart.operators.rules import IS_VALID, REASON, reason_codes
+from salesmart.operators.rules import IS_VALID, REASON, reason_codes, with_settled_columns
 from salesmart.operators.sampling import sample_per_group
+from salesmart.sales import orders
+from salesmart.sales.data import SalesData
 from salesmart.sources.specs import ORDERS
 
 
@@ -90,3 +92,18 @@ def sample_by_reason(rejected: DataFrame, size: int = 50, seed: int = 0) -> Data
     shown = ("row_id", "order_id", "customer_id", "product_id", "profit", REASON)
     coded = rejected.select(F.explode(reason_codes()).alias("reason_code"), *shown)
     return sample_per_group(coded, "reason_code", size, seed)
+
+
+def recover_dates(data: SalesData) -> DataFrame:
+    """The rejected lines that pass every rule once their dates are read more leniently.
+
+    They come in the shape of the clean table, beside their dates as written, for someone to accept.
+    """
+    written = {f"written_{name}": F.col(name) for name in orders.DATES}
+    raw = ORDERS.conform(data.orders_raw).withColumns(written)
+    typed = orders.type_lines(raw, list(written), data.date_formats)
+    undated = typed.where("order_date IS NULL OR ship_date IS NULL")
+    guesses = {name: F.coalesce(name, guess_date(f"written_{name}")) for name in orders.DATES}
+    redated = with_settled_columns(undated, guesses).withColumn("order_year", F.year("order_date"))
+    recovered = orders.accepted_lines(redated, data.repeated_row_ids)
+    return recovered.select(*orders.LINE_COLUMNS, *written)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.checks import labelled_union
 from salesmart.quality import anomalies, audits, profiles, quarantine, stewardship
 from salesmart.sales.data import SalesData
 from salesmart.sales.products import clean_product_records
+from salesmart.session import run_together
 from salesmart.sources.specs import SOURCES
 
 
@@ -16,6 +19,19 @@ def unique_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_keys(SalesData.in_folder(spark, data_dir))
 
 
+def key_violation_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The null and repeated ids of the raw tables, to follow up a failed key check."""
+    return audits.key_violations(SalesData.in_folder(spark, data_dir))
+
+
+def resent_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived files that were sent again under a new name, and so doubled their records."""
+    data = SalesData.in_folder(spark, data_dir)
+    checks = [partial(audits.resent_files, data.table(spec.archive_table)) for spec in SOURCES]
+    names = [spec.name for spec in SOURCES]
+    return labelled_union("source", dict(zip(names, run_together(spark, *checks))))
+
+
 def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line counts and exact profit between the stages from raw lines to the aggregate."""
     return audits.reconcile_stages(SalesData.in_folder(spark, data_dir))
@@ -40,17 +56,16 @@ def product_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_source_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order extract's keys, ranges, years, profit and coverage by the lookups."""
-    data = SalesData.in_folder(spark, data_dir)
-    return profiles.profile_orders(data.typed_lines(), data.customers, data.products)
+    return profiles.profile_orders(SalesData.in_folder(spark, data_dir))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, padding, cardinality and length of every source column."""
     data = SalesData.in_folder(spark, data_dir)
-    tables = {
-        spec.raw_table: profiles.profile_columns(spec.conform(data.table(spec.raw_table)), spec.columns)
-        for spec in SOURCES
-    }
+    tables = {}
+    for spec in SOURCES:
+        records = spec.conform(data.table(spec.raw_table))
+        tables[spec.raw_table] = profiles.profile_columns(records, spec.columns)
     return labelled_union("table_name", tables)
 
 
@@ -99,7 +114,8 @@ def quarantine_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_row_id_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harmless repeat deliveries told from different lines that claim one row id."""
     data = SalesData.in_folder(spark, data_dir)
-    return quarantine.triage_repeats(data.typed_lines("ingested_at", "run_id"), data.repeated_row_ids)
+    lines = data.typed_lines("ingested_at", "run_id")
+    return quarantine.triage_repeats(lines, data.repeated_row_ids)
 
 
 def load_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +130,11 @@ def quarantine_review_sample(spark: SparkSession, data_dir: str, seed: int = 0)
     return quarantine.sample_by_reason(rejected, seed=seed)
 
 
+def quarantine_date_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected lines whose only fault is a date written in another known way."""
+    return quarantine.recover_dates(SalesData.in_folder(spark, data_dir))
+
+
 def order_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose clean lines disagree on customer, order date or ship mode."""
     return anomalies.conflicting_orders(SalesData.in_folder(spark, data_dir).clean_lines())

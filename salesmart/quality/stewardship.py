@@ -102,7 +102,10 @@ def discarded_customer_values(records: DataFrame, customers: DataFrame) -> DataF
     )
     return (
         others.groupBy("customer_id", "attribute", "kept_value")
-        .agg(F.min("value").alias("other_value"), F.count_distinct("value").alias("other_value_count"))
+        .agg(
+            F.min("value").alias("other_value"),
+            F.count_distinct("value").alias("other_value_count"),
+        )
         .withColumn("kind", F.when(_usable("kept_value"), "OVERRULED").otherwise("LOST"))
     )
 

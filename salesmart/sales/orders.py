@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import DAY_MONTH_YEAR, parse_date
@@ -23,6 +23,7 @@ from salesmart.operators.rules import IS_VALID, Rule, apply_rules, passes, with_
 from salesmart.sources.specs import ORDERS
 
 LINE_COLUMNS = (*ORDERS.columns, "order_year")
+DATES = ("order_date", "ship_date")
 DUPLICATE_ROW_ID = "DUPLICATE_ROW_ID"
 
 # The reason codes, in the order in which they are reported. A loss is no fault.
@@ -46,20 +47,17 @@ LINE_RULES = tuple(rule for rule in ORDER_RULES if rule.code != DUPLICATE_ROW_ID
 
 # Profit is booked to four places and only then rounded to cents: 0.00495 gives 0.01.
 _NUMBER_TYPES = {**ORDERS.number_types, "profit": FINE_MONEY}
-_DATES = ("order_date", "ship_date")
 
 
 def type_lines(
     raw: DataFrame, keep: Sequence[str] = (), date_formats: Sequence[str] = (DAY_MONTH_YEAR,)
 ) -> DataFrame:
     """Standardise raw lines, whose numbers may be typed or text. Bad cells become null."""
-    raw = ORDERS.conform(raw).withColumns({name: stripped(name) for name in _DATES})
+    raw = ORDERS.conform(raw).withColumns({name: stripped(name) for name in DATES})
     standard = {
-        "order_id": stripped("order_id"),
+        **_text_ids(),
         "ship_mode": stripped("ship_mode"),
-        "customer_id": business_key("customer_id"),
-        "product_id": business_key("product_id"),
-        **{name: parse_date(name, date_formats) for name in _DATES},
+        **{name: parse_date(name, date_formats) for name in DATES},
     }
     for name, target in _NUMBER_TYPES.items():
         if (source := raw.schema[name].dataType) != target:
@@ -69,11 +67,24 @@ def type_lines(
     return typed.withColumn("order_year", F.year("order_date")).select(*LINE_COLUMNS, *keep)
 
 
-def repeated_row_ids(raw: DataFrame) -> DataFrame:
-    """The row ids that more than one raw line claims, ready to be joined to the lines."""
+def line_keys(raw: DataFrame) -> DataFrame:
+    """The four ids of every line as ``type_lines`` gives them, each readable on its own."""
     raw = ORDERS.conform(raw)
     row_id = to_number("row_id", raw.schema["row_id"].dataType, _NUMBER_TYPES["row_id"])
-    return sized_lookup(repeated_serials(raw.select(row_id.alias("row_id")), "row_id"))
+    return raw.select(row_id.alias("row_id"), *[key.alias(n) for n, key in _text_ids().items()])
+
+
+def _text_ids() -> dict[str, Column]:
+    return {
+        "order_id": stripped("order_id"),
+        "customer_id": business_key("customer_id"),
+        "product_id": business_key("product_id"),
+    }
+
+
+def repeated_row_ids(raw: DataFrame) -> DataFrame:
+    """The row ids that more than one raw line claims, ready to be joined to the lines."""
+    return sized_lookup(repeated_serials(line_keys(raw), "row_id"))
 
 
 def judge_lines(lines: DataFrame, repeated: DataFrame) -> DataFrame:

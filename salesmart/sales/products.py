@@ -15,7 +15,13 @@ from salesmart.sources.specs import PRODUCTS
 # The attributes on which the records of one product ought to agree.
 DISPUTABLE = ("product_name", "category", "sub_category")
 # The lookup columns whose change between two extracts is worth a look.
-COMPARED = ("category", "sub_category", "canonical_product_name", "min_unit_price", "max_unit_price")
+COMPARED = (
+    "category",
+    "sub_category",
+    "canonical_product_name",
+    "min_unit_price",
+    "max_unit_price",
+)
 
 
 def clean_product_records(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -13,22 +13,40 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results do not depend on these settings; they suit the jobs' shape.
+# Results depend on none of the settings here; they suit the jobs' shape.
+
+# By default each file counts as 4 MB at least and a stream spends a task on listing it, which turns
+# thousands of small extracts into as many tasks and into hundreds of tiny output files.
+SMALL_FILES = {
+    "spark.sql.files.openCostInBytes": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
+# No stream holds rows back for a watermark, so a batch without data would have nothing to write.
+NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    **NO_IDLE_BATCHES,
+}
+# Weeks of order lines are too much streaming state for the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever master ``spark-submit`` names."""
-    builder = SparkSession.builder.appName("salesmart")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return _session({**STATE_ON_DISK, **(settings or {})})
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -41,7 +59,12 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
-    return start_session({**local, **(settings or {})})
+    return _session({**local, **(settings or {})})
+
+
+def _session(settings: Mapping[str, str]) -> SparkSession:
+    builder = SparkSession.builder.appName("salesmart")
+    return builder.config(map={**SETTINGS, **settings}).getOrCreate()
 
 
 @contextmanager

@@ -7,28 +7,18 @@ judged per record instead of per file: an unreadable record is kept with its tex
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.sources.specs import SourceSpec
 
 CORRUPT_RECORD = "corrupt_record"
 
-
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    spec: SourceSpec,
-    *,
-    multi_line: bool = False,
-    strict: bool = False,
-) -> DataFrame:
-    """Read CSV files. A header that differs from the declared one fails the read."""
-    reader = _reader(spark, spec, multi_line, strict)
-    return _conformed(reader.csv(path, header=True, enforceSchema=False, escape='"'), spec)
+# A CSV header other than the declared one fails the read instead of being mapped by position.
+_FORMAT_OPTIONS = {"csv": {"header": True, "enforceSchema": False, "escape": '"'}, "json": {}}
 
 
-def read_json(
+def read_bulk(
     spark: SparkSession,
     path: str,
     spec: SourceSpec,
@@ -36,19 +26,20 @@ def read_json(
     multi_line: bool = False,
     strict: bool = False,
 ) -> DataFrame:
-    """Read JSON lines or, with ``multi_line``, one array per file."""
-    return _conformed(_reader(spark, spec, multi_line, strict).json(path), spec)
-
-
-def _reader(
-    spark: SparkSession, spec: SourceSpec, multi_line: bool, strict: bool
-) -> DataFrameReader:
-    return spark.read.schema(spec.file_schema().add(CORRUPT_RECORD, "string")).options(
+    """A source's records under table names, with ``corrupt_record`` and ``source_file``.
+
+    ``multi_line`` allows line breaks in CSV fields and one JSON array per file, but then a file
+    can no longer be split.
+    """
+    if spec.file_type not in _FORMAT_OPTIONS:
+        raise ValueError(f"Files of type {spec.file_type} cannot be read line by line")
+    records = spark.read.load(
+        path,
+        format=spec.file_type,
+        schema=spec.file_schema().add(CORRUPT_RECORD, "string"),
         multiLine=multi_line,
         mode="FAILFAST" if strict else "PERMISSIVE",
         columnNameOfCorruptRecord=CORRUPT_RECORD,
+        **_FORMAT_OPTIONS[spec.file_type],
     )
-
-
-def _conformed(records: DataFrame, spec: SourceSpec) -> DataFrame:
     return spec.conform(records.withColumn("source_file", F.col("_metadata.file_name")))

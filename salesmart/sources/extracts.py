@@ -11,10 +11,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from salesmart.operators.checks import CheckFailed, labelled_union
+from salesmart.session import SMALL_FILES, settings
 from salesmart.sources import csv_files, json_arrays, workbooks
 from salesmart.sources.specs import SOURCES, SourceSpec
 from salesmart.storage.folders import Folder
@@ -29,29 +31,40 @@ def landed_files(spark: SparkSession, folder: str, spec: SourceSpec) -> DataFram
     They are all files in the sub-folder named after the source or, if there is none, the files of
     the source's type in the folder itself.
     """
-    return _load_files(spark, spark.read, folder, spec)
+    location, pattern = _whereabouts(spark, folder, spec)
+    files, listing = _load(spark.read, location, pattern), Folder(spark, location)
+    # Spark gives no row for a file of no bytes, but a failed upload needs a receipt too.
+    if files.count() < listing.count(pattern):
+        skipped = [(name, b"") for name in listing.empty_files(pattern) if name[0] not in "._"]
+        files = files.union(spark.createDataFrame(skipped, files.schema))
+    return _with_source_file(files)
 
 
 def arriving_files(
     spark: SparkSession, folder: str, spec: SourceSpec, bytes_per_batch: int | None = None
 ) -> DataFrame:
-    """``landed_files`` as a stream, in which each file comes once, however old its timestamp."""
+    """``landed_files`` as a stream, in which each file with content comes once, however old."""
     reader = spark.readStream.option("maxFileAge", "36500d")
     if bytes_per_batch:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return _load_files(spark, reader, folder, spec)
+    return _with_source_file(_load(reader, *_whereabouts(spark, folder, spec)))
 
 
-def _load_files(spark: SparkSession, reader, folder: str, spec: SourceSpec) -> DataFrame:
-    reader = reader.format("binaryFile").schema(_FILE_COLUMNS)
+def _whereabouts(spark: SparkSession, folder: str, spec: SourceSpec) -> tuple[str, str]:
     if Folder(spark, f"{folder}/{spec.name}").exists():
-        files = reader.load(f"{folder}/{spec.name}")
-    else:
-        files = reader.option("pathGlobFilter", f"*.{spec.file_type}").load(folder)
-    # A name that the file system would hide or reject is landed percent-encoded.
-    name = F.substring_index("path", "/", -1)
-    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    return files.select(F.coalesce(decoded, name).alias("source_file"), "content")
+        return f"{folder}/{spec.name}", "*"
+    return folder, f"*.{spec.file_type}"
+
+
+def _load(reader: DataFrameReader | DataStreamReader, location: str, pattern: str) -> DataFrame:
+    files = reader.load(location, "binaryFile", _FILE_COLUMNS, pathGlobFilter=pattern)
+    return files.select(F.substring_index("path", "/", -1).alias("name"), "content")
+
+
+def _with_source_file(files: DataFrame) -> DataFrame:
+    """A name that the file system would hide or reject is landed percent-encoded."""
+    decoded = F.try_url_decode(F.replace("name", F.lit("+"), F.lit("%2B")))
+    return files.select(F.coalesce(decoded, "name").alias("source_file"), "content")
 
 
 @dataclass(frozen=True)
@@ -79,7 +92,8 @@ class Extract:
             file_format.cell(F.col("record"), position, field).alias(field.name)
             for position, field in enumerate(spec.fields)
         ]
-        return cls(spec, records.select(*cells, "source_file", "refusal", "record_count", "position"))
+        origin = ("source_file", "refusal", "record_count", "position")
+        return cls(spec, records.select(*cells, *origin))
 
     @property
     def records(self) -> DataFrame:
@@ -95,11 +109,12 @@ class Extract:
     @contextmanager
     def parsed_once(self) -> Iterator[Extract]:
         """Keep the parsed rows while both records and receipts are written."""
-        self.rows.persist()
-        try:
-            yield self
-        finally:
-            self.rows.unpersist()
+        with settings(self.rows.sparkSession, SMALL_FILES):
+            self.rows.persist()
+            try:
+                yield self
+            finally:
+                self.rows.unpersist()
 
 
 def read_extract(spark: SparkSession, folder: str, spec: SourceSpec) -> Extract:

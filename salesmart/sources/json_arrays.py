@@ -30,7 +30,8 @@ def unpack(files: DataFrame, spec: SourceSpec) -> DataFrame:
         f"`{field.heading}`: {'string' if field.is_text else 'variant'}" for field in spec.fields
     )
     enclosed = F.concat(F.lit('{"arrays": ['), "text", F.lit("]}"))
-    document = F.from_json(enclosed, f"arrays array<array<struct<{record}>>>, broken string", _STRICT)
+    layout = f"arrays array<array<struct<{record}>>>, broken string"
+    document = F.from_json(enclosed, layout, _STRICT)
     parsed = files.withColumn("text", utf8_text("content")).withColumn("document", document)
 
     records = F.get("document.arrays", 0)

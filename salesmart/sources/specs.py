@@ -28,10 +28,14 @@ class Field(NamedTuple):
 
 @dataclass(frozen=True)
 class SourceSpec:
-    """A source: what it is called, what kind of file brings it, and its columns in order."""
+    """A source: what it is called, what kind of file brings it, and its columns in order.
+
+    ``archive_table`` is where its landed files are kept as rows, if they are.
+    """
 
     name: str
     file_type: str
+    archive_table: str
     fields: tuple[Field, ...]
 
     @property
@@ -95,6 +99,7 @@ class SourceSpec:
 CUSTOMERS = SourceSpec(
     "customers",
     "xlsx",
+    "customer_workbooks",
     (
         Field("Customer ID", "customer_id"),
         Field("Customer Name", "customer_name"),
@@ -112,6 +117,7 @@ CUSTOMERS = SourceSpec(
 PRODUCTS = SourceSpec(
     "products",
     "csv",
+    "product_files",
     (
         Field("Product ID", "product_id"),
         Field("Category", "category"),
@@ -124,6 +130,7 @@ PRODUCTS = SourceSpec(
 ORDERS = SourceSpec(
     "orders",
     "json",
+    "order_files",
     (
         Field("Row ID", "row_id", LongType()),
         Field("Order ID", "order_id"),

@@ -15,7 +15,9 @@ from salesmart.sources.specs import Field, SourceSpec
 HAS_HEADER = True
 SHEET_NAME = "Sheet1"
 
-_UNPACKED = "source_file string, damage string, headings array<string>, records array<array<string>>"
+_UNPACKED = (
+    "source_file string, damage string, headings array<string>, records array<array<string>>"
+)
 
 # The helper travels with each task, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)

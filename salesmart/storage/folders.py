@@ -33,6 +33,15 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob pattern."""
+        return len(self._files.globStatus(self._child(pattern)))
+
+    def empty_files(self, pattern: str) -> list[str]:
+        """The names of the matching files that hold no byte."""
+        entries = self._files.globStatus(self._child(pattern))
+        return [each.getPath().getName() for each in entries if not each.getLen() and each.isFile()]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
         try:

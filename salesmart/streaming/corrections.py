@@ -7,8 +7,10 @@ losing a row. ``changed_at``, which really is out of order, is never watermarked
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -22,6 +24,8 @@ from salesmart.streaming.job import table_writer
 LATEST, REJECTED, MATCHES = "latest_corrections", "corrections_quarantine", "matches"
 
 _SHOWN = ("order_id", "order_date", "customer_id", "product_id", "quantity", "profit")
+# The corrections of a hot row id are dealt out over this many join keys.
+_LANES = 64
 
 
 def keep_latest_corrections(
@@ -41,11 +45,18 @@ def keep_latest_corrections(
         )
         if tables.has(LATEST):
             states = states.unionByName(tables.read_matching(LATEST, valid, "row_id"))
-        count = "correction_count"
-        latest = keep_one(states, ["row_id"], PRECEDENCE, greatest=True, count_as=count, copies=count)
-        return {LATEST: upsert(latest.select(*states.columns), ["row_id"]), REJECTED: append(rejected)}
+        latest = keep_one(
+            states,
+            ["row_id"],
+            PRECEDENCE,
+            greatest=True,
+            count_as="correction_count",
+            copies="correction_count",
+        ).select(*states.columns)
+        return {LATEST: upsert(latest, ["row_id"]), REJECTED: append(rejected)}
 
-    return table_writer(judge_corrections(_once(feed, "correction_id", max_disorder)), folder, changes)
+    judged = judge_corrections(_once(feed, "correction_id", max_disorder))
+    return table_writer(judged, folder, changes)
 
 
 def match_corrections_to_lines(
@@ -55,11 +66,14 @@ def match_corrections_to_lines(
     before: timedelta = timedelta(hours=24),
     after: timedelta = timedelta(days=14),
     max_disorder: str = "7 days",
+    hot_row_ids: Sequence[int] = (),
 ) -> DataStreamWriter:
     """Record which corrections arrived from ``before`` to ``after`` a load of their line.
 
     The join key includes a period of time, of which a correction can match in two at most. That
     spreads an often repeated row id over tasks and keeps its far-apart rows from being compared.
+    Spark cannot split a hot key of a stream by itself, so the ``hot_row_ids`` are salted as well.
+    They are part of the stored state and must stay the same for as long as the checkpoint does.
     """
     period_seconds = int((before + after).total_seconds()) + 1
 
@@ -67,26 +81,36 @@ def match_corrections_to_lines(
         return F.floor(F.unix_seconds(instant) / period_seconds)
 
     line_at, correction_at = F.col("line_ingested_at"), F.col("correction_ingested_at")
+    lanes = F.when(F.col("row_id").isin(*hot_row_ids), _LANES).otherwise(1)
     loads = (
         _once(raw_lines.select("row_id", "ingested_at").dropna(), "row_id", max_disorder)
-        .toDF("line_row_id", "line_ingested_at")
+        .withColumn("line_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        .withColumnsRenamed({"row_id": "line_row_id", "ingested_at": "line_ingested_at"})
         .withColumn("line_period", period(line_at))
     )
     named = feed.select("correction_id", "row_id", "is_cancelled", "ingested_at").dropna()
-    periods = F.sequence(period(correction_at - F.lit(after)), period(correction_at + F.lit(before)))
+    earliest, latest = correction_at - F.lit(after), correction_at + F.lit(before)
     corrections = (
         _once(named, "correction_id", max_disorder)
         .withColumnRenamed("ingested_at", "correction_ingested_at")
-        .withColumn("period", F.explode(periods))
+        .withColumn("lane", F.pmod(F.hash("correction_id"), lanes))
+        .withColumn("period", F.explode(F.sequence(period(earliest), period(latest))))
     )
     matches = loads.join(
         corrections,
-        (F.col("line_row_id") == F.col("row_id"))
-        & (F.col("line_period") == F.col("period"))
+        F.expr("line_row_id = row_id AND line_period = period AND line_lane = lane")
         & correction_at.between(line_at - F.lit(before), line_at + F.lit(after)),
     ).select("correction_id", line_at, "row_id", "is_cancelled", correction_at)
     return table_writer(matches, folder, lambda tables, batch: {MATCHES: append(batch)})
 
 
 def _once(stream: DataFrame, key: str, max_disorder: str) -> DataFrame:
-    return stream.withWatermark("ingested_at", max_disorder).dropDuplicates([key, "ingested_at"])
+    """Each row once. Spark would shuffle all copies to one task, so each task thins its own."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    thinned = stream.mapInArrow(thin, stream.schema)
+    return thinned.withWatermark("ingested_at", max_disorder).dropDuplicates([key, "ingested_at"])

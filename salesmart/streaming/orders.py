@@ -104,9 +104,12 @@ def drop_redeliveries(raw_lines: DataFrame, folder: str) -> DataStreamWriter:
         first_of_kind = (
             lookup_join(both, recurring, "row_id", "left_semi")
             .groupBy(*ORDERS.columns)
-            .agg(F.min("ingested_at").alias("ingested_at"), F.expr("every(origin = 'batch') AS new"))
-            .where("new")
-            .drop("new")
+            .agg(
+                F.min("ingested_at").alias("ingested_at"),
+                F.every(F.col("origin") == "batch").alias("is_new"),
+            )
+            .where("is_new")
+            .drop("is_new")
         )
         unrivalled = lookup_join(batch, recurring, "row_id", "left_anti")
         return {DELIVERIES: append(unrivalled.unionByName(first_of_kind))}

@@ -17,7 +17,12 @@ from tests.rows import Tables, awkward_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
-    small = {"spark.sql.shuffle.partitions": "3", "spark.driver.memory": "4g"}
+    small = {
+        "spark.sql.shuffle.partitions": "3",
+        "spark.driver.memory": "4g",
+        # Generated code runs too briefly here to be worth the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = local_session(4, {**small, "spark.sql.warehouse.dir": str(home / "warehouse")})
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get(CHECKPOINT_SETTING, None):
@@ -70,3 +75,9 @@ def new_schema(spark, tmp_path):
 @pytest.fixture
 def tables(spark, tmp_path) -> TableGroup:
     return TableGroup(spark, str(tmp_path / "tables"))
+
+
+@pytest.fixture
+def values(spark):
+    """Makes a DataFrame from SQL tuples."""
+    return lambda rows, columns="id, v": spark.sql(f"SELECT * FROM VALUES {rows} AS t({columns})")

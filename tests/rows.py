@@ -9,6 +9,8 @@ from decimal import Decimal
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.files import customer_file, order_file, product_file
+
 _TEXT, _INSTANT = pa.string(), pa.timestamp("us", "UTC")
 
 
@@ -103,7 +105,7 @@ class Tables:
 
 
 def awkward_tables(seed: int = 11) -> dict[str, pa.Table]:
-    """Tables dense with nulls, blanks, ties, copies, extremes, and keys that hold a third of all."""
+    """Tables dense with nulls, blanks, ties, copies, extremes and keys with a third of all."""
     dice = _Dice(seed)
     rows = {
         "orders_raw": [{**dice.line(number), **dice.load()} for number in range(1500)],
@@ -111,7 +113,30 @@ def awkward_tables(seed: int = 11) -> dict[str, pa.Table]:
         "products_raw": [{**dice.product(), **dice.load()} for _ in range(60)],
         "order_corrections": [dice.correction(number) for number in range(400)],
     }
-    return {name: table(name, found + dice.sample(found, 40)) for name, found in rows.items()}
+    tables = {name: table(name, found + dice.sample(found, 40)) for name, found in rows.items()}
+    return {**tables, **_archives()}
+
+
+def _archives() -> dict[str, pa.Table]:
+    """For each source a sound file that came three times, one without records and a cut-off one."""
+    sound = {
+        "order_files": (order_file({}, {"row_id": 2}), order_file()),
+        "product_files": (product_file(["P1", "Garden"]), product_file()),
+        "customer_workbooks": (customer_file(["C1", "Mira Talven"]), customer_file()),
+    }
+    return {
+        name: pa.table(
+            {
+                "file_name": ["b", "a", "c", "no records", "_cut off"],
+                "landed_at": pa.array([at(1), at(2), at(1), at(3), at(3)], _INSTANT),
+                "content": pa.array(
+                    [full, full, full, bare, full[:20]],
+                    pa.binary() if name == "customer_workbooks" else _TEXT,
+                ),
+            }
+        )
+        for name, (full, bare) in sound.items()
+    }
 
 
 class _Dice(random.Random):
@@ -119,15 +144,17 @@ class _Dice(random.Random):
         return self.choice(odd) if self.random() < 0.04 else usual
 
     def dirty(self, text: str) -> str | None:
-        return self.mostly(text, None, "", "  ", f" {text} ", text.lower(), f"{text}\t", f"{text}\n")
+        padded = (f" {text} ", f"{text}\t", f"{text}\n")
+        return self.mostly(text, None, "", "  ", text.lower(), *padded)
 
     def key(self, prefix: str, count: int) -> str | None:
         return self.dirty(f"{prefix}{0 if self.random() < 1 / 3 else self.randrange(count)}")
 
     def day(self, offset: int) -> str | None:
         day = at(offset)
-        odd = ("29/2/2023", "1/2/24", "2024-02-01", "001/2/2024", "1/1/0000", "3/1/1500", "1/1/9999")
-        return self.dirty(self.mostly(f"{day.day}/{day.month:0{self.randint(1, 2)}}/{day.year}", *odd))
+        written = f"{day.day}/{day.month:0{self.randint(1, 2)}}/{day.year}"
+        unreadable = ("29/2/2023", "1/2/24", "2024-02-01", "001/2/2024", "1/1/0000")
+        return self.dirty(self.mostly(written, *unreadable, "3/1/1500", "1/1/9999"))
 
     def load(self) -> dict:
         night = self.randrange(-400, 200, 9)
@@ -151,9 +178,10 @@ class _Dice(random.Random):
 
     def correction(self, number: int) -> dict:
         line = self.line(self.choice((7, self.randrange(1600), self.randrange(100))))
-        odd = ("2.5", "$4", "4,10", "NaN", ".5", "5.", "1e2", "\t+3\n", "0.00495", "9" * 20, "٣", "")
+        odd = ("2.5", "$4", "4,10", "NaN", ".5", "5.", "1e2", "\t+3\n", "0.00495", "٣", "")
         for name in ("quantity", "price", "discount", "profit"):
-            line[name] = self.mostly(None if line[name] is None else str(line[name]), *odd)
+            written = None if line[name] is None else str(line[name])
+            line[name] = self.mostly(written, "9" * 20, *odd)
         return {
             **line,
             "correction_id": number,
@@ -164,13 +192,14 @@ class _Dice(random.Random):
 
     def customer(self) -> dict:
         names = ("Ana Roe", "Anna Roe", "Ann Rowe", "A9na - Roe", "Unknown", "Zoë Ng", "404", None)
-        phone = f"99{self.randrange(150):05}"
+        phone, mailbox = f"99{self.randrange(150):05}", f"U{self.randrange(150)}@post.example"
+        layouts = (phone, f"({phone[:2]}) {phone[2:]}")
         return {
             **{name: self.dirty(value + self.choice("ab")) for name, value in _CUSTOMER.items()},
             "customer_id": self.key("Ç", 70),
             "customer_name": self.choice(names),
-            "email": self.dirty(self.choice((f"U{self.randrange(150)}@post.example", "none", "a@b"))),
-            "phone": self.choice((phone, f"({phone[:2]}) {phone[2:]}", "#ERROR!", "000-000-0000", "")),
+            "email": self.dirty(self.choice((mailbox, "none", "a@b"))),
+            "phone": self.choice((*layouts, "#ERROR!", "000-000-0000", "")),
             "postal_code": self.dirty(self.choice(("441", "00441.0", "441.0", "K2-9", "1.0.0"))),
         }
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -13,19 +15,30 @@ from pyspark.sql import DataFrame
 from salesmart.definitions import definitions, standalone_sql
 
 RAW_TABLES = ("orders_raw", "customers_raw", "products_raw", "order_corrections")
+ARCHIVES = ("order_files", "product_files", "customer_workbooks")
+
+
+class Stopped(Exception):
+    """Stands for the sudden end of a job."""
 
 
 def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in (*RAW_TABLES, *ARCHIVES):
         path = Path(folder) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
 def sql_result(folder: str | Path, query: str) -> pa.Table:
     """The result of a query that may select from any of the library's SQL definitions."""
-    return duck(folder).sql(standalone_sql("asked", {**definitions(), "asked": query})).to_arrow_table()
+    statement = standalone_sql("asked", {**definitions(), "asked": query})
+    return duck(folder).sql(statement).to_arrow_table()
+
+
+def sql_rows(folder: str | Path, query: str) -> list[tuple]:
+    return list(zip(*[column.to_pylist() for column in sql_result(folder, query).columns]))
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
@@ -62,3 +75,18 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def run_selected(request, compute: Callable[[str], object]) -> dict[str, Future]:
+    """For a fixture: compute the ``name`` of each selected test that uses it, several at a time.
+
+    Small queries mostly wait for planning, so one after the other they would leave the cores idle.
+    """
+    own = getattr(request, "param", None)
+    names = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module
+        and request.fixturename in item.fixturenames
+        and item.callspec.params.get(request.fixturename) == own
+    }
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compute, name) for name in sorted(names)}

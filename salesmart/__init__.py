@@ -14,7 +14,7 @@ from salesmart.operators.checks import (
 from salesmart.operators.rules import split_valid
 from salesmart.sales.customers import CustomerPolicy, customer_lookup
 from salesmart.sales.data import SalesData
-from salesmart.sales.enrichment import enrich_lines
+from salesmart.sales.enrichment import Lookups, enrich_lines
 from salesmart.sales.orders import check_orders
 from salesmart.sales.products import product_lookup
 from salesmart.sales.profit import aggregate_enriched
@@ -23,6 +23,7 @@ from salesmart.storage.catalog import Schema
 __all__ = [
     "CheckFailed",
     "CustomerPolicy",
+    "Lookups",
     "SalesData",
     "Schema",
     "aggregate_enriched",

@@ -17,7 +17,7 @@ def profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_and_bottom_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most and ten least profitable customers of each year and category."""
     data = SalesData.in_folder(spark, data_dir)
-    return customers.extreme_customers(data.categorised_lines(), data.customers)
+    return customers.extreme_customers(data.categorised_lines(), data.customer_names)
 
 
 def profit_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def profit_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per identity, so that a buyer with several ids counts once."""
     data = SalesData.in_folder(spark, data_dir)
     links = resolution.identity_links(data.customer_records())
-    return resolution.identity_profit(data.clean_lines(), links, data.customers)
+    return resolution.identity_profit(data.clean_lines(), links, data.customer_names)
 
 
 def near_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:

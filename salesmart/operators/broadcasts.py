@@ -17,7 +17,7 @@ LookupSize = Literal["auto", "small", "large"]
 
 LIMIT_SETTING = "spark.salesmart.broadcastLimitBytes"
 _DEFAULT_LIMIT = 128 * 2**20
-# Below this estimate a lookup is not worth a job of its own, and Spark needs no advice.
+# Below this estimate a lookup is not worth a job of its own, if Spark may broadcast it by itself.
 _TRIVIAL_ESTIMATE = 4 * 2**20
 _BYTES_PER_VALUE = 16
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
@@ -36,7 +36,7 @@ def sized_lookup(lookup: DataFrame, size: LookupSize = "auto", stored: bool = Fa
         raise ValueError(f"Lookup size must be auto, small or large, not {size!r}")
     if size == "large":
         return lookup.hint("merge")
-    if size == "auto" and _estimated_bytes(lookup) <= _TRIVIAL_ESTIMATE:
+    if size == "auto" and _is_trivial(lookup):
         return lookup
     if not stored:
         lookup = materialize(lookup, "lookup")
@@ -47,8 +47,11 @@ def sized_lookup(lookup: DataFrame, size: LookupSize = "auto", stored: bool = Fa
     return lookup.hint("merge")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _is_trivial(lookup: DataFrame) -> bool:
+    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _TRIVIAL_ESTIMATE
 
 
 def _measured_bytes(rows: DataFrame) -> int:

@@ -45,22 +45,23 @@ def keep_one(
     key: Sequence[str],
     order: Sequence[str],
     *,
-    count_as: str,
+    count_as: str | None = None,
     greatest: bool = False,
     copies: str | None = None,
 ) -> DataFrame:
     """The least (or greatest) row of each key by the ``order`` columns, null being least.
 
-    Remaining ties are settled by the other columns, so input order never matters. The added column
-    ``count_as`` has the number of rows that the key had, or the sum of their ``copies`` column.
+    Remaining ties are settled by the other columns, so input order never matters. ``count_as`` adds
+    a column with the number of rows that the key had, or the sum of their ``copies`` column.
     """
     columns = [name for name in rows.columns if name != copies]
     candidate = F.struct(*order, *[name for name in columns if name not in (*key, *order)])
+    counted = [count_as] if count_as else []
     kept = rows.groupBy(*key).agg(
         (F.max(candidate) if greatest else F.min(candidate)).alias("_kept"),
-        _record_count(copies).alias(count_as),
+        *[_record_count(copies).alias(name) for name in counted],
     )
-    return kept.select(*key, "_kept.*", count_as).select(*columns, count_as)
+    return kept.select(*key, "_kept.*", *counted).select(*columns, *counted)
 
 
 def consolidate(

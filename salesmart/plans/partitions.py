@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.broadcasts import sized_lookup
 from salesmart.operators.joins import lookup_join
 
 
@@ -23,7 +24,7 @@ def refresh_years(new_lines: DataFrame, location: str) -> list[int]:
     if years:
         stored = new_lines.sparkSession.read.schema(new_lines.schema).parquet(location)
         touched = stored.where(F.col("order_year").isin(years))
-        kept = lookup_join(touched, new_lines.select("row_id"), "row_id", "left_anti")
+        kept = lookup_join(touched, sized_lookup(new_lines.select("row_id")), "row_id", "left_anti")
         writer = kept.unionByName(new_lines).write.partitionBy("order_year")
         writer.option("partitionOverwriteMode", "dynamic").parquet(location, mode="overwrite")
     return years

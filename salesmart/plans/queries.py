@@ -100,7 +100,7 @@ def profit_aggregate_incremental(spark: SparkSession, data_dir: str, batches: in
     data, tables = SalesData.in_folder(spark, data_dir), _scratch_tables(spark)
     upkeep, _ = run_together(
         spark,
-        partial(AggregateUpkeep, data.customers, data.products),
+        partial(AggregateUpkeep, data.customer_names, data.products),
         partial(corrections.store_lines, tables, data.clean_lines()),
     )
     corrections.store_aggregate(tables, upkeep)
@@ -125,19 +125,18 @@ def year_partition_refresh(
     location = f"{scratch_folder(spark, 'by_year')}/order_enriched"
     new_lines, _ = run_together(
         spark,
-        partial(materialize, lines.where(is_new), "new_lines"),
-        partial(store_by_year, lines.where(~is_new), location),
+        partial(materialize, lines.where(is_new).drop("ingested_at"), "new_lines"),
+        partial(store_by_year, lines.where(~is_new).drop("ingested_at"), location),
     )
     rewritten = refresh_years(new_lines, location)
+    new_per_year = new_lines.groupBy("order_year").agg(F.count("*").alias("new_line_count"))
     return (
-        spark.read.schema(lines.schema)
+        spark.read.schema(new_lines.schema)
         .parquet(location)
         .groupBy("order_year")
-        .agg(
-            F.count("*").alias("line_count"),
-            money_sum("profit").alias("total_profit"),
-            F.count_if(is_new).alias("new_line_count"),
-        )
+        .agg(F.count("*").alias("line_count"), money_sum("profit").alias("total_profit"))
+        .join(new_per_year, "order_year", "left")
+        .fillna({"new_line_count": 0})
         .withColumn("rewritten", F.col("order_year").isin(rewritten))
     )
 

@@ -17,6 +17,7 @@ from salesmart.operators.checks import (
 from salesmart.operators.joins import lookup_join
 from salesmart.operators.rules import split_valid
 from salesmart.sales.data import SalesData
+from salesmart.sales.enrichment import Lookups
 from salesmart.sales.orders import line_keys
 from salesmart.sales.products import clean_product_records
 from salesmart.sales.profit import aggregate_lines
@@ -91,8 +92,9 @@ def reconcile_stages(data: SalesData) -> DataFrame:
     """Line counts and profit from stage to stage, each stage measured on its own rows."""
     needed = ("order_year", "customer_id", "product_id", "profit", "is_valid")
     clean, quarantine = split_valid(materialize(data.checked_lines().select(*needed), "checked"))
-    enriched = data.lookups.with_product(data.lookups.with_customer(clean))
-    aggregate = aggregate_lines(clean, data.lookups)
+    lookups = Lookups(data.customer_names, data.products)
+    enriched = lookups.with_product(lookups.with_customer(clean))
+    aggregate = aggregate_lines(clean, lookups)
     stages = {
         "raw": control_totals(ORDERS.conform(data.orders_raw), "profit"),
         "clean": control_totals(clean, "profit"),

@@ -78,7 +78,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and product ids that enrichment cannot resolve."""
     data = SalesData.in_folder(spark, data_dir)
-    return stewardship.unresolved_keys(data.clean_lines(), data.customers, data.products)
+    return stewardship.unresolved_keys(data.clean_lines(), data.customer_names, data.products)
 
 
 def late_product_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

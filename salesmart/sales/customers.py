@@ -99,14 +99,25 @@ def best_records(
 
     ``copies`` names a column that says how many source records a row stands for.
     """
+    ranked, order = _ranked(records, policy), ("_rank", *TIE_BREAKERS)
+    return keep_one(ranked, key, order, count_as="source_record_count", copies=copies).drop("_rank")
+
+
+def _ranked(records: DataFrame, policy: CustomerPolicy) -> DataFrame:
+    """The records that have an id, with a ``_rank`` that is least for the most complete."""
     completeness = text.filled_count(COMPLETENESS)
     if policy.prefer_named:
         completeness += (F.col("customer_name") != text.UNKNOWN).cast("int")
-    ranked = records.where("customer_id IS NOT NULL").withColumn("_rank", -completeness)
-    order = ("_rank", *TIE_BREAKERS)
-    return keep_one(ranked, key, order, count_as="source_record_count", copies=copies).drop("_rank")
+    return records.where("customer_id IS NOT NULL").withColumn("_rank", -completeness)
 
 
 def customer_lookup(raw: DataFrame, policy: CustomerPolicy = DEFAULT_POLICY) -> DataFrame:
     """One row per customer id from raw records."""
     return best_records(clean_customer_records(raw, policy), policy)
+
+
+def customer_names(raw: DataFrame, policy: CustomerPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The lookup's ids and names. The name settles ties first, so nothing else is shuffled."""
+    order = ("_rank", "customer_name")
+    ranked = _ranked(clean_customer_records(raw, policy), policy).select("customer_id", *order)
+    return keep_one(ranked, ["customer_id"], order).drop("_rank")

@@ -18,6 +18,7 @@ from salesmart.sales.customers import (
     CustomerPolicy,
     clean_customer_records,
     customer_lookup,
+    customer_names,
 )
 from salesmart.sales.enrichment import Lookups, with_customer, with_product
 from salesmart.sales.products import product_lookup
@@ -84,32 +85,39 @@ class SalesData:
         """The customer lookup."""
         return customer_lookup(self.customers_raw, self.customer_policy)
 
+    @cached_property
+    def customer_names(self) -> DataFrame:
+        """The part of the customer lookup that reports need, which is much cheaper to make."""
+        return customer_names(self.customers_raw, self.customer_policy)
+
     @cached_property
     def products(self) -> DataFrame:
         """The product lookup."""
         return product_lookup(self.products_raw)
 
-    @cached_property
-    def lookups(self) -> Lookups:
-        return Lookups(self.customers, self.products)
-
     @cached_property
     def repeated_row_ids(self) -> DataFrame:
+        """The row ids that more than one line claims."""
         return orders.repeated_row_ids(self.orders_raw)
 
     def customer_records(self, *keep: str) -> DataFrame:
+        """Every customer record, cleaned and flagged."""
         return clean_customer_records(self.customers_raw, self.customer_policy, keep)
 
     def typed_lines(self, *keep: str) -> DataFrame:
+        """Every line, standardised but not judged."""
         return orders.type_lines(self.orders_raw, keep, self.date_formats)
 
     def checked_lines(self, *keep: str) -> DataFrame:
+        """Every line with the rules that it fails."""
         return orders.judge_lines(self.typed_lines(*keep), self.repeated_row_ids)
 
     def clean_lines(self, *keep: str) -> DataFrame:
+        """The lines that fail no rule."""
         return orders.accepted_lines(self.typed_lines(*keep), self.repeated_row_ids)
 
     def rejected_lines(self, *keep: str) -> DataFrame:
+        """The other lines, with their reasons."""
         return orders.rejected_lines(self.typed_lines(*keep), self.repeated_row_ids)
 
     def categorised_lines(self, *keep: str) -> DataFrame:
@@ -117,10 +125,12 @@ class SalesData:
         return with_product(self.clean_lines(*keep), self.products)
 
     def enriched_lines(self, *keep: str) -> DataFrame:
-        return self.lookups.enrich(self.clean_lines(*keep), keep=keep)
+        """Clean lines with customer and product details."""
+        return Lookups(self.customers, self.products).enrich(self.clean_lines(*keep), keep=keep)
 
     def aggregate(self) -> DataFrame:
-        return aggregate_lines(self.clean_lines(), self.lookups)
+        """Profit per year, category, sub-category and customer."""
+        return aggregate_lines(self.clean_lines(), Lookups(self.customer_names, self.products))
 
     def report_totals(self, report: Report) -> DataFrame:
         """A standard report's rows, unsorted, straight from the lines and the lookups it needs."""
@@ -129,5 +139,5 @@ class SalesData:
         by_id = replace(report, keys=tuple(key for key in report.keys if key != "customer_name"))
         totals = by_id.totals(lines.withColumnRenamed("profit", "total_profit"))
         if "customer_name" in report.keys:
-            totals = with_customer(totals, self.customers)
+            totals = with_customer(totals, self.customer_names)
         return totals.select(*report.keys, "total_profit")

@@ -35,7 +35,7 @@ ENRICHED_COLUMNS = (
     "product_lookup_status",
 )
 # What enrichment reads of each lookup.
-CUSTOMER_DETAILS = ("customer_id", "customer_name", "country")
+CUSTOMER_NAME = ("customer_id", "customer_name")
 PRODUCT_DETAILS = ("product_id", "category", "sub_category")
 
 
@@ -49,7 +49,10 @@ def require_lookup_keys(customers: DataFrame, products: DataFrame) -> None:
 
 
 class Lookups:
-    """The two lookups, measured once by ``sized_lookup`` for any number of joins."""
+    """The two lookups, measured once by ``sized_lookup`` for any number of joins.
+
+    Only ``enrich`` needs the customers' country; for the other joins their names are enough.
+    """
 
     def __init__(
         self,
@@ -58,9 +61,10 @@ class Lookups:
         size: LookupSize = "auto",
         stored: bool = False,
     ):
+        details = [*CUSTOMER_NAME, "country"] if "country" in customers.columns else CUSTOMER_NAME
         self._customers, self._products = run_together(
             customers.sparkSession,
-            partial(sized_lookup, _listed(customers, CUSTOMER_DETAILS), size, stored),
+            partial(sized_lookup, _listed(customers, details), size, stored),
             partial(sized_lookup, _listed(products, PRODUCT_DETAILS), size, stored),
         )
 
@@ -79,12 +83,13 @@ class Lookups:
         ``match_needs_category`` is false. The columns in ``keep`` pass through unchanged.
         """
         product_found = "product_has_category" if match_needs_category else "product_is_listed"
-        statuses = {
+        found = {
+            "customer_country": or_unknown("country"),
             "customer_lookup_status": _status("customer_is_listed"),
             "product_lookup_status": _status(product_found),
         }
         joined = self.with_product(self.with_customer(lines))
-        return joined.withColumns(statuses).select(*ENRICHED_COLUMNS, *keep)
+        return joined.withColumns(found).select(*ENRICHED_COLUMNS, *keep)
 
 
 def enrich_lines(
@@ -95,8 +100,8 @@ def enrich_lines(
 
 
 def with_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add ``customer_name``, ``customer_country`` and ``customer_is_listed``."""
-    return _join_customer(rows, sized_lookup(_listed(customers, CUSTOMER_DETAILS)))
+    """Add ``customer_name`` and ``customer_is_listed``."""
+    return _join_customer(rows, sized_lookup(_listed(customers, CUSTOMER_NAME)))
 
 
 def with_product(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -111,10 +116,9 @@ def _listed(lookup: DataFrame, details: Sequence[str]) -> DataFrame:
 def _join_customer(rows: DataFrame, details: DataFrame) -> DataFrame:
     found = {
         "customer_name": or_unknown("customer_name"),
-        "customer_country": or_unknown("country"),
         "customer_is_listed": F.col("_listed").isNotNull(),
     }
-    return lookup_join(rows, details, "customer_id").withColumns(found).drop("country", "_listed")
+    return lookup_join(rows, details, "customer_id").withColumns(found).drop("_listed")
 
 
 def _join_product(rows: DataFrame, details: DataFrame) -> DataFrame:

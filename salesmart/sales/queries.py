@@ -74,7 +74,9 @@ def order_enriched(
 def profit_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per year, category, sub-category and customer, reconciled with the lines."""
     data = SalesData.in_folder(spark, data_dir)
-    lookups, lines = run_together(spark, lambda: data.lookups, data.clean_lines)
+    lookups, lines = run_together(
+        spark, partial(Lookups, data.customer_names, data.products), data.clean_lines
+    )
     aggregate = partial(profit.aggregate_lines, lookups=lookups)
     return derive_reconciled(lines, aggregate, "total_profit", weight="order_line_count")
 

@@ -42,6 +42,14 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# One JVM plans and runs everything: favour throughput, and leave room for generated classes.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+)
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -56,7 +64,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
         "spark.ui.showConsoleProgress": "false",
     }
     return _session({**local, **(settings or {})})

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.numbers import parse_number
 from salesmart.functions.text import utf8_text
 from salesmart.sources.specs import Field, SourceSpec
 
@@ -42,7 +41,6 @@ def unpack(files: DataFrame, spec: SourceSpec) -> DataFrame:
     )
 
 
-def cell(record: Column, position: int, field: Field) -> Column:
-    """A record's value in the declared type."""
-    value = record[field.name]
-    return value if field.is_text else parse_number(value, field.type)
+def cell_text(record: Column, position: int, field: Field) -> Column:
+    """A record's value as written."""
+    return record[field.name]

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from salesmart.functions.numbers import parse_number
 from salesmart.operators.checks import CheckFailed, labelled_union
 from salesmart.session import SMALL_FILES, settings
 from salesmart.sources import csv_files, json_arrays, workbooks
 from salesmart.sources.specs import SOURCES, SourceSpec
 from salesmart.storage.folders import Folder
 
+# Each module offers ``HAS_HEADER``, ``unpack`` for whole files and ``cell_text`` for their records.
 _FORMATS = {"xlsx": workbooks, "csv": csv_files, "json": json_arrays}
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
@@ -89,11 +91,12 @@ class Extract:
             .select("*", F.posexplode_outer(accepted).alias("position", "record"))
         )
         cells = [
-            file_format.cell(F.col("record"), position, field).alias(field.name)
+            file_format.cell_text(F.col("record"), position, field).alias(field.name)
             for position, field in enumerate(spec.fields)
         ]
         origin = ("source_file", "refusal", "record_count", "position")
-        return cls(spec, records.select(*cells, *origin))
+        numbers = {name: parse_number(name, kind) for name, kind in spec.number_types.items()}
+        return cls(spec, records.select(*cells, *origin).withColumns(numbers))
 
     @property
     def records(self) -> DataFrame:

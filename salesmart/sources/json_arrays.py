@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from salesmart.functions.numbers import parse_number
 from salesmart.functions.text import utf8_text
 from salesmart.sources.specs import Field, SourceSpec
 
@@ -53,11 +52,9 @@ def unpack(files: DataFrame, spec: SourceSpec) -> DataFrame:
     )
 
 
-def cell(record: Column, position: int, field: Field) -> Column:
-    """A record's value in the declared type. Integers must be unquoted and without a fraction."""
+def cell_text(record: Column, position: int, field: Field) -> Column:
+    """A record's value as text. An integer counts only if unquoted and without a fraction."""
     value = record[field.heading]
-    if field.is_text:
-        return value
     if isinstance(field.type, IntegralType):
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(field.type))
-    return parse_number(value.try_cast("string"), field.type)
+        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long").cast("string"))
+    return value.try_cast("string")

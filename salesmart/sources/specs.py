@@ -30,13 +30,15 @@ class Field(NamedTuple):
 class SourceSpec:
     """A source: what it is called, what kind of file brings it, and its columns in order.
 
-    ``archive_table`` is where its landed files are kept as rows, if they are.
+    ``archive_table`` is where its landed files are kept as rows, if they are. ``sheet`` is the one
+    that is read of a workbook.
     """
 
     name: str
     file_type: str
     archive_table: str
     fields: tuple[Field, ...]
+    sheet: str = "Sheet1"
 
     @property
     def raw_table(self) -> str:

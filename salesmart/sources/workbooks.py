@@ -8,12 +8,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 
-from salesmart.functions.numbers import parse_number
 from salesmart.sources import xlsx
 from salesmart.sources.specs import Field, SourceSpec
 
 HAS_HEADER = True
-SHEET_NAME = "Sheet1"
 
 _UNPACKED = (
     "source_file string, damage string, headings array<string>, records array<array<string>>"
@@ -25,7 +23,7 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 def unpack(files: DataFrame, spec: SourceSpec) -> DataFrame:
     """One row per file with its ``damage``, ``headings`` and ``records``."""
-    read_sheet, sheet, width = xlsx.read_sheet, SHEET_NAME, len(spec.fields)
+    read_sheet, sheet, width = xlsx.read_sheet, spec.sheet, len(spec.fields)
     texts = pa.list_(pa.string())
     layout = pa.schema(
         {"source_file": "string", "damage": "string", "headings": texts, "records": pa.list_(texts)}
@@ -40,7 +38,6 @@ def unpack(files: DataFrame, spec: SourceSpec) -> DataFrame:
     return files.select("source_file", "content").mapInArrow(unzip, _UNPACKED)
 
 
-def cell(record: Column, position: int, field: Field) -> Column:
-    """A record's value in the declared type."""
-    value = record[position]
-    return value if field.is_text else parse_number(value, field.type)
+def cell_text(record: Column, position: int, field: Field) -> Column:
+    """A record's value as stored."""
+    return record[position]

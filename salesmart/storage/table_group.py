@@ -9,9 +9,10 @@ replaced; the large, unchanged part of a table is neither rewritten nor shuffled
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import TypedDict
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -61,6 +62,22 @@ def _marked(rows: DataFrame, is_data: Column | bool, replaces: bool) -> DataFram
     return rows.withColumns({_IS_DATA: F.lit(is_data), _REPLACES: F.lit(replaces)})
 
 
+class _Part(TypedDict):
+    """A folder of rows, the batches merged into it, and whether it replaces rows of older parts."""
+
+    folder: str
+    batches: int
+    replaces: bool
+
+
+class _Table(TypedDict):
+    """A table as a commit describes it, its parts oldest first."""
+
+    schema: dict
+    key: list[str]
+    parts: list[_Part]
+
+
 class TableGroup:
     """The tables in one folder, as of its latest commit. One writer at a time."""
 
@@ -84,20 +101,8 @@ class TableGroup:
     def read(self, name: str, where: Column | None = None) -> DataFrame:
         """A table's rows. A filter given as ``where`` is sure to be applied at the scan."""
         table = self._state["tables"][name]
-        rows = self._scan(table, table["parts"]).where(_IS_DATA)
-        columns = rows.drop(_VERSION, _IS_DATA, _REPLACES).columns
-        if where is not None:
-            rows = rows.where(where)
-        if table["replacing_parts"]:
-            replaced = (
-                self._scan(table, table["replacing_parts"])
-                .where(_REPLACES)
-                .groupBy(*table["key"])
-                .agg(F.max(_VERSION).alias("_replaced_in"))
-            )
-            rows = lookup_join(rows, sized_lookup(replaced), table["key"])
-            rows = rows.where(f"({_VERSION} < _replaced_in) IS NOT TRUE")
-        return rows.select(*columns)
+        wanted = F.col(_IS_DATA) if where is None else F.col(_IS_DATA) & where
+        return self._unreplaced(table, table["parts"], wanted).drop(_VERSION, _IS_DATA, _REPLACES)
 
     def read_matching(self, name: str, batch: DataFrame, key: str) -> DataFrame:
         """The rows of a table whose ``key`` occurs in a batch."""
@@ -106,51 +111,90 @@ class TableGroup:
 
     def commit(self, changes: Mapping[str, Change], stream_batch: int | None = None) -> None:
         """Apply the changes to their tables, all or none."""
-        version = self._state["version"] + 1
-        writes = [partial(self._write, name, change, version) for name, change in changes.items()]
-        written = dict(zip(changes, run_together(self.spark, *writes)))
-        state = {
-            "version": version,
-            "stream_batch": self.stream_batch if stream_batch is None else stream_batch,
-            "tables": {**self._state["tables"], **written},
-        }
-        self._commits.add_text(f"{version:012d}.json", json.dumps(state))
-        self._state = state
+        writes = {name: partial(self._apply, name, change) for name, change in changes.items()}
+        self._commit(writes, self.stream_batch if stream_batch is None else stream_batch)
+
+    def compact(self, fan_in: int = 16) -> None:
+        """Merge a table's latest ``fan_in`` parts once they each hold equally many batches.
 
-    def compact(self, max_parts: int = 64) -> None:
-        """Rewrite each table that has gathered more than ``max_parts`` batches as a single one."""
-        tables = self._state["tables"]
-        scattered = [name for name in tables if len(tables[name]["parts"]) > max_parts]
-        if scattered:
-            self.commit({name: overwrite(self.read(name)) for name in scattered})
+        A table of n batches thus has about log n parts, and no row is rewritten more often than
+        that. To rid a table of all replaced rows, overwrite it with what it reads as.
+        """
+        while merges := {
+            name: partial(self._merge, name, fan_in)
+            for name, table in self._state["tables"].items()
+            if _ends_in_equal_parts(table["parts"], fan_in)
+        }:
+            self._commit(merges, self.stream_batch)
 
     def unused_folders(self) -> list[str]:
         """What compaction and stopped batches left behind, for a retention job to remove."""
         return [
-            f"{self.folder}/{name}/{part}"
+            f"{self.folder}/{name}/{folder}"
             for name, table in self._state["tables"].items()
-            for part in Folder(self.spark, f"{self.folder}/{name}").names()
-            if f"{name}/{part}" not in table["parts"]
+            for folder in Folder(self.spark, f"{self.folder}/{name}").names()
+            if all(part["folder"] != f"{name}/{folder}" for part in table["parts"])
         ]
 
-    def _write(self, name: str, change: Change, version: int) -> dict:
-        """Write one table's change to a new folder and return the table's new description."""
-        earlier = {"parts": [], "replacing_parts": [], "key": []}
-        if self.has(name) and not change.starts_afresh:
-            earlier = self._state["tables"][name]
-        if change.key and earlier["key"] not in ([], list(change.key)):
-            raise ValueError(f"{name} is keyed by {earlier['key']}, not by {list(change.key)}")
-        part = f"{name}/{version:012d}-{uuid4().hex[:12]}"
-        rows = change.rows.withColumn(_VERSION, F.lit(version))
-        rows.write.parquet(f"{self.folder}/{part}")
-        replacing = [part] if change.key and earlier["parts"] else []
-        return {
-            "schema": rows.schema.jsonValue(),
-            "key": list(change.key) or earlier["key"],
-            "parts": [*earlier["parts"], part],
-            "replacing_parts": earlier["replacing_parts"] + replacing,
+    def _commit(self, writes: Mapping[str, Callable[[], _Table]], stream_batch: int) -> None:
+        written = dict(zip(writes, run_together(self.spark, *writes.values())))
+        state = {
+            "version": self._state["version"] + 1,
+            "stream_batch": stream_batch,
+            "tables": {**self._state["tables"], **written},
         }
+        self._commits.add_text(f"{state['version']:012d}.json", json.dumps(state))
+        self._state = state
 
-    def _scan(self, table: dict, parts: Sequence[str]) -> DataFrame:
+    def _apply(self, name: str, change: Change) -> _Table:
+        earlier = _Table(schema={}, key=[], parts=[])
+        if self.has(name) and not change.starts_afresh:
+            earlier = self._state["tables"][name]
+        key = list(change.key) or earlier["key"]
+        if earlier["key"] not in ([], key):
+            raise ValueError(f"{name} is keyed by {earlier['key']}, not by {key}")
+        rows = change.rows.withColumn(_VERSION, F.lit(self._state["version"] + 1))
+        part = _Part(
+            folder=self._write(name, rows),
+            batches=0 if change.starts_afresh else 1,
+            replaces=bool(change.key and earlier["parts"]),
+        )
+        return _Table(schema=rows.schema.jsonValue(), key=key, parts=[*earlier["parts"], part])
+
+    def _merge(self, name: str, count: int) -> _Table:
+        table = self._state["tables"][name]
+        older, latest = table["parts"][:-count], table["parts"][-count:]
+        merged = _Part(
+            folder=self._write(name, self._unreplaced(table, latest, F.lit(True))),
+            batches=sum(part["batches"] for part in latest),
+            replaces=bool(older) and any(part["replaces"] for part in latest),
+        )
+        return {**table, "parts": [*older, merged]}
+
+    def _unreplaced(self, table: _Table, parts: Sequence[_Part], wanted: Column) -> DataFrame:
+        """The wanted rows of some parts, markers included, that none of those parts replaces."""
+        rows = self._scan(table, parts).where(wanted)
+        replacing = [part for part in parts if part["replaces"]]
+        if not replacing:
+            return rows
+        replaced = (
+            self._scan(table, replacing)
+            .where(_REPLACES)
+            .groupBy(*table["key"])
+            .agg(F.max(_VERSION).alias("_replaced_in"))
+        )
+        dated = lookup_join(rows, sized_lookup(replaced), table["key"])
+        return dated.where(f"({_VERSION} < _replaced_in) IS NOT TRUE").select(*rows.columns)
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = f"{name}/{self._state['version'] + 1:012d}-{uuid4().hex[:12]}"
+        rows.write.parquet(f"{self.folder}/{folder}")
+        return folder
+
+    def _scan(self, table: _Table, parts: Sequence[_Part]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(table["schema"]))
-        return reader.parquet(*[f"{self.folder}/{part}" for part in parts])
+        return reader.parquet(*[f"{self.folder}/{part['folder']}" for part in parts])
+
+
+def _ends_in_equal_parts(parts: Sequence[_Part], count: int) -> bool:
+    return len(parts) >= count > 1 and len({part["batches"] for part in parts[-count:]}) == 1

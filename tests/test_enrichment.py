@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from salesmart import SalesData, aggregate_enriched, enrich_lines
+from salesmart import Lookups, SalesData, aggregate_enriched, enrich_lines
 from salesmart.sales import profit
 from tests.support import bag, by_key
 
@@ -65,7 +65,8 @@ def test_a_product_matches_only_with_a_category(enriched):
 
 
 def test_being_listed_can_be_made_enough_for_a_product(data):
-    lines = data.lookups.enrich(data.clean_lines(), match_needs_category=False)
+    lookups = Lookups(data.customers, data.products)
+    lines = lookups.enrich(data.clean_lines(), match_needs_category=False)
     statuses = by_key(lines, "row_id", "product_lookup_status")
     assert (statuses[5], statuses[6]) == ("MATCHED", "MISSING")
 

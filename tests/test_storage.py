@@ -135,6 +135,18 @@ def test_a_second_writer_is_refused(spark, tables, values):
 def test_compaction_keeps_the_rows_and_the_stream_position(tables, values):
     for batch in range(3):
         tables.commit({"t": upsert(values(f"(9, {batch}), ({batch}, 0)"), ["id"])}, batch)
-    tables.compact(max_parts=2)
+    tables.compact(fan_in=3)
     assert by_key(tables.read("t"), "id", "v") == {0: 0, 1: 0, 2: 0, 9: 2}
     assert (tables.stream_batch, len(tables.unused_folders())) == (2, 3)
+
+
+def test_compaction_neither_rewrites_the_base_nor_revives_its_deleted_rows(tables, values):
+    tables.commit({"t": overwrite(values("(0, 0), (1, 0), (2, 0), (3, 0), (4, 0), (9, 0)"))})
+    base = set(tables.read("t").inputFiles())
+    for batch in range(4):
+        changed = values(f"(9, {batch}, false), ({batch}, NULL, true)", "id, v, gone")
+        tables.commit({"t": upsert(changed, ["id"], delete_flag="gone")})
+        tables.compact(fan_in=2)
+    assert by_key(tables.read("t"), "id", "v") == {4: 0, 9: 3}
+    files = set(tables.read("t").inputFiles())
+    assert base < files and len({name.rpartition("/")[0] for name in files}) == 2

@@ -132,9 +132,10 @@ def _best_readings(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
 def _recover(nameless: DataFrame, records: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """A lost name from another record of the customer, or else from a mailbox of their own."""
     recorded = (
-        lookup_join(records.where(_is_intact()), nameless, "customer_id", "left_semi")
+        records.where(_is_intact())
         .groupBy("customer_id")
         .agg(F.min("customer_name").alias("recorded"))
+        .join(nameless, "customer_id", "left_semi")
     )
     sole_users = (
         records.where("email_quality_flag = 'VALID'")

@@ -30,7 +30,7 @@ def identity_links(records: DataFrame) -> DataFrame:
         F.when(F.col("email_quality_flag") == "VALID", F.col("email")), F.when(telling, digits)
     )
     contacts = records.where("customer_id <> ''").select("customer_id", F.explode(contact))
-    contacts = materialize(contacts.toDF("customer_id", "contact").dropna(), "contacts")
+    contacts = materialize(contacts.toDF("customer_id", "contact").dropna().distinct(), "contacts")
     shared = (
         contacts.groupBy("contact")
         .agg(F.min("customer_id").alias("anchor"), F.max("customer_id").alias("greatest"))

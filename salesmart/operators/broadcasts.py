@@ -36,18 +36,24 @@ def sized_lookup(lookup: DataFrame, size: LookupSize = "auto", stored: bool = Fa
         raise ValueError(f"Lookup size must be auto, small or large, not {size!r}")
     if size == "large":
         return lookup.hint("merge")
-    if size == "auto" and _is_trivial(lookup):
+    if size == "auto" and is_trivial(lookup):
         return lookup
     if not stored:
         lookup = materialize(lookup, "lookup")
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup.hint("merge")
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Whether the lookup's measured size is within the limit."""
     measured = _measured_bytes(lookup)
-    if measured <= int(lookup.sparkSession.conf.get(LIMIT_SETTING, str(_DEFAULT_LIMIT))):
-        return F.broadcast(lookup)
-    log.info("The lookup of %s holds %d bytes and is shuffled", lookup.columns[0], measured)
-    return lookup.hint("merge")
+    fits = measured <= int(lookup.sparkSession.conf.get(LIMIT_SETTING, str(_DEFAULT_LIMIT)))
+    if not fits:
+        log.info("The lookup of %s holds %d bytes and is shuffled", lookup.columns[0], measured)
+    return fits
 
 
-def _is_trivial(lookup: DataFrame) -> bool:
+def is_trivial(lookup: DataFrame) -> bool:
+    """Whether Spark's own estimate is small enough to leave the join to it."""
     if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

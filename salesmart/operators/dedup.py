@@ -22,21 +22,21 @@ def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
 
 
 def repeated_serials(rows: DataFrame, key: str) -> DataFrame:
-    """``repeated_keys`` for an integer key, several times cheaper if its values are serial numbers.
+    """The values of an integer ``key`` that occur more than once, null too, with their ``copies``.
 
     Counting a nearly unique key shuffles a row for every row. Here a block of neighbouring values
-    shares one row of counters, which tasks can fill before the shuffle. Any values count exactly.
+    shares one row of counters, which is several times cheaper for serial numbers and exact for any.
     """
     block_size = 2**_BLOCK_BITS
-    counters = ", ".join(f"sum(IF(slot = {slot}, 1, 0))" for slot in range(block_size))
+    block, slot = f"`{key}` >> {_BLOCK_BITS}", f"coalesce(`{key}` & {block_size - 1}, 0)"
+    counters = ", ".join(f"sum(IF(slot = {each}, 1, 0))" for each in range(block_size))
     return (
-        rows.selectExpr(f"`{key}` >> {_BLOCK_BITS} AS block", f"`{key}` & {block_size - 1} AS slot")
-        .where("block IS NOT NULL")
+        rows.selectExpr(f"{block} AS block", f"{slot} AS slot")
         .groupBy("block")
         .agg(F.expr(f"array({counters}) AS counters"))
         .selectExpr("block", "posexplode(counters) AS (slot, copies)")
         .where("copies > 1")
-        .selectExpr(f"(block << {_BLOCK_BITS}) + slot AS `{key}`")
+        .selectExpr(f"(block << {_BLOCK_BITS}) + slot AS `{key}`", "copies")
     )
 
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup_join
 from salesmart.operators.rules import REASON
+from salesmart.operators.salting import CountedLookup
 from salesmart.sales.corrections import deciding_corrections
 from salesmart.sales.orders import DUPLICATE_ROW_ID, LINE_COLUMNS
 from salesmart.storage.scratch import materialize
@@ -23,11 +23,14 @@ def replay_quarantine(
     Released lines are upserted by row id, so a second replay releases nothing twice.
     """
     resolved = materialize(_resolve(quarantine, corrections), "resolutions")
-    closed = resolved.where("resolution <> 'OPEN'").select("row_id")
+    outcomes = resolved.selectExpr("row_id", "rejected_rows AS copies", "resolution")
+    decided = CountedLookup(outcomes, "row_id", stored=True).join(quarantine, "inner")
+    still_open = decided.where("resolution = 'OPEN'").drop("resolution")
+    remaining = still_open.unionByName(quarantine.where("row_id IS NULL"))
     tables.commit(
         {
             RELEASED: upsert(resolved.where("line IS NOT NULL").select("line.*"), ["row_id"]),
-            REMAINING: overwrite(lookup_join(quarantine, closed, "row_id", "left_anti")),
+            REMAINING: overwrite(remaining),
         }
     )
     shown = ("order_id", "order_date", "customer_id", "product_id", "profit")

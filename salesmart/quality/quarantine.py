@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import guess_date, utc_date
 from salesmart.functions.numbers import count_sum, money_sum, ratio
-from salesmart.operators.joins import lookup_join
 from salesmart.operators.rules import IS_VALID, REASON, reason_codes, with_settled_columns
+from salesmart.operators.salting import CountedLookup
 from salesmart.operators.sampling import sample_per_group
 from salesmart.sales import orders
 from salesmart.sales.data import SalesData
@@ -35,9 +35,9 @@ def summarise_reasons(checked: DataFrame) -> DataFrame:
     )
 
 
-def triage_repeats(typed: DataFrame, repeated: DataFrame) -> DataFrame:
+def triage_repeats(typed: DataFrame, repeated: CountedLookup) -> DataFrame:
     """For each repeated row id, whether its copies conflict or were only delivered again."""
-    copies = lookup_join(typed, repeated, "row_id", "left_semi")
+    copies = repeated.join(typed, "left_semi")
     kind = (
         F.when(F.col("variant_count") > 1, "CONFLICT")
         .when(F.col("run_count") > 1, "REDELIVERED")

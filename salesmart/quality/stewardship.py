@@ -10,6 +10,7 @@ from salesmart.functions.numbers import ratio
 from salesmart.functions.text import UNKNOWN, is_filled, null_if_in, or_unknown
 from salesmart.operators.broadcasts import sized_lookup
 from salesmart.operators.joins import lookup_join
+from salesmart.operators.salting import CountedLookup
 from salesmart.sales.customers import DETAILS
 from salesmart.sales.enrichment import with_customer, with_product
 from salesmart.sales.products import DISPUTABLE, identified
@@ -68,32 +69,27 @@ def competing_product_values(records: DataFrame) -> DataFrame:
         identified(records)
         .unpivot(["product_id", "ingested_at"], list(DISPUTABLE), "attribute", "attribute_value")
         .where("attribute_value IS NOT NULL")
+        .groupBy("product_id", "attribute", "attribute_value")
+        .agg(F.count("*").alias("record_count"), F.max("ingested_at").alias("last_ingested_at"))
     )
     conflicts = (
         values.groupBy("product_id", "attribute")
         .agg(F.min("attribute_value").alias("chosen"), F.max("attribute_value").alias("greatest"))
         .where("chosen < greatest")
     )
-    return (
-        lookup_join(values, conflicts, ["product_id", "attribute"], "inner")
-        .groupBy("product_id", "attribute", "attribute_value")
-        .agg(
-            F.count("*").alias("record_count"),
-            F.max("ingested_at").alias("last_ingested_at"),
-            F.bool_or(F.col("attribute_value") == F.col("chosen")).alias("is_chosen"),
-        )
-    )
+    competing = lookup_join(values, conflicts, ["product_id", "attribute"], "inner")
+    return competing.selectExpr(*values.columns, "attribute_value = chosen AS is_chosen")
 
 
 def discarded_customer_values(records: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer and attribute, the usable values that the kept record overruled or lost."""
     attributes = ("customer_name", "email", *DETAILS)
-    kept = customers.where("source_record_count > 1").select(
-        "customer_id", F.struct(*attributes).alias("kept")
-    )
+    repeated = customers.where("source_record_count > 1")
+    kept = repeated.select("customer_id", "source_record_count", F.struct(*attributes))
     comparisons = ", ".join(f"'{name}', kept.{name}, {name}" for name in attributes)
     others = (
-        lookup_join(records, kept, "customer_id", "inner")
+        CountedLookup(kept.toDF("customer_id", "copies", "kept"), "customer_id")
+        .join(records.where("customer_id IS NOT NULL"), "inner")
         .selectExpr(
             "customer_id",
             f"stack({len(attributes)}, {comparisons}) AS (attribute, kept_value, value)",

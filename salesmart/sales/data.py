@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import DAY_MONTH_YEAR
 from salesmart.operators.checks import CheckFailed
+from salesmart.operators.salting import CountedLookup
 from salesmart.sales import orders
 from salesmart.sales.customers import (
     DEFAULT_POLICY,
@@ -96,7 +97,7 @@ class SalesData:
         return product_lookup(self.products_raw)
 
     @cached_property
-    def repeated_row_ids(self) -> DataFrame:
+    def repeated_row_ids(self) -> CountedLookup:
         """The row ids that more than one line claims."""
         return orders.repeated_row_ids(self.orders_raw)
 

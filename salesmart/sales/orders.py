@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from salesmart.functions.dates import DAY_MONTH_YEAR, parse_date
 from salesmart.functions.numbers import FINE_MONEY, MONEY, to_number
 from salesmart.functions.text import business_key, stripped
-from salesmart.operators.broadcasts import sized_lookup
 from salesmart.operators.dedup import repeated_serials
-from salesmart.operators.joins import lookup_join
 from salesmart.operators.rules import IS_VALID, Rule, apply_rules, passes, with_settled_columns
+from salesmart.operators.salting import CountedLookup
 from salesmart.sources.specs import ORDERS
 
 LINE_COLUMNS = (*ORDERS.columns, "order_year")
@@ -82,31 +81,27 @@ def _text_ids() -> dict[str, Column]:
     }
 
 
-def repeated_row_ids(raw: DataFrame) -> DataFrame:
+def repeated_row_ids(raw: DataFrame) -> CountedLookup:
     """The row ids that more than one raw line claims, ready to be joined to the lines."""
-    return sized_lookup(repeated_serials(line_keys(raw), "row_id"))
+    return CountedLookup(repeated_serials(line_keys(raw), "row_id"), "row_id")
 
 
-def judge_lines(lines: DataFrame, repeated: DataFrame) -> DataFrame:
+def judge_lines(lines: DataFrame, repeated: CountedLookup) -> DataFrame:
     """Add ``dq_error_reason`` and ``is_valid`` to typed lines, given the repeated row ids."""
-    return apply_rules(_mark_repeats(lines, repeated), ORDER_RULES).drop("_repeated")
+    return apply_rules(repeated.join(lines, flag="_repeated"), ORDER_RULES).drop("_repeated")
 
 
-def accepted_lines(lines: DataFrame, repeated: DataFrame) -> DataFrame:
+def accepted_lines(lines: DataFrame, repeated: CountedLookup) -> DataFrame:
     """The typed lines that fail no rule. No reason text is built for them."""
-    return lookup_join(lines.where(passes(LINE_RULES)), repeated, "row_id", "left_anti")
+    return repeated.join(lines.where(passes(LINE_RULES)), "left_anti")
 
 
-def rejected_lines(lines: DataFrame, repeated: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame, repeated: CountedLookup) -> DataFrame:
     """The typed lines that fail a rule, with ``dq_error_reason``. Every copy of a repeat is one."""
-    faulty = _mark_repeats(lines, repeated).where(~passes(ORDER_RULES).eqNullSafe(True))
+    faulty = repeated.join(lines, flag="_repeated").where(~passes(ORDER_RULES).eqNullSafe(True))
     return apply_rules(faulty, ORDER_RULES).drop("_repeated", IS_VALID)
 
 
-def _mark_repeats(lines: DataFrame, repeated: DataFrame) -> DataFrame:
-    return lookup_join(lines, repeated.withColumn("_repeated", F.lit(True)), "row_id")
-
-
 def quarantined(rejected: DataFrame, rejected_at: datetime) -> DataFrame:
     """Rejected lines in the shape of the quarantine table."""
     return rejected.withColumn("rejected_timestamp", F.lit(rejected_at))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.functions.numbers import ratio
-from salesmart.operators.broadcasts import sized_lookup
 from salesmart.operators.checks import labelled_union
 from salesmart.operators.dedup import repeated_serials
-from salesmart.operators.joins import key_range, lookup_join
+from salesmart.operators.joins import key_range
 from salesmart.operators.rules import REASON, passes, reason_codes
+from salesmart.operators.salting import CountedLookup
 from salesmart.plans.aggregate_upkeep import AGGREGATE, AggregateUpkeep
 from salesmart.runs import Run
 from salesmart.sales import orders
@@ -55,7 +55,7 @@ def split_by_quality(
         stored = _stored_lines(tables, batch)
         repeated = _recurring_ids(batch, stored)
         unique_so_far = stored.where(~F.array_contains(reason_codes(), orders.DUPLICATE_ROW_ID))
-        reopened = lookup_join(unique_so_far, repeated, "row_id", "left_semi")
+        reopened = repeated.join(unique_so_far, "left_semi")
         if tables.has(CLEAN):
             reopened = materialize(reopened, "reopened")
         accepted = orders.accepted_lines(batch, repeated)
@@ -83,10 +83,11 @@ def _stored_lines(tables: TableGroup, batch: DataFrame) -> DataFrame:
     return clean.unionByName(tables.read(QUARANTINE, nearby).drop("rejected_timestamp"))
 
 
-def _recurring_ids(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def _recurring_ids(batch: DataFrame, stored: DataFrame) -> CountedLookup:
     """The row ids that the two hold more than once between them, found without moving a line."""
     ids = batch.select("row_id").union(stored.select("row_id"))
-    return sized_lookup(materialize(repeated_serials(ids, "row_id"), "recurring"), stored=True)
+    counts = materialize(repeated_serials(ids, "row_id"), "recurring")
+    return CountedLookup(counts, "row_id", stored=True)
 
 
 def drop_redeliveries(raw_lines: DataFrame, folder: str) -> DataStreamWriter:
@@ -102,7 +103,7 @@ def drop_redeliveries(raw_lines: DataFrame, folder: str) -> DataStreamWriter:
         recurring = _recurring_ids(batch, stored)
         both = labelled_union("origin", {"batch": batch, "stored": stored})
         first_of_kind = (
-            lookup_join(both, recurring, "row_id", "left_semi")
+            recurring.join(both, "left_semi")
             .groupBy(*ORDERS.columns)
             .agg(
                 F.min("ingested_at").alias("ingested_at"),
@@ -111,7 +112,7 @@ def drop_redeliveries(raw_lines: DataFrame, folder: str) -> DataStreamWriter:
             .where("is_new")
             .drop("is_new")
         )
-        unrivalled = lookup_join(batch, recurring, "row_id", "left_anti")
+        unrivalled = recurring.join(batch, "left_anti")
         return {DELIVERIES: append(unrivalled.unionByName(first_of_kind))}
 
     lines = ORDERS.conform(raw_lines).select(*ORDERS.columns, "ingested_at")

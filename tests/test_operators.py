@@ -43,12 +43,13 @@ def frame(spark):
         yield build
 
 
-@pytest.mark.parametrize("find", [repeated_keys, repeated_serials])
-def test_repeats_are_found_over_the_whole_integer_range(frame, dice, find):
+def test_repeats_are_found_over_the_whole_integer_range(frame, dice):
     ids = [dice.randrange(-200, 200) for _ in range(300)] + [7] * 150 + [None] * 5
     ids += [2**63 - 1, 2**63 - 1, 2**63 - 2, -(2**63), -(2**63)]
-    expected = {(n,): 1 for n, copies in Counter(ids).items() if copies > 1 and n is not None}
-    assert bag(find(frame([(n,) for n in ids], "id"), "id")) == expected
+    rows = frame([(n,) for n in ids], "id")
+    expected = {n: copies for n, copies in Counter(ids).items() if copies > 1}
+    assert by_key(repeated_serials(rows, "id"), "id", "copies") == expected
+    assert bag(repeated_keys(rows, "id")) == {(n,): 1 for n in expected if n is not None}
 
 
 def test_components_follow_long_chains_and_hubs(frame, dice):

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from salesmart import SalesData, enrich_lines
 from salesmart.operators.broadcasts import LIMIT_SETTING, sized_lookup
+from salesmart.operators.dedup import repeated_serials
 from salesmart.operators.joins import lookup_join
+from salesmart.operators.salting import CountedLookup
 from salesmart.queries import QUERIES
 from salesmart.session import settings
 from salesmart.storage.table_group import overwrite, upsert
@@ -67,6 +69,22 @@ def test_a_hot_key_is_split_where_a_plain_join_would_keep_it_whole(spark, hot_li
         assert "skew=true" in plan(lookup_join(hot_lines, lookup, "customer_id"))
 
 
+@pytest.mark.parametrize(
+    ("how", "rows", "matches"), [("left", 90_000, 30_002), ("inner", 30_002, 30_002)]
+)
+def test_identical_rows_and_null_keys_are_spread_without_adaptive_help(spark, how, rows, matches):
+    ids = spark.range(0, 90_000, 1, 20).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 3 = 1 THEN greatest(id, 4) END AS id"
+    )
+    shuffled = {**LIKE_A_CLUSTER, LIMIT_SETTING: "0", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, shuffled):
+        joined = CountedLookup(repeated_serials(ids, "id"), "id").join(ids, how, flag="repeated")
+        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("repeated"))
+        _, sizes, matched = zip(*per_task.collect())
+    assert (sum(sizes), sum(matched)) == (rows, matches)
+    assert max(sizes) < 10_000
+
+
 @pytest.mark.parametrize("payload", ["repeat('x', 1000)", "struct(array(repeat('x', 1000)))"])
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("200000", True), ("50000", False)])
 def test_a_lookup_declared_small_is_measured_all_the_same(spark, payload, limit, is_broadcast):

@@ -139,7 +139,8 @@ class Jobs:
         return {name: getattr(self.args, name) for name in ("lookup_size", "partition_by_year")}
 
     def _upkeep(self) -> AggregateUpkeep:
-        return AggregateUpkeep(*map(self.sales.read, ("customers_enriched", "products_enriched")))
+        published = map(self.sales.read, ("customers_enriched", "products_enriched"))
+        return AggregateUpkeep(*published, folder=f"{self.args.tables_folder}/lookups")
 
     def _run(self, writer: DataStreamWriter) -> None:
         if self.args.every:

@@ -24,6 +24,8 @@ _GAP = "?"
 _FILLINGS = {"inserted": [""], "for_space": [" "], "for_letter": list(ascii_lowercase)}
 # The chance of an unseen word, in sightings. The readings of one kind of damage share it.
 _UNSEEN = 0.5
+# How much less likely a reading is if its capitals stand in the wrong places.
+_ODD_CASE_WEIGHT = 0.01
 # A mailbox often ends in a tag that runs into the surname; up to this many letters may be one.
 _MAX_TAG_LETTERS = 4
 # From the weakest evidence to the strongest. A name is as sure as its least sure word.
@@ -118,9 +120,13 @@ def _best_readings(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     kinds = readings.groupBy("kind").agg((F.count_if("confirmed") + 1).alias("cases"))
     # Where there was a space, a capital follows; that is what parts two unseen readings.
     odd_case = F.col("reading").rlike(r"\A\p{Lu}.*(?: \p{Ll}|\p{Ll}\p{Lu})")
-    plausibility = F.col("cases") * F.when(odd_case, 0.01).otherwise(1)
+    plausibility = F.col("cases") * F.when(odd_case, _ODD_CASE_WEIGHT).otherwise(1)
     score = plausibility * (F.col("seen") + _UNSEEN / F.col("options"))
-    strength = F.when(F.col("confirmed"), 2).when(F.col("seen") > 0, 1).otherwise(0)
+    strength = (
+        F.when(F.col("confirmed"), _EVIDENCE.index("OWN_EMAIL"))
+        .when(F.col("seen") > 0, _EVIDENCE.index("VOCABULARY"))
+        .otherwise(_EVIDENCE.index("GUESS"))
+    )
     best = F.max(F.struct("confirmed", score.alias("score"), "reading", strength.alias("strength")))
     return (
         readings.join(F.broadcast(kinds), "kind")

@@ -8,6 +8,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.storage.folders import Folder
 from salesmart.storage.scratch import scratch_folder
 
 
@@ -37,8 +38,11 @@ class Schema:
 
     def create(self) -> None:
         """Create the schema unless it exists."""
-        place = f" LOCATION {literal(self.location)}" if self.location else ""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.sql_name()}{place}")
+        statement = f"CREATE SCHEMA IF NOT EXISTS {self.sql_name()}"
+        if self.location:
+            # Spark would take a relative location to lie in its warehouse folder.
+            statement += f" LOCATION {literal(Folder(self.spark, self.location).location)}"
+        self.spark.sql(statement)
 
     def sql_name(self, *table: str) -> str:
         """The schema's name, or that of a table in it, as SQL text."""

@@ -7,6 +7,7 @@ losing a row. ``changed_at``, which really is out of order, is never watermarked
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
@@ -18,6 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from salesmart.operators.dedup import keep_one
 from salesmart.operators.rules import split_valid
 from salesmart.sales.corrections import PRECEDENCE, judge_corrections
+from salesmart.storage.folders import Folder
 from salesmart.storage.table_group import Change, TableGroup, append, upsert
 from salesmart.streaming.job import table_writer
 
@@ -73,8 +75,9 @@ def match_corrections_to_lines(
     The join key includes a period of time, of which a correction can match in two at most. That
     spreads an often repeated row id over tasks and keeps its far-apart rows from being compared.
     Spark cannot split a hot key of a stream by itself, so the ``hot_row_ids`` are salted as well.
-    They are part of the stored state and must stay the same for as long as the checkpoint does.
+    They shape the stored state, so those of the first start hold for all later ones.
     """
+    hot_row_ids = _first_given(hot_row_ids, Folder(feed.sparkSession, folder), "hot_row_ids.json")
     period_seconds = int((before + after).total_seconds()) + 1
 
     def period(instant: Column) -> Column:
@@ -104,6 +107,12 @@ def match_corrections_to_lines(
     return table_writer(matches, folder, lambda tables, batch: {MATCHES: append(batch)})
 
 
+def _first_given(row_ids: Sequence[int], folder: Folder, name: str) -> list[int]:
+    if name not in folder.names():
+        folder.add_text(name, json.dumps(list(row_ids)))
+    return json.loads(folder.read_text(name))
+
+
 def _once(stream: DataFrame, key: str, max_disorder: str) -> DataFrame:
     """Each row once. Spark would shuffle all copies to one task, so each task thins its own."""
 

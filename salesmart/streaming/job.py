@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from salesmart.operators.checks import CheckFailed
 from salesmart.storage.scratch import scratch_scope
 from salesmart.storage.table_group import Change, TableGroup
 
@@ -27,13 +28,12 @@ def table_writer(
         tables = TableGroup(batch.sparkSession, folder)
         if batch_id < tables.stream_batch:
             raise ValueError(f"The tables in {folder} are ahead of the stream's checkpoint")
-        if batch_id == tables.stream_batch:
-            # Stateful operators save their state only when their output is consumed.
-            batch.write.format("noop").mode("append").save()
-            return
         batch.persist()
         try:
-            tables.commit(changes(tables, batch), stream_batch=batch_id)
+            # Compute it once for all tables. Stateful operators need that even on a repeat.
+            batch.count()
+            if batch_id > tables.stream_batch:
+                tables.commit(changes(tables, batch), stream_batch=batch_id)
         finally:
             batch.unpersist()
         tables.compact()
@@ -43,9 +43,15 @@ def table_writer(
 
 
 def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop. Calling it again resumes from there."""
+    """Process everything that has arrived, then stop. Calling it again resumes from there.
+
+    Raises ``CheckFailed`` afterwards if a watermark kept rows out of the tables.
+    """
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    operators = [each for batch in query.recentProgress for each in batch.stateOperators]
+    if late := sum(each.numRowsDroppedByWatermark for each in operators):
+        raise CheckFailed("LATE_ROWS", f"Rows that came too far out of order were left out: {late}")

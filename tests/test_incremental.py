@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from salesmart import SalesData, customer_lookup, product_lookup
+from salesmart import CheckFailed, SalesData, customer_lookup, product_lookup
 from salesmart.plans import corrections, lookups, replay
 from salesmart.plans.aggregate_upkeep import AGGREGATE, AggregateUpkeep
 from salesmart.plans.partitions import refresh_years, store_by_year
@@ -58,6 +58,22 @@ def test_corrections_move_lines_between_groups(make, tables):
         corrections.merge_batch(tables, batch)
 
 
+def test_a_line_leaves_the_group_it_was_counted_in_after_its_product_moved(make, tables, tmp_path):
+    def upkeep(category: str) -> AggregateUpkeep:
+        products = make.products({"category": category})
+        return AggregateUpkeep(make.customers({}), products, str(tmp_path / "lookups"))
+
+    corrections.store_lines(tables, type_lines(make.orders({}, {})))
+    corrections.store_aggregate(tables, upkeep("Garden"))
+    corrections.merge_batch(tables, make.corrections({"is_cancelled": True}), upkeep("Tools"))
+    assert by_key(tables.read(AGGREGATE), "product_category", "order_line_count") == {"Garden": 1}
+
+
+def test_an_aggregate_is_not_kept_against_a_lookup_with_repeats(make):
+    with pytest.raises(CheckFailed, match=r"Duplicate key \(product_id\)"):
+        AggregateUpkeep(make.customers({}), make.products({}, {}))
+
+
 def test_a_replay_releases_each_line_once(make, tables):
     raw = make.orders(
         *[{"row_id": 1}] * 3,

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from salesmart import SalesData
+from salesmart import CheckFailed, SalesData
 from salesmart.plans.aggregate_upkeep import AGGREGATE, AggregateUpkeep
 from salesmart.session import STATE_ON_DISK, settings
 from salesmart.sources.extracts import arriving_files
@@ -109,6 +109,12 @@ def test_the_latest_correction_wins_in_whatever_batch_it_came(deliver, awkward_d
     assert_holds(tables, corrections.REJECTED, awkward_dir, invalid)
 
 
+def test_a_row_behind_the_watermark_does_not_vanish_silently(deliver):
+    days = [[{"correction_id": day, "ingested_at": at(day)}] for day in (50, 51, 1)]
+    with pytest.raises(CheckFailed, match="left out: 1"):
+        deliver(corrections.keep_latest_corrections, [table("order_corrections", d) for d in days])
+
+
 def test_only_exact_copies_with_a_row_id_are_redeliveries(deliver):
     def loaded(day: int, *lines: dict) -> list[dict]:
         return [{"profit": None, **line, "ingested_at": at(day)} for line in lines]
@@ -155,7 +161,11 @@ def test_matches_do_not_depend_on_which_stream_is_ahead(spark, deliver, hot_row_
         rows = [{"correction_id": round(day * 100), "ingested_at": at(day)} for day in days]
         return table("order_corrections", rows * 2)
 
-    job = partial(corrections.match_corrections_to_lines, hot_row_ids=hot_row_ids)
+    named_at_starts = iter([hot_row_ids, (2,), ()])
+
+    def job(*arguments):
+        return corrections.match_corrections_to_lines(*arguments, hot_row_ids=next(named_at_starts))
+
     with settings(spark, STATE_ON_DISK if hot_row_ids else {}):
         tables = deliver(
             job,

@@ -15,8 +15,10 @@ from salesmart.plans.aggregate_upkeep import AGGREGATE, AggregateUpkeep
 from salesmart.plans.build import build_sales
 from salesmart.plans.ingestion import ingest_bulk, ingest_sources, refused_files
 from salesmart.plans.nightly import files_to_reports
+from salesmart.plans.replay import replay_quarantine
 from salesmart.plans.reports import serve_reports
 from salesmart.queries import QUERIES
+from salesmart.sales.corrections import judge_corrections
 from salesmart.sales.data import SalesData
 from salesmart.sales.profit import REPORTS
 from salesmart.session import start_session
@@ -26,7 +28,7 @@ from salesmart.storage.catalog import Schema
 from salesmart.storage.release import Release
 from salesmart.storage.table_group import TableGroup
 from salesmart.streaming import orders
-from salesmart.streaming.corrections import keep_latest_corrections
+from salesmart.streaming.corrections import keep_latest_corrections, match_corrections_to_lines
 from salesmart.streaming.job import catch_up
 from salesmart.streaming.products import keep_product_lookup
 
@@ -115,6 +117,19 @@ class Jobs:
         merged = lookups.merge_customer_workbooks(tables, self.args.source_folder)
         self._show(merged.groupBy("merge_action").count())
 
+    def replay_quarantine(self) -> None:
+        """Release the quarantined lines that were corrected or merely delivered twice."""
+        tables = TableGroup(self.spark, self.args.tables_folder)
+        feed = judge_corrections(self.spark.read.parquet(self.args.source_folder))
+        resolved = replay_quarantine(tables, self.sales.read("orders_quarantine"), feed)
+        self._show(resolved.groupBy("resolution").count())
+
+    def preview_products(self) -> None:
+        """Show what a full product extract would change in the published lookup."""
+        staging = Schema.scratch(self.spark, "staging")
+        current = self.sales.read("products_enriched")
+        self._show(lookups.preview_products(self.args.source_folder, staging, current))
+
     def stream_files(self) -> None:
         """Append order files to a raw table as they land."""
         files = arriving_files(self.spark, self.args.source_folder, ORDERS)
@@ -122,11 +137,16 @@ class Jobs:
 
     def stream_rows(self) -> None:
         """Keep tables current from a folder in which raw Parquet rows arrive."""
-        inbox = self.args.source_folder
-        rows = self.spark.readStream.schema(self.spark.read.parquet(inbox).schema).parquet(inbox)
+        rows = self._arriving(self.args.source_folder)
         options = {"upkeep": self._upkeep()} if self.args.stream == "profit" else {}
         self._run(_ROW_STREAMS[self.args.stream](rows, self.args.tables_folder, **options))
 
+    def stream_matches(self) -> None:
+        """Match arriving corrections to the loads of their lines."""
+        lines, feed = map(self._arriving, (self.args.lines_folder, self.args.corrections_folder))
+        folder, hot_row_ids = self.args.tables_folder, self.args.hot_row_ids
+        self._run(match_corrections_to_lines(lines, feed, folder, hot_row_ids=hot_row_ids))
+
     def query(self) -> None:
         """Run an analysis, audit or model on a folder of raw Parquet tables."""
         result = QUERIES[self.args.name](self.spark, self.args.source_folder)
@@ -142,6 +162,9 @@ class Jobs:
         published = map(self.sales.read, ("customers_enriched", "products_enriched"))
         return AggregateUpkeep(*published, folder=f"{self.args.tables_folder}/lookups")
 
+    def _arriving(self, folder: str) -> DataFrame:
+        return self.spark.readStream.schema(self.spark.read.parquet(folder).schema).parquet(folder)
+
     def _run(self, writer: DataStreamWriter) -> None:
         if self.args.every:
             writer.trigger(processingTime=self.args.every).start().awaitTermination()
@@ -184,11 +207,15 @@ def _parser() -> ArgumentParser:
     merge = command(Jobs.merge_corrections, "source_folder", "tables_folder")
     merge.add_argument("--batches", type=int, default=1, help="commits to cut a backlog into")
     command(Jobs.merge_customers, "source_folder", "tables_folder")
+    command(Jobs.replay_quarantine, "source_folder", "tables_folder")
+    command(Jobs.preview_products, "source_folder")
 
     files = command(Jobs.stream_files, "source_folder", "tables_folder")
     rows = command(Jobs.stream_rows, "source_folder", "tables_folder")
     rows.add_argument("stream", choices=_ROW_STREAMS)
-    for streaming in (files, rows):
+    matches = command(Jobs.stream_matches, "lines_folder", "corrections_folder", "tables_folder")
+    matches.add_argument("--hot-row-ids", type=int, nargs="*", default=(), help="ids to salt")
+    for streaming in (files, rows, matches):
         streaming.add_argument("--every", help="keep running, such as '5 minutes'; else catch up")
 
     query = command(Jobs.query, "source_folder")

@@ -25,6 +25,7 @@ from salesmart.storage.release import Release
 from salesmart.storage.scratch import materialize, scratch_folder
 from salesmart.storage.table_group import TableGroup
 
+# Where the dry runs part the history into what was stored already and what is new.
 EARLIER_RUN_AT = datetime(2024, 1, 1, tzinfo=timezone.utc)
 LAST_REFRESH_AT = datetime(2024, 2, 1, tzinfo=timezone.utc)
 

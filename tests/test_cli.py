@@ -20,7 +20,8 @@ def landed(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("landed")
     land(folder, CUSTOMERS, {"a.xlsx": customer_file(["C1", "Mira Talven"])})
     land(folder, PRODUCTS, {"a.csv": product_file(["P1", "Garden"])})
-    return land(folder, ORDERS, {"a.json": order_file({}, {"row_id": 2})})
+    rejected = {"row_id": 3, "quantity": 0}
+    return land(folder, ORDERS, {"a.json": order_file({}, {"row_id": 2}, rejected)})
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +62,29 @@ def test_workbooks_reach_the_customer_lookup(run, tmp_path, capsys):
     assert "INSERTED" in capsys.readouterr().out
 
 
+def test_a_corrected_line_is_released_from_the_published_quarantine(spark, run, tmp_path):
+    pq.write_table(table("order_corrections", [{"row_id": 3}]), tmp_path / "feed")
+    assert run("replay-quarantine", tmp_path / "feed", tmp_path / "tables") == 0
+    tables = TableGroup(spark, str(tmp_path / "tables"))
+    assert bag(tables.read("released_lines"), "row_id", "quantity") == {(3, 4): 1}
+    assert tables.read("remaining_quarantine").isEmpty()
+
+
+def test_a_preview_changes_no_table(spark, run, tmp_path, capsys):
+    land(tmp_path, PRODUCTS, {"b.csv": product_file(["P1", "Tools"])})
+    assert run("preview-products", tmp_path) == 0
+    assert "CHANGED" in capsys.readouterr().out
+    assert bag(spark.table("cli.products_enriched"), "category") == {("Garden",): 1}
+
+
+def test_two_streams_are_matched(spark, run, tmp_path):
+    folders = [tmp_path / name for name in ("orders_raw", "order_corrections")]
+    for folder in folders:
+        pq.write_to_dataset(table(folder.name, [{}]), folder)
+    assert run("stream-matches", *folders, tmp_path / "tables", "--hot-row-ids", 1) == 0
+    assert TableGroup(spark, str(tmp_path / "tables")).read("matches").count() == 1
+
+
 def test_streams_catch_up_and_stop(spark, run, landed, tmp_path):
     assert run("stream-files", landed, tmp_path / "raw") == 0
     TableGroup(spark, str(tmp_path / "raw")).read("orders_raw").write.parquet(f"{tmp_path}/inbox")

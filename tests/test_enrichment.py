@@ -6,7 +6,19 @@ from decimal import Decimal
 
 import pytest
 
-from salesmart import Lookups, SalesData, aggregate_enriched, enrich_lines
+from salesmart import (
+    Lookups,
+    SalesData,
+    aggregate_enriched,
+    check_orders,
+    customer_lookup,
+    enrich_lines,
+    product_lookup,
+    reconcile_counts,
+    reconcile_profit,
+    require_unique_key,
+    split_valid,
+)
 from salesmart.sales import profit
 from tests.support import bag, by_key
 
@@ -100,3 +112,13 @@ def test_a_report_is_the_same_from_the_lines_and_in_sql_from_the_aggregate(spark
     in_sql = spark.sql(report.sql("{aggregate}"), aggregate=data.aggregate())
     assert report.sort(data.report_totals(report)).collect() == in_sql.collect()
     assert dict(in_sql.dtypes)["total_profit"] == "decimal(29,2)"
+
+
+def test_the_public_steps_fit_together(data):
+    customers, products = customer_lookup(data.customers_raw), product_lookup(data.products_raw)
+    clean, quarantine = split_valid(check_orders(data.orders_raw))
+    require_unique_key(customers, "customer_id")
+    enriched = enrich_lines(clean, customers, products)
+    reconcile_counts(clean, enriched)
+    reconcile_profit(enriched, aggregate_enriched(enriched))
+    assert (enriched.count(), quarantine.count()) == (6, 0)

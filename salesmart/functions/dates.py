@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,13 +33,29 @@ def parse_date(text: Column | str, formats: Sequence[str] = (DAY_MONTH_YEAR,)) -
     return F.coalesce(*[_parse_as(as_column(text), date_format) for date_format in formats])
 
 
-def _parse_as(text: Column, date_format: str) -> Column:
+def spellings(day: Column | str, date_format: str) -> Column:
+    """An array of all the texts that ``parse_date`` reads as the day under a format."""
+    separator, fields = _layout(date_format)
+    choices = []
+    for field in fields:
+        digits = {"d": F.day, "M": F.month, "y": F.year}[field[0]](day).cast("string")
+        padded = F.lpad(digits, max(len(field), 2), "0")
+        choices.append((digits, padded) if len(field) == 1 else (padded,))
+    return F.array_distinct(F.array(*[F.concat_ws(separator, *each) for each in product(*choices)]))
+
+
+def _layout(date_format: str) -> tuple[str, list[str]]:
     separator = date_format.lstrip("dMy")[:1]
     fields = date_format.split(separator or None)
     if set(fields) - set(_FIELDS) or sorted(field[0] for field in fields) != ["M", "d", "y"]:
         raise ValueError(
             f"A date format takes d or dd, M or MM, yyyy and one separator, unlike {date_format!r}"
         )
+    return separator, fields
+
+
+def _parse_as(text: Column, date_format: str) -> Column:
+    separator, fields = _layout(date_format)
     first, last = F.substring_index(text, separator, 1), F.substring_index(text, separator, -1)
     middle = F.substring_index(F.substring_index(text, separator, 2), separator, -1)
     digits = {field[0]: part for field, part in zip(fields, (first, middle, last))}

@@ -52,11 +52,11 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return fits
 
 
-def is_trivial(lookup: DataFrame) -> bool:
-    """Whether Spark's own estimate is small enough to leave the join to it."""
-    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+def is_trivial(rows: DataFrame) -> bool:
+    """Whether the rows are, by Spark's own estimate, too few to be worth any preparation."""
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(estimate)) <= _TRIVIAL_ESTIMATE
 
 

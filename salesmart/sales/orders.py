@@ -13,9 +13,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import DAY_MONTH_YEAR, parse_date
+from salesmart.functions.dates import DAY_MONTH_YEAR
 from salesmart.functions.numbers import FINE_MONEY, MONEY, to_number
 from salesmart.functions.text import business_key, stripped
+from salesmart.operators.calendars import with_parsed_dates
 from salesmart.operators.dedup import repeated_serials
 from salesmart.operators.rules import IS_VALID, Rule, apply_rules, passes, with_settled_columns
 from salesmart.operators.salting import CountedLookup
@@ -56,13 +57,13 @@ def type_lines(
     standard = {
         **_text_ids(),
         "ship_mode": stripped("ship_mode"),
-        **{name: parse_date(name, date_formats) for name in DATES},
+        **{name: F.col(name) for name in DATES},
     }
     for name, target in _NUMBER_TYPES.items():
         if (source := raw.schema[name].dataType) != target:
             standard[name] = to_number(name, source, target)
     standard["profit"] = standard.get("profit", F.col("profit")).cast(MONEY)
-    typed = with_settled_columns(raw, standard)
+    typed = with_settled_columns(with_parsed_dates(raw, DATES, date_formats), standard)
     return typed.withColumn("order_year", F.year("order_date")).select(*LINE_COLUMNS, *keep)
 
 

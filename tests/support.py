@@ -48,7 +48,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     expected = expected.cast(pa.schema([field.with_nullable(True) for field in actual.schema]))
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
-    for got, want in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    if actual.columns == expected.columns:
+        return
+    for got, want in zip(actual.to_pylist(), expected.to_pylist()):
         assert got == want or all(map(_close, got.values(), want.values())), f"{got}\n!= {want}"
 
 

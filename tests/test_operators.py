@@ -7,16 +7,18 @@ import random
 from collections import Counter
 from datetime import date, timedelta
 from fractions import Fraction
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, product
 
 import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import parse_date
 from salesmart.operators import similarity
 from salesmart.operators.baskets import frequent_pairs
 from salesmart.operators.batches import time_slices
+from salesmart.operators.calendars import with_parsed_dates
 from salesmart.operators.components import component_roots
 from salesmart.operators.dedup import repeated_keys, repeated_serials
 from salesmart.operators.joins import as_of_join
@@ -24,7 +26,7 @@ from salesmart.operators.ranking import exact_quantiles, running_totals
 from salesmart.operators.sampling import sample_per_group
 from salesmart.session import settings
 from tests.rows import at
-from tests.support import bag, by_key
+from tests.support import bag, by_key, final_plan
 
 
 @pytest.fixture
@@ -52,6 +54,23 @@ def test_repeats_are_found_over_the_whole_integer_range(frame, dice):
     assert bag(repeated_keys(rows, "id")) == {(n,): 1 for n in expected if n is not None}
 
 
+@pytest.mark.parametrize(
+    "formats", [["d/M/yyyy"], ["M/d/yyyy", "d/M/yyyy"], ["yyyy-MM-dd", "dd/M/yyyy"]], ids=" ".join
+)
+def test_the_calendar_reads_every_text_as_parsing_does(spark, frame, formats):
+    numbers = {f"{n:0{width}}" for n in range(33) for width in (1, 2, 3)}
+    texts = [None, "", "soon"]
+    for one, other, year in product(numbers, numbers, (1999, 2000, 2023, 2039, 2040)):
+        texts += [f"{one}/{other}/{year}", f"{year}-{one}-{other}"]
+    rows = frame([(text, text) for text in texts], "text", "day")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        dated = with_parsed_dates(rows, ["day"], formats)
+    differs = ~F.equal_null("day", parse_date("text", formats))
+    compared = dated.agg(F.count("*"), F.count_if(differs), F.count("day") > 1800)
+    assert "BroadcastHashJoin" in final_plan(compared)
+    assert compared.first() == (len(texts), 0, True)
+
+
 def test_components_follow_long_chains_and_hubs(frame, dice):
     chain = dice.sample(range(100), 100)
     edges = [*zip(chain, chain[1:]), *[(299, n) for n in range(200, 299)], (500, 500)]

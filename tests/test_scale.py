@@ -85,6 +85,16 @@ def test_identical_rows_and_null_keys_are_spread_without_adaptive_help(spark, ho
     assert max(sizes) < 10_000
 
 
+def test_a_salted_join_gives_the_same_rows_after_its_shuffle_files_are_lost(spark):
+    rows = spark.range(0, 30_000, 1, 6).selectExpr("id AS line", "IF(id % 2 = 0, -1, id) AS id")
+    with settings(spark, {**LIKE_A_CLUSTER, LIMIT_SETTING: "0"}):
+        joined = CountedLookup(repeated_serials(rows, "id"), "id").join(rows, flag="repeated")
+        undisturbed = sorted(joined.collect())
+        env = spark.sparkContext._jsc.sc().env()
+        env.mapOutputTracker().removeOutputsOnExecutor(env.executorId())
+        assert sorted(joined.collect()) == undisturbed and len(undisturbed) == 30_000
+
+
 @pytest.mark.parametrize("payload", ["repeat('x', 1000)", "struct(array(repeat('x', 1000)))"])
 @pytest.mark.parametrize(("limit", "is_broadcast"), [("200000", True), ("50000", False)])
 def test_a_lookup_declared_small_is_measured_all_the_same(spark, payload, limit, is_broadcast):

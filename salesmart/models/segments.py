@@ -23,15 +23,17 @@ def segment_customers(lines: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     latest = buyers.agg(F.max("last_order")).first()[0]
     measured = buyers.withColumn("recency_days", F.datediff(F.lit(latest), "last_order"))
     measured = measured.select("customer_id", *MEASURES)
-    if latest is None:
-        return measured.withColumn("segment_id", F.lit(0))
 
     logs = [F.log1p(name) for name in MEASURES]
     scales = measured.agg(*[F.struct(F.avg(value), F.stddev_pop(value)) for value in logs]).first()
     coordinates = [
-        (value - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
+        (value - mean) / deviation
         for value, (mean, deviation) in zip(logs, scales)
+        if deviation and deviation > 1e-12
     ]
+    # Where no measure varies there is nothing to part, and k-means fails on a single point.
+    if not coordinates:
+        return measured.withColumn("segment_id", F.lit(0))
     points = measured.withColumn("features", array_to_vector(F.array(*coordinates)))
     means = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, predictionCol="segment_id")
     return means.fit(points).transform(points).drop("features")

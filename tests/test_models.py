@@ -15,11 +15,12 @@ from salesmart.models.categories import suggest_categories
 from salesmart.models.forecast import forecast_profit
 from salesmart.models.margins import estimate_profit, score_loss_risk
 from salesmart.models.queries import CUTOFF
-from salesmart.models.segments import MEASURES
+from salesmart.models.segments import MEASURES, segment_customers
 from salesmart.queries import QUERIES
+from salesmart.sales.orders import type_lines
 from salesmart.session import run_together
 from salesmart.storage.scratch import materialize
-from tests.support import run_selected, sql_rows
+from tests.support import bag, run_selected, sql_rows
 
 # Each model's prediction, and the rows that it owes one to.
 PREDICTIONS = {
@@ -113,6 +114,13 @@ def test_segments_are_compact(spark, data_root, scale):
     assert ((points - means[segment]) ** 2).sum() <= 0.5 * (points**2).sum()
 
 
+@pytest.mark.parametrize("prices", [["80"], ["80", "80", "80"], ["80", "80", "5"]], ids=" ".join)
+def test_customers_who_buy_alike_share_a_segment_however_few_they_are(make, prices):
+    lines = [{"customer_id": f"C{n}", "price": price} for n, price in enumerate(prices)]
+    groups = bag(segment_customers(type_lines(make.orders(*lines))), "total_price", "segment_id")
+    assert len(groups) == len({segment for _, segment in groups}) == len(set(prices))
+
+
 @pytest.fixture(scope="module", params=["awkward_dir", "empty_dir"])
 def odd_results(request, spark):
     folder = request.getfixturevalue(request.param)

@@ -52,12 +52,16 @@ class Folder:
     def add_text(self, name: str, text: str) -> None:
         """Add a small file that appears whole or not at all."""
         draft = f"_draft-{uuid4().hex}"
-        stream = self._files.create(self._child(draft), False)
+        self.write_bytes(draft, text.encode())
+        self.rename(draft, name)
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file under a name that is still free."""
+        stream = self._files.create(self._child(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is still free. Nothing is ever replaced."""

@@ -19,8 +19,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm import corpus, tokens
+from salesmart.llm import corpus
 from salesmart.llm.packing_plan import Placement, plan_packing
+from salesmart.llm.tokens import ID_TYPE, Encoder
 
 
 def cut_into_pieces(
@@ -36,27 +37,24 @@ def cut_into_pieces(
     ``ids`` as little-endian unsigned 32-bit numbers. With ``specials_as_text``, the spelling of a
     special token in a text is encoded like any other characters.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    encoder = Encoder(Path(tokenizer_file).read_text("utf-8"), specials_as_text)
     return corpus.map_rows(
         docs.select(F.col("doc_id").cast("long"), corpus.text_bytes().alias("text")),
-        partial(_pieces, definition, specials_as_text, tokens.packed_ids([end_id]), capacity),
+        partial(_pieces, docs.sparkSession.sparkContext.broadcast(encoder), end_id, capacity),
         "doc_id long, piece int, start long, length long, ids binary",
     )
 
 
-def _pieces(
-    definition: Broadcast, specials_as_text: bool, ending: bytes, capacity: int, docs: Iterator[tuple]
-) -> Iterator[tuple]:
-    encoder = tokens.encoder(definition.value, specials_as_text)
+def _pieces(encoder: Broadcast, end_id: int, capacity: int, docs: Iterator[tuple]) -> Iterator[tuple]:
     for doc_id, text in docs:
-        ids = encoder.encode(text.decode(errors="replace")) + ending
-        borders = [0, *reversed(range(len(ids) // tokens.ID_BYTES, 0, -capacity))]
+        ids = np.append(encoder.value.encode(text.decode(errors="replace")), end_id).astype(ID_TYPE)
+        borders = [0, *reversed(range(len(ids), 0, -capacity))]
         for piece, (start, end) in enumerate(pairwise(borders)):
-            yield doc_id, piece, start, end - start, ids[start * tokens.ID_BYTES : end * tokens.ID_BYTES]
+            yield doc_id, piece, start, end - start, ids[start:end].tobytes()
 
 
 def place_pieces(
-    pieces: DataFrame, capacity: int = 1024, groups: int = 256, small_share: float = 0.125
+    pieces: DataFrame, capacity: int = 1024, groups: int = 2048, small_share: float = 0.25
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there; offsets run from 0 without gaps.
 

@@ -8,7 +8,7 @@ depend on the capacity and the number of groups, but not on the number of items.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ import numpy as np
 
 # Configurations are optimised with the capacity divided into at most this many steps.
 _GRID = 1024
-_PIVOTS_PER_GROUP = 20
+_PIVOTS_PER_SIZE = 20
 _TOLERANCE = 1e-7
 
 
@@ -40,7 +40,7 @@ class _Run(NamedTuple):
 
 
 def plan_packing(
-    histogram: Mapping[int, int], capacity: int, groups: int = 256, small_share: float = 0.125
+    histogram: Mapping[int, int], capacity: int, groups: int = 2048, small_share: float = 0.25
 ) -> list[Placement]:
     """Place every item of a histogram from lengths, 1 to ``capacity``, to their counts.
 
@@ -51,29 +51,28 @@ def plan_packing(
     """
     packer, limit = _Packer(histogram, capacity), capacity * small_share
     large = {length: count for length, count in histogram.items() if limit < length < capacity - limit}
-    members = _linear_groups(large, groups)
     grid = min(capacity, _GRID)
-    sizes = np.array([-(-group[0][0] * grid // capacity) for group in members], int)
+    by_size: dict[int, deque[tuple[int, int]]] = defaultdict(deque)
+    for longest, length, count in _linear_groups(large, groups):
+        by_size[-(-longest * grid // capacity)].append((length, count))
+    members = list(by_size.values())
     demands = np.array([sum(count for _, count in group) for group in members], float)
-    for slots, copies in _best_configurations(sizes, demands, grid):
-        packer.substitute([members[group] for group in slots], copies)
+    for slots, copies in _best_configurations(np.array(list(by_size), int), demands, grid):
+        packer.substitute([members[size] for size in slots], copies)
     packer.best_fit_rest()
     return packer.placements
 
 
-def _linear_groups(histogram: Mapping[int, int], groups: int) -> list[deque[tuple[int, int]]]:
-    """Each group's (length, count) pairs, longest first."""
-    cardinality = -(-sum(histogram.values()) // groups)
-    members, vacant = [], 0
+def _linear_groups(histogram: Mapping[int, int], groups: int) -> Iterator[tuple[int, int, int]]:
+    """The items by falling length, as (the longest length in their group, their own, their count)."""
+    cardinality, vacant = -(-sum(histogram.values()) // groups), 0
     for length, count in sorted(histogram.items(), reverse=True):
         while count:
             if not vacant:
-                members.append(deque())
-                vacant = cardinality
+                longest, vacant = length, cardinality
             taken = min(count, vacant)
-            members[-1].append((length, taken))
+            yield longest, length, taken
             count, vacant = count - taken, vacant - taken
-    return members
 
 
 def _best_configurations(
@@ -88,7 +87,7 @@ def _best_configurations(
         return
     basis = np.diag(capacity // sizes)
     inverse, copies = np.diag(1 / (capacity // sizes)), demands / (capacity // sizes)
-    for _ in range(_PIVOTS_PER_GROUP * len(sizes)):
+    for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)
         entering = _dearest_configuration(sizes, prices, capacity)
         if prices @ entering <= 1 + _TOLERANCE:

@@ -2,76 +2,79 @@
 
 from __future__ import annotations
 
-import re
-import struct
-from functools import lru_cache
+import json
+from functools import cached_property
 
+import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
-ID_BYTES = 4
+ID_TYPE = np.dtype("<u4")
 
-_BEFORE_WORD = re.compile(r" (?=\S)")
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 600_000, 64
-
-
-def packed_ids(ids: list[int]) -> bytes:
-    """Token ids as little-endian unsigned 32-bit numbers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-@lru_cache(maxsize=1)
-def encoder(definition: str, specials_as_text: bool) -> Encoder:
-    """The encoder for a tokenizer's JSON definition, kept for the worker's next task."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    tokenizer.encode_special_tokens = specials_as_text
-    return Encoder(tokenizer)
+# How the ByteLevel pre-tokenizer cuts a text, and the bytes that its vocabularies spell as they are.
+_BYTE_LEVEL_SPLIT = r"(?>'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
+_VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+# Merging by rank is slow on a run of this many characters without a word boundary.
+_LONG_RUN = 4096
 
 
 class Encoder:
-    """Gives the tokenizer's own ids. Where no token can span words, it encodes each word once."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
-        self._words = _WordCache(self) if _splits_before_words(tokenizer) else None
-
-    def encode(self, text: str) -> bytes:
-        if self._words is None:
-            return self.encode_whole(text)
-        opening, *words = _BEFORE_WORD.split(text)
-        return self.encode_whole(opening) + b"".join(map(self._words.__getitem__, words))
-
-    def encode_whole(self, text: str) -> bytes:
-        return packed_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-
-class _WordCache(dict):
-    """The ids of words that follow a space."""
-
-    def __init__(self, owner: Encoder):
-        self._encode = owner.encode_whole
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode(" " + word)
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _REMEMBERED_LENGTH and "\n" not in word:
-            self[word] = ids
-        return ids
-
-
-def _splits_before_words(tokenizer: Tokenizer) -> bool:
-    """Whether a new token always begins at the space before a word, whatever surrounds it."""
-    splitter = tokenizer.pre_tokenizer
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and not any(
-            token.lstrip or token.rstrip or token.single_word or re.search(r"\s", token.content)
-            for token in tokenizer.get_added_tokens_decoder().values()
+    """Gives the ids of the tokenizer that a JSON ``definition`` describes, without special tokens.
+
+    A byte-level BPE vocabulary in which merging by rank provably equals merging by rule is run by
+    ``tiktoken``, which is about four times as fast. Each worker builds its engines on first use.
+    """
+
+    def __init__(self, definition: str, specials_as_text: bool = False):
+        self._definition, self._specials_as_text = definition, specials_as_text
+        self._ranks = _merge_ranks(definition)
+        self._specials = [token["content"] for token in json.loads(definition)["added_tokens"]]
+
+    def encode(self, text: str) -> np.ndarray:
+        if self._ranks and self._is_ordinary(text):
+            return self._by_rank.encode_to_numpy(text, disallowed_special=())
+        return np.array(self._by_rule.encode(text, add_special_tokens=False).ids, ID_TYPE)
+
+    def _is_ordinary(self, text: str) -> bool:
+        stretches = (text[end - _LONG_RUN : end] for end in range(_LONG_RUN, len(text), _LONG_RUN))
+        has_long_run = any(" " not in stretch or stretch.isspace() for stretch in stretches)
+        return not has_long_run and not any(special in text for special in self._specials)
+
+    @cached_property
+    def _by_rule(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        tokenizer.encode_special_tokens = self._specials_as_text
+        return tokenizer
+
+    @cached_property
+    def _by_rank(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(
+            "byte_level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=self._ranks, special_tokens={}
         )
-    )
+
+
+def _merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """Each token's bytes and id, if ids follow the order of the merges and every token is reachable."""
+    parts = json.loads(definition)
+    model, splitter = parts["model"], parts["pre_tokenizer"] or {}
+    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    if (
+        parts["normalizer"]
+        or (splitter.get("type"), model.get("type")) != ("ByteLevel", "BPE")
+        or splitter["add_prefix_space"]
+        or not splitter.get("use_regex", True)
+        or any(map(model.get, extras))
+    ):
+        return None
+
+    hidden = [code for code in range(256) if code not in _VISIBLE_BYTES]
+    byte_of = {code: code for code in _VISIBLE_BYTES} | dict(enumerate(hidden, 256))
+    merged = ["".join(pair).replace(" ", "") for pair in model["merges"]]
+    ids, spellings = model["vocab"], [*map(chr, byte_of), *merged]
+    rules = Tokenizer.from_str(definition).model
+    in_order = all(ids[earlier] < ids[later] for earlier, later in zip(merged, merged[1:]))
+    if not in_order or any(len(rules.tokenize(token)) != 1 for token in spellings):
+        return None
+    return {token.translate(byte_of).encode("latin-1"): ids[token] for token in spellings}

@@ -17,11 +17,11 @@ class Training:
     """
 
     factors: int = 8
-    steps: int = 1200
+    steps: int = 500
     batch: int = 256
     rate: float = 0.5
-    sparsity: float = 0.3
-    factor_sparsity: float = 1.0
+    sparsity: float = 0.05
+    factor_sparsity: float = 2.0
     seed: int = 0
 
 

@@ -28,7 +28,10 @@ from salesmart.storage.scratch import scratch_scope
 
 _RULE = word_rule(NOT_ALPHANUMERIC, lower=True)
 # Latin-1 signs, general punctuation and CJK punctuation.
-_WIDE_PUNCTUATION = re.compile("[ -¿ -⁯　-〿]")
+_WIDE_PUNCTUATION = re.compile(r"[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]")
+# A word's beginning is a term too, so that what is learnt of one inflection holds for the others.
+_STEM_BYTES = 6
+_PRIOR_DOCUMENTS, _LEAST_FREEDOM = 3, 0.02
 
 
 @dataclass(frozen=True)
@@ -102,29 +105,40 @@ def _choose_terms(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray
     chosen = telling.union(common).toArrow()
     terms, rows = np.unique(chosen["term"].to_numpy().view(np.uint64), return_index=True)
     seen, toxic = (chosen[name].to_numpy()[rows] for name in ("documents", "toxic"))
-    odds_ratio = (toxic + rate) / (seen - toxic + 1 - rate) * (1 - rate) / rate
-    return terms, np.maximum(np.log(odds_ratio), 0.1)
+    return terms, _freedom(seen, toxic, rate)
 
 
-def _words(texts: list[bytes]) -> Words:
+def _freedom(seen: np.ndarray, toxic: np.ndarray, rate: float) -> np.ndarray:
+    """Grows with a term's smoothed odds ratio, so that harmless words can hardly excuse an insult."""
+    odds = (toxic + _PRIOR_DOCUMENTS * rate) / (seen - toxic + _PRIOR_DOCUMENTS * (1 - rate))
+    return np.maximum(np.log(odds * (1 - rate) / rate), 0) ** 2 / 3 + _LEAST_FREEDOM
+
+
+def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The text number and the hash of every word, and of every stem."""
+
     def folded(text: bytes) -> bytes:
         return _WIDE_PUNCTUATION.sub(" ", text.decode(errors="replace").lower()).encode()
 
-    return Words([text if text.isascii() else folded(text) for text in texts], _RULE)
+    words = Words([text if text.isascii() else folded(text) for text in texts], _RULE)
+    stemmed, stems = words.stems(_STEM_BYTES)
+    return np.append(words.text_of, words.text_of[stemmed]), np.append(words.hashes, stems)
 
 
 def _all_terms(texts: list[bytes]) -> Iterator[tuple]:
-    words = _words(texts)
-    for hashes in np.split(words.hashes.view(np.int64), words.first[1:-1]):
-        ordered = np.sort(hashes)
-        yield (ordered[equal_runs(ordered)[0]],)
+    owners, hashes = _terms(texts)
+    terms, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
+    return ((terms[own],) for own in _per_text(owners, numbers, len(texts)))
 
 
 def _known_terms(index: HashIndex, texts: list[bytes]) -> list[np.ndarray]:
-    """For each text, the numbers of the known terms in it."""
-    words = _words(texts)
-    found, numbers = index.find(words.hashes)
-    entries = np.sort(words.text_of[found] << 32 | numbers)
+    owners, hashes = _terms(texts)
+    found, numbers = index.find(hashes)
+    return _per_text(owners[found], numbers, len(texts))
+
+
+def _per_text(owners: np.ndarray, numbers: np.ndarray, texts: int) -> list[np.ndarray]:
+    """For each text, its distinct term numbers."""
+    entries = np.sort(owners << 32 | numbers)
     entries = entries[equal_runs(entries)[0]]
-    borders = np.searchsorted(entries, np.arange(1, len(texts)) << 32)
-    return np.split(entries.astype(np.int32), borders)
+    return np.split(entries.astype(np.int32), np.searchsorted(entries, np.arange(1, texts) << 32))

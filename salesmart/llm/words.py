@@ -70,6 +70,12 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return hashes
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of at least ``size`` bytes, eight at most, and a hash of those first bytes."""
+        long_enough = np.flatnonzero(self.ends - self.starts >= size)
+        heads = eight_byte_view(self.data)[self.starts[long_enough]] & _LOW_BYTES[size]
+        return long_enough, scramble(heads)
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and a 64-bit hash of every ``width`` consecutive words of one text."""
         count = max(len(self.starts) - width + 1, 0)

@@ -33,7 +33,10 @@ SPANS = "array<struct<start: long, end: long>>"
 _LAST_ID = 2**63 - 1
 # Array code on this much text at a time stays within the processor's cache.
 _SLICE_BYTES = 2**19
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _shipping = Lock()
 
 
@@ -194,7 +197,7 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 def stored_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
     """Store what ``build`` returns, then free the shuffles and stored tables that led to it."""
     location = f"{scratch_folder(spark, label)}/data"
-    with scratch_scope(), settings(spark, _FREE_SHUFFLES):
+    with scratch_scope(), settings(spark, _WHILE_STORING):
         rows = build()
         rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

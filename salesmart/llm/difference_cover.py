@@ -19,6 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from salesmart.llm import corpus, parcels
+from salesmart.llm.words import GOLDEN
 
 # From a shard's arrays: which of its positions take part in a sort, and their sort records.
 _Records = Callable[..., tuple[np.ndarray, np.ndarray]]
@@ -198,6 +199,7 @@ def _send(
     """A shard's distinct records in order, by range. Under a negative range go their positions."""
     for shard, *arrays in rows:
         wanted, records = records_of(*[parcels.unpack(array)[0] for array in arrays])
+        records, originals = _without_copies(records)
         count = records.shape[1]
         order = order_of(records if splitters is None else np.hstack([records, splitters]))
         holder = np.full(len(order), -1)
@@ -205,12 +207,29 @@ def _send(
         distinct, number = holder[holder >= 0], np.cumsum(holder >= 0)
         for target, share in enumerate(np.split(distinct, number[order[count:]])):
             if len(share):
-                yield target, shard, parcels.pack(records[:, share])
+                yield target, shard, parcels.pack(records.take(share, axis=1))
         numbers = np.zeros(len(wanted), np.int64)
-        numbers[wanted] = number[order[:count]]
+        numbers[wanted] = number[order[originals]]
         yield -1 - shard, shard, parcels.pack(numbers)
 
 
+def _without_copies(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The records less the copies that one probe of a hash table finds, and where each one went."""
+    own, mixed = np.arange(records.shape[1]), np.zeros(records.shape[1], np.uint64)
+    for field in records:
+        mixed += field.view(np.uint64)
+        mixed *= GOLDEN
+    bits = len(own).bit_length() + 1
+    slots, table = (mixed >> 64 - bits).view(np.int64), np.empty(2**bits, np.int32)
+    table[slots] = own
+    rivals, same = table[slots].astype(np.intp), np.ones(len(own), bool)
+    for field in records:
+        same &= field[rivals] == field
+    originals = np.where(same, rivals, own)
+    kept = originals == own
+    return records.compress(kept, axis=1), (np.cumsum(kept) - 1)[originals]
+
+
 def _rank_range(order_of: _Order, target: int, rows: list[tuple]) -> Iterator[tuple]:
     """Sort one range, compare each record with its neighbours, and answer every shard in turn."""
     if target < 0:

@@ -9,24 +9,26 @@ import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 _SHAPE = struct.Struct("<BI")
 
 
 def pack(records: np.ndarray) -> bytes:
-    """The records byte position by byte position, leaving out those that are zero throughout."""
+    """The records byte position by byte position, less those that are always zero, compressed."""
     records = np.ascontiguousarray(np.atleast_2d(records), "<i8")
     used = np.bitwise_or.reduce(records, axis=1, keepdims=True).view(np.uint8) != 0
-    planes = _byte_planes(records)[used]
-    return b"".join([_SHAPE.pack(*records.shape), np.packbits(used).tobytes(), planes.tobytes()])
+    planes = pa.compress(_byte_planes(records)[used].tobytes(), "zstd", asbytes=True)
+    return b"".join([_SHAPE.pack(*records.shape), np.packbits(used).tobytes(), planes])
 
 
 def unpack(parcel: bytes) -> np.ndarray:
     fields, count = _SHAPE.unpack_from(parcel)
-    content = np.frombuffer(parcel, np.uint8, offset=_SHAPE.size)
-    used = np.unpackbits(content[:fields]).reshape(fields, 8).astype(bool)
+    used = np.unpackbits(np.frombuffer(parcel, np.uint8, fields, _SHAPE.size)).astype(bool)
+    shape = int(used.sum()), count
+    planes = pa.decompress(parcel[_SHAPE.size + fields :], shape[0] * count, "zstd", asbytes=True)
     records = np.zeros((fields, count), "<i8")
-    _byte_planes(records)[used] = content[fields:].reshape(used.sum(), count)
+    _byte_planes(records)[used.reshape(fields, 8)] = np.frombuffer(planes, np.uint8).reshape(shape)
     return records
 
 

@@ -18,23 +18,27 @@ from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm import corpus, parcels
 from salesmart.llm.difference_cover import suffix_ranks
-from salesmart.llm.words import eight_byte_view, scramble
+from salesmart.llm.words import GOLDEN, eight_byte_view, scramble
 
-_LEAST_LENGTH = 16
+_LENGTHS = range(16, 2**16)
 # Texts are handled in pieces, so that none is too long for a task.
 _PIECE_BYTES = 2**16
 # The text whose anchors a task gathers at a time, and that fills one bucket of anchors, in strings.
 _ANCHORED_STRINGS = 40_000
-_POSITION_BITS = 24
+# A position within a few pieces and a short hash share one 32-bit number.
+_POSITION_MASK = np.uint32(2**18 - 1)
+# Copies that start equally far from a multiple of this have the same triples on the first levels.
+_ALIGNMENT = 27
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 200, shard_bytes: int = 2**19, volume_bytes: int = 2**33
+    docs: DataFrame, length: int = 200, shard_bytes: int = 2**18, volume_bytes: int = 2**33
 ) -> DataFrame:
     """Remove each byte within a string of ``length`` bytes that also starts anywhere else.
 
@@ -45,8 +49,8 @@ def remove_repeated_bytes(
     the strings are dealt by their anchors into several suffix arrays, built one after the other.
     Equal strings meet in the same one, so neither size changes the result.
     """
-    if length < _LEAST_LENGTH:
-        raise ValueError(f"Repeats must be at least {_LEAST_LENGTH} bytes long")
+    if length not in _LENGTHS:
+        raise ValueError(f"Repeats must be {_LENGTHS[0]} to {_LENGTHS[-1]} bytes long")
     digest = F.unhex(F.sha2(corpus.text_bytes(), 256))
     texts = docs.select(digest.alias("digest"), corpus.text_bytes().alias("text"))
     find = partial(_repeats, texts.where(F.length("text") >= length), length, shard_bytes, volume_bytes)
@@ -65,7 +69,7 @@ def _repeats(texts: DataFrame, length: int, shard_bytes: int, volume_bytes: int)
     found = [stretches.where("volume IS NULL").select("digest", "start", "end")]
     last_volume = stretches.agg(F.max("volume")).first()[0]
     for volume in range(0 if last_volume is None else last_volume + 1):
-        own = stretches.where(F.col("volume") == volume).select("digest", "start", "content")
+        own = stretches.where(F.col("volume") == volume)
         sort = partial(_repeats_by_suffix_array, own, length, shard_bytes)
         found.append(corpus.stored_result(spark, sort, "volume_repeats"))
     spans = F.collect_list(F.struct("start", "end")).alias("removed_spans")
@@ -91,8 +95,8 @@ def _suspect_stretches(texts: DataFrame, length: int, volume_bytes: int) -> Data
     per_text = suspects.groupBy("number").agg(F.collect_list(suspect).alias("suspects"))
     stretches = corpus.map_rows(
         distinct.join(per_text, "number").select("digest", "text", "suspects"),
-        _stretches,
-        "digest binary, start long, end long, volume long, content binary",
+        partial(_stretches, length),
+        "digest binary, start long, end long, volume long, family long, content binary",
     )
     copied = distinct.where("copies > 1").selectExpr("digest", "0 AS start", "length(text) AS end")
     return stretches.unionByName(copied, allowMissingColumns=True)
@@ -128,22 +132,23 @@ def _anchored_runs(pieces: list[tuple], length: int) -> np.ndarray:
     """
     anchor_bytes = length * 2 // 3 // 8 * 8
     choices = length - anchor_bytes + 1
-    view = eight_byte_view(b"".join([*[piece[-1] for piece in pieces], bytes(choices + 6)]))
-    lowest = scramble(view) << _POSITION_BITS | np.arange(len(view), dtype=np.uint64)
+    text = b"".join([*[piece[-1] for piece in pieces], bytes(choices + 6)])
+    lowest = (eight_byte_view(text) * GOLDEN).view("<u4")[1::2] & ~_POSITION_MASK
+    lowest |= np.arange(len(lowest), dtype=np.uint32)
     covered = 1
     while covered < choices:
         step = min(covered, choices - covered)
         lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    anchors = (lowest & (2**_POSITION_BITS - 1)).view(np.int64)
+    anchors = (lowest & _POSITION_MASK).view(np.int32)
 
     borders = np.cumsum([0, *map(_piece_size, pieces)])
     for end in borders[1:]:
         anchors[end - length + 1 : end] = -1
     starts, counts = parcels.equal_runs(anchors)
     starts, counts = starts[anchors[starts] >= 0], counts[anchors[starts] >= 0]
-    fingerprints = np.zeros(len(starts), np.uint64)
-    for step in range(0, anchor_bytes, 8):
-        fingerprints = scramble(fingerprints + view[anchors[starts] + step])
+    parts = sliding_window_view(np.frombuffer(text, np.uint8), anchor_bytes)[anchors[starts]]
+    salts = np.arange(anchor_bytes // 8, dtype=np.uint64) * GOLDEN
+    fingerprints = scramble(parts.view("<u8") + salts).sum(axis=1)
 
     piece = np.searchsorted(borders, starts, "right") - 1
     owners, offsets = np.array([each[:2] for each in pieces]).T[:, piece]
@@ -165,26 +170,37 @@ def _recurring(bucket: int, rows: list[tuple]) -> Iterator[tuple]:
     return zip(*np.hstack(runs).tolist())
 
 
-def _stretches(texts: Iterator[tuple]) -> Iterator[tuple]:
-    """Join a text's overlapping suspects, so that no string enters a suffix array twice."""
+def _stretches(length: int, texts: Iterator[tuple]) -> Iterator[tuple]:
+    """Join a text's consecutive suspects. No string lies whole in two stretches of one volume."""
     for digest, text, suspects in texts:
         by_volume: dict[int, list[tuple[int, int]]] = {}
         for volume, start, size in suspects:
-            by_volume.setdefault(volume, []).append((start, start + size))
-        for volume, spans in by_volume.items():
-            for start, end in corpus.merged_spans(spans):
-                yield digest, start, end, volume, text[start:end]
+            by_volume.setdefault(volume, []).append((start, start + size - length + 1))
+        for volume, string_starts in by_volume.items():
+            for start, end in corpus.merged_spans(string_starts):
+                content = text[start : end + length - 1]
+                yield digest, start, start + len(content), volume, _landmark(content)[0], content
+
+
+def _landmark(content: bytes) -> tuple[int, int]:
+    """The lowest hash of 16 bytes in a stretch, which its near copies mostly share, and its place."""
+    view = eight_byte_view(content)
+    hashes = ((view[:-8] * GOLDEN ^ view[8:]) * GOLDEN).view(np.int64)
+    return int(hashes.min()), int(hashes.argmin())
 
 
 def _repeats_by_suffix_array(stretches: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """Stretches of one family lie in one shard, which sends their common suffixes only once."""
+    order = ("family", "digest", "start")
+    ordered = stretches.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = corpus.map_rows(
-        stretches,
+        ordered.select("digest", "start", "content"),
         partial(_shards, length, shard_bytes),
         "values binary, digests array<binary>, starts array<long>, borders array<long>",
     )
     shards = corpus.stored(shards.withColumn("shard", F.monotonically_increasing_id()), "shards")
     symbols = shards.agg(F.sum(F.element_at("borders", -1))).first()[0] or 0
-    ranks = suffix_ranks(shards.select("shard", "values"), length, symbols, 9, shard_bytes)
+    ranks = suffix_ranks(shards.select("shard", "values"), length, symbols, 9, 2 * shard_bytes)
     return corpus.map_rows(
         ranks.join(shards.drop("values"), "shard").drop("shard"),
         partial(_repeated_spans, length),
@@ -197,10 +213,13 @@ def _shards(length: int, shard_bytes: int, stretches: Iterator[tuple]) -> Iterat
     pieces = _pieces(stretches, length, min(_PIECE_BYTES, shard_bytes))
     for part in corpus.in_slices(pieces, _piece_size, shard_bytes):
         digests, starts, contents = zip(*part)
-        values = np.frombuffer(b" ".join([*contents, b""]), np.uint8).astype(np.int64) + 1
-        borders = np.cumsum([0, *[len(content) + 1 for content in contents]])
-        values[borders[1:] - 1] = 0
-        yield parcels.pack(values), digests, starts, borders
+        values = np.zeros(sum(len(content) + _ALIGNMENT for content in contents), np.int64)
+        borders, end = [], 0
+        for content in contents:
+            borders.append(end + _ALIGNMENT - (end + _landmark(content)[1]) % _ALIGNMENT)
+            end = borders[-1] + len(content)
+            values[borders[-1] : end] = np.frombuffer(content, np.uint8) + np.int16(1)
+        yield parcels.pack(values), digests, starts, [*borders, end]
 
 
 def _repeated_spans(length: int, shards: Iterator[tuple]) -> Iterator[tuple]:

@@ -12,7 +12,7 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 # The golden-ratio increment and the two finalising multipliers of SplitMix64.
-_STEP, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 # Longer words are rare, and are hashed one by one.
 _SHORT_WORD_BYTES = 32
@@ -59,7 +59,7 @@ class Words:
         """A 64-bit hash of each word."""
         view, lengths = eight_byte_view(self.data), self.ends - self.starts
         heads = view[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]
-        hashes = scramble(heads + lengths.astype(np.uint64) * _STEP)
+        hashes = scramble(heads + lengths.astype(np.uint64) * GOLDEN)
         longer = np.flatnonzero(lengths > 8)
         for done in range(8, _SHORT_WORD_BYTES, 8):
             left = lengths[longer] - done
@@ -81,7 +81,7 @@ class Words:
         count = max(len(self.starts) - width + 1, 0)
         sums = np.zeros(count, np.uint64)
         for shift in range(width):
-            sums *= _STEP
+            sums *= GOLDEN
             sums += self.hashes[shift : shift + count]
         firsts = np.flatnonzero(self.text_of[:count] == self.text_of[width - 1 :])
         return firsts, scramble(sums[firsts])

@@ -1,7 +1,7 @@
 """Comma-separated files with a header, parsed in the JVM.
 
 Spark's file reader can only fail the whole job on one changed header, and it rewrites line breaks
-inside quoted fields. Here each file is cut into records first, which ``from_csv`` then reads.
+inside quoted fields. Here patterns cut each file into records and fields, whatever those contain.
 """
 
 from __future__ import annotations
@@ -17,30 +17,35 @@ HAS_HEADER = True
 # A field may open with a quoted part, and runs to the next comma or line end after that.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
-_DOUBLED_QUOTES = {"escape": '"'}
+_QUOTED_AND_REST = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)'
 
 
 def unpack(files: DataFrame, spec: SourceSpec) -> DataFrame:
     """One row per file with its ``damage`` (never any), ``headings`` and ``records``."""
     lines = F.array_remove(F.regexp_extract_all(utf8_text("content"), F.lit(_RECORD)), "")
-    header = F.concat_ws("", F.get("lines", 0), F.lit(","))
-    headings = F.transform(
-        F.regexp_extract_all(header, F.lit(f"({_FIELD}),")),
-        lambda field: F.from_csv(field, "heading string", _DOUBLED_QUOTES)["heading"],
-    )
-    as_text = ", ".join(f"`{name}` string" for name in spec.columns)
-    records = F.transform(
-        F.slice("lines", 2, F.array_size("lines")),
-        lambda line: F.from_csv(line, as_text, _DOUBLED_QUOTES),
-    )
+    records = F.transform(F.slice("lines", 2, F.array_size("lines")), _fields)
+    header = F.coalesce(F.get("lines", 0), F.lit(""))
     return files.withColumn("lines", lines).select(
         "source_file",
         F.lit(None).cast("string").alias("damage"),
-        headings.alias("headings"),
+        F.transform(_fields(header), _unquoted).alias("headings"),
         records.alias("records"),
     )
 
 
 def cell_text(record: Column, position: int, field: Field) -> Column:
-    """A record's value as written."""
-    return record[field.name]
+    """A record's value as written; null if it is empty or the record is too short."""
+    return _unquoted(F.get(record, position))
+
+
+def _fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"))
+
+
+def _unquoted(written: Column) -> Column:
+    inside, rest = (F.regexp_extract(written, _QUOTED_AND_REST, group) for group in (1, 2))
+    return (
+        F.when(written.isin("", '"', '""'), None)
+        .when(written.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), rest))
+        .otherwise(written)
+    )

@@ -1,7 +1,14 @@
-"""Files that hold one JSON array of objects, parsed in the JVM."""
+"""Files that hold one JSON array of objects, parsed in the JVM.
+
+Spark's parser rounds numbers to doubles and fails on very long ones. So every number is first put
+in quotes behind a random mark, and reaches its column as the digits that were written.
+"""
 
 from __future__ import annotations
 
+import json
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -16,30 +23,36 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+# No file can be expected to contain this.
+_MARK = f"m{uuid4().hex[:12]}"
+# All up to the next number outside a string, and that number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
+)
 
 
 def unpack(files: DataFrame, spec: SourceSpec) -> DataFrame:
     """One row per file with its ``damage``, ``headings`` and ``records``.
 
-    Spark's parser stops after the first value and takes a lone object for an array. Inside an
-    enclosing document both are errors, so nothing but one complete array passes. Number columns
-    are read as variants, which keep the written digits and cannot fail on a bad cell.
+    Spark's parser stops after the first value and takes a lone object for an array. So the file is
+    enclosed in a document, and passes only if a marked array is found to follow it directly.
     """
-    record = ", ".join(
-        f"`{field.heading}`: {'string' if field.is_text else 'variant'}" for field in spec.fields
-    )
-    enclosed = F.concat(F.lit('{"arrays": ['), "text", F.lit("]}"))
-    layout = f"arrays array<array<struct<{record}>>>, broken string"
-    document = F.from_json(enclosed, layout, _STRICT)
+    record = ", ".join(f"`{heading}`: string" for heading in spec.headings)
+    marked = F.regexp_replace("text", _NEXT_NUMBER, f'$1"{_MARK}$2"')
+    ending = json.dumps([{spec.headings[0]: _MARK}])
+    enclosed = F.concat(F.lit(f'{{"{_MARK}": ['), marked, F.lit(f", {ending}]}}"))
+    document = F.from_json(enclosed, f"{_MARK} array<array<struct<{record}>>>, broken string", _STRICT)
     parsed = files.withColumn("text", utf8_text("content")).withColumn("document", document)
 
-    records = F.get("document.arrays", 0)
+    arrays = F.col("document")[_MARK]
+    records = F.get(arrays, 0)
     complete = (
         F.col("document.broken").isNull()
-        & (F.array_size("document.arrays") == 1)
+        & (F.get(F.get(arrays, 1), 0)[spec.headings[0]] == _MARK)
         & F.forall(records, lambda element: element.isNotNull())
     )
-    keys = F.transform(F.from_json("text", "array<map<string, string>>"), lambda o: F.map_keys(o))
+    keys = F.transform(F.from_json(marked, "array<map<string, string>>"), lambda o: F.map_keys(o))
     # An array without objects lacks no heading.
     headings = F.when(F.array_size(records) == 0, F.lit(spec.headings)).otherwise(
         F.array_distinct(F.flatten(keys))
@@ -55,6 +68,8 @@ def unpack(files: DataFrame, spec: SourceSpec) -> DataFrame:
 def cell_text(record: Column, position: int, field: Field) -> Column:
     """A record's value as text. An integer counts only if unquoted and without a fraction."""
     value = record[field.heading]
+    was_number, digits = value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1))
     if isinstance(field.type, IntegralType):
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long").cast("string"))
-    return value.try_cast("string")
+        return F.when(was_number, digits)
+    nested_as_written = F.regexp_replace(value, f'"{_MARK}([^"]*)"', "$1")
+    return F.when(was_number, digits).when(value.contains(_MARK), nested_as_written).otherwise(value)

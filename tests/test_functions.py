@@ -85,6 +85,7 @@ def test_utc_date_ignores_the_session_time_zone(spark):
 def test_decimals_round_half_away_from_zero_or_become_null(evaluate, kind):
     texts = garbled(["-7.125", "999.995", ".5", "12e-1", " +3. "], "059.,-+e \t$d٣")
     texts |= {"NaN", "Infinity", "1e-999999999", "1e999999999", "9" * 50, "0." + "4" * 60, "0e99"}
+    texts |= {"1e2147483647", "-1e2147483648", "1e-2147483647", "0e2147483647"}
     expected = {each: plain_decimal(each, kind) for each in texts}
     assert evaluate(numbers.parse_number("x", kind), texts) == expected
 

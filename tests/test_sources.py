@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from salesmart import CheckFailed
+from salesmart.session import settings
 from salesmart.sources.bulk import read_bulk
 from salesmart.sources.extracts import read_extract, require_file_columns, required_columns_report
 from salesmart.sources.specs import CUSTOMERS, ORDERS, PRODUCTS, SOURCES
@@ -25,6 +26,7 @@ from tests.support import bag, by_key
 
 CSV_HEADER = ",".join(PRODUCTS.headings).encode()
 SHEET_HEADER = text_row(1, CUSTOMERS.headings)
+HUGE_EXPONENTS = ("1e2147483647", "-1e2147483648", "1e-2147483647", "0e2147483647")
 
 ODD_FILES = {
     "products": {
@@ -33,6 +35,9 @@ ODD_FILES = {
         "spaces": CSV_HEADER + b'\r\n p1 ," x ","",, ,  3 \r\n \r\n#P2\r\n',
         "ragged": CSV_HEADER + b"\n\nP1\n\n\nP2,a,b,c,d,4,surplus\n,,,,,\nP3,a,b,c,d,four",
         "large_price": product_file(["P1", "", "", "", "", "1e14"], ["P2", "", "", "", "", "-.5"]),
+        "huge_exponent": product_file(*[["P1", "", "", "", "", n] for n in HUGE_EXPONENTS]),
+        "noncharacter": CSV_HEADER + "\nP1,a\uffffb,c,d,e,1\nP2,a,b,c,d,2\n".encode(),
+        "loose_quotes": CSV_HEADER + b'\nP1,"a"b,c""d,"\x00",e,1\nP2,"open, to the end',
         "long_text": product_file(["P1", "Série 😀", "", '"x",\n' * 30_000, "", ""]),
         "marked": b"\xef\xbb\xbf" + product_file(["P1"]),
         "quoted_header": b'"' + CSV_HEADER.replace(b",", b'","') + b'"\nP1',
@@ -50,6 +55,15 @@ ODD_FILES = {
         ),
         "texts": order_file(*[{"order_id": v} for v in (" é\n\"", 12, True, None, {"a": [1, 2]})]),
         "digits": b'[{"Profit": 0.1249999999999999999999, "Price": 125E-3, "Row ID": 1e2}]',
+        "exponents": b'[{"Price": 1234567890123456.78e0, "Profit": 1.0049999999999999999e0}]',
+        "huge_exponent": order_file(*[{"price": n} for n in HUGE_EXPONENTS]),
+        "bad_cells": b'[{"Price": {"a":1,"a":2}, "Row ID": 1}, {"Price": %s}]' % (b"7" * 1200),
+        "numbers_in_text": rb'[{"Order ID": "\"Price\": 1, \\", "\u0050rice": 1.005, "Row ID": -0}]',
+        "closes_early": b'[{"Row ID":1}]]} junk',
+        "adds_a_key": b'[{"Row ID":2}]], "x":[[]',
+        "number_as_key": b"[{1: 2}]",
+        "leading_zero": b'[{"Row ID": 01}]',
+        "no bytes +": b"",
         "keys": b'[{}, {"row id": 1, "Extra": {"Row ID": 2}}, {"Profit": 1, "broken": "x"}]',
         "empty_array": b" [ ]\n",
         "cut_off": order_file({}, {})[:-9],
@@ -99,9 +113,11 @@ def assert_read_like_the_plain_reader(spark, folder, spec, files):
     )
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"], ids=["ansi", "not_ansi"])
 @pytest.mark.parametrize("spec", SOURCES, ids=lambda spec: spec.name)
-def test_odd_files(spark, tmp_path, spec):
-    assert_read_like_the_plain_reader(spark, tmp_path, spec, ODD_FILES[spec.name])
+def test_odd_files(spark, tmp_path, spec, ansi):
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert_read_like_the_plain_reader(spark, tmp_path, spec, ODD_FILES[spec.name])
 
 
 @pytest.mark.parametrize("spec", SOURCES, ids=lambda spec: spec.name)

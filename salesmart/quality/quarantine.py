@@ -98,6 +98,8 @@ def recover_dates(data: SalesData) -> DataFrame:
     """The rejected lines that pass every rule once their dates are read more leniently.
 
     They come in the shape of the clean table, beside their dates as written, for someone to accept.
+    ``is_ambiguous`` marks a line with one date that can only be month first, and another that was
+    read day first but would be a different day month first.
     """
     written = {f"written_{name}": F.col(name) for name in orders.DATES}
     raw = ORDERS.conform(data.orders_raw).withColumns(written)
@@ -106,4 +108,11 @@ def recover_dates(data: SalesData) -> DataFrame:
     guesses = {name: F.coalesce(name, guess_date(f"written_{name}")) for name in orders.DATES}
     redated = with_settled_columns(undated, guesses).withColumn("order_year", F.year("order_date"))
     recovered = orders.accepted_lines(redated, data.repeated_row_ids)
-    return recovered.select(*orders.LINE_COLUMNS, *written)
+    ambiguous = _mixes_conventions(*orders.DATES) | _mixes_conventions(*reversed(orders.DATES))
+    return recovered.select(*orders.LINE_COLUMNS, *written, ambiguous.alias("is_ambiguous"))
+
+
+def _mixes_conventions(one: str, other: str) -> Column:
+    leading_number = F.substring_index(f"written_{one}", "/", 1).try_cast("int")
+    read_month_first = (leading_number != F.day(one)).eqNullSafe(True)
+    return read_month_first & (guess_date(f"written_{other}", month_first=True) != F.col(other))

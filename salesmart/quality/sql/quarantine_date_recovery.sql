@@ -15,11 +15,19 @@ WITH undated AS (
             .replace('0000', '')
             .try_strptime(['%d/%m/%Y', '%Y-%m-%d', '%m/%d/%Y'])::DATE AS day
     FROM spellings
+), conventions AS (
+    SELECT
+        *,
+        coalesce(try_cast(split_part(written, '/', 1) AS INTEGER) <> day(day), false) AS month_first,
+        contains(written, '/') AND day(day) <= 12 AND day(day) <> month(day) AS reads_both_ways
+    FROM readings
 )
 SELECT undated.* EXCLUDE (dq_error_reason) REPLACE (
     ordered.day AS order_date, shipped.day AS ship_date, year(ordered.day)::INTEGER AS order_year
-)
+),
+    ordered.month_first AND shipped.reads_both_ways
+        OR shipped.month_first AND ordered.reads_both_ways AS is_ambiguous
 FROM undated
-JOIN readings ordered ON ordered.written = written_order_date
-JOIN readings shipped ON shipped.written = written_ship_date
+JOIN conventions ordered ON ordered.written = written_order_date
+JOIN conventions shipped ON shipped.written = written_ship_date
 WHERE shipped.day >= ordered.day

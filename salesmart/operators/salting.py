@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.broadcasts import fits_broadcast, is_trivial
 from salesmart.operators.joins import lookup_join
+from salesmart.operators.screening import MOST_KEYS, KeyScreen
 from salesmart.storage.scratch import materialize
 
 # A key is salted from this many rows on, if it is among so many of the commonest. Any other key has
@@ -22,7 +23,7 @@ class CountedLookup:
     """From rows of a unique ``key``, the ``copies`` of it among the facts, and any details."""
 
     def __init__(self, counts: DataFrame, key: str, stored: bool = False):
-        self._key, self._hot = key, []
+        self._key, self._hot, self._screen = key, [], None
         self._rows = counts.drop("copies")
         if is_trivial(self._rows):
             return
@@ -33,12 +34,23 @@ class CountedLookup:
             self._rows = counts.drop("copies").hint("merge")
             crowded = counts.where(F.col("copies") >= _HOT_ROWS).orderBy(F.desc("copies"))
             self._hot = [row[key] for row in crowded.select(key).take(_HOT_KEYS)]
+            if (count := counts.count()) <= MOST_KEYS:
+                self._screen = KeyScreen(counts, key, count)
 
     def join(self, facts: DataFrame, how: str = "left", flag: str | None = None) -> DataFrame:
         """Like ``lookup_join``, but the rows of a hot key stay as spread out as they were read.
 
-        ``flag`` names an added column that is true for a match, and otherwise null.
+        ``flag`` names an added column that is true for a match, and otherwise null. If the lookup
+        is too large to broadcast, only the facts that pass a filter of its keys are shuffled.
         """
+        if self._screen is None:
+            return self._join_exactly(facts, how, flag)
+        candidates, others = self._screen.split(facts)
+        joined = self._join_exactly(candidates, how, flag)
+        keeps_unmatched = how in ("left", "left_anti")
+        return joined.unionByName(others, allowMissingColumns=True) if keeps_unmatched else joined
+
+    def _join_exactly(self, facts: DataFrame, how: str, flag: str | None) -> DataFrame:
         lookup = self._rows.withColumn(flag, F.lit(True)) if flag else self._rows
         if not self._hot:
             return lookup_join(facts, lookup, self._key, how)

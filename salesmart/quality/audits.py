@@ -20,7 +20,8 @@ from salesmart.sales.data import SalesData
 from salesmart.sales.enrichment import Lookups
 from salesmart.sales.orders import line_keys
 from salesmart.sales.products import clean_product_records
-from salesmart.sales.profit import aggregate_lines
+from salesmart.sales.profit import AGGREGATE_KEY, aggregate_enriched
+from salesmart.session import run_together
 from salesmart.sources.specs import ORDERS
 from salesmart.storage.scratch import materialize
 
@@ -91,10 +92,15 @@ def resent_files(files: DataFrame) -> DataFrame:
 def reconcile_stages(data: SalesData) -> DataFrame:
     """Line counts and profit from stage to stage, each stage measured on its own rows."""
     needed = ("order_year", "customer_id", "product_id", "profit", "is_valid")
-    clean, quarantine = split_valid(materialize(data.checked_lines().select(*needed), "checked"))
-    lookups = Lookups(data.customer_names, data.products)
+    checked, lookups = run_together(
+        data.orders_raw.sparkSession,
+        lambda: materialize(data.checked_lines().select(*needed), "checked"),
+        lambda: Lookups(data.customer_names, data.products),
+    )
+    clean, quarantine = split_valid(checked)
     enriched = lookups.with_product(lookups.with_customer(clean))
-    aggregate = aggregate_lines(clean, lookups)
+    enriched = materialize(enriched.select(*AGGREGATE_KEY, "customer_name", "profit"), "enriched")
+    aggregate = aggregate_enriched(enriched)
     stages = {
         "raw": control_totals(ORDERS.conform(data.orders_raw), "profit"),
         "clean": control_totals(clean, "profit"),

@@ -134,11 +134,14 @@ class SalesData:
         return aggregate_lines(self.clean_lines(), Lookups(self.customer_names, self.products))
 
     def report_totals(self, report: Report) -> DataFrame:
-        """A standard report's rows, unsorted, straight from the lines and the lookups it needs."""
-        needs_product = "product_category" in report.keys
-        lines = self.categorised_lines() if needs_product else self.clean_lines()
+        """A standard report's rows, unsorted. Lines are summed before any lookup is joined."""
+        profits = self.clean_lines().withColumnRenamed("profit", "total_profit")
+        if "product_category" in report.keys:
+            own_keys = [key for key in report.keys if key in profits.columns]
+            per_product = replace(report, keys=(*own_keys, "product_id")).totals(profits)
+            profits = with_product(per_product, self.products)
         by_id = replace(report, keys=tuple(key for key in report.keys if key != "customer_name"))
-        totals = by_id.totals(lines.withColumnRenamed("profit", "total_profit"))
+        totals = by_id.totals(profits)
         if "customer_name" in report.keys:
             totals = with_customer(totals, self.customer_names)
         return totals.select(*report.keys, "total_profit")

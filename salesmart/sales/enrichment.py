@@ -13,6 +13,7 @@ from salesmart.operators.broadcasts import LookupSize, sized_lookup
 from salesmart.operators.checks import require_unique_key
 from salesmart.operators.joins import lookup_join
 from salesmart.session import run_together
+from salesmart.storage.scratch import materialize
 
 ENRICHED_COLUMNS = (
     "row_id",
@@ -68,6 +69,18 @@ class Lookups:
             partial(sized_lookup, _listed(products, PRODUCT_DETAILS), size, stored),
         )
 
+    @classmethod
+    def checked(cls, customers: DataFrame, products: DataFrame, size: LookupSize = "auto") -> Lookups:
+        """Compute each lookup once, and raise unless its key makes the joins safe."""
+        needed = customers.select(*CUSTOMER_NAME, "country"), products.select(*PRODUCT_DETAILS)
+        stored = run_together(customers.sparkSession, *[partial(materialize, each) for each in needed])
+        _, lookups = run_together(
+            customers.sparkSession,
+            partial(require_lookup_keys, *stored),
+            partial(cls, *stored, size, stored=True),
+        )
+        return lookups
+
     def with_customer(self, rows: DataFrame) -> DataFrame:
         return _join_customer(rows, self._customers)
 

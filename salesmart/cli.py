@@ -7,14 +7,13 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.operators.checks import CheckFailed
 from salesmart.plans import corrections, lookups
-from salesmart.plans.aggregate_upkeep import AGGREGATE, AggregateUpkeep
+from salesmart.plans.aggregate_upkeep import pinned_lookups
 from salesmart.plans.build import build_sales
 from salesmart.plans.ingestion import ingest_bulk, ingest_sources, refused_files
-from salesmart.plans.nightly import files_to_reports
+from salesmart.plans.nightly import files_to_reports, set_up
 from salesmart.plans.replay import replay_quarantine
 from salesmart.plans.reports import serve_reports
 from salesmart.queries import QUERIES
@@ -26,10 +25,9 @@ from salesmart.sources.extracts import arriving_files, require_file_columns
 from salesmart.sources.specs import ORDERS, PRODUCTS
 from salesmart.storage.catalog import Schema
 from salesmart.storage.release import Release
-from salesmart.storage.table_group import TableGroup
 from salesmart.streaming import orders
 from salesmart.streaming.corrections import keep_latest_corrections, match_corrections_to_lines
-from salesmart.streaming.job import catch_up
+from salesmart.streaming.job import StreamJob
 from salesmart.streaming.products import keep_product_lookup
 
 log = logging.getLogger(__name__)
@@ -63,10 +61,11 @@ class Jobs:
 
     def __init__(self, spark: SparkSession, args: Namespace):
         self.spark, self.args = spark, args
-        self.raw, self.sales = (
-            Schema(spark, name, args.location and f"{args.location}/{name}", args.format)
-            for name in (args.raw_schema, args.sales_schema)
-        )
+        self.raw, self.sales = self._schema(args.raw_schema), self._schema(args.sales_schema)
+
+    def setup(self) -> None:
+        """Create the raw and the sales schema unless they exist."""
+        set_up(self.raw, self.sales)
 
     def check_files(self) -> None:
         """Fail if a landed file lacks a required column."""
@@ -74,13 +73,14 @@ class Jobs:
 
     def ingest(self) -> None:
         """Load landed files into the three raw tables."""
-        self._show(ingest_sources(self.args.source_folder, self.raw))
+        self._show(ingest_sources(self.args.source_folder, Release(self.raw)))
         self._show(refused_files(self.raw))
 
     def ingest_bulk(self) -> None:
-        """Load one raw table from large files with one record per line."""
+        """Load one raw table from files of any size."""
         spec = _BULK_SOURCES[self.args.source]
-        self._show(ingest_bulk(self.args.source_folder, spec, self.raw, strict=self.args.strict))
+        options = {"strict": self.args.strict, "multi_line": self.args.multi_line}
+        self._show(ingest_bulk(self.args.source_folder, spec, self.raw, **options))
 
     def build(self) -> None:
         """Build, check and publish the sales tables."""
@@ -100,28 +100,21 @@ class Jobs:
         self.report()
 
     def merge_corrections(self) -> None:
-        """Apply Parquet corrections to a working copy of the clean lines and their aggregate."""
-        tables, upkeep = TableGroup(self.spark, self.args.tables_folder), self._upkeep()
-        if not tables.has(corrections.LINES):
-            corrections.store_lines(tables, self.sales.read("orders_clean"))
-        if not tables.has(AGGREGATE):
-            corrections.store_aggregate(tables, upkeep)
+        """Apply Parquet corrections to the published lines and aggregate, and so to the reports."""
         feed = self.spark.read.parquet(self.args.source_folder)
-        corrections.merge_backlog(tables, feed, self.args.batches, upkeep)
+        corrections.correct_published(self.sales, feed, self.args.batches)
 
     def merge_customers(self) -> None:
         """Merge landed workbooks into a working copy of the customer lookup."""
-        tables = TableGroup(self.spark, self.args.tables_folder)
-        if not tables.has(lookups.LOOKUP):
-            lookups.store_customers(tables, self.sales.read("customers_enriched"))
-        merged = lookups.merge_customer_workbooks(tables, self.args.source_folder)
+        if not self._target().has(lookups.LOOKUP.name):
+            lookups.store_customers(self._target(), self.sales.read("customers_enriched"))
+        merged = lookups.merge_customer_workbooks(self._target(), self.args.source_folder)
         self._show(merged.groupBy("merge_action").count())
 
     def replay_quarantine(self) -> None:
         """Release the quarantined lines that were corrected or merely delivered twice."""
-        tables = TableGroup(self.spark, self.args.tables_folder)
         feed = judge_corrections(self.spark.read.parquet(self.args.source_folder))
-        resolved = replay_quarantine(tables, self.sales.read("orders_quarantine"), feed)
+        resolved = replay_quarantine(self._target(), self.sales.read("orders_quarantine"), feed)
         self._show(resolved.groupBy("resolution").count())
 
     def preview_products(self) -> None:
@@ -130,22 +123,27 @@ class Jobs:
         current = self.sales.read("products_enriched")
         self._show(lookups.preview_products(self.args.source_folder, staging, current))
 
+    def refresh_lookups(self) -> None:
+        """Replace both lookups by full extracts, restate the sales tables and show what changed."""
+        self._show(lookups.refresh_lookups(self.args.source_folder, self.raw, self.sales))
+
     def stream_files(self) -> None:
         """Append order files to a raw table as they land."""
         files = arriving_files(self.spark, self.args.source_folder, ORDERS)
-        self._run(orders.ingest_files(files, self.args.tables_folder))
+        self._run(orders.ingest_files(files, self._target()))
 
     def stream_rows(self) -> None:
         """Keep tables current from a folder in which raw Parquet rows arrive."""
-        rows = self._arriving(self.args.source_folder)
-        options = {"upkeep": self._upkeep()} if self.args.stream == "profit" else {}
-        self._run(_ROW_STREAMS[self.args.stream](rows, self.args.tables_folder, **options))
+        rows, options = self._arriving(self.args.source_folder), {}
+        if self.args.stream == "profit":
+            published = map(self.sales.read, ("customers_enriched", "products_enriched"))
+            options["lookups"] = pinned_lookups(self._target(), *published)
+        self._run(_ROW_STREAMS[self.args.stream](rows, self._target(), **options))
 
     def stream_matches(self) -> None:
         """Match arriving corrections to the loads of their lines."""
         lines, feed = map(self._arriving, (self.args.lines_folder, self.args.corrections_folder))
-        folder, hot_row_ids = self.args.tables_folder, self.args.hot_row_ids
-        self._run(match_corrections_to_lines(lines, feed, folder, hot_row_ids=hot_row_ids))
+        self._run(match_corrections_to_lines(lines, feed, self._target()))
 
     def query(self) -> None:
         """Run an analysis, audit or model on a folder of raw Parquet tables."""
@@ -158,18 +156,21 @@ class Jobs:
     def _build_options(self) -> dict:
         return {name: getattr(self.args, name) for name in ("lookup_size", "partition_by_year")}
 
-    def _upkeep(self) -> AggregateUpkeep:
-        published = map(self.sales.read, ("customers_enriched", "products_enriched"))
-        return AggregateUpkeep(*published, folder=f"{self.args.tables_folder}/lookups")
+    def _schema(self, name: str) -> Schema:
+        location = self.args.location and f"{self.args.location}/{name}"
+        return Schema(self.spark, name, location, self.args.format)
+
+    def _target(self) -> Schema:
+        return self._schema(self.args.target_schema)
 
     def _arriving(self, folder: str) -> DataFrame:
         return self.spark.readStream.schema(self.spark.read.parquet(folder).schema).parquet(folder)
 
-    def _run(self, writer: DataStreamWriter) -> None:
+    def _run(self, job: StreamJob) -> None:
         if self.args.every:
-            writer.trigger(processingTime=self.args.every).start().awaitTermination()
+            job.keep_running(self.args.every)
         else:
-            catch_up(writer)
+            job.catch_up()
 
     def _show(self, rows: DataFrame) -> None:
         rows.show(self.args.show, truncate=False)
@@ -179,11 +180,11 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="salesmart", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(job: Callable[[Jobs], None], *folders: str) -> ArgumentParser:
+    def command(job: Callable[[Jobs], None], *positional: str) -> ArgumentParser:
         added = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
         added.set_defaults(job=job)
-        for folder in folders:
-            added.add_argument(folder)
+        for name in positional:
+            added.add_argument(name)
         added.add_argument("--raw-schema", default="raw", help="schema or catalog.schema")
         added.add_argument("--sales-schema", default="sales", help="schema or catalog.schema")
         added.add_argument("--location", help="folder for schemas that don't exist yet")
@@ -191,11 +192,13 @@ def _parser() -> ArgumentParser:
         added.add_argument("--show", type=int, default=20, help="rows to print of each result")
         return added
 
+    command(Jobs.setup)
     command(Jobs.check_files, "source_folder")
     command(Jobs.ingest, "source_folder")
     bulk = command(Jobs.ingest_bulk, "source_folder")
     bulk.add_argument("source", choices=_BULK_SOURCES)
     bulk.add_argument("--strict", action="store_true", help="fail on an unreadable record")
+    bulk.add_argument("--multi-line", action="store_true", help="records span lines, as in an array")
 
     build, nightly = command(Jobs.build), command(Jobs.nightly, "source_folder")
     build.add_argument("--resume", action="store_true", help="finish a build that was stopped")
@@ -204,17 +207,17 @@ def _parser() -> ArgumentParser:
         building.add_argument("--partition-by-year", action="store_true")
     command(Jobs.report)
 
-    merge = command(Jobs.merge_corrections, "source_folder", "tables_folder")
-    merge.add_argument("--batches", type=int, default=1, help="commits to cut a backlog into")
-    command(Jobs.merge_customers, "source_folder", "tables_folder")
-    command(Jobs.replay_quarantine, "source_folder", "tables_folder")
+    merge = command(Jobs.merge_corrections, "source_folder")
+    merge.add_argument("--batches", type=int, default=1, help="steps to cut a backlog into")
+    command(Jobs.merge_customers, "source_folder", "target_schema")
+    command(Jobs.replay_quarantine, "source_folder", "target_schema")
     command(Jobs.preview_products, "source_folder")
+    command(Jobs.refresh_lookups, "source_folder")
 
-    files = command(Jobs.stream_files, "source_folder", "tables_folder")
-    rows = command(Jobs.stream_rows, "source_folder", "tables_folder")
+    files = command(Jobs.stream_files, "source_folder", "target_schema")
+    rows = command(Jobs.stream_rows, "source_folder", "target_schema")
     rows.add_argument("stream", choices=_ROW_STREAMS)
-    matches = command(Jobs.stream_matches, "lines_folder", "corrections_folder", "tables_folder")
-    matches.add_argument("--hot-row-ids", type=int, nargs="*", default=(), help="ids to salt")
+    matches = command(Jobs.stream_matches, "lines_folder", "corrections_folder", "target_schema")
     for streaming in (files, rows, matches):
         streaming.add_argument("--every", help="keep running, such as '5 minutes'; else catch up")
 

@@ -33,15 +33,6 @@ def _hide_partitioning(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.expr(f"greatest(`{name}`, `{name}`)") for name in key})
 
 
-def key_range(batch: DataFrame, key: str) -> Column:
-    """A filter for a large table's rows from a batch's least key to its greatest.
-
-    The bounds reach the scan, so with ids that grow over time most row groups are never read.
-    """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return F.col(key).between(F.lit(low), F.lit(high))
-
-
 def as_of_join(facts: DataFrame, versions: DataFrame, key: str, day: str, value: str) -> DataFrame:
     """Give each fact the ``value`` that held for its key on its day, and the key's first one.
 

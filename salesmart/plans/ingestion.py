@@ -1,14 +1,14 @@
-"""Load landed files into the raw tables."""
+"""Load landed files into the raw tables. A load that fails leaves them as they were."""
 
 from __future__ import annotations
 
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.numbers import count_sum
+from salesmart.functions.numbers import MONEY_TOTAL, count_sum, money_sum
 from salesmart.operators.checks import labelled_union
 from salesmart.runs import Run
 from salesmart.session import SMALL_FILES, run_together, settings
@@ -16,27 +16,30 @@ from salesmart.sources.bulk import read_bulk
 from salesmart.sources.extracts import read_extract
 from salesmart.sources.specs import SOURCES, SourceSpec
 from salesmart.storage.catalog import Schema
+from salesmart.storage.release import Release, overwrite
 
 log = logging.getLogger(__name__)
 
 
-def ingest_source(
-    source_folder: str, spec: SourceSpec, raw: Schema, run: Run | None = None
-) -> DataFrame:
-    """Overwrite one raw table with a source's files, and read it back.
+def stage_source(source_folder: str, spec: SourceSpec, release: Release) -> DataFrame:
+    """Stage one raw table from a source's files, and read it back.
 
     The source's receipts table lists every file with its record count or why it was refused.
     """
-    run = run or Run()
-    raw.create()
-    seen = Observation()
-    with read_extract(raw.spark, source_folder, spec).parsed_once() as extract:
-        stored = raw.overwrite(spec.raw_table, run.stamp(extract.records))
-        receipts = extract.receipts.observe(seen, F.count("refusal").alias("refused"))
-        raw.overwrite(spec.receipts_table, run.stamp(receipts))
-    if refused := seen.get["refused"]:
-        log.warning("Refused %d files; see %s.%s for why", refused, raw.name, spec.receipts_table)
-    return stored
+    with read_extract(release.schema.spark, source_folder, spec).parsed_once() as extract:
+        receipts = release.stage(spec.receipts_table, release.run.stamp(extract.receipts))
+        records = release.stage(spec.raw_table, release.run.stamp(extract.records))
+    if refused := receipts.where("refusal IS NOT NULL").count():
+        log.warning("Refused %d files; see %s.%s", refused, release.schema.name, spec.receipts_table)
+    return records
+
+
+def ingest_source(source_folder: str, spec: SourceSpec, raw: Schema) -> DataFrame:
+    """Overwrite one raw table and its receipts, and read the table back."""
+    release = Release(raw)
+    stage_source(source_folder, spec, release)
+    release.publish()
+    return raw.read(spec.raw_table)
 
 
 def ingest_bulk(path: str, spec: SourceSpec, raw: Schema, **options: bool) -> DataFrame:
@@ -44,19 +47,17 @@ def ingest_bulk(path: str, spec: SourceSpec, raw: Schema, **options: bool) -> Da
 
     ``options`` are those of ``read_bulk``.
     """
-    raw.create()
-    return raw.overwrite(spec.raw_table, Run().stamp(read_bulk(raw.spark, path, spec, **options)))
+    return overwrite(raw, spec.raw_table, Run().stamp(read_bulk(raw.spark, path, spec, **options)))
 
 
-def ingest_sources(source_folder: str, raw: Schema, run: Run | None = None) -> DataFrame:
-    """Overwrite all three raw tables in one run, and return one summary row for each."""
-    run = run or Run()
-    raw.create()
-    loads = [partial(ingest_source, source_folder, spec, raw, run) for spec in SOURCES]
+def ingest_sources(source_folder: str, release: Release) -> DataFrame:
+    """Overwrite all three raw tables together, and return one summary row for each."""
+    raw = release.schema
     with settings(raw.spark, SMALL_FILES):
-        run_together(raw.spark, *loads)
+        run_together(raw.spark, *[partial(stage_source, source_folder, s, release) for s in SOURCES])
+    release.publish()
     summaries = {spec.raw_table: _summary(raw, spec) for spec in SOURCES}
-    return labelled_union("table_name", summaries).withColumn("run_id", F.lit(run.id))
+    return labelled_union("table_name", summaries).withColumn("run_id", F.lit(release.run.id))
 
 
 def _summary(raw: Schema, spec: SourceSpec) -> DataFrame:
@@ -72,6 +73,21 @@ def _summary(raw: Schema, spec: SourceSpec) -> DataFrame:
     )
 
 
+def describe_raw_tables(raw: Schema) -> DataFrame:
+    """What a reader finds in each raw table: rows, files, any profit, and the run that wrote it."""
+
+    def described(spec: SourceSpec) -> DataFrame:
+        profit = money_sum("profit") if "profit" in spec.columns else F.lit(None).cast(MONEY_TOTAL)
+        return raw.read(spec.raw_table).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("source_file").alias("source_file_count"),
+            profit.alias("total_profit"),
+            F.max("run_id").alias("run_id"),
+        )
+
+    return labelled_union("table_name", {spec.raw_table: described(spec) for spec in SOURCES})
+
+
 def refused_files(raw: Schema) -> DataFrame:
     """The files that the latest ingestion refused, with the reason for each."""
     receipts = {spec.name: raw.read(spec.receipts_table) for spec in SOURCES}

@@ -2,62 +2,71 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.checks import require_unique_key
-from salesmart.operators.joins import lookup_join
-from salesmart.plans.ingestion import ingest_source
+from salesmart.plans.build import publish_enriched
+from salesmart.plans.ingestion import ingest_source, stage_source
 from salesmart.sales import customers
 from salesmart.sales.products import diff_products, product_lookup
+from salesmart.sales.profit import diff_aggregates
+from salesmart.session import SMALL_FILES, run_together, settings
 from salesmart.sources.extracts import Extract, landed_files
 from salesmart.sources.specs import CUSTOMERS, PRODUCTS
 from salesmart.storage.catalog import Schema
-from salesmart.storage.scratch import materialize
-from salesmart.storage.table_group import TableGroup, append, overwrite, upsert
+from salesmart.storage.keyed import Batch, KeyedTable
+from salesmart.storage.release import Release, overwrite
+from salesmart.storage.scratch import materialize, scratch_scope
 
-LOOKUP, SET_ASIDE, RECEIPTS = "customers_enriched", "customers_set_aside", "customers_receipts"
+LOOKUP = KeyedTable.by_hash("customers_enriched", "customer_id")
+SET_ASIDE = KeyedTable.by_hash("customers_set_aside", "customer_id")
+RECEIPTS = KeyedTable.by_hash("customers_receipts", "source_file", "content_sha256")
 
 
-def store_customers(tables: TableGroup, lookup: DataFrame) -> None:
+def store_customers(target: Schema, lookup: DataFrame) -> None:
     """Start the stored customer lookup."""
-    tables.commit({LOOKUP: overwrite(lookup.withColumn("merge_action", F.lit("UNCHANGED")))})
+    batch = Batch(target)
+    batch.replace(LOOKUP, lookup.withColumn("merge_action", F.lit("UNCHANGED")))
+    batch.publish()
 
 
+@scratch_scope()
 def merge_customer_workbooks(
-    tables: TableGroup,
+    target: Schema,
     source_folder: str,
     policy: customers.CustomerPolicy = customers.DEFAULT_POLICY,
 ) -> DataFrame:
     """Merge workbooks into the stored lookup, keeping each id's most complete record.
 
-    The receipts are committed together with the lookup, and files that they list as accepted are
-    not read again, so no record is counted twice. ``merge_action`` says what the latest merge that
-    met an id did to it. Returns the lookup, its key checked.
+    The receipts are published together with the lookup. A file that they list as accepted, by name
+    and content, is not parsed again, so no record is counted twice; new content under a known name
+    is a new file. ``merge_action`` says what the latest merge that met an id did to it. Returns the
+    lookup, its key checked.
     """
-    files = landed_files(tables.spark, source_folder, CUSTOMERS)
-    if tables.has(RECEIPTS):
-        merged = tables.read(RECEIPTS).where("refusal IS NULL")
-        files = files.join(merged, "source_file", "left_anti")
+    batch, identity = Batch(target), list(RECEIPTS.key)
+    files = landed_files(target.spark, source_folder, CUSTOMERS)
+    files = files.withColumn("content_sha256", F.sha2("content", 256))
+    if batch.has(RECEIPTS):
+        files = files.join(target.read(RECEIPTS.name).where("refusal IS NULL"), identity, "left_anti")
+    with settings(target.spark, SMALL_FILES):
+        files = materialize(files, "workbooks")
     with Extract.parse(files, CUSTOMERS).parsed_once() as extract:
         records = customers.clean_customer_records(extract.records, policy, keep=["source_file"])
         offered = materialize(customers.best_records(records.drop("source_file"), policy))
-        tables.commit(
-            {
-                LOOKUP: upsert(_merged(tables.read(LOOKUP), offered, policy), ["customer_id"]),
-                SET_ASIDE: append(customers.records_without_id(records)),
-                RECEIPTS: upsert(extract.receipts, ["source_file"]),
-            }
-        )
-    tables.compact()
-    lookup = tables.read(LOOKUP)
-    require_unique_key(lookup, "customer_id", "CUSTOMER_KEY")
-    return lookup
-
-
-def _merged(stored: DataFrame, offered: DataFrame, policy: customers.CustomerPolicy) -> DataFrame:
+        batch.upsert(LOOKUP, _merged(batch.matching(LOOKUP, offered), offered, policy))
+        batch.append(SET_ASIDE, customers.records_without_id(records))
+        batch.upsert(RECEIPTS, extract.receipts.join(files.select(identity), "source_file"))
+        require_unique_key(batch.stage()[LOOKUP].after, "customer_id", "CUSTOMER_KEY")
+    batch.publish()
+    return target.read(LOOKUP.name)
+
+
+def _merged(rivals: DataFrame, offered: DataFrame, policy: customers.CustomerPolicy) -> DataFrame:
     """The new row of every offered id. The best of two bests is the best of all records."""
-    rivals = lookup_join(stored.drop("merge_action"), offered, "customer_id", "left_semi")
+    rivals = rivals.drop("merge_action")
     best = customers.best_records(rivals.unionByName(offered), policy, copies="source_record_count")
     record = F.struct(*customers.VALUES, *customers.FLAGS)
     action = (
@@ -72,8 +81,37 @@ def _merged(stored: DataFrame, offered: DataFrame, policy: customers.CustomerPol
 
 def replace_products(source_folder: str, raw: Schema, sales: Schema, table: str) -> DataFrame:
     """Overwrite a product table, rows and columns, with the lookup of a full extract."""
-    sales.create()
-    return sales.overwrite(table, product_lookup(ingest_source(source_folder, PRODUCTS, raw)))
+    return overwrite(sales, table, product_lookup(ingest_source(source_folder, PRODUCTS, raw)))
+
+
+def refresh_lookups(
+    source_folder: str,
+    raw: Schema,
+    sales: Schema,
+    policy: customers.CustomerPolicy = customers.DEFAULT_POLICY,
+) -> DataFrame:
+    """Replace both published lookups by full extracts, and restate the enriched lines and aggregate.
+
+    The four change together, and only if keys and totals hold. Returns the groups that changed.
+    """
+    load = Release(raw)
+    with settings(raw.spark, SMALL_FILES):
+        sources = [partial(stage_source, source_folder, spec, load) for spec in (CUSTOMERS, PRODUCTS)]
+        customer_records, product_records = run_together(raw.spark, *sources)
+    load.publish()
+
+    release = Release(sales)
+    earlier = sales.read("profit_aggregate")
+    cleaned = customers.clean_customer_records(customer_records, policy)
+    new_customers, new_products, _ = run_together(
+        sales.spark,
+        partial(release.stage, LOOKUP.name, customers.customer_lookup(customer_records, policy)),
+        partial(release.stage, "products_enriched", product_lookup(product_records)),
+        partial(release.stage, SET_ASIDE.name, customers.records_without_id(cleaned)),
+    )
+    with scratch_scope():
+        publish_enriched(sales.read("orders_clean"), new_customers, new_products, release)
+    return diff_aggregates(earlier, sales.read("profit_aggregate"))
 
 
 def preview_products(source_folder: str, staging: Schema, current: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesmart.plans.build import build_sales
 from salesmart.plans.ingestion import ingest_sources
@@ -13,7 +14,7 @@ from salesmart.plans.reports import serve_reports
 from salesmart.runs import Run
 from salesmart.sales.data import SalesData
 from salesmart.storage.catalog import Schema
-from salesmart.storage.release import Release
+from salesmart.storage.release import Release, overwrite
 
 log = logging.getLogger(__name__)
 
@@ -23,15 +24,23 @@ class NightlyResult(NamedTuple):
     reports: DataFrame
 
 
+def set_up(raw: Schema, sales: Schema) -> None:
+    """Create the two schemas unless they exist."""
+    raw.create()
+    sales.create()
+
+
 def files_to_reports(source_folder: str, raw: Schema, sales: Schema, **options) -> NightlyResult:
     """Create both schemas if absent, ingest, build, check, publish and report, as one run.
 
-    ``options`` are those of ``build_sales``.
+    The nine tables' row counts are kept in ``run_summary``. ``options`` are those of ``build_sales``.
     """
+    set_up(raw, sales)
     run = Run()
-    ingested = ingest_sources(source_folder, raw, run)
+    ingested = ingest_sources(source_folder, Release(raw, run))
     built = build_sales(SalesData.in_schema(raw), Release(sales, run), **options)
     summary = ingested.unionByName(built, allowMissingColumns=True)
-    row_counts = dict(summary.select("table_name", "row_count").collect())
+    summary = summary.select("table_name", "row_count", F.lit(run.id).alias("run_id"))
+    row_counts = dict(overwrite(sales, "run_summary", summary).drop("run_id").collect())
     log.info("Run %s stored %s", run.id, row_counts)
     return NightlyResult(row_counts, serve_reports(sales))

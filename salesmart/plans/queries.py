@@ -11,19 +11,19 @@ from pyspark.sql import functions as F
 from salesmart.functions.numbers import money_sum
 from salesmart.operators.checks import CheckFailed, labelled_union
 from salesmart.plans import corrections
-from salesmart.plans.aggregate_upkeep import AGGREGATE, AggregateUpkeep
-from salesmart.plans.build import build_sales, sales_summary, stage_cleaned, stage_enriched
+from salesmart.plans.aggregate_upkeep import AGGREGATE, pinned_lookups
+from salesmart.plans.build import build_sales, publish_enriched, sales_summary, stage_cleaned
 from salesmart.plans.partitions import refresh_years, store_by_year
 from salesmart.plans.replay import replay_quarantine
 from salesmart.plans.reports import serve_reports
 from salesmart.sales.corrections import judge_corrections
 from salesmart.sales.data import SalesData
 from salesmart.sales.products import clean_product_records
+from salesmart.sales.profit import compare_reports
 from salesmart.session import run_together
 from salesmart.storage.catalog import Schema
-from salesmart.storage.release import Release
+from salesmart.storage.release import Release, overwrite
 from salesmart.storage.scratch import materialize, scratch_folder
-from salesmart.storage.table_group import TableGroup
 
 # Where the dry runs part the history into what was stored already and what is new.
 EARLIER_RUN_AT = datetime(2024, 1, 1, tzinfo=timezone.utc)
@@ -65,8 +65,7 @@ def _try_publishing(lines: DataFrame, customers: DataFrame, products: DataFrame)
     target = Schema.scratch(lines.sparkSession, "candidate")
     release, failed_check = Release(target), None
     try:
-        stage_enriched(lines, customers, products, release)
-        release.publish()
+        publish_enriched(lines, customers, products, release)
     except CheckFailed as failure:
         failed_check = failure.code
     published = target.has("order_enriched")
@@ -83,30 +82,34 @@ def profit_reports_job(
 ) -> DataFrame:
     """Publish the profit aggregate and answer the four standard reports from that table."""
     sales = Schema.scratch(spark, "sales")
-    sales.create()
-    sales.overwrite(aggregate_table, SalesData.in_folder(spark, data_dir).aggregate())
+    overwrite(sales, aggregate_table, SalesData.in_folder(spark, data_dir).aggregate())
     return serve_reports(sales, aggregate_table)
 
 
 def corrections_merge(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The stored clean lines after all corrections have been merged in, batch by batch."""
-    data, tables = SalesData.in_folder(spark, data_dir), _scratch_tables(spark)
-    corrections.store_lines(tables, data.clean_lines())
-    corrections.merge_backlog(tables, data.order_corrections, batches)
-    return tables.read(corrections.LINES)
+    data, target = SalesData.in_folder(spark, data_dir), Schema.scratch(spark, "corrected")
+    corrections.store_lines(target, data.clean_lines())
+    corrections.merge_backlog(target, data.order_corrections, batches)
+    return target.read(corrections.LINES.name)
 
 
 def profit_aggregate_incremental(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """The stored profit aggregate after corrections have changed the groups that they touch."""
-    data, tables = SalesData.in_folder(spark, data_dir), _scratch_tables(spark)
-    upkeep, _ = run_together(
-        spark,
-        partial(AggregateUpkeep, data.customer_names, data.products),
-        partial(corrections.store_lines, tables, data.clean_lines()),
-    )
-    corrections.store_aggregate(tables, upkeep)
-    corrections.merge_backlog(tables, data.order_corrections, batches, upkeep)
-    return tables.read(AGGREGATE)
+    data, target = SalesData.in_folder(spark, data_dir), Schema.scratch(spark, "corrected")
+    lookups = pinned_lookups(target, data.customer_names, data.products)
+    corrections.store_lines(target, data.clean_lines(), lookups)
+    corrections.merge_backlog(target, data.order_corrections, batches, lookups)
+    return target.read(AGGREGATE.name)
+
+
+def corrections_to_reports_job(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Every figure of the four reports, before and after corrections reach the published tables."""
+    data, sales = SalesData.in_folder(spark, data_dir), Schema.scratch(spark, "sales")
+    build_sales(data, Release(sales))
+    before = materialize(serve_reports(sales), "reports")
+    corrections.correct_published(sales, data.order_corrections, batches)
+    return compare_reports(before, serve_reports(sales))
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +117,7 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     data = SalesData.in_folder(spark, data_dir)
     quarantine = materialize(data.rejected_lines(), "quarantine")
     judged = judge_corrections(data.order_corrections)
-    return replay_quarantine(_scratch_tables(spark), quarantine, judged)
+    return replay_quarantine(Schema.scratch(spark, "replay"), quarantine, judged)
 
 
 def year_partition_refresh(
@@ -140,7 +143,3 @@ def year_partition_refresh(
         .fillna({"new_line_count": 0})
         .withColumn("rewritten", F.col("order_year").isin(rewritten))
     )
-
-
-def _scratch_tables(spark: SparkSession) -> TableGroup:
-    return TableGroup(spark, scratch_folder(spark, "tables"))

@@ -9,15 +9,15 @@ from salesmart.operators.rules import REASON
 from salesmart.operators.salting import CountedLookup
 from salesmart.sales.corrections import deciding_corrections
 from salesmart.sales.orders import DUPLICATE_ROW_ID, LINE_COLUMNS
+from salesmart.storage.catalog import Schema
+from salesmart.storage.keyed import Batch, KeyedTable
 from salesmart.storage.scratch import materialize
-from salesmart.storage.table_group import TableGroup, overwrite, upsert
 
-RELEASED, REMAINING = "released_lines", "remaining_quarantine"
+RELEASED = KeyedTable.by_serial("released_lines", "row_id")
+REMAINING = KeyedTable.by_serial("remaining_quarantine", "row_id")
 
 
-def replay_quarantine(
-    tables: TableGroup, quarantine: DataFrame, corrections: DataFrame
-) -> DataFrame:
+def replay_quarantine(target: Schema, quarantine: DataFrame, corrections: DataFrame) -> DataFrame:
     """Store the released lines and what stays in quarantine; return each row id's resolution.
 
     Released lines are upserted by row id, so a second replay releases nothing twice.
@@ -27,12 +27,10 @@ def replay_quarantine(
     decided = CountedLookup(outcomes, "row_id", stored=True).join(quarantine, "inner")
     still_open = decided.where("resolution = 'OPEN'").drop("resolution")
     remaining = still_open.unionByName(quarantine.where("row_id IS NULL"))
-    tables.commit(
-        {
-            RELEASED: upsert(resolved.where("line IS NOT NULL").select("line.*"), ["row_id"]),
-            REMAINING: overwrite(remaining),
-        }
-    )
+    batch = Batch(target)
+    batch.upsert(RELEASED, resolved.where("line IS NOT NULL").select("line.*"))
+    batch.replace(REMAINING, remaining)
+    batch.publish()
     shown = ("order_id", "order_date", "customer_id", "product_id", "profit")
     released = [f"line.{name}" for name in shown]
     return resolved.select("row_id", "rejected_rows", "resolution", *released)

@@ -37,6 +37,19 @@ def _measures() -> list[Column]:
     return [total.alias("total_profit"), F.count("*").alias("order_line_count")]
 
 
+def diff_aggregates(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The groups that were ADDED, REMOVED or CHANGED, with their old and new name and measures."""
+    values = AGGREGATE_COLUMNS[len(AGGREGATE_KEY) :]
+    old, new = (
+        rows.select(*AGGREGATE_KEY, F.struct(*values).alias(side))
+        for side, rows in (("old", old), ("new", new))
+    )
+    kind = "CASE WHEN old IS NULL THEN 'ADDED' WHEN new IS NULL THEN 'REMOVED' ELSE 'CHANGED' END"
+    shown = [f"{side}.{name} AS {side}_{name}" for name in values for side in ("old", "new")]
+    differing = old.join(new, list(AGGREGATE_KEY), "full").where("old IS DISTINCT FROM new")
+    return differing.selectExpr(*AGGREGATE_KEY, f"{kind} AS change_type", *shown)
+
+
 @dataclass(frozen=True)
 class Report:
     """Total profit per ``keys``, sorted by them or, if ``highest_first``, by the total."""
@@ -80,3 +93,12 @@ def all_reports(aggregate: DataFrame) -> DataFrame:
     grouped = aggregate.groupingSets([report.keys for report in REPORTS], *_REPORT_COLUMNS)
     totals = grouped.agg(F.coalesce(*names).alias("report"), F.expr(_REPORT_TOTAL))
     return totals.select("report", *_REPORT_COLUMNS, "total_profit")
+
+
+def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Two results of ``all_reports`` side by side; a figure is null where its group has no lines."""
+    before = before.withColumnRenamed("total_profit", "profit_before")
+    after = after.withColumnRenamed("total_profit", "profit_after")
+    figures = [F.max(name).alias(name) for name in ("profit_before", "profit_after")]
+    both = before.unionByName(after, allowMissingColumns=True)
+    return both.groupBy("report", *_REPORT_COLUMNS).agg(*figures)

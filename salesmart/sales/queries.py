@@ -13,11 +13,12 @@ from salesmart.sales import profit
 from salesmart.sales.corrections import check_corrections
 from salesmart.sales.customers import records_without_id
 from salesmart.sales.data import SalesData
-from salesmart.sales.enrichment import Lookups, require_lookup_keys
+from salesmart.sales.enrichment import Lookups
 from salesmart.sales.history import customer_versions, lines_with_version
 from salesmart.sales.orders import quarantined
 from salesmart.session import run_together
 from salesmart.storage.catalog import Schema
+from salesmart.storage.release import overwrite
 
 
 def customer_records_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,11 +63,8 @@ def order_enriched(
 ) -> DataFrame:
     """Clean lines with customer and product details; keys are checked before, counts after."""
     data = SalesData.in_folder(spark, data_dir)
-    _, lookups, lines = run_together(
-        spark,
-        partial(require_lookup_keys, data.customers, data.products),
-        partial(Lookups, data.customers, data.products, lookup_size),
-        data.clean_lines,
+    lookups, lines = run_together(
+        spark, partial(Lookups.checked, data.customers, data.products, lookup_size), data.clean_lines
     )
     return derive_reconciled(lines, lookups.enrich)
 
@@ -124,6 +122,4 @@ def _report(spark: SparkSession, data_dir: str, report: profit.Report) -> DataFr
 
 
 def _write(spark: SparkSession, target: Schema | None, table: str, rows: DataFrame) -> DataFrame:
-    target = target or Schema.scratch(spark, "sales")
-    target.create()
-    return target.overwrite(table, rows)
+    return overwrite(target or Schema.scratch(spark, "sales"), table, rows)

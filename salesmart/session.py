@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -92,6 +95,13 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A few figures as a table. Going through Arrow starts no Python workers."""
+    schema = StructType.fromDDL(columns)
+    records = pa.array(list(rows), pa.struct(to_arrow_schema(schema)))
+    return spark.createDataFrame(pa.Table.from_struct_array(records), schema)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so one's last tasks don't idle the cluster.
 

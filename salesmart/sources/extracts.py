@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -20,12 +20,16 @@ from salesmart.operators.checks import CheckFailed, labelled_union
 from salesmart.session import SMALL_FILES, settings
 from salesmart.sources import csv_files, json_arrays, workbooks
 from salesmart.sources.specs import SOURCES, SourceSpec
-from salesmart.storage.folders import Folder
+from salesmart.storage.folders import Folder, listed_files
 
 # Each module offers ``HAS_HEADER``, ``unpack`` for whole files and ``cell_text`` for their records.
 _FORMATS = {"xlsx": workbooks, "csv": csv_files, "json": json_arrays}
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
+# Which rows of an ``Extract`` are records, and which stand for their whole file.
+IS_RECORD, IS_RECEIPT = "position IS NOT NULL", "coalesce(position, 0) = 0"
+RECEIPT_COLUMNS = ("source_file", "record_count", "refusal")
+
 
 def landed_files(spark: SparkSession, folder: str, spec: SourceSpec) -> DataFrame:
     """A source's files as ``source_file`` and ``content``.
@@ -33,12 +37,13 @@ def landed_files(spark: SparkSession, folder: str, spec: SourceSpec) -> DataFram
     They are all files in the sub-folder named after the source or, if there is none, the files of
     the source's type in the folder itself.
     """
-    location, pattern = _whereabouts(spark, folder, spec)
-    files, listing = _load(spark.read, location, pattern), Folder(spark, location)
+    files = _load(spark.read, *_whereabouts(spark, folder, spec))
     # Spark gives no row for a file of no bytes, but a failed upload needs a receipt too.
-    if files.count() < listing.count(pattern):
-        skipped = [(name, b"") for name in listing.empty_files(pattern) if name[0] not in "._"]
-        files = files.union(spark.createDataFrame(skipped, files.schema))
+    listed = listed_files(files)
+    if files.count() < listed.count():
+        names = listed.select(_url_decoded(F.substring_index("address", "/", -1)).alias("name"))
+        skipped = names.join(files.select("name"), "name", "left_anti")
+        files = files.union(skipped.withColumn("content", F.lit(b"")))
     return _with_source_file(files)
 
 
@@ -65,8 +70,11 @@ def _load(reader: DataFrameReader | DataStreamReader, location: str, pattern: st
 
 def _with_source_file(files: DataFrame) -> DataFrame:
     """A name that the file system would hide or reject is landed percent-encoded."""
-    decoded = F.try_url_decode(F.replace("name", F.lit("+"), F.lit("%2B")))
-    return files.select(F.coalesce(decoded, "name").alias("source_file"), "content")
+    return files.select(_url_decoded(F.col("name")).alias("source_file"), "content")
+
+
+def _url_decoded(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
 
 
 @dataclass(frozen=True)
@@ -101,13 +109,12 @@ class Extract:
     @property
     def records(self) -> DataFrame:
         """The records of accepted files, in the declared columns, with ``source_file``."""
-        return self.rows.where("position IS NOT NULL").select(*self.spec.columns, "source_file")
+        return self.rows.where(IS_RECORD).select(*self.spec.columns, "source_file")
 
     @property
     def receipts(self) -> DataFrame:
         """One row per file with its ``record_count`` and ``refusal``, null if it was accepted."""
-        first_rows = self.rows.where("coalesce(position, 0) = 0")
-        return first_rows.select("source_file", "record_count", "refusal")
+        return self.rows.where(IS_RECEIPT).select(*RECEIPT_COLUMNS)
 
     @contextmanager
     def parsed_once(self) -> Iterator[Extract]:

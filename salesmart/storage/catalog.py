@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,16 +55,42 @@ class Schema:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.sql_name(table))
 
-    def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a table's rows and columns, creating it if need be, and read it back."""
-        writer = rows.write.format(self.table_format).mode("overwrite")
-        if self.table_format == "delta":
-            writer = writer.option("overwriteSchema", True)
+    def folder(self) -> str:
+        """Where the catalog keeps the schema's tables."""
+        return unquote(self.spark.catalog.getDatabase(self.sql_name()).locationUri)
+
+    def write_unpublished(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make a table anew and read it back. For one that has readers, use ``release.overwrite``.
+
+        The table is created before it is filled, so a failed write leaves no files that the catalog
+        does not know of.
+        """
+        rows = rows.select(*map(quoted, rows.drop(*partition_by).columns), *partition_by)
+        layout = f"({rows.schema.toNullable().toDDL()}) USING {self.table_format}"
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.sql_name(table))
+            layout += f" PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
+        self.drop(table)
+        self.spark.sql(f"CREATE TABLE {self.sql_name(table)} {layout}")
+        rows.write.insertInto(self.sql_name(table))
         return self.read(table)
 
+    def drop(self, table: str) -> None:
+        """Take a table or view out of the catalog, if it is there."""
+        if self.has(table):
+            is_view = self.spark.catalog.getTable(self.sql_name(table)).tableType == "VIEW"
+            self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {self.sql_name(table)}")
+
+    def property_of(self, table: str, name: str) -> str | None:
+        if not self.has(table):
+            return None
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(table)}").collect()).get(name)
+
+    def set_properties(self, table: str, properties: Mapping[str, str]) -> None:
+        pairs = ", ".join(f"{literal(name)} = {literal(text)}" for name, text in properties.items())
+        self.spark.sql(f"ALTER TABLE {self.sql_name(table)} SET TBLPROPERTIES ({pairs})")
+
     def define_view(self, view: str, query: str) -> None:
         """Create a view or redefine it in place, without a moment in which it is absent."""
         verb = "ALTER" if self.has(view) else "CREATE"

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The URL-encoded ``address`` of every file in a scan's listing, which never leaves the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    addresses = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toVector()
+    strings = spark._jsparkSession.createDataset(addresses, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(strings.toDF(), spark).toDF("address")
 
 
 class Folder:
@@ -27,34 +35,6 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """The names of its entries; none if the folder is absent."""
-        if not self.exists():
-            return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
-
-    def count(self, pattern: str) -> int:
-        """How many entries match a glob pattern."""
-        return len(self._files.globStatus(self._child(pattern)))
-
-    def empty_files(self, pattern: str) -> list[str]:
-        """The names of the matching files that hold no byte."""
-        entries = self._files.globStatus(self._child(pattern))
-        return [each.getPath().getName() for each in entries if not each.getLen() and each.isFile()]
-
-    def read_text(self, name: str) -> str:
-        stream = self._files.open(self._child(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def add_text(self, name: str, text: str) -> None:
-        """Add a small file that appears whole or not at all."""
-        draft = f"_draft-{uuid4().hex}"
-        self.write_bytes(draft, text.encode())
-        self.rename(draft, name)
-
     def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small file under a name that is still free."""
         stream = self._files.create(self._child(name), False)

@@ -1,18 +1,24 @@
-"""Publish several tables at once, so that readers never see a mix of two runs.
+"""Replace tables, or some of their partitions, so that readers see all of a change or none of it.
 
-Every published name is a view on one of two tables, ``<name>__blue`` or ``<name>__green``. A run
-writes and audits the colour that is not live. It then makes all views follow the one-row view
-``current_release`` and redefines that: one catalog operation switches every table. A stop at any
-point leaves readers with either the whole earlier run or the whole new one.
+Every published name is a view on one of two catalog tables, ``<name>__blue`` or ``<name>__green``. A
+run writes and audits the colour that is not live. It then makes all its views follow the one-row
+view ``current_release`` and redefines that: one catalog operation switches every table. A failure at
+any point leaves readers with either the whole earlier state or the whole new one.
+
+New partitions are staged in ``<name>__patch``, which the view shows in their place until they have
+been copied into the live table. If a run stops before that, the next one begins by finishing it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from salesmart.runs import Run
 from salesmart.session import run_together
@@ -20,21 +26,58 @@ from salesmart.storage.catalog import Schema, literal, quoted
 
 CURRENT = "current_release"
 PENDING = "pending_release"
+# The integer partition column of a table that can be patched. Its view leaves it out.
+BLOCK = "key_block"
 _RUN_PROPERTY = "salesmart.run_id"
 
 
+@dataclass(frozen=True)
+class _Pointer:
+    """Each name's live colour, the blocks that this release patched, and each stream's last batch."""
+
+    run_id: str = ""
+    started_at: str = ""
+    switch: str = field(default_factory=lambda: uuid4().hex)
+    colours: dict[str, str] = field(default_factory=dict)
+    patches: dict[str, list[int]] = field(default_factory=dict)
+    stream_batches: dict[str, int] = field(default_factory=dict)
+
+    @classmethod
+    def read(cls, schema: Schema, view: str) -> _Pointer | None:
+        return cls(**json.loads(schema.read(view).first().details)) if schema.has(view) else None
+
+    def write(self, schema: Schema, view: str) -> None:
+        shown = {"run_id": self.run_id, "switch": self.switch, "details": json.dumps(asdict(self))}
+        columns = ", ".join(f"{literal(value)} AS {name}" for name, value in shown.items())
+        schema.define_view(view, f"SELECT {columns}")
+
+    def table(self, name: str) -> str:
+        return f"{name}__{self.colours[name]}"
+
+
 class Release:
-    """The tables that one run stages and then publishes. One run per schema at a time."""
+    """The tables that one run stages and then publishes, once. One run per schema at a time.
+
+    ``stream_batches`` is published with the tables, so a stream can note how far it has come.
+    """
 
     def __init__(self, schema: Schema, run: Run | None = None):
         schema.create()
         self.schema = schema
         self.run = run or Run()
-        current = _read_pointer(schema, CURRENT)
-        self._live = current.colour if current else None
-        self._colour = "green" if self._live == "blue" else "blue"
+        self._live = _Pointer.read(schema, CURRENT) or _Pointer()
+        if stopped := _Pointer.read(schema, PENDING):
+            step = self._settle if stopped.switch == self._live.switch else self._detach_view
+            self._for_each(self._live.colours, step)
+        self.stream_batches = dict(self._live.stream_batches)
+        self._next = _Pointer(
+            self.run.id,
+            self.run.started_at.isoformat(),
+            colours=dict(self._live.colours),
+            stream_batches=self.stream_batches,
+        )
         self._staged: dict[str, DataFrame] = {}
-        self._write_pointer(PENDING)
+        self._next.write(schema, PENDING)
 
     @classmethod
     def resume(cls, schema: Schema) -> Release:
@@ -42,90 +85,116 @@ class Release:
 
         Tables that the stopped run finished are kept, so its input must not have changed since.
         """
-        pending = _read_pointer(schema, PENDING)
-        if pending is None or pending == _read_pointer(schema, CURRENT):
+        pending, current = _Pointer.read(schema, PENDING), _Pointer.read(schema, CURRENT)
+        if pending is None or (current and pending.switch == current.switch):
             return cls(schema)
         return cls(schema, Run(pending.run_id, datetime.fromisoformat(pending.started_at)))
 
-    def stage(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def live_table(self, name: str) -> str | None:
+        """The table behind a published name."""
+        return self._live.table(name) if name in self._live.colours else None
+
+    def stage(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **properties: str
+    ) -> DataFrame:
         """Write a table out of readers' sight, unless this run has done so, and read it back."""
-        table = f"{name}__{self._colour}"
-        if not self._written_by_this_run(table):
-            self._detach_view(name)
-            self.schema.overwrite(table, rows, partition_by)
-            self.schema.spark.sql(
-                f"ALTER TABLE {self.schema.sql_name(table)} "
-                f"SET TBLPROPERTIES ('{_RUN_PROPERTY}' = {literal(self.run.id)})"
-            )
-        self._staged[name] = self.schema.read(table)
-        return self._staged[name]
+        table = self._spare_table(name)
+        if self.schema.property_of(table, _RUN_PROPERTY) != self.run.id:
+            self.schema.write_unpublished(table, rows, partition_by)
+            self.schema.set_properties(table, {**properties, _RUN_PROPERTY: self.run.id})
+        return self._note_staged(name)
 
     def stage_part(self, name: str, whole: str, columns: Sequence[str], where: str) -> DataFrame:
         """Stage some rows and columns of a staged table under their own name, without a copy."""
-        part, source = f"{name}__{self._colour}", self.schema.sql_name(f"{whole}__{self._colour}")
-        self._detach_view(name)
+        part, source = self._spare_table(name), self.schema.sql_name(self._next.table(whole))
         shown = ", ".join(map(quoted, columns))
+        self.schema.drop(part)
         self.schema.define_view(part, f"SELECT {shown} FROM {source} WHERE {where}")
-        self._staged[name] = self.schema.read(part)
-        return self._staged[name]
+        return self._note_staged(name)
+
+    def stage_blocks(self, name: str, rows: DataFrame, blocks: Sequence[int]) -> DataFrame:
+        """Stage the whole new content of some blocks of a published table, and read that back."""
+        patch = self.schema.write_unpublished(f"{name}__patch", rows)
+        self._next.patches[name] = list(blocks)
+        self._note_staged(name)
+        return patch
 
     def staged(self, name: str) -> DataFrame:
+        """A table as it will read once it is published."""
         return self._staged[name]
 
     def publish(self) -> None:
-        """Make all staged tables visible in one step."""
-        if not self.schema.has(CURRENT):
-            self.schema.define_view(CURRENT, "SELECT CAST(NULL AS STRING) AS colour")
-        self._for_all_staged(self._attach_view)
-        self._write_pointer(CURRENT)
-        self._live = self._colour
-        self._for_all_staged(self._detach_view)
-
-    def _for_all_staged(self, step: Callable[[str], None]) -> None:
-        run_together(self.schema.spark, *[partial(step, name) for name in self._staged])
-
-    def _written_by_this_run(self, table: str) -> bool:
-        if not self.schema.has(table):
-            return False
-        query = f"SHOW TBLPROPERTIES {self.schema.sql_name(table)} ('{_RUN_PROPERTY}')"
-        return self.schema.spark.sql(query).first().value == self.run.id
+        """Make all that was staged visible in one step."""
+        self.require_sole_writer()
+        # A lone, whole table is switched in one step by its own view.
+        if len(self._staged) > 1 or self._next.patches:
+            if not self._live.colours:
+                self._live.write(self.schema, CURRENT)
+            self._for_each(self._staged, self._attach_view)
+        self._next.write(self.schema, CURRENT)
+        self._live = self._next
+        self._for_each(self._staged, self._settle)
+        self.schema.drop(PENDING)
+
+    def require_sole_writer(self) -> None:
+        """Raise if another release has begun in the schema since this one did."""
+        latest = _Pointer.read(self.schema, PENDING)
+        if latest is None or latest.switch != self._next.switch:
+            raise RuntimeError(f"Another run has taken over {self.schema.name}")
+
+    def _for_each(self, names: Iterable[str], step: Callable[[str], None]) -> None:
+        run_together(self.schema.spark, *[partial(step, name) for name in names])
+
+    def _spare_table(self, name: str) -> str:
+        self._next.colours[name] = "green" if self._live.colours.get(name) == "blue" else "blue"
+        return self._next.table(name)
+
+    def _note_staged(self, name: str) -> DataFrame:
+        self._staged[name] = self.schema.spark.sql(self._new_rows(name)).drop(BLOCK)
+        return self._staged[name]
 
-    def _detach_view(self, name: str) -> None:
-        """Make the view rest on its live table alone, so that the other can be replaced."""
-        if not self.schema.has(name):
-            return
-        live = f"{name}__{self._live}"
-        if self._live and self.schema.has(live):
-            self.schema.define_view(name, f"SELECT * FROM {self.schema.sql_name(live)}")
-        else:
-            self.schema.spark.sql(f"DROP VIEW {self.schema.sql_name(name)}")
+    def _new_rows(self, name: str) -> str:
+        query = f"SELECT * FROM {self.schema.sql_name(self._next.table(name))}"
+        if name not in self._next.patches:
+            return query
+        blocks, patch = ", ".join(map(str, self._next.patches[name])), f"{name}__patch"
+        return f"{query} WHERE {BLOCK} NOT IN ({blocks}) UNION ALL TABLE {self.schema.sql_name(patch)}"
 
     def _attach_view(self, name: str) -> None:
-        """Make the view show whichever colour is current, in the new table's columns."""
-        branches = []
-        for colour in filter(None, (self._colour, self._live)):
-            table = f"{name}__{colour}"
-            if not self.schema.has(table):
-                continue
-            present = self.schema.read(table).columns
+        """Make the view show the old rows or the new as the pointer says, in the new columns."""
+        switched = f"(SELECT switch FROM {self.schema.sql_name(CURRENT)}) = '{self._next.switch}'"
+        columns = ", ".join(map(quoted, self._staged[name].columns))
+        query = f"SELECT {columns} FROM ({self._new_rows(name)}) WHERE {switched}"
+        if old := self.live_table(name):
+            present = self.schema.read(old).columns
             columns = ", ".join(
-                f"TRY_CAST({quoted(column) if column in present else 'NULL'} AS {kind}) "
-                f"AS {quoted(column)}"
+                f"TRY_CAST({quoted(column) if column in present else 'NULL'} AS {kind})"
                 for column, kind in self._staged[name].dtypes
             )
-            branches.append(
-                f"SELECT {columns} FROM {self.schema.sql_name(table)} "
-                f"WHERE (SELECT colour FROM {self.schema.sql_name(CURRENT)}) = '{colour}'"
-            )
-        self.schema.define_view(name, " UNION ALL ".join(branches))
-
-    def _write_pointer(self, view: str) -> None:
-        self.schema.define_view(
-            view,
-            f"SELECT '{self._colour}' AS colour, {literal(self.run.id)} AS run_id, "
-            f"'{self.run.started_at.isoformat()}' AS started_at",
-        )
-
+            query += f" UNION ALL SELECT {columns} FROM {self.schema.sql_name(old)} WHERE NOT {switched}"
+        self.schema.define_view(name, query)
+
+    def _settle(self, name: str) -> None:
+        """Copy any patch into the live table. Doing that twice changes nothing."""
+        if blocks := self._live.patches.get(name):
+            table = self.schema.sql_name(self._live.table(name))
+            partitions = ", ".join(f"PARTITION ({BLOCK} = {block})" for block in blocks)
+            self.schema.spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {partitions}")
+            self.schema.read(f"{name}__patch").write.insertInto(table)
+        self._detach_view(name)
 
-def _read_pointer(schema: Schema, view: str) -> Row | None:
-    return schema.read(view).first() if schema.has(view) else None
+    def _detach_view(self, name: str) -> None:
+        """Make the view rest on its live table alone, so that the others can be replaced."""
+        table = self._live.table(name)
+        columns = ", ".join(quoted(each) for each in self.schema.read(table).columns if each != BLOCK)
+        self.schema.define_view(name, f"SELECT {columns} FROM {self.schema.sql_name(table)}")
+
+
+def overwrite(
+    schema: Schema, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Replace one table's rows and columns, and read it back. A failed write leaves it as it was."""
+    release = Release(schema)
+    release.stage(name, rows, partition_by)
+    release.publish()
+    return schema.read(name)

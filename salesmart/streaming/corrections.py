@@ -1,42 +1,42 @@
-"""A stream of corrections.
+"""Streams of corrections.
 
-Feeds arrive in order of ``ingested_at``, give or take ``max_disorder``, and a copy carries the same
-``ingested_at`` as its original. A watermark on that column therefore bounds Spark's state without
-losing a row. ``changed_at``, which really is out of order, is never watermarked.
+A correction, or a copy of one, may arrive after any length of time and in any order. So these jobs
+use no watermark. They remember what they have seen in keyed tables, and no row is ever too late.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from salesmart.operators.broadcasts import sized_lookup
 from salesmart.operators.dedup import keep_one
+from salesmart.operators.joins import lookup_join
 from salesmart.operators.rules import split_valid
+from salesmart.plans.corrections import REJECTED
 from salesmart.sales.corrections import PRECEDENCE, judge_corrections
-from salesmart.storage.folders import Folder
-from salesmart.storage.table_group import Change, TableGroup, append, upsert
-from salesmart.streaming.job import table_writer
+from salesmart.storage.catalog import Schema
+from salesmart.storage.keyed import Batch, KeyedTable
+from salesmart.storage.scratch import materialize
+from salesmart.streaming.job import StreamJob, changing
 
-LATEST, REJECTED, MATCHES = "latest_corrections", "corrections_quarantine", "matches"
+LATEST = KeyedTable.by_serial("latest_corrections", "row_id")
+MATCHES = KeyedTable.by_serial("matches", "correction_id")
+_SEEN_IDS = KeyedTable.by_serial("seen_correction_ids", "correction_id")
+_SEEN_LOADS = KeyedTable.by_serial("seen_line_loads", "row_id")
+_SEEN_CORRECTIONS = KeyedTable.by_serial("seen_line_corrections", "row_id")
 
 _SHOWN = ("order_id", "order_date", "customer_id", "product_id", "quantity", "profit")
-# The corrections of a hot row id are dealt out over this many join keys.
-_LANES = 64
 
 
-def keep_latest_corrections(
-    feed: DataFrame, folder: str, max_disorder: str = "7 days"
-) -> DataStreamWriter:
+def keep_latest_corrections(feed: DataFrame, target: Schema) -> StreamJob:
     """Keep each corrected line's current state, and quarantine invalid corrections."""
 
-    def changes(tables: TableGroup, batch: DataFrame) -> dict[str, Change]:
-        valid, rejected = split_valid(batch)
+    def change(batch: Batch, judged: DataFrame) -> None:
+        valid, rejected = split_valid(_first_sightings(batch, _SEEN_IDS, judged, ["correction_id"]))
         states = valid.select(
             "row_id",
             F.lit(1).cast("long").alias("correction_count"),
@@ -45,8 +45,8 @@ def keep_latest_corrections(
             "is_cancelled",
             *[F.when(~F.col("is_cancelled"), F.col(name)).alias(name) for name in _SHOWN],
         )
-        if tables.has(LATEST):
-            states = states.unionByName(tables.read_matching(LATEST, valid, "row_id"))
+        if batch.has(LATEST):
+            states = states.unionByName(batch.matching(LATEST, valid))
         latest = keep_one(
             states,
             ["row_id"],
@@ -54,72 +54,78 @@ def keep_latest_corrections(
             greatest=True,
             count_as="correction_count",
             copies="correction_count",
-        ).select(*states.columns)
-        return {LATEST: upsert(latest, ["row_id"]), REJECTED: append(rejected)}
+        )
+        batch.upsert(LATEST, latest.select(*states.columns))
+        batch.append(REJECTED, rejected)
 
-    judged = judge_corrections(_once(feed, "correction_id", max_disorder))
-    return table_writer(judged, folder, changes)
+    return changing(judge_corrections(feed), target, "corrections", change)
 
 
 def match_corrections_to_lines(
     raw_lines: DataFrame,
     feed: DataFrame,
-    folder: str,
+    target: Schema,
     before: timedelta = timedelta(hours=24),
     after: timedelta = timedelta(days=14),
-    max_disorder: str = "7 days",
-    hot_row_ids: Sequence[int] = (),
-) -> DataStreamWriter:
+) -> StreamJob:
     """Record which corrections arrived from ``before`` to ``after`` a load of their line.
 
-    The join key includes a period of time, of which a correction can match in two at most. That
-    spreads an often repeated row id over tasks and keeps its far-apart rows from being compared.
-    Spark cannot split a hot key of a stream by itself, so the ``hot_row_ids`` are salted as well.
-    They shape the stored state, so those of the first start hold for all later ones.
+    A pair is recorded by the batch that brings the later of the two.
+    """
+
+    def change(batch: Batch, arrived: DataFrame) -> None:
+        loads = arrived.where("correction_id IS NULL").select("row_id", "ingested_at")
+        corrections = arrived.where("correction_id IS NOT NULL")
+        loads = _first_sightings(batch, _SEEN_LOADS, loads, loads.columns)
+        corrections = _first_sightings(batch, _SEEN_CORRECTIONS, corrections, corrections.columns)
+        meetings = [(loads, corrections)]
+        if batch.has(MATCHES):
+            meetings.append((loads, batch.near(_SEEN_CORRECTIONS, loads)))
+            meetings.append((batch.near(_SEEN_LOADS, corrections), corrections))
+        pairs = [timely_pairs(*sides, before, after) for sides in meetings]
+        batch.append(MATCHES, materialize(reduce(DataFrame.union, pairs), "matches"))
+
+    named = feed.select("row_id", "ingested_at", "correction_id", "is_cancelled").dropna()
+    loaded = raw_lines.select("row_id", "ingested_at").dropna()
+    both = named.unionByName(loaded, allowMissingColumns=True)
+    return changing(both, target, "matching", change)
+
+
+def timely_pairs(
+    loads: DataFrame, corrections: DataFrame, before: timedelta, after: timedelta
+) -> DataFrame:
+    """Each correction with the loads of its line that it came from ``before`` to ``after``.
+
+    The join key includes a period of time, of which a correction can match in two at most, so the
+    far-apart rows of one line are never compared. Whichever row id is hot, its corrections are split
+    over tasks by adaptive execution.
     """
-    hot_row_ids = _first_given(hot_row_ids, Folder(feed.sparkSession, folder), "hot_row_ids.json")
     period_seconds = int((before + after).total_seconds()) + 1
 
     def period(instant: Column) -> Column:
         return F.floor(F.unix_seconds(instant) / period_seconds)
 
     line_at, correction_at = F.col("line_ingested_at"), F.col("correction_ingested_at")
-    lanes = F.when(F.col("row_id").isin(*hot_row_ids), _LANES).otherwise(1)
-    loads = (
-        _once(raw_lines.select("row_id", "ingested_at").dropna(), "row_id", max_disorder)
-        .withColumn("line_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        .withColumnsRenamed({"row_id": "line_row_id", "ingested_at": "line_ingested_at"})
-        .withColumn("line_period", period(line_at))
-    )
-    named = feed.select("correction_id", "row_id", "is_cancelled", "ingested_at").dropna()
     earliest, latest = correction_at - F.lit(after), correction_at + F.lit(before)
-    corrections = (
-        _once(named, "correction_id", max_disorder)
-        .withColumnRenamed("ingested_at", "correction_ingested_at")
-        .withColumn("lane", F.pmod(F.hash("correction_id"), lanes))
-        .withColumn("period", F.explode(F.sequence(period(earliest), period(latest))))
+    loads = loads.withColumnRenamed("ingested_at", "line_ingested_at")
+    corrections = corrections.withColumnRenamed("ingested_at", "correction_ingested_at")
+    pairs = lookup_join(
+        corrections.withColumn("period", F.explode(F.sequence(period(earliest), period(latest)))),
+        sized_lookup(loads.withColumn("period", period(line_at)), stored=True),
+        ["row_id", "period"],
+        "inner",
     )
-    matches = loads.join(
-        corrections,
-        F.expr("line_row_id = row_id AND line_period = period AND line_lane = lane")
-        & correction_at.between(line_at - F.lit(before), line_at + F.lit(after)),
-    ).select("correction_id", line_at, "row_id", "is_cancelled", correction_at)
-    return table_writer(matches, folder, lambda tables, batch: {MATCHES: append(batch)})
-
-
-def _first_given(row_ids: Sequence[int], folder: Folder, name: str) -> list[int]:
-    if name not in folder.names():
-        folder.add_text(name, json.dumps(list(row_ids)))
-    return json.loads(folder.read_text(name))
-
-
-def _once(stream: DataFrame, key: str, max_disorder: str) -> DataFrame:
-    """Each row once. Spark would shuffle all copies to one task, so each task thins its own."""
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    thinned = stream.mapInArrow(thin, stream.schema)
-    return thinned.withWatermark("ingested_at", max_disorder).dropDuplicates([key, "ingested_at"])
+    timely = pairs.where(line_at.between(earliest, latest))
+    return timely.select("correction_id", line_at, "row_id", "is_cancelled", correction_at)
+
+
+def _first_sightings(
+    batch: Batch, seen: KeyedTable, rows: DataFrame, identity: list[str]
+) -> DataFrame:
+    """The rows that no batch has brought before, once each. Their ``identity`` joins ``seen``."""
+    fresh = rows.distinct()
+    if batch.has(seen):
+        fresh = lookup_join(fresh, batch.near(seen, rows), identity, "left_anti")
+    fresh = materialize(fresh, "first_sightings")
+    batch.append(seen, fresh.select(*identity))
+    return fresh

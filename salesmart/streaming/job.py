@@ -1,57 +1,85 @@
-"""Run a stream into a table group, exactly once across stops and restarts."""
+"""Run a stream into the tables of a schema, exactly once across stops and restarts."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from salesmart.operators.checks import CheckFailed
-from salesmart.storage.scratch import scratch_scope
-from salesmart.storage.table_group import Change, TableGroup
+from salesmart.storage.catalog import Schema
+from salesmart.storage.folders import Folder
+from salesmart.storage.keyed import Batch
+from salesmart.storage.scratch import scratch_folder, scratch_scope
 
-BatchChanges = Callable[[TableGroup, DataFrame], Mapping[str, Change]]
 
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream and its sink. Its checkpoint lies in the schema's folder, under its name."""
 
-def table_writer(
-    stream: DataFrame, folder: str, changes: BatchChanges, output_mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that commits ``changes(tables, batch)`` to the table group in ``folder``.
+    name: str
+    target: Schema
+    writer: DataStreamWriter
 
-    Each commit records its batch id. After a stop Spark offers the last batch again; if its commit
-    had gone through, it is recognised and not applied a second time.
-    """
+    def catch_up(self) -> None:
+        """Process everything that has arrived, then stop. Calling it again resumes from there."""
+        self._run(availableNow=True)
 
-    @scratch_scope()
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        tables = TableGroup(batch.sparkSession, folder)
-        if batch_id < tables.stream_batch:
-            raise ValueError(f"The tables in {folder} are ahead of the stream's checkpoint")
-        batch.persist()
+    def keep_running(self, interval: str) -> None:
+        """Process what arrives at an interval such as '5 minutes', until stopped."""
+        self._run(processingTime=interval)
+
+    def _run(self, **trigger: str | bool) -> None:
+        checkpoint = f"{self.target.folder()}/_checkpoints/{self.name}"
+        query = self.writer.trigger(**trigger).start(checkpointLocation=checkpoint)
         try:
-            # Compute it once for all tables. Stateful operators need that even on a repeat.
-            batch.count()
-            if batch_id > tables.stream_batch:
-                tables.commit(changes(tables, batch), stream_batch=batch_id)
+            query.awaitTermination()
         finally:
-            batch.unpersist()
-        tables.compact()
+            query.stop()
+            if self.target.has(self.name):
+                self.target.spark.catalog.refreshTable(self.target.sql_name(self.name))
+
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
-    return writer.option("checkpointLocation", f"{folder}/checkpoint")
+def appending(stream: DataFrame, target: Schema, table: str) -> StreamJob:
+    """Append the stream's rows to a table, through Spark's own file sink."""
+    target.create()
+    folder = Folder(target.spark, f"{target.folder()}/{table}")
+    if not target.has(table):
+        folder.create()
+        target.spark.catalog.createTable(
+            target.sql_name(table), folder.location, target.table_format, stream.schema.toNullable()
+        )
+    writer = stream.writeStream.format(target.table_format).option("path", folder.location)
+    return StreamJob(table, target, writer)
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop. Calling it again resumes from there.
+def changing(
+    stream: DataFrame,
+    target: Schema,
+    name: str,
+    change: Callable[[Batch, DataFrame], None],
+    output_mode: str = "append",
+) -> StreamJob:
+    """Let ``change(batch, rows)`` turn each micro-batch into changes of keyed tables.
 
-    Raises ``CheckFailed`` afterwards if a watermark kept rows out of the tables.
+    The batch id is published with them. After a stop Spark offers the last batch again; if it had
+    gone through, it is recognised and not applied a second time.
     """
-    query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-    operators = [each for batch in query.recentProgress for each in batch.stateOperators]
-    if late := sum(each.numRowsDroppedByWatermark for each in operators):
-        raise CheckFailed("LATE_ROWS", f"Rows that came too far out of order were left out: {late}")
+
+    @scratch_scope()
+    def apply(rows: DataFrame, batch_id: int) -> None:
+        # Compute the rows once for all tables. Stateful operators need that even on a repeat.
+        arrived = f"{scratch_folder(target.spark, 'arrived')}/data"
+        rows.write.parquet(arrived)
+        batch = Batch(target)
+        last = batch.release.stream_batches.get(name, -1)
+        if batch_id not in (last, last + 1):
+            raise ValueError(f"The tables in {target.name} do not fit the checkpoint of {name}")
+        if batch_id > last:
+            change(batch, target.spark.read.schema(rows.schema).parquet(arrived))
+            batch.release.stream_batches[name] = batch_id
+        batch.publish()
+
+    target.create()
+    return StreamJob(name, target, stream.writeStream.outputMode(output_mode).foreachBatch(apply))

@@ -2,106 +2,105 @@
 
 A row id may come again after any length of time, so no watermark could ever let these jobs forget
 one. They keep their memory in the output tables instead of Spark's state store: a batch looks up
-only its own range of ids there, and copies are counted before they are shuffled.
+only the blocks of its own ids there, and copies are counted before they are shuffled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.functions.numbers import ratio
 from salesmart.operators.checks import labelled_union
 from salesmart.operators.dedup import repeated_serials
-from salesmart.operators.joins import key_range
 from salesmart.operators.rules import REASON, passes, reason_codes
 from salesmart.operators.salting import CountedLookup
-from salesmart.plans.aggregate_upkeep import AGGREGATE, AggregateUpkeep
+from salesmart.plans.aggregate_upkeep import move_lines
+from salesmart.plans.corrections import CLEAN
 from salesmart.runs import Run
 from salesmart.sales import orders
-from salesmart.sources.extracts import Extract
+from salesmart.sales.enrichment import Lookups
+from salesmart.sources.extracts import IS_RECEIPT, IS_RECORD, RECEIPT_COLUMNS, Extract
 from salesmart.sources.specs import ORDERS, SourceSpec
+from salesmart.storage.catalog import Schema
+from salesmart.storage.keyed import Batch, KeyedTable
 from salesmart.storage.scratch import materialize
-from salesmart.storage.table_group import Change, TableGroup, append, upsert
-from salesmart.streaming.job import table_writer
+from salesmart.streaming.job import StreamJob, appending, changing
 
-CLEAN, QUARANTINE = "orders_clean", "orders_quarantine"
-DELIVERIES, REJECT_RATES = "first_deliveries", "reject_rates"
+QUARANTINE = KeyedTable.by_serial("orders_quarantine", "row_id")
+DELIVERIES = KeyedTable.by_serial("first_deliveries", "row_id")
+# A block holds the windows that start in 100 days.
+REJECT_RATES = KeyedTable("reject_rates", ("window_start",), "unix_seconds(window_start) DIV 8640000")
 
 
-def ingest_files(files: DataFrame, folder: str, spec: SourceSpec = ORDERS) -> DataStreamWriter:
-    """Append each arriving file's records to the raw table, and its receipt to the receipts."""
+def ingest_files(files: DataFrame, target: Schema, spec: SourceSpec = ORDERS) -> StreamJob:
+    """Append each arriving file's records to the raw table, and its receipt to the receipts.
 
-    def changes(tables: TableGroup, batch: DataFrame) -> dict[str, Change]:
-        extract, run = Extract(spec, batch), Run()
-        return {
-            spec.raw_table: append(run.stamp(extract.records)),
-            spec.receipts_table: append(run.stamp(extract.receipts)),
-        }
-
-    return table_writer(Extract.parse(files, spec).rows, folder, changes)
+    Both are views of one table, so that a file is parsed once and is in both or in neither.
+    """
+    stamps = {"ingested_at": F.current_timestamp(), "run_id": F.lit(Run().id)}
+    table = f"{spec.name}_parsed"
+    job = appending(Extract.parse(files, spec).rows.withColumns(stamps), target, table)
+    for view, columns, wanted in (
+        (spec.raw_table, (*spec.columns, "source_file"), IS_RECORD),
+        (spec.receipts_table, RECEIPT_COLUMNS, IS_RECEIPT),
+    ):
+        shown = ", ".join([*columns, *stamps])
+        target.define_view(view, f"SELECT {shown} FROM {target.sql_name(table)} WHERE {wanted}")
+    return job
 
 
 def split_by_quality(
-    raw_lines: DataFrame, folder: str, upkeep: AggregateUpkeep | None = None
-) -> DataStreamWriter:
-    """Keep the clean table and the quarantine current and, given its upkeep, the aggregate too.
+    raw_lines: DataFrame, target: Schema, lookups: Lookups | None = None
+) -> StreamJob:
+    """Keep the clean table and the quarantine current and, given lookups, the aggregate too.
 
-    When a row id comes again, its earlier line moves to the quarantine in the same commit.
+    When a row id comes again, its earlier line moves to the quarantine in the same step.
     """
 
-    def changes(tables: TableGroup, batch: DataFrame) -> dict[str, Change]:
-        stored = _stored_lines(tables, batch)
-        repeated = _recurring_ids(batch, stored)
+    def change(batch: Batch, lines: DataFrame) -> None:
+        stored = _stored_lines(batch, lines)
+        repeated = _recurring_ids(lines, stored)
         unique_so_far = stored.where(~F.array_contains(reason_codes(), orders.DUPLICATE_ROW_ID))
         reopened = repeated.join(unique_so_far, "left_semi")
-        if tables.has(CLEAN):
+        if batch.has(CLEAN):
             reopened = materialize(reopened, "reopened")
-        accepted = orders.accepted_lines(batch, repeated)
-        rejected = orders.rejected_lines(batch.unionByName(reopened.drop(REASON)), repeated)
-        withdrawn = reopened.select("row_id")
-        result = {
-            CLEAN: append(accepted, removing=withdrawn),
-            QUARANTINE: append(orders.quarantined(rejected, Run().started_at), removing=withdrawn),
-        }
-        if upkeep and tables.has(CLEAN):
-            result[AGGREGATE] = upkeep.after(tables, accepted, reopened.where(F.col(REASON) == ""))
-        elif upkeep:
-            result[AGGREGATE] = upkeep.initial(accepted)
-        return result
-
-    return table_writer(orders.type_lines(raw_lines), folder, changes)
-
-
-def _stored_lines(tables: TableGroup, batch: DataFrame) -> DataFrame:
-    """The lines of both tables, with their reasons, that lie in the batch's range of row ids."""
-    if not tables.has(CLEAN):
-        return batch.limit(0).withColumn(REASON, F.lit(""))
-    nearby = key_range(batch, "row_id")
-    clean = tables.read(CLEAN, nearby).withColumn(REASON, F.lit(""))
-    return clean.unionByName(tables.read(QUARANTINE, nearby).drop("rejected_timestamp"))
-
-
-def _recurring_ids(batch: DataFrame, stored: DataFrame) -> CountedLookup:
+        accepted = orders.accepted_lines(lines, repeated)
+        rejected = orders.rejected_lines(lines.unionByName(reopened.drop(REASON)), repeated)
+        rejected = orders.quarantined(rejected, batch.release.run.started_at)
+        batch.append(CLEAN, accepted, removing=reopened)
+        batch.append(QUARANTINE, rejected, removing=reopened)
+        if lookups:
+            move_lines(batch, lookups, accepted, reopened.where(F.col(REASON) == ""))
+
+    return changing(orders.type_lines(raw_lines), target, "quality", change)
+
+
+def _stored_lines(batch: Batch, lines: DataFrame) -> DataFrame:
+    """The lines of both tables, with their reasons, that share a block with one of the new lines."""
+    if not batch.has(CLEAN):
+        return lines.limit(0).withColumn(REASON, F.lit(""))
+    clean = batch.near(CLEAN, lines).withColumn(REASON, F.lit(""))
+    return clean.unionByName(batch.near(QUARANTINE, lines).drop("rejected_timestamp"))
+
+
+def _recurring_ids(lines: DataFrame, stored: DataFrame) -> CountedLookup:
     """The row ids that the two hold more than once between them, found without moving a line."""
-    ids = batch.select("row_id").union(stored.select("row_id"))
+    ids = lines.select("row_id").union(stored.select("row_id"))
     counts = materialize(repeated_serials(ids, "row_id"), "recurring")
     return CountedLookup(counts, "row_id", stored=True)
 
 
-def drop_redeliveries(raw_lines: DataFrame, folder: str) -> DataStreamWriter:
+def drop_redeliveries(raw_lines: DataFrame, target: Schema) -> StreamJob:
     """Keep the first delivery of each line, as stored. Lines without a row id all pass.
 
     Only lines whose row id recurs can be repeats, so only those are compared column by column.
     """
 
-    def changes(tables: TableGroup, batch: DataFrame) -> dict[str, Change]:
-        stored = batch.limit(0)
-        if tables.has(DELIVERIES):
-            stored = tables.read(DELIVERIES, key_range(batch, "row_id"))
-        recurring = _recurring_ids(batch, stored)
-        both = labelled_union("origin", {"batch": batch, "stored": stored})
+    def change(batch: Batch, lines: DataFrame) -> None:
+        stored = batch.near(DELIVERIES, lines) if batch.has(DELIVERIES) else lines.limit(0)
+        recurring = _recurring_ids(lines, stored)
+        both = labelled_union("origin", {"batch": lines, "stored": stored})
         first_of_kind = (
             recurring.join(both, "left_semi")
             .groupBy(*ORDERS.columns)
@@ -112,24 +111,18 @@ def drop_redeliveries(raw_lines: DataFrame, folder: str) -> DataStreamWriter:
             .where("is_new")
             .drop("is_new")
         )
-        unrivalled = recurring.join(batch, "left_anti")
-        return {DELIVERIES: append(unrivalled.unionByName(first_of_kind))}
+        batch.append(DELIVERIES, recurring.join(lines, "left_anti").unionByName(first_of_kind))
 
-    lines = ORDERS.conform(raw_lines).select(*ORDERS.columns, "ingested_at")
-    return table_writer(lines, folder, changes)
+    stream = ORDERS.conform(raw_lines).select(*ORDERS.columns, "ingested_at")
+    return changing(stream, target, "redeliveries", change)
 
 
-def watch_reject_rate(
-    raw_lines: DataFrame, folder: str, span: str = "7 days", max_disorder: str | None = None
-) -> DataStreamWriter:
+def watch_reject_rate(raw_lines: DataFrame, target: Schema, span: str = "7 days") -> StreamJob:
     """Keep the share of faulty lines in sliding windows that start at every midnight UTC.
 
     The state is one row per day, so by default it is kept for good and no row is ever too late.
-    With ``max_disorder`` a window is closed that long after its end.
     """
     lines = orders.type_lines(raw_lines, keep=["ingested_at"])
-    if max_disorder:
-        lines = lines.withWatermark("ingested_at", max_disorder)
     faulty = ~passes(orders.LINE_RULES).eqNullSafe(True)
     windows = (
         lines.select("ingested_at", faulty.alias("faulty"))
@@ -144,7 +137,7 @@ def watch_reject_rate(
         )
     )
 
-    def changes(tables: TableGroup, updated: DataFrame) -> dict[str, Change]:
-        return {REJECT_RATES: upsert(updated, ["window_start"])}
+    def change(batch: Batch, updated: DataFrame) -> None:
+        batch.upsert(REJECT_RATES, updated)
 
-    return table_writer(windows, folder, changes, "update")
+    return changing(windows, target, "reject_rate", change, "update")

@@ -4,30 +4,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from salesmart.sales.products import clean_product_records, consolidate_products, identified
-from salesmart.storage.table_group import Change, TableGroup, append, upsert
-from salesmart.streaming.job import table_writer
+from salesmart.storage.catalog import Schema
+from salesmart.storage.keyed import Batch, KeyedTable
+from salesmart.storage.scratch import materialize
+from salesmart.streaming.job import StreamJob, changing
 
-LOOKUP, VARIANTS = "products_enriched", "product_variants"
+LOOKUP = KeyedTable.by_hash("products_enriched", "product_id")
+VARIANTS = KeyedTable.by_hash("product_variants", "product_id")
 
 
-def keep_product_lookup(raw_records: DataFrame, folder: str) -> DataStreamWriter:
+def keep_product_lookup(raw_records: DataFrame, target: Schema) -> StreamJob:
     """Keep the product lookup current, consolidating anew only the products in each batch.
 
     Exact distinct counts need every value ever seen. Those are kept as rows of counted variants,
     not as a growing list per product, so a product with very many records stays spread out.
     """
 
-    def changes(tables: TableGroup, batch: DataFrame) -> dict[str, Change]:
-        arrived = batch.groupBy(*batch.columns).agg(F.count("*").alias("copies"))
-        known = arrived
-        if tables.has(VARIANTS):
-            known = arrived.unionByName(tables.read_matching(VARIANTS, batch, "product_id"))
-        return {
-            VARIANTS: append(arrived),
-            LOOKUP: upsert(consolidate_products(known, copies="copies"), ["product_id"]),
-        }
-
-    return table_writer(identified(clean_product_records(raw_records)), folder, changes)
+    def change(batch: Batch, records: DataFrame) -> None:
+        known = records.withColumn("copies", F.lit(1))
+        if batch.has(VARIANTS):
+            known = known.unionByName(batch.matching(VARIANTS, records))
+        variants = materialize(known.groupBy(*records.columns).agg(F.sum("copies").alias("copies")))
+        batch.append(VARIANTS, variants, removing=variants)
+        batch.upsert(LOOKUP, consolidate_products(variants, copies="copies"))
+
+    return changing(identified(clean_product_records(raw_records)), target, "products", change)

@@ -1,16 +1,17 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
-from salesmart.session import local_session
+from salesmart.session import local_session, settings
 from salesmart.storage.catalog import Schema
+from salesmart.storage.keyed import HASH_BLOCKS_SETTING, IDS_PER_BLOCK_SETTING
 from salesmart.storage.scratch import CHECKPOINT_SETTING
-from salesmart.storage.table_group import TableGroup
 from tests.rows import Tables, awkward_tables
 
 
@@ -32,6 +33,8 @@ def make(spark) -> Tables:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -68,8 +71,10 @@ def new_schema(spark, tmp_path):
 
 
 @pytest.fixture
-def tables(spark, tmp_path) -> TableGroup:
-    return TableGroup(spark, str(tmp_path / "tables"))
+def tables(spark, new_schema) -> Iterator[Schema]:
+    """A schema for keyed tables, whose blocks are so small that a test's rows fill several."""
+    with settings(spark, {IDS_PER_BLOCK_SETTING: "200", HASH_BLOCKS_SETTING: "3"}):
+        yield new_schema("keyed")
 
 
 @pytest.fixture

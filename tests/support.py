@@ -93,3 +93,11 @@ def run_selected(request, compute: Callable[[str], object]) -> dict[str, Future]
     }
     with ThreadPoolExecutor(5) as pool:
         return {name: pool.submit(compute, name) for name in sorted(names)}
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows, followed by a task that fails with 'disk full'."""
+    name, kind = rows.dtypes[0]
+    fault = f"CAST(IF(id = 0, raise_error('disk full'), NULL) AS {kind}) AS `{name}`"
+    doomed = rows.sparkSession.range(0, 1, 1, 1).selectExpr(fault)
+    return rows.unionByName(doomed, allowMissingColumns=True)

@@ -9,7 +9,6 @@ import pytest
 
 from salesmart.cli import main
 from salesmart.sources.specs import CUSTOMERS, ORDERS, PRODUCTS
-from salesmart.storage.table_group import TableGroup
 from tests.files import customer_file, land, order_file, product_file
 from tests.rows import table
 from tests.support import bag
@@ -49,25 +48,31 @@ def test_a_failed_check_gives_exit_status_one(run, landed, tmp_path, caplog):
     assert "Sub-Category" in caplog.text
 
 
-def test_corrections_reach_the_aggregate(spark, run, tmp_path):
+def test_the_setup_can_be_repeated(spark, tmp_path):
+    options = ["--raw-schema", "new_raw", "--sales-schema", "new_sales", "--location", str(tmp_path)]
+    assert main(["setup", *options], spark) == main(["setup", *options], spark) == 0
+    assert spark.catalog.databaseExists("new_raw") and spark.catalog.databaseExists("new_sales")
+
+
+def test_corrections_reach_the_reports(spark, run, tmp_path, capsys):
     pq.write_table(table("order_corrections", [{"profit": "1"}]), tmp_path / "feed")
-    assert run("merge-corrections", tmp_path / "feed", tmp_path / "tables") == 0
-    aggregate = TableGroup(spark, str(tmp_path / "tables")).read("profit_aggregate")
-    assert bag(aggregate, "total_profit") == {(Decimal("13.50"),): 1}
+    assert run("merge-corrections", tmp_path / "feed") == run("report") == 0
+    assert bag(spark.table("cli.profit_aggregate"), "total_profit") == {(Decimal("13.50"),): 1}
+    assert "|C1         |Mira Talven  |13.50" in capsys.readouterr().out
+    assert run("build") == 0
 
 
 def test_workbooks_reach_the_customer_lookup(run, tmp_path, capsys):
     land(tmp_path / "new", CUSTOMERS, {"b.xlsx": customer_file(["C2", "Ana Roe"])})
-    assert run("merge-customers", tmp_path / "new", tmp_path / "tables") == 0
+    assert run("merge-customers", tmp_path / "new", "cli_customers") == 0
     assert "INSERTED" in capsys.readouterr().out
 
 
 def test_a_corrected_line_is_released_from_the_published_quarantine(spark, run, tmp_path):
     pq.write_table(table("order_corrections", [{"row_id": 3}]), tmp_path / "feed")
-    assert run("replay-quarantine", tmp_path / "feed", tmp_path / "tables") == 0
-    tables = TableGroup(spark, str(tmp_path / "tables"))
-    assert bag(tables.read("released_lines"), "row_id", "quantity") == {(3, 4): 1}
-    assert tables.read("remaining_quarantine").isEmpty()
+    assert run("replay-quarantine", tmp_path / "feed", "cli_replay") == 0
+    assert bag(spark.table("cli_replay.released_lines"), "row_id", "quantity") == {(3, 4): 1}
+    assert spark.table("cli_replay.remaining_quarantine").isEmpty()
 
 
 def test_a_preview_changes_no_table(spark, run, tmp_path, capsys):
@@ -81,15 +86,15 @@ def test_two_streams_are_matched(spark, run, tmp_path):
     folders = [tmp_path / name for name in ("orders_raw", "order_corrections")]
     for folder in folders:
         pq.write_to_dataset(table(folder.name, [{}]), folder)
-    assert run("stream-matches", *folders, tmp_path / "tables", "--hot-row-ids", 1) == 0
-    assert TableGroup(spark, str(tmp_path / "tables")).read("matches").count() == 1
+    assert run("stream-matches", *folders, "cli_matching") == 0
+    assert spark.table("cli_matching.matches").count() == 1
 
 
 def test_streams_catch_up_and_stop(spark, run, landed, tmp_path):
-    assert run("stream-files", landed, tmp_path / "raw") == 0
-    TableGroup(spark, str(tmp_path / "raw")).read("orders_raw").write.parquet(f"{tmp_path}/inbox")
-    assert run("stream-rows", tmp_path / "inbox", tmp_path / "sales", "profit") == 0
-    aggregate = TableGroup(spark, str(tmp_path / "sales")).read("profit_aggregate")
+    assert run("stream-files", landed, "cli_arrived") == 0
+    spark.table("cli_arrived.orders_raw").write.parquet(f"{tmp_path}/inbox")
+    assert run("stream-rows", tmp_path / "inbox", "cli_live", "profit") == 0
+    aggregate = spark.table("cli_live.profit_aggregate")
     assert bag(aggregate) == bag(spark.table("cli.profit_aggregate"))
 
 
@@ -99,6 +104,22 @@ def test_a_bulk_feed_replaces_a_raw_table(spark, run, tmp_path):
     assert bag(spark.table("cli_raw.products_raw"), "product_id") == {("P7",): 1}
 
 
+def test_a_bulk_feed_may_be_one_array_over_many_lines(spark, run, tmp_path):
+    (tmp_path / "feed.json").write_bytes(order_file({"row_id": 8}, {"row_id": 9}))
+    assert run("ingest-bulk", tmp_path, "orders", "--strict", "--multi-line") == 0
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        run("ingest-bulk", tmp_path, "orders", "--strict")
+    assert bag(spark.table("cli_raw.orders_raw"), "row_id") == {(8,): 1, (9,): 1}
+
+
+def test_full_extracts_restate_the_published_tables(spark, run, tmp_path, capsys):
+    land(tmp_path, CUSTOMERS, {"a.xlsx": customer_file(["C1", "Mira Roe"])})
+    land(tmp_path, PRODUCTS, {"a.csv": product_file(["P1", "Garden"])})
+    assert run("refresh-lookups", tmp_path) == 0
+    assert "CHANGED" in capsys.readouterr().out
+    assert bag(spark.table("cli.order_enriched"), "customer_name") == {("Mira Roe",): 2}
+
+
 def test_a_query_can_be_written_out(run, sample_dir, tmp_path):
     assert run("query", sample_dir, "profit_by_year", "--output", tmp_path / "out") == 0
     assert pq.read_table(tmp_path / "out").column_names == ["order_year", "total_profit"]

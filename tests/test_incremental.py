@@ -6,13 +6,16 @@ from decimal import Decimal
 
 import pytest
 
-from salesmart import CheckFailed, SalesData, customer_lookup, product_lookup
+from salesmart import CheckFailed, Lookups, SalesData, customer_lookup, product_lookup
 from salesmart.plans import corrections, lookups, replay
-from salesmart.plans.aggregate_upkeep import AGGREGATE, AggregateUpkeep
+from salesmart.plans.aggregate_upkeep import AGGREGATE, pinned_lookups
+from salesmart.plans.build import build_sales
 from salesmart.plans.partitions import refresh_years, store_by_year
+from salesmart.plans.reports import serve_reports
 from salesmart.sales.corrections import judge_corrections
 from salesmart.sales.orders import LINE_COLUMNS, type_lines
 from salesmart.sources.specs import CUSTOMERS
+from salesmart.storage.release import Release
 from tests.files import customer_file, land
 from tests.rows import at
 from tests.support import bag, by_key
@@ -32,25 +35,25 @@ def test_late_and_repeated_corrections_change_nothing(make, tables):
     )
     for batch in (newer.union(newer), older, newer):
         corrections.merge_batch(tables, batch)
-        lines = by_key(tables.read(corrections.LINES), "row_id", "correction_id")
+        lines = by_key(tables.read(corrections.LINES.name), "row_id", "correction_id")
         assert lines == {1: 1, 3: None, 4: 3}
-    rejected = by_key(tables.read(corrections.REJECTED), "correction_id", "dq_error_reason")
+    rejected = by_key(tables.read(corrections.REJECTED.name), "correction_id", "dq_error_reason")
     assert rejected == {5: "INVALID_PRICE"}
 
 
 def test_corrections_move_lines_between_groups(make, tables):
-    upkeep = AggregateUpkeep(customer_lookup(make.customers({})), product_lookup(make.products({})))
+    customers, products = customer_lookup(make.customers({})), product_lookup(make.products({}))
+    pinned = pinned_lookups(tables, customers, products)
     lines = make.orders({}, {"customer_id": "LEAVES"}, {"customer_id": "CANCELS"})
-    corrections.store_lines(tables, type_lines(lines))
-    corrections.store_aggregate(tables, upkeep)
+    corrections.store_lines(tables, type_lines(lines), pinned)
     batch = make.corrections(
         {"row_id": 2, "profit": "-12.50"},
         {"row_id": 3, "is_cancelled": True},
         {"row_id": 4, "order_date": "1/1/2023", "product_id": "P9"},
     )
     for _ in range(2):
-        corrections.merge_backlog(tables, batch, 1, upkeep)
-        assert bag(tables.read(AGGREGATE)) == {
+        corrections.merge_backlog(tables, batch, 1, pinned)
+        assert bag(tables.read(AGGREGATE.name)) == {
             (2024, "Garden", "Seeds", "C1", "Mira Talven", 0, 2): 1,
             (2023, "Unknown", "Unknown", "C1", "Mira Talven", Decimal("12.50"), 1): 1,
         }
@@ -58,20 +61,42 @@ def test_corrections_move_lines_between_groups(make, tables):
         corrections.merge_batch(tables, batch)
 
 
-def test_a_line_leaves_the_group_it_was_counted_in_after_its_product_moved(make, tables, tmp_path):
-    def upkeep(category: str) -> AggregateUpkeep:
-        products = make.products({"category": category})
-        return AggregateUpkeep(make.customers({}), products, str(tmp_path / "lookups"))
+def test_a_line_leaves_the_group_it_was_counted_in_after_its_product_moved(make, tables):
+    def pinned(category: str) -> Lookups:
+        return pinned_lookups(tables, make.customers({}), make.products({"category": category}))
 
-    corrections.store_lines(tables, type_lines(make.orders({}, {})))
-    corrections.store_aggregate(tables, upkeep("Garden"))
-    corrections.merge_batch(tables, make.corrections({"is_cancelled": True}), upkeep("Tools"))
-    assert by_key(tables.read(AGGREGATE), "product_category", "order_line_count") == {"Garden": 1}
+    corrections.store_lines(tables, type_lines(make.orders({}, {})), pinned("Garden"))
+    corrections.merge_batch(tables, make.corrections({"is_cancelled": True}), pinned("Tools"))
+    groups = by_key(tables.read(AGGREGATE.name), "product_category", "order_line_count")
+    assert groups == {"Garden": 1}
 
 
-def test_an_aggregate_is_not_kept_against_a_lookup_with_repeats(make):
+def test_an_aggregate_is_not_kept_against_a_lookup_with_repeats(make, tables):
     with pytest.raises(CheckFailed, match=r"Duplicate key \(product_id\)"):
-        AggregateUpkeep(make.customers({}), make.products({}, {}))
+        pinned_lookups(tables, make.customers({}), make.products({}, {}))
+
+
+def test_reports_show_corrections_that_reconcile_even_after_a_new_build(make, tables, monkeypatch):
+    def build() -> None:
+        raw = {"customers_raw": make.customers({}), "products_raw": make.products({})}
+        build_sales(SalesData({**raw, "orders_raw": make.orders({}, {})}.get), Release(tables))
+
+    def yearly() -> dict:
+        return dict(tables.read("profit_by_year").collect())
+
+    build()
+    serve_reports(tables)
+    corrections.correct_published(tables, make.corrections({"order_date": "1/1/2023", "profit": "1"}))
+    assert yearly() == {2023: 1, 2024: 12.5}
+    build()
+    corrections.correct_published(tables, make.corrections())
+    assert yearly() == {2023: 1, 2024: 12.5}
+
+    move = corrections.move_lines
+    monkeypatch.setattr(corrections, "move_lines", lambda *given: move(*given[:3], given[3].limit(0)))
+    with pytest.raises(CheckFailed, match="Row counts differ"):
+        corrections.correct_published(tables, make.corrections({"row_id": 2, "profit": "7"}))
+    assert by_key(tables.read("order_enriched"), "row_id", "profit") == {1: 1, 2: 12.5}
 
 
 def test_a_replay_releases_each_line_once(make, tables):
@@ -89,10 +114,10 @@ def test_a_replay_releases_each_line_once(make, tables):
         resolved = replay.replay_quarantine(tables, quarantine, judge_corrections(feed))
     resolutions = by_key(resolved, "row_id", "resolution")
     assert resolutions == {1: "DEDUPLICATED", 2: "CORRECTED", 3: "CANCELLED", 4: "OPEN"}
-    released = tables.read(replay.RELEASED)
+    released = tables.read(replay.RELEASED.name)
     assert tuple(released.columns) == LINE_COLUMNS
     assert by_key(released, "row_id", "quantity") == {1: 4, 2: 9}
-    assert bag(tables.read(replay.REMAINING), "row_id") == {(4,): 2, (None,): 1}
+    assert bag(tables.read(replay.REMAINING.name), "row_id") == {(4,): 2, (None,): 1}
 
 
 def test_workbooks_are_merged_once_and_the_most_complete_record_wins(make, tables, tmp_path):
@@ -109,11 +134,20 @@ def test_workbooks_are_merged_once_and_the_most_complete_record_wins(make, table
             ("NEW", "Unknown", 1, "INSERTED"),
             ("ABSENT", "Mira Talven", 1, "UNCHANGED"),
         }
-    assert bag(tables.read(lookups.SET_ASIDE), "customer_name") == {("No Id",): 1}
-    receipts = by_key(tables.read(lookups.RECEIPTS), "source_file", "refusal")
+    assert bag(tables.read(lookups.SET_ASIDE.name), "customer_name") == {("No Id",): 1}
+    receipts = by_key(tables.read(lookups.RECEIPTS.name), "source_file", "refusal")
     assert receipts == {"a.xlsx": None, "b.xlsx": "DAMAGED_WORKBOOK"}
 
 
+def test_new_content_under_a_known_file_name_is_merged(make, tables, tmp_path):
+    lookups.store_customers(tables, customer_lookup(make.customers({})))
+    for customer_id in ("C2", "C3"):
+        folder = land(tmp_path, CUSTOMERS, {"Customer.xlsx": customer_file([customer_id])})
+        lookups.merge_customer_workbooks(tables, folder)
+    again = lookups.merge_customer_workbooks(tables, folder)
+    assert by_key(again, "customer_id", "source_record_count") == {"C1": 1, "C2": 1, "C3": 1}
+
+
 def test_a_refresh_leaves_the_files_of_other_years_alone(spark, make, tmp_path):
     def lines(years: dict[int, int]):
         rows = [{"row_id": n, "order_date": f"1/1/{year}"} for n, year in years.items()]

@@ -9,13 +9,13 @@ import pytest
 
 from salesmart import CheckFailed, CustomerPolicy, SalesData
 from salesmart.plans import build, lookups
-from salesmart.plans.ingestion import ingest_sources, refused_files
+from salesmart.plans.ingestion import describe_raw_tables, ingest_sources, refused_files
 from salesmart.plans.nightly import files_to_reports
 from salesmart.plans.queries import EARLIER_RUN_AT, sales_build_restart
 from salesmart.sources.specs import CUSTOMERS, ORDERS, PRODUCTS
-from salesmart.storage.release import Release
+from salesmart.storage.release import Release, overwrite
 from tests.files import customer_file, land, order_file, product_file
-from tests.support import ARCHIVES, RAW_TABLES, assert_same_rows, bag, by_key, sql_result
+from tests.support import ARCHIVES, RAW_TABLES, assert_same_rows, bag, by_key, failing, sql_result
 
 
 @pytest.fixture
@@ -31,7 +31,8 @@ def source_folder(tmp_path) -> str:
 
 def test_ingestion_keeps_source_values_and_can_be_repeated(new_schema, source_folder):
     raw = new_schema("raw")
-    first, second = [sorted(ingest_sources(source_folder, raw).collect()) for _ in range(2)]
+    loads = (ingest_sources(source_folder, Release(raw)) for _ in range(2))
+    first, second = [sorted(summary.collect()) for summary in loads]
     counts = [("customers_raw", 2, 1, 1), ("orders_raw", 4, 0, 4), ("products_raw", 2, 1, 1)]
     assert [row[:4] for row in first] == [row[:4] for row in second] == counts
     assert len({row.run_id for row in first + second}) == 2
@@ -41,10 +42,41 @@ def test_ingestion_keeps_source_values_and_can_be_repeated(new_schema, source_fo
     assert refused == {"customers": "b.xlsx", "products": "b.csv"}
 
 
+def fail_writes_of(table: str, monkeypatch) -> None:
+    stage = Release.stage
+
+    def stage_or_fail(release, name, rows, *layout):
+        return stage(release, name, failing(rows) if name == table else rows, *layout)
+
+    monkeypatch.setattr(Release, "stage", stage_or_fail)
+
+
+def test_a_failed_reload_leaves_all_raw_tables_as_they_were(new_schema, source_folder, monkeypatch):
+    raw = new_schema("raw")
+    ingest_sources(source_folder, Release(raw))
+    earlier = bag(describe_raw_tables(raw))
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="disk full"):
+        fail_writes_of("orders_raw", patched)
+        ingest_sources(source_folder, Release(raw))
+    assert bag(describe_raw_tables(raw)) == earlier
+    run_id = ingest_sources(source_folder, Release(raw)).first().run_id
+    assert bag(describe_raw_tables(raw), "run_id") == {(run_id,): 3}
+
+
+def test_a_failed_full_extract_leaves_the_earlier_table(make, new_schema, source_folder, monkeypatch):
+    sales = new_schema()
+    overwrite(sales, "products", make.products({"product_id": "OLD"}).select("product_id"))
+    fail_writes_of("products", monkeypatch)
+    with pytest.raises(Exception, match="disk full"):
+        lookups.replace_products(source_folder, new_schema("raw"), sales, "products")
+    assert bag(sales.read("products")) == {("OLD",): 1}
+
+
 def test_one_call_leads_from_files_to_reports(new_schema, source_folder):
     raw, sales = new_schema("raw"), new_schema(table_format="orc")
     result = files_to_reports(source_folder, raw, sales, partition_by_year=True)
     assert len(result.row_counts) == 9
+    assert by_key(sales.read("run_summary"), "table_name", "row_count") == result.row_counts
     assert (result.row_counts["orders_clean"], result.row_counts["orders_quarantine"]) == (2, 2)
     total = Decimal("10.50")
     assert set(bag(result.reports)) == {
@@ -122,8 +154,7 @@ def test_a_stopped_build_shows_the_earlier_run_and_a_restart_the_new(spark, awkw
 
 def test_a_full_extract_leaves_nothing_of_the_earlier_table(make, new_schema, source_folder):
     raw, sales = new_schema("raw"), new_schema()
-    sales.create()
-    sales.overwrite("products", make.products({"product_id": "GONE"}).select("product_id"))
+    overwrite(sales, "products", make.products({"product_id": "GONE"}).select("product_id"))
     for _ in range(2):
         stored = lookups.replace_products(source_folder, raw, sales, "products")
         assert bag(stored, "product_id", "source_record_count") == {("P1", 1): 1}

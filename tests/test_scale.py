@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,9 +14,13 @@ from salesmart.operators.broadcasts import LIMIT_SETTING, sized_lookup
 from salesmart.operators.dedup import repeated_serials
 from salesmart.operators.joins import lookup_join
 from salesmart.operators.salting import CountedLookup
+from salesmart.operators.screening import KeyScreen
+from salesmart.quality import audits
 from salesmart.queries import QUERIES
 from salesmart.session import settings
-from salesmart.storage.table_group import overwrite, upsert
+from salesmart.storage.keyed import Batch, KeyedTable
+from salesmart.storage.scratch import materialize
+from salesmart.streaming.corrections import timely_pairs
 from tests.support import final_plan
 
 # Thresholds in proportion to the test's rows, so that lookups are shuffled and skew is noticed.
@@ -127,8 +133,62 @@ def test_top_customers_are_cut_before_the_shuffle(spark, sample_dir):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
-def test_the_key_range_of_a_batch_reaches_the_scan_of_a_changed_table(spark, tables):
-    tables.commit({"t": overwrite(spark.range(1000))})
-    tables.commit({"t": upsert(spark.range(5), ["id"])})
-    plan = final_plan(tables.read_matching("t", spark.range(700, 710), "id"))
-    assert "GreaterThanOrEqual(id,700)" in plan and "LessThanOrEqual(id,709)" in plan
+@pytest.mark.parametrize("history", [1_000, 10_000])
+def test_a_batch_reads_and_rewrites_only_the_blocks_of_its_keys(spark, tables, history):
+    def files() -> set[Path]:
+        return set(Path(tables.location).glob("t__blue/*/*.parquet"))
+
+    table, first = KeyedTable.by_serial("t", "id"), Batch(tables)
+    first.replace(table, spark.range(history))
+    first.publish()
+    before, batch = files(), Batch(tables)
+    oldest_and_newest = spark.range(0, history, history - 1)
+    near = batch.near(table, oldest_and_newest)
+    assert near.count() == 400 and re.search(r"PartitionFilters: \[key_block", final_plan(near))
+    batch.upsert(table, oldest_and_newest)
+    batch.publish()
+    assert len({path.parent for path in before ^ files()}) == 2
+    assert tables.read("t").count() == history
+
+
+@pytest.fixture
+def no_broadcasts(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", LIMIT_SETTING: "0"}):
+        yield
+
+
+def test_the_category_report_sums_the_lines_before_the_product_join(spark, sample_dir, no_broadcasts):
+    plan = final_plan(QUERIES["profit_by_year_category"](spark, sample_dir))
+    below_join = plan.partition("SortMergeJoin [product_id")[2]
+    assert re.search(r"keys=\[order_year#\d+, product_id#\d+\], functions=\[partial_sum", below_join)
+
+
+def test_the_stage_audit_joins_the_products_once(spark, sample_dir, no_broadcasts, monkeypatch):
+    plans = []
+
+    def noted(rows, label):
+        plans.append(final_plan(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(audits, "materialize", noted)
+    plans.append(final_plan(QUERIES["stage_reconciliation"](spark, sample_dir)))
+    assert "".join(plans).count("Join [product_id") == 1
+
+
+def test_only_lines_that_pass_the_screen_enter_the_row_id_join(spark, sample_dir, no_broadcasts):
+    plan = final_plan(QUERIES["orders_clean"](spark, sample_dir))
+    assert re.search(r"(?s)Union.*SortMergeJoin \[row_id.*hashpartitioning\(row_id.*Filter.*_bits", plan)
+    candidates, others = KeyScreen(spark.range(0, 50_000, 50), "id", 1000).split(spark.range(50_000))
+    assert others.where("id % 50 = 0").isEmpty()
+    assert 50_000 - others.count() == candidates.count() < 2000
+
+
+@pytest.mark.parametrize("hot_id", [3, 1700])
+def test_the_corrections_of_any_hot_line_are_split_over_tasks(spark, hot_id):
+    instant = "timestamp_seconds(id * 7) AS ingested_at"
+    loads = spark.range(2000).selectExpr("id AS row_id", instant)
+    feed = spark.range(0, 60_000, 1, 8).selectExpr(
+        f"IF(id % 3 = 0, {hot_id}, id) AS row_id", instant, "id AS correction_id", "false AS is_cancelled"
+    )
+    with settings(spark, {**LIKE_A_CLUSTER, LIMIT_SETTING: "0"}):
+        assert "skew=true" in final_plan(timely_pairs(loads, feed, timedelta(1), timedelta(14)))

@@ -1,19 +1,24 @@
-"""Scratch space, catalog tables, releases and table groups."""
+"""Scratch space, catalog tables, releases and keyed tables."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from salesmart.session import run_together
+from salesmart.session import run_together, settings
 from salesmart.storage.catalog import Schema
 from salesmart.storage.folders import Folder
-from salesmart.storage.release import Release
+from salesmart.storage.keyed import IDS_PER_BLOCK_SETTING, Batch, KeyedTable
+from salesmart.storage.release import Release, overwrite
 from salesmart.storage.scratch import materialize, scratch_folder, scratch_scope, shared_folder
-from salesmart.storage.table_group import TableGroup, append, overwrite, upsert
-from tests.support import Stopped, bag, by_key
+from tests.support import Stopped, bag, by_key, failing
+
+T, U = KeyedTable.by_serial("t", "id"), KeyedTable.by_hash("u", "id")
 
 
 def cluster_session(settings: dict) -> SimpleNamespace:
@@ -42,12 +47,20 @@ def test_a_scope_frees_its_own_scratch_folders_only(spark):
 
 def test_overwriting_replaces_rows_and_columns(new_schema, values):
     schema = new_schema()
-    schema.create()
-    schema.overwrite("t", values("(1, 'old'), (2, 'old')"))
-    stored = schema.overwrite("t", values("(3, true, 'new')", "id, flag, v"), partition_by=["v"])
+    overwrite(schema, "t", values("(1, 'old'), (2, 'old')"))
+    stored = overwrite(schema, "t", values("(3, true, 'new')", "id, flag, v"), partition_by=["v"])
     assert stored.columns == ["id", "flag", "v"] and bag(stored) == {(3, True, "new"): 1}
 
 
+def test_a_failed_overwrite_leaves_the_table_as_it_was(new_schema, values):
+    schema = new_schema()
+    overwrite(schema, "t", values("(1, 'old')"))
+    with pytest.raises(Exception, match="disk full"):
+        overwrite(schema, "t", failing(values("(2, 'new')")))
+    assert bag(schema.read("t")) == {(1, "old"): 1}
+    assert bag(overwrite(schema, "t", values("(2, 'new')"))) == {(2, "new"): 1}
+
+
 def release_run(release: Release, number: int) -> None:
     release.stage("whole", release.schema.spark.range(1).selectExpr(f"{number} AS run"))
     release.stage_part("part", "whole", ["run"], "true")
@@ -98,55 +111,78 @@ def test_a_release_may_change_the_columns(new_schema, values):
         assert (schema.read("t").dtypes, bag(schema.read("t"))) == (rows.dtypes, bag(rows))
 
 
+@contextmanager
+def published(schema: Schema) -> Iterator[Batch]:
+    batch = Batch(schema)
+    yield batch
+    batch.publish()
+
+
 def test_upserts_insert_replace_and_delete(spark, tables, values):
-    tables.commit({"t": overwrite(values("(1, 'a'), (2, 'a'), (3, 'a')"))})
-    changed = values("(2, 'b', false), (3, NULL, true), (4, 'b', false)", "id, v, gone")
-    tables.commit({"t": upsert(changed, ["id"], delete_flag="gone")})
-    assert by_key(tables.read("t"), "id", "v") == {1: "a", 2: "b", 4: "b"}
-    tables.commit({"t": upsert(values("(3, 'c')"), ["id"])})
-    reopened = TableGroup(spark, tables.folder)
-    matching = reopened.read_matching("t", values("(1), (3), (3), (9)", "id"), "id")
-    assert by_key(matching, "id", "v") == {1: "a", 3: "c"}
+    with published(tables) as batch:
+        batch.replace(T, values("(1, 'a'), (2, 'a'), (300, 'a')"))
+    changed = values("(2, 'b', false), (300, NULL, true), (900, 'b', false)", "id, v, gone")
+    with settings(spark, {IDS_PER_BLOCK_SETTING: "7"}), published(tables) as batch:
+        batch.upsert(T, changed, delete_flag="gone")
+    current = {1: "a", 2: "b", 900: "b"}
+    assert dict(spark.table(f"{tables.name}.t").collect()) == current
+    assert by_key(spark.read.parquet(f"{tables.location}/t__blue"), "id", "v") == current
+    matching = Batch(tables).matching(T, values("(1), (900), (900), (9)", "id"))
+    assert by_key(matching, "id", "v") == {1: "a", 900: "b"}
 
 
 def test_an_append_removes_earlier_rows_only(tables, values):
-    tables.commit({"t": append(values("(1, 'a'), (1, 'a'), (NULL, 'a')"))})
-    tables.commit({"t": append(values("(1, 'b'), (1, 'b')"), removing=values("(1), (NULL)", "id"))})
+    with published(tables) as batch:
+        batch.append(T, values("(1, 'a'), (1, 'a'), (NULL, 'a')"))
+    with published(tables) as batch:
+        batch.append(T, values("(1, 'b'), (1, 'b')"), removing=values("(1), (NULL)", "id"))
     assert bag(tables.read("t")) == {(1, "b"): 2, (None, "a"): 1}
 
 
-def test_a_commit_that_fails_changes_no_table(spark, tables, values):
-    tables.commit({"t": overwrite(values("(1, 'a')"))})
-    failing = spark.range(1).selectExpr("IF(id = 0, raise_error('disk full'), id) AS id")
-    with pytest.raises(Exception, match="disk full"):
-        tables.commit({"t": append(values("(2, 'b')")), "u": append(failing)})
-    reopened = TableGroup(spark, tables.folder)
-    assert bag(reopened.read("t")) == {(1, "a"): 1} and not reopened.has("u")
-    assert len(reopened.unused_folders()) == 1
-
-
-def test_a_second_writer_is_refused(spark, tables, values):
-    rival = TableGroup(spark, tables.folder)
-    tables.commit({"t": overwrite(values("(1, 'a')"))})
-    with pytest.raises(FileExistsError):
-        rival.commit({"t": overwrite(values("(1, 'b')"))})
-
-
-def test_compaction_keeps_the_rows_and_the_stream_position(tables, values):
-    for batch in range(3):
-        tables.commit({"t": upsert(values(f"(9, {batch}), ({batch}, 0)"), ["id"])}, batch)
-    tables.compact(fan_in=3)
-    assert by_key(tables.read("t"), "id", "v") == {0: 0, 1: 0, 2: 0, 9: 2}
-    assert (tables.stream_batch, len(tables.unused_folders())) == (2, 3)
-
-
-def test_compaction_neither_rewrites_the_base_nor_revives_its_deleted_rows(tables, values):
-    tables.commit({"t": overwrite(values("(0, 0), (1, 0), (2, 0), (3, 0), (4, 0), (9, 0)"))})
-    base = set(tables.read("t").inputFiles())
-    for batch in range(4):
-        changed = values(f"(9, {batch}, false), ({batch}, NULL, true)", "id, v, gone")
-        tables.commit({"t": upsert(changed, ["id"], delete_flag="gone")})
-        tables.compact(fan_in=2)
-    assert by_key(tables.read("t"), "id", "v") == {4: 0, 9: 3}
-    files = set(tables.read("t").inputFiles())
-    assert base < files and len({name.rpartition("/")[0] for name in files}) == 2
+def test_a_batch_that_fails_changes_no_table(tables, values):
+    with published(tables) as batch:
+        batch.replace(T, values("(1, 'a')"))
+    with pytest.raises(Exception, match="disk full"), published(tables) as batch:
+        batch.append(T, values("(2, 'b')"))
+        batch.append(U, failing(values("(2, 'b')")))
+    assert bag(tables.read("t")) == {(1, "a"): 1} and not tables.has("u")
+
+
+def test_a_second_writer_is_refused(tables, values):
+    rival = Batch(tables)
+    with published(tables) as batch:
+        batch.replace(T, values("(1, 'a')"))
+    rival.replace(T, values("(1, 'b')"))
+    with pytest.raises(RuntimeError, match="Another run"):
+        rival.publish()
+    assert bag(tables.read("t")) == {(1, "a"): 1}
+
+
+def test_readers_see_all_of_a_batch_or_none_wherever_it_stops(spark, tables, values, monkeypatch):
+    def upsert_both(number: int) -> None:
+        with published(tables) as batch:
+            for table in (T, U):
+                batch.upsert(table, values(f"(1, {number})"))
+
+    def visible() -> list[int]:
+        return [row.v for row in tables.read("t").union(tables.read("u")).where("id = 1").collect()]
+
+    def stop(*arguments, **options):
+        raise Stopped
+
+    def stop_at(word: str, step):
+        return lambda owner, name, *rest: (stop if word in name else step)(owner, name, *rest)
+
+    upsert_both(0)
+    stops = [
+        (Schema, "define_view", "current_release", [0, 0]),
+        (DataFrameWriter, "insertInto", "t__blue", [2, 2]),
+        (Release, "_detach_view", "u", [3, 3]),
+    ]
+    for number, (owner, method, word, expected) in enumerate(stops, 1):
+        with monkeypatch.context() as patched, pytest.raises(Stopped):
+            patched.setattr(owner, method, stop_at(word, getattr(owner, method)))
+            upsert_both(number)
+        assert visible() == expected
+        overwrite(tables, "unrelated", spark.range(1))
+        assert visible() == expected

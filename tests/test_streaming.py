@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from functools import partial
 from itertools import count, pairwise
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from salesmart import CheckFailed, SalesData
-from salesmart.plans.aggregate_upkeep import AGGREGATE, AggregateUpkeep
+from salesmart import SalesData
+from salesmart.plans.aggregate_upkeep import AGGREGATE, pinned_lookups
 from salesmart.session import STATE_ON_DISK, settings
 from salesmart.sources.extracts import arriving_files
 from salesmart.sources.specs import ORDERS
-from salesmart.storage.folders import Folder
+from salesmart.storage.catalog import Schema
+from salesmart.storage.keyed import Batch, KeyedTable
 from salesmart.storage.scratch import shared_folder
-from salesmart.storage.table_group import TableGroup
 from salesmart.streaming import corrections, orders, products
-from salesmart.streaming.job import catch_up
 from tests.files import land, order_file
 from tests.rows import at, awkward_tables, table
 from tests.support import Stopped, assert_same_rows, bag, by_key, sql_result
@@ -28,7 +28,7 @@ from tests.support import Stopped, assert_same_rows, bag, by_key, sql_result
 @pytest.fixture
 def stop_at_commit(monkeypatch):
     """Runs a stream that dies right before or right after committing its next batch."""
-    commit = TableGroup.commit
+    commit = Batch.publish
 
     def run(writer, after: bool) -> None:
         def commit_and_stop(*arguments, **options):
@@ -37,18 +37,18 @@ def stop_at_commit(monkeypatch):
             raise Stopped
 
         with monkeypatch.context() as patched:
-            patched.setattr(TableGroup, "commit", commit_and_stop)
+            patched.setattr(Batch, "publish", commit_and_stop)
             with pytest.raises(StreamingQueryException, match="Stopped"):
-                catch_up(writer)
+                writer.catch_up()
 
     return run
 
 
 @pytest.fixture
-def deliver(spark, tmp_path, stop_at_commit):
-    """Feeds ``job(*streams, folder)`` three deliveries per stream, stopping it in the first two."""
+def deliver(spark, tables, tmp_path, stop_at_commit):
+    """Feeds ``job(*streams, target)`` its deliveries one by one, stopping it in the first two."""
 
-    def run(job, *feeds: list[pa.Table]) -> TableGroup:
+    def run(job, *feeds: list[pa.Table]) -> Schema:
         inboxes = [tmp_path / f"inbox{number}" for number in range(len(feeds))]
         for step, delivery in zip(count(), zip(*feeds)):
             for inbox, rows in zip(inboxes, delivery):
@@ -58,11 +58,12 @@ def deliver(spark, tmp_path, stop_at_commit):
                 spark.readStream.schema(spark.read.parquet(inbox).schema).parquet(inbox)
                 for inbox in map(str, inboxes)
             ]
-            writer = job(*streams, str(tmp_path / "out"))
+            writer = job(*streams, tables)
             if step < 2:
                 stop_at_commit(writer, after=step == 0)
-        catch_up(writer)
-        return TableGroup(spark, str(tmp_path / "out"))
+            else:
+                writer.catch_up()
+        return tables
 
     return run
 
@@ -74,18 +75,18 @@ def by_arrival(name: str) -> list[pa.Table]:
     return [rows[start:end] for start, end in pairwise(borders)]
 
 
-def assert_holds(tables: TableGroup, name: str, folder: str, query: str) -> None:
-    stored = tables.read(name).drop("rejected_timestamp")
+def assert_holds(tables: Schema, kept: KeyedTable, folder: str, query: str) -> None:
+    stored = tables.read(kept.name).drop("rejected_timestamp")
     assert_same_rows(stored.toArrow(), sql_result(folder, query))
 
 
-def test_lines_are_withdrawn_when_their_row_id_recurs(spark, deliver, awkward_dir):
+def test_lines_are_withdrawn_when_their_row_id_recurs(spark, tables, deliver, awkward_dir):
     data = SalesData.in_folder(spark, awkward_dir)
-    job = partial(orders.split_by_quality, upkeep=AggregateUpkeep(data.customers, data.products))
-    scratch = Folder(spark, shared_folder(spark))
-    before = scratch.count("*")
-    tables = deliver(job, by_arrival("orders_raw"))
-    assert scratch.count("*") == before
+    lookups = pinned_lookups(tables, data.customers, data.products)
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
+    deliver(partial(orders.split_by_quality, lookups=lookups), by_arrival("orders_raw"))
+    assert set(scratch.iterdir()) == before
     assert_holds(tables, orders.CLEAN, awkward_dir, "SELECT * FROM orders_clean")
     assert_holds(tables, orders.QUARANTINE, awkward_dir, "SELECT * FROM rejected_lines")
     assert_holds(tables, AGGREGATE, awkward_dir, "SELECT * FROM profit_aggregate")
@@ -98,7 +99,7 @@ def test_the_product_lookup_counts_distinct_values_across_batches(deliver, awkwa
 
 def test_the_latest_correction_wins_in_whatever_batch_it_came(deliver, awkward_dir):
     tables = deliver(corrections.keep_latest_corrections, by_arrival("order_corrections"))
-    latest = tables.read(corrections.LATEST)
+    latest = tables.read(corrections.LATEST.name)
     deciding = """
         SELECT row_id, correction_count, correction_id, if(is_cancelled, NULL, profit) AS profit
         FROM deciding_corrections
@@ -109,10 +110,13 @@ def test_the_latest_correction_wins_in_whatever_batch_it_came(deliver, awkward_d
     assert_holds(tables, corrections.REJECTED, awkward_dir, invalid)
 
 
-def test_a_row_behind_the_watermark_does_not_vanish_silently(deliver):
-    days = [[{"correction_id": day, "ingested_at": at(day)}] for day in (50, 51, 1)]
-    with pytest.raises(CheckFailed, match="left out: 1"):
-        deliver(corrections.keep_latest_corrections, [table("order_corrections", d) for d in days])
+def test_a_correction_counts_once_however_late_it_or_its_copy_comes(deliver):
+    def feed(*days: int) -> pa.Table:
+        return table("order_corrections", [{"correction_id": n, "ingested_at": at(n)} for n in days])
+
+    tables = deliver(corrections.keep_latest_corrections, [feed(50), feed(51), feed(40), feed(52, 40)])
+    latest = tables.read(corrections.LATEST.name)
+    assert bag(latest, "correction_count", "correction_id") == {(4, 52): 1}
 
 
 def test_only_exact_copies_with_a_row_id_are_redeliveries(deliver):
@@ -125,7 +129,7 @@ def test_only_exact_copies_with_a_row_id_are_redeliveries(deliver):
         loaded(900, {}, {"order_id": "wb-7"}, {"row_id": 2}, {"row_id": 3}),
     ]
     tables = deliver(orders.drop_redeliveries, [table("orders_raw", rows) for rows in deliveries])
-    first = tables.read(orders.DELIVERIES).selectExpr(
+    first = tables.read(orders.DELIVERIES.name).selectExpr(
         "row_id", "order_id", "datediff(ingested_at, '2024-01-01')"
     )
     assert bag(first) == {
@@ -138,21 +142,21 @@ def test_only_exact_copies_with_a_row_id_are_redeliveries(deliver):
     }
 
 
-def test_every_line_counts_in_seven_windows(deliver):
+def test_every_line_counts_in_seven_windows(spark, deliver):
     deliveries = [
         [{"ingested_at": at(0)}, {"ingested_at": at(0.5)}],
         [{"ingested_at": at(0.9), "quantity": None}],
         [{"ingested_at": at(6), "price": "-1"}],
     ]
-    tables = deliver(orders.watch_reject_rate, [table("orders_raw", rows) for rows in deliveries])
-    windows = tables.read(orders.REJECT_RATES).toArrow().sort_by("window_start").to_pydict()
+    with settings(spark, STATE_ON_DISK):
+        tables = deliver(orders.watch_reject_rate, [table("orders_raw", d) for d in deliveries])
+    windows = tables.read(orders.REJECT_RATES.name).toArrow().sort_by("window_start").to_pydict()
     assert windows["window_start"] == [at(day) for day in range(-6, 7)]
     assert windows["row_count"] == [3] * 6 + [4] + [1] * 6
     assert windows["reject_rate"] == [1 / 3] * 6 + [0.5] + [1.0] * 6
 
 
-@pytest.mark.parametrize("hot_row_ids", [(), (1,)], ids=["plain", "salted_and_on_disk"])
-def test_matches_do_not_depend_on_which_stream_is_ahead(spark, deliver, hot_row_ids):
+def test_matches_depend_neither_on_which_stream_is_ahead_nor_on_how_late_a_row_is(deliver):
     def lines(*days: float) -> pa.Table:
         rows = [{"row_id": n, "ingested_at": at(day)} for day in days for n in (1, 1, 2, None)]
         return table("orders_raw", rows)
@@ -161,33 +165,31 @@ def test_matches_do_not_depend_on_which_stream_is_ahead(spark, deliver, hot_row_
         rows = [{"correction_id": round(day * 100), "ingested_at": at(day)} for day in days]
         return table("order_corrections", rows * 2)
 
-    named_at_starts = iter([hot_row_ids, (2,), ()])
-
-    def job(*arguments):
-        return corrections.match_corrections_to_lines(*arguments, hot_row_ids=next(named_at_starts))
-
-    with settings(spark, STATE_ON_DISK if hot_row_ids else {}):
-        tables = deliver(
-            job,
-            [lines(10, 12, 100), lines(100), lines(300)],
-            [feed(8.99, 9), feed(9, 24, 26.01, 301, 500), feed()],
-        )
-    matches = tables.read(corrections.MATCHES).selectExpr(
+    tables = deliver(
+        corrections.match_corrections_to_lines,
+        [lines(10, 12, 100), lines(100), lines(300, -5.005)],
+        [feed(8.99, 9), feed(9, 24, 26.01, 301, 500), feed(9.5)],
+    )
+    matches = tables.read(corrections.MATCHES.name).selectExpr(
         "correction_id", "datediff(line_ingested_at, '2024-01-01')"
     )
-    assert bag(matches) == {(900, 10): 1, (2400, 10): 1, (2400, 12): 1, (30100, 300): 1}
+    on_time, late = [(900, 10), (2400, 10), (2400, 12), (30100, 300)], [(950, 10), (899, -6)]
+    assert bag(matches) == dict.fromkeys(on_time + late, 1)
 
 
-def test_each_file_is_taken_once(spark, tmp_path, stop_at_commit):
-    def writer(files: dict[str, bytes]):
-        folder = land(tmp_path / "inbox", ORDERS, files)
-        return orders.ingest_files(arriving_files(spark, folder, ORDERS), str(tmp_path / "out"))
+def test_each_file_is_taken_once(spark, tmp_path, tables):
+    def catch_up(files: dict[str, bytes], poisoned: str = "") -> None:
+        arriving = arriving_files(spark, land(tmp_path / "inbox", ORDERS, files), ORDERS)
+        sound = f"IF(source_file = '{poisoned}', raise_error('disk full'), content) AS content"
+        orders.ingest_files(arriving.selectExpr("source_file", sound), tables).catch_up()
 
     # The cut-off file is made up for the test.
-    stop_at_commit(writer({"a": order_file({}, {}), "cut": b"[{"}), after=True)
-    stop_at_commit(writer({"a again": order_file({}, {})}), after=False)
-    catch_up(writer({"b": order_file({})}))
-    tables = TableGroup(spark, str(tmp_path / "out"))
+    catch_up({"a": order_file({}, {}), "cut": b"[{"})
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        catch_up({"a again": order_file({}, {}), "b": order_file({})}, poisoned="b")
+    assert tables.read("orders_raw").count() == 2
+    for _ in range(2):
+        catch_up({})
     assert bag(tables.read("orders_raw"), "source_file") == {("a",): 2, ("a again",): 2, ("b",): 1}
     receipts = tables.read("orders_receipts").selectExpr("source_file", "refusal IS NULL AS taken")
     taken = by_key(receipts, "source_file", "taken")

@@ -26,18 +26,17 @@ _FILLINGS = {"inserted": [""], "for_space": [" "], "for_letter": list(ascii_lowe
 _UNSEEN = 0.5
 # How much less likely a reading is if its capitals stand in the wrong places.
 _ODD_CASE_WEIGHT = 0.01
-# A mailbox often ends in a tag that runs into the surname; up to this many letters may be one.
-_MAX_TAG_LETTERS = 4
 # From the weakest evidence to the strongest. A name is as sure as its least sure word.
 _EVIDENCE = ("GUESS", "VOCABULARY", "OWN_EMAIL", "SPELLING")
 
 
-def repair_names(customers: DataFrame, records: DataFrame) -> DataFrame:
+def repair_names(customers: DataFrame, records: DataFrame, max_tag_letters: int = 4) -> DataFrame:
     """Each customer with a ``repaired_name`` and the ``evidence`` for it.
 
     The evidence is INTACT (nothing to repair), SPELLING (only accents restored or signs dropped
     between words), OWN_EMAIL, VOCABULARY or GUESS (what settled a damaged word), OTHER_RECORD or
-    MAILBOX (where a wholly lost name came from), or NONE.
+    MAILBOX (where a wholly lost name came from), or NONE. A mailbox often ends in a tag that runs
+    into the surname; up to ``max_tag_letters`` are tried as one.
     """
     vocabulary = materialize(_vocabulary(records), "vocabulary")
     customers = customers.select("customer_id", "customer_name_raw", "customer_name", "email")
@@ -45,7 +44,7 @@ def repair_names(customers: DataFrame, records: DataFrame) -> DataFrame:
     intact = F.col("customer_name").eqNullSafe(F.col("customer_name_raw"))
     has_letters = F.col("customer_name_raw").rlike(r"\p{L}").eqNullSafe(True)
     repairs = _mend(customers.where(~intact & has_letters), vocabulary).unionByName(
-        _recover(customers.where(~has_letters), records, vocabulary)
+        _recover(customers.where(~has_letters), records, vocabulary, max_tag_letters)
     )
     return customers.join(repairs, "customer_id", "left").select(
         "customer_id",
@@ -135,7 +134,9 @@ def _best_readings(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _recover(nameless: DataFrame, records: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def _recover(
+    nameless: DataFrame, records: DataFrame, vocabulary: DataFrame, max_tag_letters: int
+) -> DataFrame:
     """A lost name from another record of the customer, or else from a mailbox of their own."""
     recorded = (
         records.where(_is_intact())
@@ -153,7 +154,7 @@ def _recover(nameless: DataFrame, records: DataFrame, vocabulary: DataFrame) ->
         nameless.join(sole_users, ["email", "customer_id"], "left_semi")
         .select("customer_id", _mailbox_words().alias("words"))
         .where("array_size(words) > 1")
-        .withColumn("tag", F.explode(F.sequence(F.lit(0), F.lit(_MAX_TAG_LETTERS))))
+        .withColumn("tag", F.explode(F.sequence(F.lit(0), F.lit(max_tag_letters))))
         .withColumn("last_word", F.element_at("words", -1))
         .withColumn("word", F.expr("left(last_word, length(last_word) - tag)"))
     )

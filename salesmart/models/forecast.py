@@ -15,13 +15,14 @@ from salesmart.storage.scratch import materialize
 
 # Each year further back counts this much less.
 _DECAY = 0.5
-# Yearly growth outside this range is taken for a gap in the data rather than for a trend.
-_GROWTH_RANGE = (0.5, 1.5)
 
 
-def forecast_profit(categorised: DataFrame, year: int) -> Scored:
+def forecast_profit(
+    categorised: DataFrame, year: int, growth_range: tuple[float, float] = (0.5, 1.5)
+) -> Scored:
     """Twelve forecasts per category, from earlier years only, beside what happened.
 
+    Yearly growth is held within ``growth_range``: beyond, it is taken for a gap in the data.
     The baseline spreads the category's profit of the year before evenly over the months.
     """
     months = categorised.groupBy(
@@ -34,7 +35,7 @@ def forecast_profit(categorised: DataFrame, year: int) -> Scored:
     weight = F.greatest(F.pow(F.lit(_DECAY), "age"), F.lit(1e-30))
     past = months.where("age > 0").withColumn("weight", weight)
 
-    volumes = _monthly_volumes(past)
+    volumes = _monthly_volumes(past, growth_range)
     weighted_lines = past.agg(F.sum(F.expr("weight * lines"))).first()[0]
     categories = past.groupBy("product_category").agg(
         ratio(F.sum(F.expr("weight * profit")), F.lit(weighted_lines)).alias("per_line"),
@@ -60,7 +61,7 @@ def forecast_profit(categorised: DataFrame, year: int) -> Scored:
     return Scored(compared.drop("baseline"), errors.first().asDict())
 
 
-def _monthly_volumes(past: DataFrame) -> list[float]:
+def _monthly_volumes(past: DataFrame, growth_range: tuple[float, float]) -> list[float]:
     """The lines to expect in each month: that month's earlier counts, grown to the coming year."""
     counts = past.groupBy("age", "month", "weight").agg(F.sum("lines").alias("lines"))
     year_before = counts.selectExpr("age - 1 AS age", "month", "lines AS earlier")
@@ -69,7 +70,7 @@ def _monthly_volumes(past: DataFrame) -> list[float]:
         .agg(ratio(F.sum(F.expr("weight * lines")), F.sum(F.expr("weight * earlier"))))
         .first()[0]
     )
-    growth = min(max(growth or 1.0, _GROWTH_RANGE[0]), _GROWTH_RANGE[1])
+    growth = min(max(growth or 1.0, growth_range[0]), growth_range[1])
     grown = F.pow(F.lit(_DECAY * growth), "age") * F.col("lines")
     expected = dict(counts.groupBy("month").agg(F.sum(grown) / F.sum("weight")).collect())
     return [expected.get(month, 0.0) for month in range(1, 13)]

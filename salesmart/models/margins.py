@@ -27,12 +27,24 @@ from salesmart.storage.scratch import materialize
 FACTORS = ("product_sub_category", "ship_mode", "product_id")
 _INPUTS = ("row_id", "order_date", "price", "discount", "profit", *FACTORS)
 
-# Training margins are clipped to this range, so that a mistyped profit cannot carry a product.
-_MARGIN_RANGE = (-1.0, 1.0)
 # Every level of a factor starts with this many lines that have no effect.
 _PRIOR_LINES = 3.0
 
 
+@dataclass(frozen=True)
+class MarginLimits:
+    """What keeps odd lines from carrying the fit. Every line gets a prediction regardless.
+
+    Training margins are clipped to lie from ``lowest`` to ``highest``, since a mistyped profit would
+    otherwise decide its product's margin; infinite limits turn that off. Only lines priced above
+    ``price_above`` are learnt from. A free line has no margin, so it should not be negative.
+    """
+
+    lowest: float = -1.0
+    highest: float = 1.0
+    price_above: float = 0.0
+
+
 @dataclass(frozen=True)
 class MarginModel:
     intercept: float
@@ -40,14 +52,15 @@ class MarginModel:
     effects: dict[str, DataFrame]
 
     @classmethod
-    def fit(cls, lines: DataFrame) -> MarginModel:
+    def fit(cls, lines: DataFrame, limits: MarginLimits = MarginLimits()) -> MarginModel:
         """Learn from categorised lines, read once and summed per product and ship mode."""
-        low, high = map(F.lit, _MARGIN_RANGE)
+        low, high = F.lit(limits.lowest), F.lit(limits.highest)
         x = F.col("discount").cast("double")
         y = F.least(F.greatest(ratio("profit", "price"), low), high)
         terms = {"n": F.lit(1.0), "x": x, "y": y, "xx": x * x, "xy": x * y}
         sums = [F.sum(term).alias(name) for name, term in terms.items()]
-        cells = materialize(lines.where("price > 0").groupBy(*FACTORS).agg(*sums), "margin_cells")
+        priced = lines.where(F.col("price") > limits.price_above)
+        cells = materialize(priced.groupBy(*FACTORS).agg(*sums), "margin_cells")
 
         mean = cells.agg(*[ratio(F.sum(name), F.sum("n")).alias(name) for name in terms]).first()
         if mean.n is None:
@@ -76,7 +89,9 @@ class MarginModel:
         return joined.select(*lines.columns, margin.alias("expected_margin"))
 
 
-def estimate_profit(categorised: DataFrame, cutoff: date) -> Scored:
+def estimate_profit(
+    categorised: DataFrame, cutoff: date, limits: MarginLimits = MarginLimits()
+) -> Scored:
     """Estimate the profit of lines that lack it and, as a test, of known lines from ``cutoff`` on.
 
     The baseline prices every line at the overall margin of the training lines.
@@ -87,7 +102,7 @@ def estimate_profit(categorised: DataFrame, cutoff: date) -> Scored:
     overall_margin = training.agg(ratio(F.sum("profit"), F.sum("price"))).first()[0] or 0.0
     price = F.col("price").cast("double")
     estimates = (
-        MarginModel.fit(training)
+        MarginModel.fit(training, limits)
         .predict(lines.where(~learnable))
         .withColumn("estimated_profit", price * F.col("expected_margin"))
     )
@@ -104,11 +119,13 @@ def estimate_profit(categorised: DataFrame, cutoff: date) -> Scored:
     return Scored(rows, errors.first().asDict())
 
 
-def score_loss_risk(categorised: DataFrame, cutoff: date) -> Scored:
+def score_loss_risk(
+    categorised: DataFrame, cutoff: date, limits: MarginLimits = MarginLimits()
+) -> Scored:
     """The probability of a loss for each line from ``cutoff`` on, learned from the earlier ones."""
     lines = materialize(categorised.select(*_INPUTS, F.expr("profit < 0 AS is_loss")), "lines")
     training = lines.where(F.col("order_date") < cutoff)
-    model = MarginModel.fit(training)
+    model = MarginModel.fit(training, limits)
     probability = _loss_curve(model.predict(training)).alias("loss_probability")
     later = model.predict(lines.where(F.col("order_date") >= cutoff))
     rows = materialize(later.select("row_id", "is_loss", probability), "loss_risk")

@@ -1,4 +1,7 @@
-"""The models, each trained and scored on a folder of raw Parquet tables."""
+"""The models, each trained and scored on a folder of raw Parquet tables.
+
+Those that predict write their held-out quality to a small table in the ``target`` schema.
+"""
 
 from __future__ import annotations
 
@@ -14,29 +17,37 @@ from salesmart.models.segments import segment_customers
 from salesmart.operators.rules import REASON
 from salesmart.sales.data import SalesData
 from salesmart.sales.enrichment import with_product
+from salesmart.storage.catalog import Schema
 
 # Models learn from the lines ordered before this day and are judged on the rest.
 CUTOFF = date(2024, 1, 1)
 
 
-def loss_risk_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def loss_risk_model(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, target: Schema | None = None
+) -> DataFrame:
     """The probability that each later line makes a loss, learned from earlier lines."""
     lines = SalesData.in_folder(spark, data_dir).categorised_lines()
-    return score_loss_risk(lines, cutoff).reported("Loss risk")
+    return score_loss_risk(lines, cutoff).reported("loss_risk", target)
 
 
-def missing_profit_estimate(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def missing_profit_estimate(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, target: Schema | None = None
+) -> DataFrame:
     """The likely profit of lines quarantined only for lacking it, and of later lines as a test."""
     data = SalesData.in_folder(spark, data_dir)
     lines = data.checked_lines().where(F.col(REASON).isin("", "MISSING_PROFIT"))
-    return estimate_profit(with_product(lines, data.products), cutoff).reported("Profit estimate")
+    scored = estimate_profit(with_product(lines, data.products), cutoff)
+    return scored.reported("profit_estimate", target)
 
 
-def product_category_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_category_inference(
+    spark: SparkSession, data_dir: str, target: Schema | None = None
+) -> DataFrame:
     """Suggested categories for unlabelled products, tested on the ids that end in 0 or 5."""
     products = SalesData.in_folder(spark, data_dir).products
     held_out = F.right("product_id", F.lit(1)).isin("0", "5")
-    return suggest_categories(products, held_out).reported("Category suggestions")
+    return suggest_categories(products, held_out).reported("category_inference", target)
 
 
 def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +56,8 @@ def customer_value_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_profit_forecast(
-    spark: SparkSession, data_dir: str, year: int = CUTOFF.year
+    spark: SparkSession, data_dir: str, year: int = CUTOFF.year, target: Schema | None = None
 ) -> DataFrame:
     """A year's monthly profit per category, forecast from earlier years and as it turned out."""
     lines = SalesData.in_folder(spark, data_dir).categorised_lines()
-    return forecast_profit(lines, year).reported("Profit forecast")
+    return forecast_profit(lines, year).reported("profit_forecast", target)

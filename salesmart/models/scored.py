@@ -7,6 +7,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from salesmart.session import small_table
+from salesmart.storage.catalog import Schema
+from salesmart.storage.release import overwrite
+
 log = logging.getLogger(__name__)
 
 
@@ -16,7 +20,10 @@ class Scored(NamedTuple):
     rows: DataFrame
     metrics: dict[str, float | None]
 
-    def reported(self, model: str) -> DataFrame:
-        """Log the metrics and return the rows."""
-        log.info("%s: %s", model, ", ".join(f"{k} = {v}" for k, v in self.metrics.items()))
+    def reported(self, model: str, target: Schema | None = None) -> DataFrame:
+        """Write the metrics to ``<model>_metrics``, by default in scratch space; return the rows."""
+        spark, table = self.rows.sparkSession, f"{model}_metrics"
+        target = target or Schema.scratch(spark, "models")
+        overwrite(target, table, small_table(spark, self.metrics.items(), "metric string, value double"))
+        log.info("%s.%s: %s", target.name, table, self.metrics)
         return self.rows

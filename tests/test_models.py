@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesmart import SalesData
 from salesmart.models.categories import suggest_categories
 from salesmart.models.forecast import forecast_profit
-from salesmart.models.margins import estimate_profit, score_loss_risk
+from salesmart.models.margins import MarginLimits, MarginModel, estimate_profit, score_loss_risk
 from salesmart.models.queries import CUTOFF
 from salesmart.models.segments import MEASURES, segment_customers
 from salesmart.queries import QUERIES
@@ -62,6 +62,11 @@ def predictions(scored, column: str) -> np.ndarray:
     return rows.sort_by([(name, "ascending") for name in rows.column_names[:2]])[column].to_numpy()
 
 
+def amounts(lines) -> pd.DataFrame:
+    money = [f"double({name}) AS {name}" for name in ("price", "profit")]
+    return lines.selectExpr("order_year", "product_category", *money).toArrow().to_pandas()
+
+
 def area_under_roc(scores: pd.Series, truth: pd.Series) -> float:
     positives = truth.sum()
     return (scores.rank()[truth].mean() - (positives + 1) / 2) / (len(truth) - positives)
@@ -83,23 +88,44 @@ def test_estimated_profit_errs_a_quarter_less_than_the_overall_margin(lines):
     scored, falsified = fit_twice(partial(estimate_profit, cutoff=CUTOFF), lines)
     error = scored.rows.selectExpr("avg(abs(estimated_profit - actual_profit))").first()[0]
     assert scored.metrics["model_error"] == pytest.approx(error)
-    assert error <= 0.75 * scored.metrics["baseline_error"]
+    known = amounts(lines)
+    past, later = known[known.order_year < CUTOFF.year], known[known.order_year >= CUTOFF.year]
+    baseline = (later.price * past.profit.sum() / past.price.sum() - later.profit).abs().mean()
+    assert scored.metrics["baseline_error"] == pytest.approx(baseline)
+    assert error <= 0.75 * baseline
     assert np.allclose(*[predictions(each, "estimated_profit") for each in (scored, falsified)])
 
 
 def test_the_forecast_beats_last_year_spread_evenly(lines):
     scored, falsified = fit_twice(partial(forecast_profit, year=CUTOFF.year), lines)
-    assert scored.metrics["model_error"] < scored.metrics["baseline_error"]
+    known, rows = amounts(lines), scored.rows.toArrow().to_pandas()
+    last_year = known[known.order_year == CUTOFF.year - 1].groupby("product_category").profit.sum()
+    actual = rows.actual_profit.astype(float)
+    error = (rows.forecast_profit - actual).abs().sum()
+    baseline = (rows.product_category.map(last_year).fillna(0) / 12 - actual).abs().sum()
+    assert scored.metrics == pytest.approx({"model_error": error, "baseline_error": baseline})
+    assert error < baseline
     assert np.allclose(*[predictions(each, "forecast_profit") for each in (scored, falsified)])
 
 
-def test_suggested_categories_beat_the_commonest_one(spark, sample_dir):
+def test_suggested_categories_beat_the_commonest_one(spark, sample_dir, new_schema):
     products = SalesData.in_folder(spark, sample_dir).products
     scored = suggest_categories(products, held_out=F.col("product_id").endswith("3"))
     tested = scored.rows.where("product_role = 'TEST'").collect()
     accuracy = np.mean([row.suggested_category == row.known_category for row in tested])
     assert scored.metrics["accuracy"] == pytest.approx(accuracy)
-    assert accuracy >= scored.metrics["baseline_accuracy"] + 0.2
+    training = products.where("category <> '' AND NOT category_conflict_flag")
+    [((commonest,), _)] = bag(training.where("product_id NOT LIKE '%3'"), "category").most_common(1)
+    assert accuracy >= np.mean([row.known_category == commonest for row in tested]) + 0.2
+    target = new_schema()
+    scored.reported("categories", target)
+    assert dict(target.read("categories_metrics").collect()) == scored.metrics
+
+
+def test_margins_are_clipped_only_as_far_as_asked(make):
+    lines = type_lines(make.orders({"profit": "400"})).withColumn("product_sub_category", F.lit("a"))
+    assert MarginModel.fit(lines).intercept == 1
+    assert MarginModel.fit(lines, MarginLimits(highest=math.inf)).intercept == 5
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])

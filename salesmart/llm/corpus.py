@@ -140,9 +140,8 @@ def map_rows(
     arrow_type = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tuples = (
-            tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns)
-        )
+        cells = (row for batch in batches for row in zip(*batch.columns))
+        tuples = (tuple(cell.as_py() for cell in row) for row in cells)
         for part in in_slices(transform(tuples), _row_bytes):
             yield pa.RecordBatch.from_struct_array(pa.array(part, arrow_type))
 
@@ -152,7 +151,7 @@ def map_rows(
 def map_groups(
     rows: DataFrame, key: str, transform: Callable[[Any, list[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """Give ``transform`` each value of ``key`` with its rows. The caller keeps the groups bounded."""
+    """Give ``transform`` each value of ``key`` with its rows, which the caller keeps bounded."""
     others = [name for name in rows.columns if name != key]
 
     def each_group(tuples: Iterator[tuple]) -> Iterator[tuple]:

@@ -37,7 +37,7 @@ def find_contamination(
     ``item_ids`` concerned as sorted strings, and ``clean_text``, the text without those spans.
 
     The benchmark is measured first. Beyond ``broadcast_bytes`` of text it is dealt into parts of
-    about that size, which are broadcast and scanned for one after the other. The result is the same.
+    about that size, which are broadcast and scanned for in turn. The result is the same.
     """
     items = benchmark.select(F.col("item_id").cast("string"), corpus.text_bytes().alias("text"))
     items = items.distinct()

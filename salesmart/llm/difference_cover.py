@@ -56,8 +56,8 @@ def suffix_ranks(
     if depth <= _BASE_DEPTH:
         return _sample_sort(shards, partial(_prefixes, depth), _tuple_order, symbols, range_records)
     ranked = corpus.stored_result(spark, sample_ranks, "ranks").toDF("shard", "sample_ranks")
-    records = partial(_suffix_records, depth)
-    return _sample_sort(shards.join(ranked, "shard"), records, _merged_order, symbols, range_records)
+    both, records = shards.join(ranked, "shard"), partial(_suffix_records, depth)
+    return _sample_sort(both, records, _merged_order, symbols, range_records)
 
 
 def _sample_depth(depth: int) -> int:
@@ -166,7 +166,7 @@ def _dense(values: np.ndarray) -> np.ndarray:
 def _sample_sort(
     shards: DataFrame, records_of: _Records, order_of: _Order, count: int, range_records: int
 ) -> DataFrame:
-    """Rank the records of all shards together, and return the ranks to the positions they came from.
+    """Rank the records of all shards together, and send each rank back to its position.
 
     Splitters from a bounded sample cut the order into ranges. A shard sends each distinct record
     once, to its range, so a string that fills a third of the text does not swamp one task.

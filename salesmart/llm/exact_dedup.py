@@ -128,10 +128,9 @@ class ExactDeduplicator:
             updates = materialize(updates, "state_updates")
             entries = updates.where("digest IS NOT NULL")
             documents = self._read_files(updates.where("file IS NOT NULL").select("file"))
-            arrivals = lookup_join(
-                documents.select("digest", "holder"), entries.select("digest", "witness"), "digest"
-            )
-            arrivals = materialize(arrivals.withColumn("locator", F.col("holder.locator")), "arrivals")
+            located = documents.select("digest", "holder", "holder.locator")
+            arrivals = lookup_join(located, entries.select("digest", "witness"), "digest")
+            arrivals = materialize(arrivals, "arrivals")
             checked = arrivals.join(self._mismatches(arrivals, documents), "locator", "left")
             for name, rows in (("entries", entries), ("arrivals", checked)):
                 logged = rows.select(self._log(name).columns)
@@ -143,7 +142,7 @@ class ExactDeduplicator:
         witnesses = self._read_files(hits.select("witness.file").distinct()).selectExpr(
             "holder.locator AS witness", "text AS witness_text"
         )
-        text, witness_text = (corpus.single_spaced(F.col(name)) for name in ("text", "witness_text"))
+        text, witness_text = map(corpus.single_spaced, (F.col("text"), F.col("witness_text")))
         with_witness = corpus.stored(lookup_join(hits, witnesses, "witness", "inner"), "hits")
         return (
             with_witness.join(documents.select("holder.locator", "text"), "locator")

@@ -48,7 +48,7 @@ class FactorizationMachine:
         freedom: np.ndarray,
         training: Training = Training(),
     ) -> FactorizationMachine:
-        """``freedom`` has a positive number per feature, which divides the penalty on its weight."""
+        """``freedom`` is a positive number per feature that divides the penalty on its weight."""
         random = np.random.default_rng(training.seed)
         prior = np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 0.9))
         factors = random.normal(0, 0.05, (training.factors, len(freedom)))
@@ -56,17 +56,18 @@ class FactorizationMachine:
         parts = model.bias, model.weights, model.factors
         rates = training.rate, training.rate * freedom, training.rate / 2
         squares = [np.full(part.shape, 1e-4) for part in parts]
+        weight_penalty = training.sparsity / freedom / max(len(labels), 1)
+        factor_penalty = training.factor_sparsity / max(len(labels), 1)
         for _ in range(training.steps if len(labels) else 0):
             chosen = random.choice(len(labels), min(training.batch, len(labels)), replace=False)
-            batch = _Batch(model, [examples[each] for each in chosen])
+            slopes = _Batch(model, [examples[each] for each in chosen]).slopes(labels[chosen])
             strides = []
-            for part, rate, square, slope in zip(parts, rates, squares, batch.slopes(labels[chosen])):
+            for part, rate, square, slope in zip(parts, rates, squares, slopes):
                 square += slope**2
                 strides.append(rate / np.sqrt(square))
                 part -= strides[-1] * slope
-            _shrink(model.weights, abs(model.weights), strides[1] * training.sparsity / freedom / len(labels))
-            lengths = np.linalg.norm(model.factors, axis=0)
-            _shrink(model.factors, lengths, strides[2] * training.factor_sparsity / len(labels))
+            _shrink(model.weights, abs(model.weights), strides[1] * weight_penalty)
+            _shrink(factors, np.linalg.norm(factors, axis=0), strides[2] * factor_penalty)
         return model
 
 

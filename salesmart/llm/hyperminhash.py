@@ -50,9 +50,9 @@ def band_width(similarity: float, miss_rate: float) -> int:
 def band_keys(sketches: np.ndarray, width: int) -> np.ndarray:
     """For sketches of non-empty sets, one per row, a 64-bit key for each band of registers.
 
-    An empty bucket borrows the register of the first filled one in its own order, so that small sets
-    also agree in a register as often as they are similar (Shrivastava, "Optimal Densification for
-    Fast and Accurate Minwise Hashing", 2017).
+    An empty bucket borrows the register of the first filled one in its own order, so that small
+    sets also agree in a register as often as they are similar (Shrivastava, "Optimal Densification
+    for Fast and Accurate Minwise Hashing", 2017).
     """
     turns = np.array([_TURNS[registers != 0].min(axis=0) for registers in sketches])
     dense = np.take_along_axis(sketches, _LENDERS[turns, np.arange(BUCKETS)], axis=1)
@@ -79,5 +79,5 @@ def estimate_jaccard(
 
 
 def least_estimate(similarity: float) -> float:
-    """Six standard errors below a similarity, which its estimate misses about once in 10^7 pairs."""
+    """More than six standard errors below a similarity, where its estimate hardly ever falls."""
     return similarity - 6 * math.sqrt(similarity * (1 - similarity) / BUCKETS) - 4 / BUCKETS

@@ -11,8 +11,8 @@ The groups are the connected components of the confirmed links. No list of pairs
    tiles of bounded size. So no candidate link that could change a group is lost.
 
 Words are separated by ASCII white space, with A-Z lower-cased. A text shorter than a shingle is one
-shingle. A text without words is linked with nothing, and so is a row with a null id. Rows that share
-an id are one node: the links of each count for all.
+shingle. A text without words is linked with nothing, and so is a row with a null id. Rows that
+share an id are one node: the links of each count for all.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ class Similarity:
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Add ``n_shingles``, ``component_id`` (the group's smallest id) and ``kept`` (it has that id)."""
+    """Add ``n_shingles``, ``component_id`` (the group's least id) and ``kept`` (it is that one)."""
     find = partial(_components, docs, similarity)
     grouped = corpus.attach(docs, corpus.stored_result(docs.sparkSession, find, "near_duplicates"))
     return grouped.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
@@ -99,7 +99,8 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     first = F.min(F.struct(*_KEY, "n_shingles", "weight", "registers")).alias("first")
     originals = linkable.groupBy("digest").agg(first).select("digest", "first.*")
     originals = corpus.stored(originals, "originals")
-    buckets = corpus.stored_result(spark, partial(_shared_buckets, originals, similarity), "buckets")
+    band = partial(_shared_buckets, originals, similarity)
+    buckets = corpus.stored_result(spark, band, "buckets")
     candidates = originals.join(buckets.select(_KEY).distinct(), _KEY, "left_semi")
     candidates = lookup_join(texts, candidates, _KEY, "inner").dropDuplicates(_KEY)
     candidates = corpus.stored(candidates, "candidates")
@@ -149,7 +150,7 @@ def _shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _around_pivots(buckets: DataFrame) -> DataFrame:
-    """Meetings of one pivot, the first member of some buckets, with those who most often follow it."""
+    """Meetings of a pivot, the first member of some buckets, with those who follow it most."""
     pivots = buckets.groupBy("bucket").agg(F.min(F.struct(*_KEY, "weight")).alias("pivot"))
     closest_first = Window.partitionBy(*_KEY).orderBy(F.desc("count"), "pivot")
     followers = (
@@ -190,7 +191,9 @@ def _open_buckets(buckets: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
-def _confirmed_links(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirmed_links(
+    members: DataFrame, candidates: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Links between components. In a meeting, each member that ``probes`` meets all the others.
 
     A large meeting is dealt into sides, those of the probing members first. A tile is a pair of
@@ -202,7 +205,8 @@ def _confirmed_links(members: DataFrame, candidates: DataFrame, similarity: Simi
         return F.ceil(F.sum(F.when(of, F.col("weight")).otherwise(0)) / _SIDE_BYTES)
 
     probes, probing, passive = F.col("probes"), F.col("probing"), F.col("passive")
-    sizes = members.groupBy("meeting").agg(sides(probes).alias("probing"), sides(~probes).alias("passive"))
+    counts = sides(probes).alias("probing"), sides(~probes).alias("passive")
+    sizes = members.groupBy("meeting").agg(*counts)
     lot = F.xxhash64(*_KEY)
     side = F.when(probes, F.pmod(lot, probing)).otherwise(probing + F.pmod(lot, passive))
     opposite = F.sequence(F.lit(0), F.when(probes, probing + passive).otherwise(probing) - 1)
@@ -212,11 +216,13 @@ def _confirmed_links(members: DataFrame, candidates: DataFrame, similarity: Simi
         .withColumn("side", side)
         .withColumn("opposite", F.explode(opposite))
     )
-    seated = lookup_join(seats, candidates.drop("weight"), _KEY, "inner").select(
-        tile.alias("tile"), "side", "component", "n_shingles", "registers", corpus.text_bytes().alias("text")
-    )
+    seated = lookup_join(seats, candidates.drop("weight"), _KEY, "inner")
+    seated = seated.withColumns({"tile": tile, "text": corpus.text_bytes()})
     return corpus.map_groups(
-        seated, "tile", lambda tile, rows: _Tile(similarity, rows).links(*tile[1:]), "a long, b long"
+        seated.select("tile", "side", "component", "n_shingles", "registers", "text"),
+        "tile",
+        lambda tile, rows: _Tile(similarity, rows).links(*tile[1:]),
+        "node long, root long",
     )
 
 
@@ -235,7 +241,8 @@ class _Tile:
         components, waiting = self._components, self._sides == opposite
         for probe in np.flatnonzero(self._sides == side):
             waiting[probe] = False
-            for other in self._likely(probe, np.flatnonzero(waiting & (components != components[probe]))):
+            strangers = np.flatnonzero(waiting & (components != components[probe]))
+            for other in self._likely(probe, strangers):
                 low, high = sorted((components[probe], components[other]))
                 if low != high and self._similarity.links(self._texts[probe], self._texts[other]):
                     components[components == high] = low

@@ -33,9 +33,9 @@ def cut_into_pieces(
 ) -> DataFrame:
     """Each document's tokens and ``end_id``, in pieces of ``capacity``; the first may be shorter.
 
-    A piece has its ``doc_id``, its number ``piece``, its ``start`` and ``length`` in tokens, and its
-    ``ids`` as little-endian unsigned 32-bit numbers. With ``specials_as_text``, the spelling of a
-    special token in a text is encoded like any other characters.
+    A piece has its ``doc_id``, its number ``piece``, its ``start`` and ``length`` in tokens, and
+    its ``ids`` as little-endian unsigned 32-bit numbers. With ``specials_as_text``, the spelling of
+    a special token in a text is encoded like any other characters.
     """
     encoder = Encoder(Path(tokenizer_file).read_text("utf-8"), specials_as_text)
     return corpus.map_rows(
@@ -45,7 +45,9 @@ def cut_into_pieces(
     )
 
 
-def _pieces(encoder: Broadcast, end_id: int, capacity: int, docs: Iterator[tuple]) -> Iterator[tuple]:
+def _pieces(
+    encoder: Broadcast, end_id: int, capacity: int, docs: Iterator[tuple]
+) -> Iterator[tuple]:
     for doc_id, text in docs:
         ids = np.append(encoder.value.encode(text.decode(errors="replace")), end_id).astype(ID_TYPE)
         borders = [0, *reversed(range(len(ids), 0, -capacity))]
@@ -58,8 +60,8 @@ def place_pieces(
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there; offsets run from 0 without gaps.
 
-    ``groups`` and ``small_share`` are those of ``plan_packing``. All columns are stored and shuffled
-    once, so drop ``ids`` first if only the layout is wanted.
+    ``groups`` and ``small_share`` are those of ``plan_packing``. All columns are stored and
+    shuffled once, so drop ``ids`` first if only the layout is wanted.
     """
     lane, rank, plan = (corpus.unused_name() for _ in range(3))
     pieces = corpus.stored(pieces.withColumn(lane, F.spark_partition_id()), "pieces")
@@ -97,7 +99,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda ids, new: F.concat(ids, new)).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -50,7 +50,7 @@ def plan_packing(
     small ones, and any that rounding left over or that are too long for a large neighbour.
     """
     packer, limit = _Packer(histogram, capacity), capacity * small_share
-    large = {length: count for length, count in histogram.items() if limit < length < capacity - limit}
+    large = {length: histogram[length] for length in histogram if limit < length < capacity - limit}
     grid = min(capacity, _GRID)
     by_size: dict[int, deque[tuple[int, int]]] = defaultdict(deque)
     for longest, length, count in _linear_groups(large, groups):
@@ -64,7 +64,7 @@ def plan_packing(
 
 
 def _linear_groups(histogram: Mapping[int, int], groups: int) -> Iterator[tuple[int, int, int]]:
-    """The items by falling length, as (the longest length in their group, their own, their count)."""
+    """The items by falling length, as (their group's longest length, their own, their count)."""
     cardinality, vacant = -(-sum(histogram.values()) // groups), 0
     for length, count in sorted(histogram.items(), reverse=True):
         while count:
@@ -167,8 +167,8 @@ class _Packer:
 
     def _place(self, run: _Run, length: int, sequences: int, each: int) -> list[_Run]:
         """Add items to a run's first sequences. Gives those, and the rest of the run if any."""
-        offset, count = self._capacity - run.room, sequences * each
-        self.placements.append(Placement(length, self._placed[length], count, run.first, each, offset))
+        offset, count, rank = self._capacity - run.room, sequences * each, self._placed[length]
+        self.placements.append(Placement(length, rank, count, run.first, each, offset))
         self._placed[length] += count
         filled = _Run(run.room - each * length, run.first, sequences)
         rest = _Run(run.room, run.first + sequences, run.count - sequences)

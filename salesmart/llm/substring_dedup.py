@@ -57,13 +57,14 @@ def long_factors(docs: DataFrame, min_words: int = 50, block_windows: int = 256)
     """The factors of at least ``min_words`` words, which may overlap.
 
     Each has its document's key, its ``start`` and ``length``, and the ``source_id`` and
-    ``source_start`` that it copies. A block holds the windows that start at ``block_windows`` words.
+    ``source_start`` that it copies. A block holds ``block_windows`` consecutive windows.
     """
     spark, texts = docs.sparkSession, corpus.keyed(docs, corpus.text_bytes().alias("text"))
     cut = partial(_blocks, min_words, block_windows)
     pairs = corpus.stored_result(spark, partial(_block_pairs, texts, cut, min_words), "block_pairs")
 
-    blocks = corpus.map_rows(texts, cut, "doc_id long, tag long, variant long, at long, words binary")
+    schema = "doc_id long, tag long, variant long, at long, words binary"
+    blocks = corpus.map_rows(texts, cut, schema)
     paired = pairs.select(_BLOCK).union(pairs.select(_REFERENCE)).distinct()
     blocks = corpus.stored(lookup_join(blocks, paired, _BLOCK, "left_semi").distinct(), "blocks")
     references = blocks.drop("variant").toDF(*_REFERENCE, "source_at", "source_words")
@@ -85,7 +86,7 @@ def _blocks(min_words: int, block_windows: int, texts: Iterable[tuple]) -> Itera
 
 
 def _block_pairs(texts: DataFrame, cut: partial, min_words: int) -> DataFrame:
-    """Each block with, for every window that it repeats, an earlier document's block that has it."""
+    """Each block with, for every window that it repeats, a block of an earlier holder."""
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     buckets = math.ceil(size / _INDEXED_BYTES)
     entries = corpus.map_rows(
@@ -161,7 +162,10 @@ def greedy_factors(
     start = 0
     while start + min_words <= len(target):
         end, origin = start + min_words - 1, -1
-        while end < len(target) and (found := source.find(target[start : end + 1], origin + 1)) >= 0:
+        while end < len(target):
+            found = source.find(target[start : end + 1], origin + 1)
+            if found < 0:
+                break
             origin, limit = found, min(len(target), start + len(source) - found)
             while end < limit and target[end] == source[origin + end - start]:
                 end += 1

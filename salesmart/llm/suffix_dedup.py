@@ -53,11 +53,13 @@ def remove_repeated_bytes(
         raise ValueError(f"Repeats must be {_LENGTHS[0]} to {_LENGTHS[-1]} bytes long")
     digest = F.unhex(F.sha2(corpus.text_bytes(), 256))
     texts = docs.select(digest.alias("digest"), corpus.text_bytes().alias("text"))
-    find = partial(_repeats, texts.where(F.length("text") >= length), length, shard_bytes, volume_bytes)
+    texts = texts.where(F.length("text") >= length)
+    find = partial(_repeats, texts, length, shard_bytes, volume_bytes)
     spans = corpus.stored_result(docs.sparkSession, find, "repeated_bytes")
 
     schema = f"n_bytes long, n_removed long, removed_spans {corpus.SPANS}, kept_bytes binary"
-    cut = corpus.annotate(corpus.attach(docs, spans, {"digest": digest}), _cut, schema, "removed_spans")
+    marked = corpus.attach(docs, spans, {"digest": digest})
+    cut = corpus.annotate(marked, _cut, schema, "removed_spans")
     return cut.withColumn("kept_bytes", F.coalesce("kept_bytes", corpus.text_bytes()))
 
 
@@ -78,8 +80,10 @@ def _repeats(texts: DataFrame, length: int, shard_bytes: int, volume_bytes: int)
 
 def _suspect_stretches(texts: DataFrame, length: int, volume_bytes: int) -> DataFrame:
     """The stretches to sort, by ``volume``; and without one, the whole texts that have copies."""
-    distinct = texts.groupBy("digest").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    distinct = corpus.stored(distinct.withColumn("number", F.monotonically_increasing_id()), "texts")
+    one_copy = F.first("text").alias("text"), F.count("*").alias("copies")
+    distinct = texts.groupBy("digest").agg(*one_copy)
+    distinct = distinct.withColumn("number", F.monotonically_increasing_id())
+    distinct = corpus.stored(distinct, "distinct_texts")
     size = distinct.agg(F.sum(F.length("text"))).first()[0] or 1
     buckets = math.ceil(size / (_ANCHORED_STRINGS * length))
     anchors = corpus.map_rows(
@@ -117,7 +121,8 @@ def _send_anchors(length: int, buckets: int, texts: Iterator[tuple]) -> Iterator
     """Anchors that recur within a slice are settled on the spot, and only one of them is sent."""
     pieces = _pieces(texts, length, _PIECE_BYTES)
     for part in corpus.in_slices(pieces, _piece_size, _ANCHORED_STRINGS * length):
-        runs = [_anchored_runs(few, length) for few in corpus.in_slices(part, _piece_size, _PIECE_BYTES)]
+        few_at_a_time = corpus.in_slices(part, _piece_size, _PIECE_BYTES)
+        runs = [_anchored_runs(few, length) for few in few_at_a_time]
         one_of_each, recurring = _by_fingerprint(np.hstack(runs))
         for bucket, parcel in parcels.deal(one_of_each, one_of_each[0], buckets):
             yield bucket, False, parcel
@@ -183,7 +188,7 @@ def _stretches(length: int, texts: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _landmark(content: bytes) -> tuple[int, int]:
-    """The lowest hash of 16 bytes in a stretch, which its near copies mostly share, and its place."""
+    """The lowest hash of 16 bytes in a stretch, which near copies mostly share, and its place."""
     view = eight_byte_view(content)
     hashes = ((view[:-8] * GOLDEN ^ view[8:]) * GOLDEN).view(np.int64)
     return int(hashes.min()), int(hashes.argmin())

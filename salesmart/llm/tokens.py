@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 
-# How the ByteLevel pre-tokenizer cuts a text, and the bytes that its vocabularies spell as they are.
+# How the ByteLevel pre-tokenizer cuts a text, and the bytes that it spells as they are.
 _BYTE_LEVEL_SPLIT = r"(?>'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Merging by rank is slow on a run of this many characters without a word boundary.
@@ -56,7 +56,7 @@ class Encoder:
 
 
 def _merge_ranks(definition: str) -> dict[bytes, int] | None:
-    """Each token's bytes and id, if ids follow the order of the merges and every token is reachable."""
+    """Each token's bytes and id, if ids follow the order of merges and all tokens are reachable."""
     parts = json.loads(definition)
     model, splitter = parts["model"], parts["pre_tokenizer"] or {}
     extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -69,7 +69,7 @@ def fit_toxicity(
         terms, freedom = _choose_terms(sample, max_terms)
         known = partial(_known_terms, HashIndex(terms))
         described = corpus.annotate(sample, lambda texts: zip(known(texts)), "terms array<int>")
-        table = described.drop("text").toArrow().sort_by([(name, "ascending") for name in corpus.KEY])
+        table = described.drop("text").toArrow().sort_by("doc_id")
     examples = table["terms"].to_numpy(zero_copy_only=False)
     machine = FactorizationMachine.fit(examples, table["toxic"].to_numpy(), freedom, training)
     return ToxicityModel(terms, machine)
@@ -84,7 +84,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     present = lookup_join(verdicts, docs.select("doc_id").distinct(), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return corpus.keyed(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")), "toxic", "text")
+    return texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
 
 
 def _choose_terms(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +109,7 @@ def _choose_terms(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _freedom(seen: np.ndarray, toxic: np.ndarray, rate: float) -> np.ndarray:
-    """Grows with a term's smoothed odds ratio, so that harmless words can hardly excuse an insult."""
+    """Grows with a term's smoothed odds ratio, so harmless words can hardly excuse an insult."""
     odds = (toxic + _PRIOR_DOCUMENTS * rate) / (seen - toxic + _PRIOR_DOCUMENTS * (1 - rate))
     return np.maximum(np.log(odds * (1 - rate) / rate), 0) ** 2 / 3 + _LEAST_FREEDOM
 

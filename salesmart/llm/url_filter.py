@@ -142,7 +142,9 @@ def _winning_rule(rules: Sequence[Rule]) -> Column:
     fitting = [
         F.when(
             dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in strongest_first
     ]

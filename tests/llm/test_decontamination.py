@@ -62,7 +62,8 @@ def test_odd_rows_and_clashing_columns(documents, broadcast_bytes):
         (3, " ".join(question.split()[3:13])),
         (4, "ünï 文字"),
     ]
-    docs, benchmark = documents(rows, "variant", "hit_spans"), documents(items).toDF("item_id", "text")
+    docs = documents(rows, "variant", "hit_spans")
+    benchmark = documents(items).toDF("item_id", "text")
     found = find_contamination(docs, benchmark, broadcast_bytes=broadcast_bytes)
     assert summary(found) == brute_force(rows, items)
     assert bag(found, "variant") == {("mine",): len(rows)}

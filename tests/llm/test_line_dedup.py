@@ -16,7 +16,8 @@ def brute_force(rows: list[Document]) -> Counter:
     seen, outcomes = set(), {}
     for doc_id, text in sorted(set(rows), key=lambda row: math.inf if row[0] is None else row[0]):
         lines, gone = text.split("\n") if text else [], set()
-        filled = [(at, line.encode().strip()) for at, line in enumerate(lines) if line.encode().strip()]
+        stripped = [line.encode().strip() for line in lines]
+        filled = [(at, line) for at, line in enumerate(stripped) if line]
         for window in windows(filled, 3):
             numbers, content = zip(*window)
             if content in seen:

@@ -36,7 +36,7 @@ def sketch_pair(seed: int, common: int, own: int) -> np.ndarray:
     return np.array([hyperminhash.sketch(np.sort(part)) for part in (hashes[own:], hashes[:-own])])
 
 
-@pytest.mark.parametrize(("common", "own", "bias"), [(8, 1, 0.01), (800, 100, 0.01), (0, 3000, 1e-4)])
+@pytest.mark.parametrize("common, own, bias", [(8, 1, 0.01), (800, 100, 0.01), (0, 3000, 1e-4)])
 def test_estimates_are_unbiased(common, own, bias):
     odds, estimates = hyperminhash.zero_count_odds([common + own]), []
     for seed in range(1000):
@@ -49,7 +49,8 @@ def test_estimates_are_unbiased(common, own, bias):
 
 @pytest.mark.parametrize("own", [1, 10, 300])
 def test_small_and_large_sets_share_bands_as_often_as_theory_says(own):
-    keys = np.array([hyperminhash.band_keys(sketch_pair(seed, 8 * own, own), 6) for seed in range(500)])
+    pairs = [sketch_pair(seed, 8 * own, own) for seed in range(500)]
+    keys = np.array([hyperminhash.band_keys(pair, 6) for pair in pairs])
     shared = keys[:, 0] == keys[:, 1]
     assert shared.any(axis=1).all() and shared.mean() == pytest.approx(0.8**6, abs=0.02)
 

@@ -51,7 +51,11 @@ def sequence_count(plan: list[Placement]) -> int:
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 40)), st.integers(1, 9), st.sampled_from([1, 50]))
+@given(
+    st.dictionaries(st.integers(1, 60), st.integers(1, 40)),
+    st.integers(1, 9),
+    st.sampled_from([1, 50]),
+)
 def test_a_plan_places_every_item_once(counts, groups, scale):
     histogram = {length * scale: count for length, count in counts.items()}
     ranks, spots = [], []

@@ -24,7 +24,10 @@ def passes_luhn(found: str) -> bool:
 PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(float, found.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda found: 13 <= digit_count(found) <= 19 and passes_luhn(found)),
+    "card": (
+        r"[0-9]([ -]?[0-9])+",
+        lambda found: 13 <= digit_count(found) <= 19 and passes_luhn(found),
+    ),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= digit_count(found) <= 15),
 }
 
@@ -40,7 +43,8 @@ def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 def test_anchors_find_what_the_patterns_find(documents):
     chance = random.Random(0)
-    pieces = [*"0129..@@+- ()aé😀\n", "255.", "256", "1.2.3.4", "a@b.c", "4111 1111-1111 1111", "+1234"]
+    pieces = [*"0129..@@+- ()aé😀\n", "255.", "256", "1.2.3.4", "a@b.c"]
+    pieces += ["4111 1111-1111 1111", "+1234"]
     rows = [(n, "".join(chance.choices(pieces, k=chance.randrange(40)))) for n in range(6000)]
     rows += [*odd_documents(), (1, "1.2.3." + "0" * 5000), (2, "@." * 5000)]
     found = find_personal_data(documents(rows, "pii_spans", "kind")).collect()
@@ -81,5 +85,6 @@ def test_the_sample_corpus(spark, corpus_dir, sample_documents):
     for doc_id, text in sample_documents:
         spans = plain_spans(text)
         counts = [sum(span[0] == kind for span in spans) for kind in PATTERNS]
-        expected.add((doc_id, *counts, sha256(",".join(":".join(map(str, span)) for span in spans))))
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        expected.add((doc_id, *counts, sha256(listed)))
     assert set(bag(queries.personal_data(spark, corpus_dir).drop("spans"))) == expected

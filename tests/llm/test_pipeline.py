@@ -19,10 +19,14 @@ def folder_with(spark, documents, tmp_path, tokenizer_dir):
     """Writes the three tables. The documents have extra columns named like the operators' own."""
 
     def write(rows: list, marks: list, items: list) -> str:
-        docs = documents(rows, "score", "kept", "row", "n_hit").withColumn("n_chars", F.length("text"))
-        docs.write.parquet(f"{tmp_path}/documents.parquet")
-        small_table(spark, marks, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
-        documents(items).toDF("item_id", "text").write.parquet(f"{tmp_path}/benchmark.parquet")
+        docs = documents(rows, "score", "kept", "row", "n_hit")
+        tables = {
+            "documents": docs.withColumn("n_chars", F.length("text")),
+            "labels": small_table(spark, marks, "doc_id long, toxic int"),
+            "benchmark": documents(items).toDF("item_id", "text"),
+        }
+        for name, table in tables.items():
+            table.write.parquet(f"{tmp_path}/{name}.parquet")
         return str(tmp_path)
 
     return write

@@ -198,7 +198,7 @@ def _parser() -> ArgumentParser:
     bulk = command(Jobs.ingest_bulk, "source_folder")
     bulk.add_argument("source", choices=_BULK_SOURCES)
     bulk.add_argument("--strict", action="store_true", help="fail on an unreadable record")
-    bulk.add_argument("--multi-line", action="store_true", help="records span lines, as in an array")
+    bulk.add_argument("--multi-line", action="store_true", help="records span lines, as in arrays")
 
     build, nightly = command(Jobs.build), command(Jobs.nightly, "source_folder")
     build.add_argument("--resume", action="store_true", help="finish a build that was stopped")

@@ -67,8 +67,8 @@ def _parse_as(text: Column, date_format: str) -> Column:
 def guess_date(text: Column | str, month_first: bool = False) -> Column:
     """The date behind a text that may be ISO or month first, or carry a time or a two-digit year.
 
-    A text that reads both ways is taken day first, unless ``month_first``. Two-digit years are taken
-    to lie in this century.
+    A text that reads both ways is taken day first, unless ``month_first``. Two-digit years are
+    taken to lie in this century.
     """
     without_time = F.regexp_replace(stripped(text), r"[ T][0-9]{1,2}(?::[0-9]{2}){1,2}\z", "")
     full_year = F.regexp_replace(without_time, r"/([0-9]{2})\z", "/20$1")

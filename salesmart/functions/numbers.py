@@ -23,7 +23,7 @@ def parse_number(text: Column | str, target: DataType) -> Column:
     text = as_column(text)
     if isinstance(target, IntegralType):
         return F.when(matches(text, _INTEGER), text.try_cast(target))
-    # Even try_cast raises on extreme exponents, so it gets no value far outside any decimal's range.
+    # Even try_cast raises on extreme exponents, so it gets no value far outside a decimal's range.
     size = F.abs(text.try_cast("double"))
     value = F.when(size < 1e-40, F.lit(0).cast(target)).when(size < 1e40, text.try_cast(target))
     return F.when(matches(text, _DECIMAL), value)

@@ -35,9 +35,9 @@ _PRIOR_LINES = 3.0
 class MarginLimits:
     """What keeps odd lines from carrying the fit. Every line gets a prediction regardless.
 
-    Training margins are clipped to lie from ``lowest`` to ``highest``, since a mistyped profit would
-    otherwise decide its product's margin; infinite limits turn that off. Only lines priced above
-    ``price_above`` are learnt from. A free line has no margin, so it should not be negative.
+    Training margins are clipped to lie from ``lowest`` to ``highest``, since a mistyped profit
+    would otherwise decide its product's margin; infinite limits turn that off. Only lines priced
+    above ``price_above`` are learnt from. That is 0 at least, because a free line has no margin.
     """
 
     lowest: float = -1.0

@@ -21,9 +21,10 @@ class Scored(NamedTuple):
     metrics: dict[str, float | None]
 
     def reported(self, model: str, target: Schema | None = None) -> DataFrame:
-        """Write the metrics to ``<model>_metrics``, by default in scratch space; return the rows."""
+        """Write ``<model>_metrics``, by default into scratch space, and return the rows."""
         spark, table = self.rows.sparkSession, f"{model}_metrics"
         target = target or Schema.scratch(spark, "models")
-        overwrite(target, table, small_table(spark, self.metrics.items(), "metric string, value double"))
+        metrics = small_table(spark, self.metrics.items(), "metric string, value double")
+        overwrite(target, table, metrics)
         log.info("%s.%s: %s", target.name, table, self.metrics)
         return self.rows

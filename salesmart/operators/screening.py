@@ -15,7 +15,7 @@ MOST_KEYS = _MOST_WORDS * _MOST_KEYS_PER_WORD
 
 
 class KeyScreen:
-    """Built from ``count`` values of ``key``. Beyond ``MOST_KEYS`` it is right but of little use."""
+    """Built from ``count`` values of ``key``. Past ``MOST_KEYS`` it is right but of little use."""
 
     def __init__(self, keys: DataFrame, key: str, count: int):
         words = min(count // _KEYS_PER_WORD + 1, _MOST_WORDS)
@@ -29,5 +29,5 @@ class KeyScreen:
         """The rows whose key may be among the values, and those whose key surely is not."""
         probed = rows.select("*", self._word).join(self._bits, "_word", "left")
         passes = F.col("_bits").bitwiseAND(self._mask).eqNullSafe(self._mask)
-        candidates, others = (probed.where(each).drop("_word", "_bits") for each in (passes, ~passes))
-        return candidates, others
+        helpers = ("_word", "_bits")
+        return probed.where(passes).drop(*helpers), probed.where(~passes).drop(*helpers)

@@ -30,7 +30,7 @@ def stage_source(source_folder: str, spec: SourceSpec, release: Release) -> Data
         receipts = release.stage(spec.receipts_table, release.run.stamp(extract.receipts))
         records = release.stage(spec.raw_table, release.run.stamp(extract.records))
     if refused := receipts.where("refusal IS NOT NULL").count():
-        log.warning("Refused %d files; see %s.%s", refused, release.schema.name, spec.receipts_table)
+        log.warning("Refused %d files; see %s for why", refused, spec.receipts_table)
     return records
 
 
@@ -53,8 +53,9 @@ def ingest_bulk(path: str, spec: SourceSpec, raw: Schema, **options: bool) -> Da
 def ingest_sources(source_folder: str, release: Release) -> DataFrame:
     """Overwrite all three raw tables together, and return one summary row for each."""
     raw = release.schema
+    loads = [partial(stage_source, source_folder, spec, release) for spec in SOURCES]
     with settings(raw.spark, SMALL_FILES):
-        run_together(raw.spark, *[partial(stage_source, source_folder, s, release) for s in SOURCES])
+        run_together(raw.spark, *loads)
     release.publish()
     summaries = {spec.raw_table: _summary(raw, spec) for spec in SOURCES}
     return labelled_union("table_name", summaries).withColumn("run_id", F.lit(release.run.id))

@@ -50,7 +50,8 @@ def merge_customer_workbooks(
     files = landed_files(target.spark, source_folder, CUSTOMERS)
     files = files.withColumn("content_sha256", F.sha2("content", 256))
     if batch.has(RECEIPTS):
-        files = files.join(target.read(RECEIPTS.name).where("refusal IS NULL"), identity, "left_anti")
+        merged = target.read(RECEIPTS.name).where("refusal IS NULL")
+        files = files.join(merged, identity, "left_anti")
     with settings(target.spark, SMALL_FILES):
         files = materialize(files, "workbooks")
     with Extract.parse(files, CUSTOMERS).parsed_once() as extract:
@@ -90,14 +91,17 @@ def refresh_lookups(
     sales: Schema,
     policy: customers.CustomerPolicy = customers.DEFAULT_POLICY,
 ) -> DataFrame:
-    """Replace both published lookups by full extracts, and restate the enriched lines and aggregate.
+    """Replace both published lookups by full extracts, and restate enriched lines and aggregate.
 
     The four change together, and only if keys and totals hold. Returns the groups that changed.
     """
     load = Release(raw)
     with settings(raw.spark, SMALL_FILES):
-        sources = [partial(stage_source, source_folder, spec, load) for spec in (CUSTOMERS, PRODUCTS)]
-        customer_records, product_records = run_together(raw.spark, *sources)
+        customer_records, product_records = run_together(
+            raw.spark,
+            partial(stage_source, source_folder, CUSTOMERS, load),
+            partial(stage_source, source_folder, PRODUCTS, load),
+        )
     load.publish()
 
     release = Release(sales)

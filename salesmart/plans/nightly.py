@@ -33,7 +33,7 @@ def set_up(raw: Schema, sales: Schema) -> None:
 def files_to_reports(source_folder: str, raw: Schema, sales: Schema, **options) -> NightlyResult:
     """Create both schemas if absent, ingest, build, check, publish and report, as one run.
 
-    The nine tables' row counts are kept in ``run_summary``. ``options`` are those of ``build_sales``.
+    The nine tables' row counts go to ``run_summary``. ``options`` are those of ``build_sales``.
     """
     set_up(raw, sales)
     run = Run()

@@ -70,10 +70,15 @@ class Lookups:
         )
 
     @classmethod
-    def checked(cls, customers: DataFrame, products: DataFrame, size: LookupSize = "auto") -> Lookups:
+    def checked(
+        cls, customers: DataFrame, products: DataFrame, size: LookupSize = "auto"
+    ) -> Lookups:
         """Compute each lookup once, and raise unless its key makes the joins safe."""
-        needed = customers.select(*CUSTOMER_NAME, "country"), products.select(*PRODUCT_DETAILS)
-        stored = run_together(customers.sparkSession, *[partial(materialize, each) for each in needed])
+        stored = run_together(
+            customers.sparkSession,
+            partial(materialize, customers.select(*CUSTOMER_NAME, "country"), "customers"),
+            partial(materialize, products.select(*PRODUCT_DETAILS), "products"),
+        )
         _, lookups = run_together(
             customers.sparkSession,
             partial(require_lookup_keys, *stored),

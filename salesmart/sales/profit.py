@@ -96,7 +96,7 @@ def all_reports(aggregate: DataFrame) -> DataFrame:
 
 
 def compare_reports(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Two results of ``all_reports`` side by side; a figure is null where its group has no lines."""
+    """Two results of ``all_reports`` side by side; a group without lines has a null figure."""
     before = before.withColumnRenamed("total_profit", "profit_before")
     after = after.withColumnRenamed("total_profit", "profit_after")
     figures = [F.max(name).alias(name) for name in ("profit_before", "profit_after")]

@@ -63,9 +63,8 @@ def order_enriched(
 ) -> DataFrame:
     """Clean lines with customer and product details; keys are checked before, counts after."""
     data = SalesData.in_folder(spark, data_dir)
-    lookups, lines = run_together(
-        spark, partial(Lookups.checked, data.customers, data.products, lookup_size), data.clean_lines
-    )
+    look_up = partial(Lookups.checked, data.customers, data.products, lookup_size)
+    lookups, lines = run_together(spark, look_up, data.clean_lines)
     return derive_reconciled(lines, lookups.enrich)
 
 

@@ -42,7 +42,8 @@ def unpack(files: DataFrame, spec: SourceSpec) -> DataFrame:
     marked = F.regexp_replace("text", _NEXT_NUMBER, f'$1"{_MARK}$2"')
     ending = json.dumps([{spec.headings[0]: _MARK}])
     enclosed = F.concat(F.lit(f'{{"{_MARK}": ['), marked, F.lit(f", {ending}]}}"))
-    document = F.from_json(enclosed, f"{_MARK} array<array<struct<{record}>>>, broken string", _STRICT)
+    layout = f"{_MARK} array<array<struct<{record}>>>, broken string"
+    document = F.from_json(enclosed, layout, _STRICT)
     parsed = files.withColumn("text", utf8_text("content")).withColumn("document", document)
 
     arrays = F.col("document")[_MARK]
@@ -71,5 +72,5 @@ def cell_text(record: Column, position: int, field: Field) -> Column:
     was_number, digits = value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1))
     if isinstance(field.type, IntegralType):
         return F.when(was_number, digits)
-    nested_as_written = F.regexp_replace(value, f'"{_MARK}([^"]*)"', "$1")
-    return F.when(was_number, digits).when(value.contains(_MARK), nested_as_written).otherwise(value)
+    unmarked = F.regexp_replace(value, f'"{_MARK}([^"]*)"', "$1")
+    return F.when(was_number, digits).when(value.contains(_MARK), unmarked).otherwise(value)

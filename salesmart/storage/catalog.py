@@ -85,7 +85,8 @@ class Schema:
     def property_of(self, table: str, name: str) -> str | None:
         if not self.has(table):
             return None
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(table)}").collect()).get(name)
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(table)}").collect()
+        return dict(properties).get(name)
 
     def set_properties(self, table: str, properties: Mapping[str, str]) -> None:
         pairs = ", ".join(f"{literal(name)} = {literal(text)}" for name, text in properties.items())

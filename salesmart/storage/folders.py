@@ -11,7 +11,8 @@ def listed_files(scan: DataFrame) -> DataFrame:
     """The URL-encoded ``address`` of every file in a scan's listing, which never leaves the JVM."""
     spark, jvm = scan.sparkSession, scan.sparkSession._jvm
     addresses = jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toVector()
-    strings = spark._jsparkSession.createDataset(addresses, jvm.org.apache.spark.sql.Encoders.STRING())
+    encoder = jvm.org.apache.spark.sql.Encoders.STRING()
+    strings = spark._jsparkSession.createDataset(addresses, encoder)
     return DataFrame(strings.toDF(), spark).toDF("address")
 
 

@@ -1,8 +1,8 @@
 """Partitioned catalog tables that jobs change by key, a batch at a time.
 
-A table is partitioned by a block that follows from the key. A batch reads only the blocks of its own
-keys and replaces only those, so its cost does not grow with the rest of the table. The files always
-hold just the current rows. A ``Release`` makes all tables of a batch change together.
+A table is partitioned by a block that follows from the key. A batch reads only the blocks of its
+own keys and replaces only those, so its cost does not grow with the rest of the table. The files
+always hold just the current rows. A ``Release`` makes all tables of a batch change together.
 """
 
 from __future__ import annotations
@@ -84,7 +84,7 @@ class Batch:
         if self.has(table):
             self._writes[table] = partial(self._write_blocks, table, rows, removing)
         elif self.release.live_table(table.name):
-            raise ValueError(f"{self.schema.name}.{table.name} belongs to a job that replaces it whole")
+            raise ValueError(f"{table.name} belongs to a job that replaces it whole")
         else:
             self.replace(table, rows)
 
@@ -115,7 +115,9 @@ class Batch:
         stored = self.release.stage(table.name, blocked, [BLOCK], block_rule=rule)
         return Touched(stored.limit(0), stored)
 
-    def _write_blocks(self, table: KeyedTable, added: DataFrame, removed: DataFrame | None) -> Touched:
+    def _write_blocks(
+        self, table: KeyedTable, added: DataFrame, removed: DataFrame | None
+    ) -> Touched:
         keys = added.select(*table.key)
         if removed is not None:
             removed = removed.select(*table.key)

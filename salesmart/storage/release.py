@@ -1,9 +1,9 @@
 """Replace tables, or some of their partitions, so that readers see all of a change or none of it.
 
-Every published name is a view on one of two catalog tables, ``<name>__blue`` or ``<name>__green``. A
-run writes and audits the colour that is not live. It then makes all its views follow the one-row
-view ``current_release`` and redefines that: one catalog operation switches every table. A failure at
-any point leaves readers with either the whole earlier state or the whole new one.
+Every published name is a view on one of two catalog tables, ``<name>__blue`` or ``<name>__green``.
+A run writes and audits the colour that is not live. It then makes all its views follow the one-row
+view ``current_release`` and redefines that: one catalog operation switches every table. A failure
+at any point leaves readers with either the whole earlier state or the whole new one.
 
 New partitions are staged in ``<name>__patch``, which the view shows in their place until they have
 been copied into the live table. If a run stops before that, the next one begins by finishing it.
@@ -33,7 +33,7 @@ _RUN_PROPERTY = "salesmart.run_id"
 
 @dataclass(frozen=True)
 class _Pointer:
-    """Each name's live colour, the blocks that this release patched, and each stream's last batch."""
+    """Each name's live colour, the blocks that a release patched, and each stream's last batch."""
 
     run_id: str = ""
     started_at: str = ""
@@ -157,8 +157,9 @@ class Release:
         query = f"SELECT * FROM {self.schema.sql_name(self._next.table(name))}"
         if name not in self._next.patches:
             return query
-        blocks, patch = ", ".join(map(str, self._next.patches[name])), f"{name}__patch"
-        return f"{query} WHERE {BLOCK} NOT IN ({blocks}) UNION ALL TABLE {self.schema.sql_name(patch)}"
+        blocks = ", ".join(map(str, self._next.patches[name]))
+        patch = self.schema.sql_name(f"{name}__patch")
+        return f"{query} WHERE {BLOCK} NOT IN ({blocks}) UNION ALL TABLE {patch}"
 
     def _attach_view(self, name: str) -> None:
         """Make the view show the old rows or the new as the pointer says, in the new columns."""
@@ -171,7 +172,8 @@ class Release:
                 f"TRY_CAST({quoted(column) if column in present else 'NULL'} AS {kind})"
                 for column, kind in self._staged[name].dtypes
             )
-            query += f" UNION ALL SELECT {columns} FROM {self.schema.sql_name(old)} WHERE NOT {switched}"
+            old_rows = f"SELECT {columns} FROM {self.schema.sql_name(old)}"
+            query += f" UNION ALL {old_rows} WHERE NOT {switched}"
         self.schema.define_view(name, query)
 
     def _settle(self, name: str) -> None:
@@ -186,14 +188,14 @@ class Release:
     def _detach_view(self, name: str) -> None:
         """Make the view rest on its live table alone, so that the others can be replaced."""
         table = self._live.table(name)
-        columns = ", ".join(quoted(each) for each in self.schema.read(table).columns if each != BLOCK)
+        columns = ", ".join(map(quoted, self.schema.read(table).drop(BLOCK).columns))
         self.schema.define_view(name, f"SELECT {columns} FROM {self.schema.sql_name(table)}")
 
 
 def overwrite(
     schema: Schema, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Replace one table's rows and columns, and read it back. A failed write leaves it as it was."""
+    """Replace one table's rows and columns, and read it back. A failed write changes nothing."""
     release = Release(schema)
     release.stage(name, rows, partition_by)
     release.publish()

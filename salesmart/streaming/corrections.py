@@ -97,8 +97,8 @@ def timely_pairs(
     """Each correction with the loads of its line that it came from ``before`` to ``after``.
 
     The join key includes a period of time, of which a correction can match in two at most, so the
-    far-apart rows of one line are never compared. Whichever row id is hot, its corrections are split
-    over tasks by adaptive execution.
+    far-apart rows of one line are never compared. Whichever row id is hot, its corrections are
+    split over tasks by adaptive execution.
     """
     period_seconds = int((before + after).total_seconds()) + 1
 

@@ -29,8 +29,8 @@ from salesmart.streaming.job import StreamJob, appending, changing
 
 QUARANTINE = KeyedTable.by_serial("orders_quarantine", "row_id")
 DELIVERIES = KeyedTable.by_serial("first_deliveries", "row_id")
-# A block holds the windows that start in 100 days.
-REJECT_RATES = KeyedTable("reject_rates", ("window_start",), "unix_seconds(window_start) DIV 8640000")
+_HUNDRED_DAYS = "unix_seconds(window_start) DIV (100 * 86400)"
+REJECT_RATES = KeyedTable("reject_rates", ("window_start",), _HUNDRED_DAYS)
 
 
 def ingest_files(files: DataFrame, target: Schema, spec: SourceSpec = ORDERS) -> StreamJob:
@@ -77,7 +77,7 @@ def split_by_quality(
 
 
 def _stored_lines(batch: Batch, lines: DataFrame) -> DataFrame:
-    """The lines of both tables, with their reasons, that share a block with one of the new lines."""
+    """The lines of both tables, with their reasons, that share a block with a new line."""
     if not batch.has(CLEAN):
         return lines.limit(0).withColumn(REASON, F.lit(""))
     clean = batch.near(CLEAN, lines).withColumn(REASON, F.lit(""))

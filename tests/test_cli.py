@@ -49,7 +49,7 @@ def test_a_failed_check_gives_exit_status_one(run, landed, tmp_path, caplog):
 
 
 def test_the_setup_can_be_repeated(spark, tmp_path):
-    options = ["--raw-schema", "new_raw", "--sales-schema", "new_sales", "--location", str(tmp_path)]
+    options = ["--raw-schema=new_raw", "--sales-schema=new_sales", f"--location={tmp_path}"]
     assert main(["setup", *options], spark) == main(["setup", *options], spark) == 0
     assert spark.catalog.databaseExists("new_raw") and spark.catalog.databaseExists("new_sales")
 

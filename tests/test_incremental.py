@@ -86,14 +86,17 @@ def test_reports_show_corrections_that_reconcile_even_after_a_new_build(make, ta
 
     build()
     serve_reports(tables)
-    corrections.correct_published(tables, make.corrections({"order_date": "1/1/2023", "profit": "1"}))
+    backdated = make.corrections({"order_date": "1/1/2023", "profit": "1"})
+    corrections.correct_published(tables, backdated)
     assert yearly() == {2023: 1, 2024: 12.5}
     build()
     corrections.correct_published(tables, make.corrections())
     assert yearly() == {2023: 1, 2024: 12.5}
 
-    move = corrections.move_lines
-    monkeypatch.setattr(corrections, "move_lines", lambda *given: move(*given[:3], given[3].limit(0)))
+    def forget_removals(batch, lookups, added, removed, move=corrections.move_lines):
+        move(batch, lookups, added, removed.limit(0))
+
+    monkeypatch.setattr(corrections, "move_lines", forget_removals)
     with pytest.raises(CheckFailed, match="Row counts differ"):
         corrections.correct_published(tables, make.corrections({"row_id": 2, "profit": "7"}))
     assert by_key(tables.read("order_enriched"), "row_id", "profit") == {1: 1, 2: 12.5}

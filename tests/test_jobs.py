@@ -63,7 +63,7 @@ def test_a_failed_reload_leaves_all_raw_tables_as_they_were(new_schema, source_f
     assert bag(describe_raw_tables(raw), "run_id") == {(run_id,): 3}
 
 
-def test_a_failed_full_extract_leaves_the_earlier_table(make, new_schema, source_folder, monkeypatch):
+def test_a_failed_full_extract_leaves_the_old_table(make, new_schema, source_folder, monkeypatch):
     sales = new_schema()
     overwrite(sales, "products", make.products({"product_id": "OLD"}).select("product_id"))
     fail_writes_of("products", monkeypatch)

@@ -123,7 +123,8 @@ def test_suggested_categories_beat_the_commonest_one(spark, sample_dir, new_sche
 
 
 def test_margins_are_clipped_only_as_far_as_asked(make):
-    lines = type_lines(make.orders({"profit": "400"})).withColumn("product_sub_category", F.lit("a"))
+    lines = type_lines(make.orders({"profit": "400"}))
+    lines = lines.withColumn("product_sub_category", F.lit("Seeds"))
     assert MarginModel.fit(lines).intercept == 1
     assert MarginModel.fit(lines, MarginLimits(highest=math.inf)).intercept == 5
 

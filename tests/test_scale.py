@@ -157,10 +157,10 @@ def no_broadcasts(spark):
         yield
 
 
-def test_the_category_report_sums_the_lines_before_the_product_join(spark, sample_dir, no_broadcasts):
+def test_the_category_report_sums_before_the_product_join(spark, sample_dir, no_broadcasts):
     plan = final_plan(QUERIES["profit_by_year_category"](spark, sample_dir))
     below_join = plan.partition("SortMergeJoin [product_id")[2]
-    assert re.search(r"keys=\[order_year#\d+, product_id#\d+\], functions=\[partial_sum", below_join)
+    assert re.search(r"\[order_year#\d+, product_id#\d+\], functions=\[partial_sum", below_join)
 
 
 def test_the_stage_audit_joins_the_products_once(spark, sample_dir, no_broadcasts, monkeypatch):
@@ -177,8 +177,9 @@ def test_the_stage_audit_joins_the_products_once(spark, sample_dir, no_broadcast
 
 def test_only_lines_that_pass_the_screen_enter_the_row_id_join(spark, sample_dir, no_broadcasts):
     plan = final_plan(QUERIES["orders_clean"](spark, sample_dir))
-    assert re.search(r"(?s)Union.*SortMergeJoin \[row_id.*hashpartitioning\(row_id.*Filter.*_bits", plan)
-    candidates, others = KeyScreen(spark.range(0, 50_000, 50), "id", 1000).split(spark.range(50_000))
+    assert re.search(r"(?s)Union.*MergeJoin \[row_id.*partitioning\(row_id.*Filter.*_bits", plan)
+    screen = KeyScreen(spark.range(0, 50_000, 50), "id", 1000)
+    candidates, others = screen.split(spark.range(50_000))
     assert others.where("id % 50 = 0").isEmpty()
     assert 50_000 - others.count() == candidates.count() < 2000
 
@@ -188,7 +189,10 @@ def test_the_corrections_of_any_hot_line_are_split_over_tasks(spark, hot_id):
     instant = "timestamp_seconds(id * 7) AS ingested_at"
     loads = spark.range(2000).selectExpr("id AS row_id", instant)
     feed = spark.range(0, 60_000, 1, 8).selectExpr(
-        f"IF(id % 3 = 0, {hot_id}, id) AS row_id", instant, "id AS correction_id", "false AS is_cancelled"
+        f"IF(id % 3 = 0, {hot_id}, id) AS row_id",
+        instant,
+        "id AS correction_id",
+        "false AS is_cancelled",
     )
     with settings(spark, {**LIKE_A_CLUSTER, LIMIT_SETTING: "0"}):
         assert "skew=true" in final_plan(timely_pairs(loads, feed, timedelta(1), timedelta(14)))

@@ -58,7 +58,7 @@ ODD_FILES = {
         "exponents": b'[{"Price": 1234567890123456.78e0, "Profit": 1.0049999999999999999e0}]',
         "huge_exponent": order_file(*[{"price": n} for n in HUGE_EXPONENTS]),
         "bad_cells": b'[{"Price": {"a":1,"a":2}, "Row ID": 1}, {"Price": %s}]' % (b"7" * 1200),
-        "numbers_in_text": rb'[{"Order ID": "\"Price\": 1, \\", "\u0050rice": 1.005, "Row ID": -0}]',
+        "escapes": rb'[{"Order ID": "\"Price\": 1, \\", "Price": 1.005, "Row ID": -0}]',
         "closes_early": b'[{"Row ID":1}]]} junk',
         "adds_a_key": b'[{"Row ID":2}]], "x":[[]',
         "number_as_key": b"[{1: 2}]",

@@ -112,9 +112,11 @@ def test_the_latest_correction_wins_in_whatever_batch_it_came(deliver, awkward_d
 
 def test_a_correction_counts_once_however_late_it_or_its_copy_comes(deliver):
     def feed(*days: int) -> pa.Table:
-        return table("order_corrections", [{"correction_id": n, "ingested_at": at(n)} for n in days])
+        rows = [{"correction_id": day, "ingested_at": at(day)} for day in days]
+        return table("order_corrections", rows)
 
-    tables = deliver(corrections.keep_latest_corrections, [feed(50), feed(51), feed(40), feed(52, 40)])
+    deliveries = [feed(50), feed(51), feed(40), feed(52, 40)]
+    tables = deliver(corrections.keep_latest_corrections, deliveries)
     latest = tables.read(corrections.LATEST.name)
     assert bag(latest, "correction_count", "correction_id") == {(4, 52): 1}
 

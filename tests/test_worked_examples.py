@@ -32,7 +32,8 @@ def test_a_years_change_splits_into_customers_gained_lost_and_kept(make):
         sale("GAINED", "1/6/2022", "-30"),
         sale("KEPT", "1/6/2024", "9"),
     )
-    change = explain_yearly_change(type_lines(lines).withColumn("product_category", F.lit("Garden")))
+    categorised = type_lines(lines).withColumn("product_category", F.lit("Garden"))
+    change = explain_yearly_change(categorised)
     # Year, total, previous, gained, lost, kept. 2023 has no lines, so it has no row.
     assert set(bag(change.drop("product_category"))) == {
         (2021, 17, 0, 17, 0, 0),
@@ -88,7 +89,8 @@ def test_the_year_to_date_restarts_while_ninety_days_reach_over_new_year(make):
 
 def test_a_price_may_lie_one_cent_outside_the_listed_range(make):
     offers = [{"price_per_product": price} for price in ("20", "25")]
-    products = product_lookup(make.products(*offers, {"product_id": "P2", "price_per_product": None}))
+    unpriced = {"product_id": "P2", "price_per_product": None}
+    products = product_lookup(make.products(*offers, unpriced))
     prices = [{"price": price} for price in ("79.98", "79.99", "100.01", "100.02")]
     lines = make.orders(*prices, {"product_id": "P2"}, {"product_id": "UNLISTED"})
     found = by_key(mispriced_lines(type_lines(lines), products), "price", "direction")

@@ -83,11 +83,16 @@ class Similarity:
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` (the group's least id) and ``kept`` (it is that one)."""
-    find = partial(_components, docs, similarity)
-    grouped = corpus.attach(docs, corpus.stored_result(docs.sparkSession, find, "near_duplicates"))
+    grouped = corpus.attach(docs, find_components(docs, similarity))
     return grouped.withColumn("kept", F.col("component_id").eqNullSafe(F.col("doc_id")))
 
 
+def find_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row per document key, with its ``n_shingles`` and its ``component_id``."""
+    find = partial(_components, docs, similarity)
+    return corpus.stored_result(docs.sparkSession, find, "near_duplicates")
+
+
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     spark = docs.sparkSession
     texts = corpus.keyed(docs, "text", F.col("doc_id").isNotNull().alias("named"))

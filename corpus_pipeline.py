@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from salesmart.llm import corpus
 from salesmart.llm.decontamination import find_contamination
 from salesmart.llm.line_dedup import remove_repeated_lines
-from salesmart.llm.near_dedup import group_near_duplicates
+from salesmart.llm.near_dedup import find_components
 from salesmart.llm.queries import TOXIC_FROM, read_table, sequence_layout
 from salesmart.llm.toxicity import fit_toxicity
 
@@ -41,8 +41,9 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates, and one of its repeated rows."""
-    kept = group_near_duplicates(_wrapped(docs)).where("kept")
-    return corpus.keyed(kept, "row").dropDuplicates(list(corpus.KEY)).select("row.*")
+    key, followers = list(corpus.KEY), find_components(docs).where("component_id <> doc_id")
+    distinct = corpus.keyed(_wrapped(docs), "row").dropDuplicates(key)
+    return distinct.join(followers, key, "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.joins import lookup_join
-from salesmart.storage.scratch import materialize
+from salesmart.storage.scratch import Passes
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -21,9 +21,10 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(links.where("node <> root").distinct(), "links")
+    passes = Passes(edges.sparkSession, "links")
+    links = passes.store(links.where("node <> root").distinct())
     while not _settled(links):
-        links = materialize(_small_star(_large_star(links)), "links")
+        links = passes.store(_small_star(_large_star(links)))
     return links
 
 

@@ -49,7 +49,24 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
 
     This cuts lineage in a way that survives lost executors, and gives the planner a true size.
     """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark, label)}/data"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, label))
+
+
+class Passes:
+    """``materialize`` for a loop, in which storing one pass frees the pass before it."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._home = scratch_folder(spark, label)
+        self._latest: TemporaryFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        earlier, self._latest = self._latest, TemporaryFolder(rows.sparkSession, self._home, "pass")
+        stored = _write_and_read(rows, self._latest.location)
+        if earlier:
+            earlier.discard()
+        return stored
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")

@@ -30,6 +30,8 @@ _STREAM_SETTINGS = {
     **NO_IDLE_BATCHES,
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # RocksDB would reserve megabytes of disk for each partition, however little that holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _LOCATOR = "struct<file: string, row: long>"
 _HOLDER = f"struct<unnamed: boolean, doc_id: long, locator: {_LOCATOR}>"

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from salesmart.llm import corpus
 from salesmart.llm.packing_plan import Placement, plan_packing
 from salesmart.llm.tokens import ID_TYPE, Encoder
+from salesmart.storage.catalog import quoted
 
 
 def cut_into_pieces(
@@ -63,6 +64,7 @@ def place_pieces(
     ``groups`` and ``small_share`` are those of ``plan_packing``. All columns are stored and
     shuffled once, so drop ``ids`` first if only the layout is wanted.
     """
+    own_columns = pieces.drop("sequence_id", "offset").columns
     lane, rank, plan = (corpus.unused_name() for _ in range(3))
     pieces = corpus.stored(pieces.withColumn(lane, F.spark_partition_id()), "pieces")
     counts = corpus.stored(pieces.groupBy("length", lane).count(), "piece_counts")
@@ -83,11 +85,10 @@ def place_pieces(
     planned = F.col(plan)
     turn, each = F.col(rank) - planned["first_rank"], planned["per_sequence"]
     applies = (F.col("length") == planned["length"]) & (turn >= 0) & (turn < planned["count"])
-    return (
-        ranked.join(F.broadcast(placements), applies)
-        .withColumn("sequence_id", planned["first_sequence"] + F.call_function("div", turn, each))
-        .withColumn("offset", planned["first_offset"] + turn % each * F.col("length"))
-        .drop(lane, rank, plan)
+    return ranked.join(F.broadcast(placements), applies).select(
+        *map(quoted, own_columns),
+        (planned["first_sequence"] + F.call_function("div", turn, each)).alias("sequence_id"),
+        (planned["first_offset"] + turn % each * F.col("length")).alias("offset"),
     )
 
 

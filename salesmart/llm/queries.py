@@ -41,17 +41,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1024 byte-level BPE tokens."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents in pieces of up to 1024 byte-level BPE tokens, each with a checksum."""
     vocabulary = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"
     pieces = cut_into_pieces(docs, vocabulary, END_OF_DOCUMENT)
-    placed = place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The layout of all documents in training sequences."""
-    return sequence_layout(read_table(spark, folder, "documents"))
+    """Where each piece of each document lies in the training sequences."""
+    placed = place_pieces(token_pieces(read_table(spark, folder, "documents")).drop("ids"))
+    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

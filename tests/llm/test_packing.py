@@ -100,7 +100,7 @@ def test_odd_rows_can_be_read_back_from_their_sequences(documents, vocabulary):
 
 
 def test_an_empty_table(documents, vocabulary):
-    assert queries.sequence_layout(documents([])).collect() == []
+    assert place_pieces(queries.token_pieces(documents([]))).collect() == []
 
 
 def test_the_sample_corpus_fills_its_sequences(spark, corpus_dir, sample_documents, vocabulary):

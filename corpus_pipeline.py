@@ -16,7 +16,8 @@ from salesmart.llm import corpus
 from salesmart.llm.decontamination import find_contamination
 from salesmart.llm.line_dedup import remove_repeated_lines
 from salesmart.llm.near_dedup import find_components
-from salesmart.llm.queries import TOXIC_FROM, read_table, sequence_layout
+from salesmart.llm.packing import place_pieces
+from salesmart.llm.queries import TOXIC_FROM, read_table, token_pieces
 from salesmart.llm.toxicity import fit_toxicity
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -53,8 +54,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 1024 tokens."""
-    return sequence_layout(docs)
+    """Every piece of every document, with its token ids and its place in a sequence of 1024."""
+    return place_pieces(token_pieces(docs))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:

@@ -121,4 +121,8 @@ def _report(spark: SparkSession, data_dir: str, report: profit.Report) -> DataFr
 
 
 def _write(spark: SparkSession, target: Schema | None, table: str, rows: DataFrame) -> DataFrame:
-    return overwrite(target or Schema.scratch(spark, "sales"), table, rows)
+    if target:
+        return overwrite(target, table, rows)
+    scratch = Schema.scratch(spark, "sales")
+    scratch.create()
+    return scratch.write_unpublished(table, rows)

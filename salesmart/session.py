@@ -24,8 +24,6 @@ SMALL_FILES = {
     "spark.sql.files.openCostInBytes": "64k",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
 }
-# No stream holds rows back for a watermark, so a batch without data would have nothing to write.
-NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -37,9 +35,8 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
-    **NO_IDLE_BATCHES,
 }
-# Weeks of order lines are too much streaming state for the executors' heaps.
+# Streaming state that never expires must not be bounded by the executors' heaps.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

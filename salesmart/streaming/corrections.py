@@ -100,13 +100,13 @@ def timely_pairs(
     far-apart rows of one line are never compared. Whichever row id is hot, its corrections are
     split over tasks by adaptive execution.
     """
-    period_seconds = int((before + after).total_seconds()) + 1
+    lead, lag = (span // timedelta(microseconds=1) for span in (before, after))
 
-    def period(instant: Column) -> Column:
-        return F.floor(F.unix_seconds(instant) / period_seconds)
+    def period(microseconds: Column) -> Column:
+        return F.floor(microseconds / (lead + lag + 1))
 
-    line_at, correction_at = F.col("line_ingested_at"), F.col("correction_ingested_at")
-    earliest, latest = correction_at - F.lit(after), correction_at + F.lit(before)
+    line_at, correction_at = map(F.unix_micros, ("line_ingested_at", "correction_ingested_at"))
+    earliest, latest = correction_at - lag, correction_at + lead
     loads = loads.withColumnRenamed("ingested_at", "line_ingested_at")
     corrections = corrections.withColumnRenamed("ingested_at", "correction_ingested_at")
     pairs = lookup_join(
@@ -115,8 +115,9 @@ def timely_pairs(
         ["row_id", "period"],
         "inner",
     )
-    timely = pairs.where(line_at.between(earliest, latest))
-    return timely.select("correction_id", line_at, "row_id", "is_cancelled", correction_at)
+    return pairs.where(line_at.between(earliest, latest)).select(
+        "correction_id", "line_ingested_at", "row_id", "is_cancelled", "correction_ingested_at"
+    )
 
 
 def _first_sightings(

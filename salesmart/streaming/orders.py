@@ -15,7 +15,7 @@ from salesmart.operators.checks import labelled_union
 from salesmart.operators.dedup import repeated_serials
 from salesmart.operators.rules import REASON, passes, reason_codes
 from salesmart.operators.salting import CountedLookup
-from salesmart.plans.aggregate_upkeep import move_lines
+from salesmart.plans.aggregate_upkeep import AGGREGATE, move_lines
 from salesmart.plans.corrections import CLEAN
 from salesmart.runs import Run
 from salesmart.sales import orders
@@ -59,6 +59,8 @@ def split_by_quality(
     """
 
     def change(batch: Batch, lines: DataFrame) -> None:
+        if batch.has(CLEAN) and batch.has(AGGREGATE) != bool(lookups):
+            raise ValueError(f"The stream in {target.name} must keep its aggregate always or never")
         stored = _stored_lines(batch, lines)
         repeated = _recurring_ids(lines, stored)
         unique_so_far = stored.where(~F.array_contains(reason_codes(), orders.DUPLICATE_ROW_ID))

@@ -9,6 +9,8 @@ The groups are the connected components of the confirmed links. No list of pairs
    groups in linear time.
 3. In the buckets that still span several groups, all outside the largest meet all the others, in
    tiles of bounded size. So no candidate link that could change a group is lost.
+4. A bucket crowded with unlinked documents, as a shared template makes, is first split by their
+   rarest shingles, which parts no similar pair.
 
 Words are separated by ASCII white space, with A-Z lower-cased. A text shorter than a shingle is one
 shingle. A text without words is linked with nothing, and so is a row with a null id. Rows that
@@ -33,11 +35,15 @@ from salesmart.llm.words import WHITE_SPACE, Words, word_rule
 from salesmart.operators.components import component_roots
 from salesmart.operators.joins import lookup_join
 
+_Counts = int | np.ndarray | Column
+
 _RULE = word_rule(WHITE_SPACE, lower=True)
 _KEY = list(corpus.KEY)
 _PIVOTS = 3
 # One side of a tile holds about this much text. Short texts count as longer, to bound their number.
 _SIDE_BYTES, _BYTES_PER_MEMBER = 2 * 2**20, 4096
+# A bucket is crowded if the members outside its largest group fill more sides than this.
+_CROWD_SIDES = 8
 
 
 @dataclass(frozen=True)
@@ -67,7 +73,7 @@ class Similarity:
                 sets.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))
         return sets
 
-    def is_reached(self, common: int | np.ndarray, sizes: int | np.ndarray) -> bool | np.ndarray:
+    def is_reached(self, common: _Counts, sizes: _Counts) -> _Counts:
         """Whether two sets with ``sizes`` members between them have enough in ``common``."""
         return common * self.threshold.denominator >= (sizes - common) * self.threshold.numerator
 
@@ -110,8 +116,11 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     candidates = lookup_join(texts, candidates, _KEY, "inner").dropDuplicates(_KEY)
     candidates = corpus.stored(candidates, "candidates")
 
-    roots = component_roots(_confirmed_links(_around_pivots(buckets), candidates, similarity))
-    later_links = _confirmed_links(_open_buckets(buckets, roots), candidates, similarity)
+    meetings = corpus.stored(_around_pivots(buckets), "meetings")
+    roots = component_roots(_confirmed_links(meetings, candidates, similarity))
+    meetings = _open_buckets(buckets.withColumn("leads", F.lit(True)), roots)
+    meetings = _split_crowds(meetings, candidates, roots, similarity)
+    later_links = _confirmed_links(meetings, candidates, similarity)
     copies = lookup_join(linkable, originals.selectExpr("digest", "doc_id AS original"), "digest")
     roots = component_roots(roots.union(later_links).union(copies.select("doc_id", "original")))
 
@@ -176,23 +185,70 @@ def _around_pivots(buckets: DataFrame) -> DataFrame:
 
 
 def _open_buckets(buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """Meetings of the buckets that span several components. Equal member lists meet only once."""
+    """Meetings of the buckets that span several components. Equal member lists meet only once.
+
+    Two members have to meet only if at least one of them ``leads`` there.
+    """
     members = _with_root(buckets, roots).withColumn("component", F.coalesce("root", "doc_id"))
     still_open = (
         members.groupBy("bucket", "component")
-        .agg(F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64(*_KEY)).alias("member_list"))
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.bool_or("leads").alias("leads"),
+            F.bit_xor(F.xxhash64(*_KEY, "leads")).alias("member_list"),
+        )
         .groupBy("bucket")
         .agg(
-            F.count("*").alias("components"),
+            ((F.count("*") > 1) & F.bool_or("leads")).alias("is_open"),
             F.bit_xor("member_list").alias("member_list"),
-            F.max(F.struct("weight", "component"))["component"].alias("largest"),
+            F.max(F.struct("weight", "component", "leads")).alias("largest"),
         )
-        .where("components > 1")
+        .where("is_open")
         .groupBy("member_list", "largest")
         .agg(F.min("bucket").alias("bucket"))
     )
-    return lookup_join(members, still_open, "bucket", "inner").selectExpr(
-        "bucket AS meeting", *_KEY, "weight", "component <> largest AS probes", "component"
+    probes = "component <> largest.component AND (leads OR largest.leads) AS probes"
+    meetings = lookup_join(members, still_open, "bucket", "inner").selectExpr(
+        "bucket AS meeting", *_KEY, "weight", probes, "component"
+    )
+    return corpus.stored(meetings, "meetings")
+
+
+def _split_crowds(
+    meetings: DataFrame, candidates: DataFrame, roots: DataFrame, similarity: Similarity
+) -> DataFrame:
+    probing = meetings.where("probes").groupBy("meeting").agg(F.sum("weight").alias("weight"))
+    crowded = probing.where(F.col("weight") > _CROWD_SIDES * _SIDE_BYTES).select("meeting")
+    if crowded.isEmpty():
+        return meetings
+    crowd = lookup_join(meetings, crowded, "meeting", "left_semi").select(_KEY).distinct()
+    regroup = partial(_rare_shingle_buckets, candidates.join(crowd, _KEY, "left_semi"), similarity)
+    smaller = _open_buckets(corpus.stored_result(meetings.sparkSession, regroup, "buckets"), roots)
+    return lookup_join(meetings, crowded, "meeting", "left_anti").unionByName(smaller)
+
+
+def _rare_shingle_buckets(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """A bucket per shingle, of the documents in which it can be the rarest one shared with a match.
+
+    That takes enough commoner shingles to make up the overlap, and yet more in the smaller document
+    of a pair, which therefore ``leads``. These are the prefix filters of Xiao et al., "Efficient
+    Similarity Joins for Near Duplicate Detection" (2008).
+    """
+
+    def hashed(texts: list[bytes]) -> Iterator[tuple]:
+        return ((hashes.view(np.int64),) for hashes in similarity.hashed_sets(texts))
+
+    sets = corpus.annotate(crowd, hashed, "shingles array<long>")
+    members = corpus.stored(sets.select(*_KEY, "weight", "n_shingles", "shingles"), "shingles")
+    members = members.withColumn("bucket", F.explode("shingles")).drop("shingles")
+    shared = members.groupBy("bucket").count().where("count > 1")
+    commonest_first = Window.partitionBy(*_KEY).orderBy(F.desc("count"), "bucket")
+    overlap, size = F.col("most_overlap"), F.col("n_shingles")
+    return (
+        lookup_join(members, shared, "bucket", "inner")
+        .withColumn("most_overlap", F.row_number().over(commonest_first).cast("long"))
+        .where(similarity.is_reached(overlap, size + overlap))
+        .select(*_KEY, "weight", "bucket", similarity.is_reached(overlap, 2 * size).alias("leads"))
     )
 
 
@@ -204,7 +260,6 @@ def _confirmed_links(
     A large meeting is dealt into sides, those of the probing members first. A tile is a pair of
     sides of which at least one probes.
     """
-    members = corpus.stored(members, "meetings")
 
     def sides(of: Column) -> Column:
         return F.ceil(F.sum(F.when(of, F.col("weight")).otherwise(0)) / _SIDE_BYTES)

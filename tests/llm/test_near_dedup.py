@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from salesmart.llm import hyperminhash, queries
+from salesmart.llm import corpus, hyperminhash, near_dedup, queries
 from salesmart.llm.near_dedup import Similarity, group_near_duplicates
 from tests.llm.texts import Document, edited, odd_documents, prose, windows, words_of
 from tests.support import bag
@@ -64,9 +64,11 @@ def test_odd_rows_and_clashing_columns(documents):
     assert bag(grouped, "digest") == {("mine",): len(rows)}
 
 
-def test_no_link_is_lost_in_a_crowd_around_the_threshold_or_along_a_chain(documents, monkeypatch):
-    monkeypatch.setattr("salesmart.llm.near_dedup._SIDE_BYTES", 50_000)
-    rows = [(n, edited(prose(0, 100), n, 3 + n % 3)) for n in range(150)]
+@pytest.mark.parametrize("sides", [1000, 0], ids=["in_tiles", "by_rare_shingles"])
+def test_no_link_is_lost_around_the_threshold_or_along_a_chain(documents, monkeypatch, sides):
+    monkeypatch.setattr(near_dedup, "_SIDE_BYTES", 50_000)
+    monkeypatch.setattr(near_dedup, "_CROWD_SIDES", sides)
+    rows = [(n, edited(prose(0, 100 - n % 7), n, 3 + n % 3)) for n in range(150)]
     chain = prose(1, 600).split()
     rows += [(1000 + step * 7 % 50, " ".join(chain[step * 10 :][:100])) for step in range(50)]
     expected = brute_force(rows, 2)
@@ -74,6 +76,14 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold_or_along_a_chain(docume
     assert bag(group_near_duplicates(documents(rows), Similarity(2)), *SHOWN) == expected
 
 
+def test_a_shared_template_alone_makes_no_documents_meet(documents):
+    rows = [(n, f"{prose(0, 85)} {prose(n, 15)}") for n in range(1, 60)]
+    rows.append((60, f"{prose(0, 85)} {prose(1, 14)} last"))
+    crowd = corpus.keyed(documents(rows), "text").selectExpr("*", "1 AS weight", "99 AS n_shingles")
+    buckets = near_dedup._rare_shingle_buckets(crowd, Similarity(2))
+    assert set(bag(buckets.where("leads"), "doc_id")) == {(1,), (60,)}
+
+
 def test_an_empty_table(documents):
     assert group_near_duplicates(documents([])).collect() == []
 

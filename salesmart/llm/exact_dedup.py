@@ -80,7 +80,7 @@ class ExactDeduplicator:
 
     def verdicts(self) -> DataFrame:
         """For every row so far: doc_id, keep_id, group_size, kept, digest, and its ``locator``."""
-        arrivals = self._log("arrivals")
+        arrivals = self._log("arrivals").distinct()
         latest = [F.min("keeper").alias("keeper"), F.max("group_size").alias("group_size")]
         entries = self._log("entries").groupBy("digest").agg(*latest)
 
@@ -124,7 +124,7 @@ class ExactDeduplicator:
         )
 
     def _record_batch(self, updates: DataFrame, batch: int) -> None:
-        """Log the changed entries and the checked documents. A repeated batch writes the same."""
+        """Log the changed entries and the checked documents. A repeated batch adds only copies."""
         with scratch_scope():
             updates = materialize(updates, "state_updates")
             entries = updates.where("digest IS NOT NULL")
@@ -135,7 +135,7 @@ class ExactDeduplicator:
             checked = arrivals.join(self._mismatches(arrivals, documents), "locator", "left")
             for name, rows in (("entries", entries), ("arrivals", checked)):
                 logged = rows.select(self._log(name).columns)
-                logged.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch}")
+                logged.write.parquet(f"{self.folder}/{name}", mode="append")
 
     def _mismatches(self, arrivals: DataFrame, documents: DataFrame) -> DataFrame:
         """The hits whose bytes differ from those of the first document with their digest."""
@@ -173,4 +173,4 @@ class ExactDeduplicator:
 
     def _log(self, name: str) -> DataFrame:
         Folder(self.spark, f"{self.folder}/{name}").create()
-        return self.spark.read.schema(_LOGS[name]).parquet(f"{self.folder}/{name}").drop("batch")
+        return self.spark.read.schema(_LOGS[name]).parquet(f"{self.folder}/{name}")

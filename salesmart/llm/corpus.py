@@ -142,7 +142,7 @@ def map_rows(
     def transformed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = (row for batch in batches for row in zip(*batch.columns))
         tuples = (tuple(cell.as_py() for cell in row) for row in cells)
-        for part in in_slices(transform(tuples), _row_bytes):
+        for part in in_slices(transform(tuples), row_bytes):
             yield pa.RecordBatch.from_struct_array(pa.array(part, arrow_type))
 
     return rows.mapInArrow(transformed, schema)
@@ -162,7 +162,7 @@ def map_groups(
     return map_rows(grouped, each_group, schema)
 
 
-def _row_bytes(row: tuple) -> int:
+def row_bytes(row: tuple) -> int:
     return sum(len(value) + 8 if isinstance(value, bytes) else 8 for value in row)
 
 

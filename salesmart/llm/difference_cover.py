@@ -12,7 +12,8 @@ level, so the number of shuffles does not depend on the size of the text.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Callable, Generator, Iterator
 from functools import partial
 
 import numpy as np
@@ -27,9 +28,13 @@ _Records = Callable[..., tuple[np.ndarray, np.ndarray]]
 _Order = Callable[[np.ndarray], np.ndarray]
 
 _SHARDS = "shard long, values binary"
+# On the way out a parcel goes from a ``sender`` to a ``stop``, and its answer comes back the same
+# way. A sender's notes, on which record stands for which and whose those are, wait under a negative
+# stop until the answers of their ``hop`` are in.
+_MAIL = "stop long, sender long, hop int, parcel binary"
 # Prefixes this short are no wider than the records of a merge, and are sorted as they are.
 _BASE_DEPTH = 7
-_SAMPLES_PER_RANGE, _MOST_RANGES = 32, 2**14
+_SAMPLES_PER_RANGE, _MOST_RANGES = 32, 2**16
 
 
 def suffix_ranks(
@@ -169,14 +174,18 @@ def _sample_sort(
     """Rank the records of all shards together, and send each rank back to its position.
 
     Splitters from a bounded sample cut the order into ranges. A shard sends each distinct record
-    once, to its range, so a string that fills a third of the text does not swamp one task.
+    once, so a string that fills a third of the text does not swamp one task. If there are many
+    ranges, the records pass through stops that each merge some and send them on like a shard.
     """
-    ranges = min(math.ceil(count / range_records), _MOST_RANGES)
+    ranges = min(max(math.ceil(count / range_records), 1), _MOST_RANGES)
     splitters = _splitters(shards, records_of, order_of, count, ranges) if ranges > 1 else None
-    mail = "range long, shard long, parcel binary"
-    sent = corpus.map_rows(shards, partial(_send, records_of, order_of, splitters), mail)
-    ranked = corpus.map_groups(sent, "range", partial(_rank_range, order_of), mail)
-    return corpus.map_groups(ranked, "shard", _receive, _SHARDS)
+    route = _Route(order_of, splitters)
+    mail = corpus.map_rows(shards, partial(route.from_shards, records_of), _MAIL)
+    for hop in range(1, len(route.strides) + 1):
+        mail = corpus.map_groups(mail, "stop", partial(route.outward, hop), _MAIL)
+    for hop in reversed(range(len(route.strides))):
+        mail = corpus.map_groups(mail, "sender", partial(route.homeward, hop), _MAIL)
+    return mail.selectExpr("sender AS shard", "parcel AS values")
 
 
 def _splitters(
@@ -193,24 +202,89 @@ def _splitters(
     return sample[:, np.argsort(order_of(sample))[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]]
 
 
-def _send(
-    records_of: _Records, order_of: _Order, splitters: np.ndarray | None, rows: Iterator[tuple]
-) -> Iterator[tuple]:
-    """A shard's distinct records in order, by range. Under a negative range go their positions."""
-    for shard, *arrays in rows:
-        wanted, records = records_of(*[parcels.unpack(array)[0] for array in arrays])
+class _Route:
+    """The steps of one sample sort, each on the mail of one shard or stop."""
+
+    def __init__(self, order_of: _Order, splitters: np.ndarray | None):
+        self._order_of, self._splitters = order_of, splitters
+        self.strides = parcels.strides(1 if splitters is None else splitters.shape[1] + 1)
+
+    def from_shards(self, records_of: _Records, rows: Iterator[tuple]) -> Iterator[tuple]:
+        for shard, *arrays in rows:
+            wanted, records = records_of(*[parcels.unpack(array)[0] for array in arrays])
+            notes = np.zeros((2, len(wanted)), np.int64)
+            notes[0, wanted] = yield from self._send(0, shard, records)
+            yield -1 - shard, shard, 0, parcels.pack(notes)
+
+    def outward(self, hop: int, stop: int, rows: list[tuple]) -> Iterator[tuple]:
+        """Send a stop's records on or, if they have reached their range, rank them."""
+        if stop < 0:
+            yield from ((stop, *row) for row in rows)
+            return
+        senders, _, packed = zip(*sorted(rows))
+        shares = [parcels.unpack(parcel) for parcel in packed]
+        records, owners = np.hstack(shares), np.repeat(senders, [each.shape[1] for each in shares])
+        if hop < len(self.strides):
+            numbers = yield from self._send(hop, stop, records)
+            yield -1 - stop, stop, hop, parcels.pack(np.vstack([numbers, owners]))
+        else:
+            yield from _answers(stop, hop - 1, owners, stop << 32 | self._rank_range(records))
+
+    def homeward(self, hop: int, sender: int, rows: list[tuple]) -> Iterator[tuple]:
+        """Give each record of a sender the rank of the one that was sent for it."""
+        due = []
+        for stop, own_hop, parcel in sorted(rows):
+            if own_hop == hop:
+                due.append(parcels.unpack(parcel))
+            else:
+                yield stop, sender, own_hop, parcel
+        if not due:
+            return
+        (numbers, owners), *answers = due
+        ranks = np.concatenate([[0], *[answer[0] for answer in answers]])
+        stood_for_several = np.bincount(numbers, minlength=len(ranks)) > 1
+        ranks[1:] |= stood_for_several[1:]
+        if hop:
+            yield from _answers(sender, hop - 1, owners, ranks[numbers])
+        else:
+            yield sender, sender, hop, parcels.pack(ranks[numbers])
+
+    def _rank_range(self, records: np.ndarray) -> np.ndarray:
+        """Sort a range. Records with equal prefixes end up adjacent, and get the same odd rank."""
+        order = self._order_of(records)
+        return (order + 1) << 1 | (np.bincount(order)[order] > 1)
+
+    def _send(
+        self, hop: int, sender: int, records: np.ndarray
+    ) -> Generator[tuple, None, np.ndarray]:
+        """Send the distinct records in order. Returns each record's number among them, from 1."""
         records, originals = _without_copies(records)
-        count = records.shape[1]
-        order = order_of(records if splitters is None else np.hstack([records, splitters]))
+        first_stop, borders = self._ways(hop, sender, records)
+        order, count = self._order_of(np.hstack([records, borders])), records.shape[1]
         holder = np.full(len(order), -1)
         holder[order[:count]] = np.arange(count)
         distinct, number = holder[holder >= 0], np.cumsum(holder >= 0)
-        for target, share in enumerate(np.split(distinct, number[order[count:]])):
+        for way, share in enumerate(np.split(distinct, number[order[count:]])):
             if len(share):
-                yield target, shard, parcels.pack(records.take(share, axis=1))
-        numbers = np.zeros(len(wanted), np.int64)
-        numbers[wanted] = number[order[originals]]
-        yield -1 - shard, shard, parcels.pack(numbers)
+                stop = first_stop + way * self.strides[hop]
+                yield stop, sender, hop, parcels.pack(records.take(share, 1))
+        return number[order[originals]]
+
+    def _ways(self, hop: int, sender: int, records: np.ndarray) -> tuple[int, np.ndarray]:
+        """A sender's first stop, and the splitters between that and its further ones."""
+        if self._splitters is None:
+            return 0, records[:, :0]
+        stride, first, end = self.strides[hop], 0, None
+        if hop:
+            first = sender - sender % self.strides[hop - 1]
+            end = first + self.strides[hop - 1] - 1
+        lane = zlib.crc32(b"%d" % sender) % stride
+        return first + lane, self._splitters[:, first + stride - 1 : end : stride]
+
+
+def _answers(stop: int, hop: int, owners: np.ndarray, ranks: np.ndarray) -> Iterator[tuple]:
+    for start, size in zip(*parcels.equal_runs(owners)):
+        yield stop, owners[start], hop, parcels.pack(ranks[start : start + size])
 
 
 def _without_copies(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -228,24 +302,3 @@ def _without_copies(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     originals = np.where(same, rivals, own)
     kept = originals == own
     return records.compress(kept, axis=1), (np.cumsum(kept) - 1)[originals]
-
-
-def _rank_range(order_of: _Order, target: int, rows: list[tuple]) -> Iterator[tuple]:
-    """Sort one range, compare each record with its neighbours, and answer every shard in turn."""
-    if target < 0:
-        yield target, *rows[0]
-        return
-    shares = [parcels.unpack(parcel) for _, parcel in rows]
-    order = order_of(np.hstack(shares))
-    like_a_neighbour = np.bincount(order)[order] > 1
-    ranks = target << 32 | (order + 1) << 1 | like_a_neighbour
-    borders = np.cumsum([share.shape[1] for share in shares])
-    for (shard, _), answer in zip(rows, np.split(ranks, borders)):
-        yield target, shard, parcels.pack(answer)
-
-
-def _receive(shard: int, rows: list[tuple]) -> Iterator[tuple]:
-    numbers, *answers = [parcels.unpack(parcel)[0] for _, parcel in sorted(rows)]
-    ranks = np.concatenate([[0], *answers])
-    ranks[1:] |= np.bincount(numbers, minlength=len(ranks))[1:] > 1
-    yield shard, parcels.pack(ranks[numbers])

@@ -1,17 +1,25 @@
 """Many small integer records in one binary cell, so that a shuffle moves them without row overhead.
 
-Records are the columns of a 64-bit integer matrix with one row per field.
+Records are the columns of a 64-bit integer matrix with one row per field. A parcel is worth its
+overhead only while it holds many of them, so no task deals its records over more than ``_FAN_OUT``
+parcels. Where there are more buckets than that, the records get there in several hops.
 """
 
 from __future__ import annotations
 
+import math
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from salesmart.llm import corpus
 
 _SHAPE = struct.Struct("<BI")
+_FAN_OUT = 512
 
 
 def pack(records: np.ndarray) -> bytes:
@@ -36,12 +44,52 @@ def unpack_all(parcels: Iterable[bytes]) -> np.ndarray:
     return np.hstack([unpack(parcel) for parcel in parcels])
 
 
-def deal(records: np.ndarray, hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, bytes]]:
-    """Each bucket that gets any of the records by their hashes, and its parcel."""
-    targets = (hashes % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    for start, size in zip(*equal_runs(targets[order])):
-        yield int(targets[order[start]]), pack(records[:, order[start : start + size]])
+def strides(buckets: int) -> list[int]:
+    """For each hop, how many neighbouring buckets still travel together. The last is 1."""
+    hops = max(math.ceil(math.log(buckets, _FAN_OUT)), 1)
+    return [math.ceil(buckets ** (1 / hops)) ** left for left in reversed(range(hops))]
+
+
+class Exchange:
+    """Brings together the records whose first field, a hash, is equal.
+
+    ``settle`` turns some records into those that must travel on and those that are findings. It is
+    applied before every hop, so a hot hash leaves a task as one record, and once more at the end.
+    """
+
+    SENT = "stop long, settled boolean, parcel binary"
+
+    def __init__(self, buckets: int, settle: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]):
+        self._buckets, self._settle, self._strides = buckets, settle, strides(buckets)
+
+    def send(self, records: np.ndarray) -> Iterator[tuple]:
+        """In a task: ``SENT`` rows for about a bucket's worth of records."""
+        return self._pass_on(self._strides[0], *self._settle(records))
+
+    def deliver(
+        self, sent: DataFrame, finish: Callable[..., Iterable[tuple]], schema: str
+    ) -> DataFrame:
+        """The rows that ``finish`` makes of each bucket's remaining records and its findings."""
+        for stride in self._strides[1:]:
+            onward = partial(self._receive, partial(self._pass_on, stride))
+            sent = corpus.map_groups(sent, "stop", onward, self.SENT)
+        return corpus.map_groups(sent, "stop", partial(self._receive, finish), schema)
+
+    def _pass_on(self, stride: int, records: np.ndarray, findings: np.ndarray) -> Iterator[tuple]:
+        """The buckets of a stride share as many stops, and a sender uses one of them: its lane."""
+        lane = int(records[0].sum())
+        stops = records[0] % self._buckets // stride * stride + lane % stride
+        order = np.argsort(stops.astype(np.min_scalar_type(self._buckets + stride)), kind="stable")
+        for start, size in zip(*equal_runs(stops[order])):
+            yield stops[order[start]], False, pack(records.take(order[start : start + size], 1))
+        if findings.size:
+            yield stops[lane % len(stops)], True, pack(findings)
+
+    def _receive(self, then: Callable, stop: int, rows: list[tuple]) -> Iterable[tuple]:
+        arrived = unpack_all(parcel for settled, parcel in rows if not settled)
+        records, findings = self._settle(arrived)
+        earlier = [unpack(parcel) for settled, parcel in rows if settled]
+        return then(records, np.hstack([findings, *earlier]))
 
 
 def equal_runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -23,7 +23,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm import corpus, parcels
+from salesmart.llm import corpus
+from salesmart.llm.parcels import Exchange, equal_runs
 from salesmart.llm.words import WHITE_SPACE, Words, word_rule
 from salesmart.operators.joins import lookup_join
 
@@ -89,57 +90,43 @@ def _block_pairs(texts: DataFrame, cut: partial, min_words: int) -> DataFrame:
     """Each block with, for every window that it repeats, a block of an earlier holder."""
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     buckets = math.ceil(size / _INDEXED_BYTES)
+    by_window, by_block = Exchange(buckets, _earliest_holders), Exchange(buckets, _without_repeats)
     entries = corpus.map_rows(
-        texts,
-        lambda rows: _index_entries(cut(rows), min_words, buckets),
-        "bucket long, settled boolean, records binary",
+        texts, lambda rows: _index_entries(cut(rows), min_words, by_window), Exchange.SENT
     )
-    found = corpus.map_groups(
-        entries, "bucket", partial(_look_up, buckets), "bucket long, records binary"
-    )
-    return corpus.map_groups(
-        found,
-        "bucket",
-        lambda _, rows: zip(*_distinct(parcels.unpack_all(row[0] for row in rows)).tolist()),
-        "doc_id long, tag long, source_id long, source_tag long",
-    )
-
+    found = by_window.deliver(entries, lambda _, pairs: by_block.send(pairs), Exchange.SENT)
+    schema = "tag long, doc_id long, source_tag long, source_id long"
+    return by_block.deliver(found, lambda pairs, _: zip(*pairs.tolist()), schema)
 
-def _index_entries(blocks: Iterator[tuple], min_words: int, buckets: int) -> Iterator[tuple]:
-    """Repeats within a slice are settled on the spot, so a common window is sent once per slice."""
-    for part in corpus.in_slices(blocks, lambda block: len(block[-1]), _INDEXED_BYTES):
-        words = Words([block[-1] for block in part], _RULE)
-        firsts, fingerprints = words.windows(min_words)
-        owners = np.array([block[:2] for block in part]).T[:, words.text_of[firsts]]
-        earliest, pairs = _earliest_holders(np.vstack([fingerprints.view(np.int64), owners]))
-        for bucket, parcel in parcels.deal(earliest, earliest[0], buckets):
-            yield bucket, False, parcel
-        yield part[0][1] % buckets, True, parcels.pack(pairs)
 
+def _index_entries(blocks: Iterator[tuple], min_words: int, index: Exchange) -> Iterator[tuple]:
+    def entries(few: list[tuple]) -> np.ndarray:
+        words = Words([block[-1] for block in few], _RULE)
+        owners = np.array([block[:2] for block in few]).T.repeat(words.counts - min_words + 1, 1)
+        return np.vstack([words.windows(min_words)[1].view(np.int64), owners])
 
-def _look_up(buckets: int, bucket: int, rows: list[tuple]) -> Iterator[tuple]:
-    pairs = [parcels.unpack(parcel) for settled, parcel in rows if settled]
-    if entries := [parcel for settled, parcel in rows if not settled]:
-        pairs.append(_earliest_holders(parcels.unpack_all(entries))[1])
-    pairs = np.hstack(pairs)
-    return parcels.deal(pairs, pairs[1], buckets)
+    for part in corpus.in_slices(blocks, corpus.row_bytes, _INDEXED_BYTES):
+        yield from index.send(np.hstack([*map(entries, corpus.in_slices(part, corpus.row_bytes))]))
 
 
 def _earliest_holders(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Of (fingerprint, id, tag) records: the first per fingerprint, and the later ones' pairs."""
-    fingerprints, ids, tags = entries[:, np.argsort(entries[0])]
-    starts, sizes = parcels.equal_runs(fingerprints)
+    fingerprints, ids, tags = entries.take(np.argsort(entries[0]), 1)
+    starts, sizes = equal_runs(fingerprints)
     first_ids = np.minimum.reduceat(ids, starts)
     group = np.repeat(np.arange(len(starts)), sizes)
     later = ids > first_ids[group]
     first_tags = np.maximum.reduceat(np.where(later, 0, tags), starts)
-    pairs = np.vstack([ids[later], tags[later], first_ids[group[later]], first_tags[group[later]]])
-    return np.vstack([fingerprints[starts], first_ids, first_tags]), _distinct(pairs)
+    pairs = np.vstack([tags[later], ids[later], first_tags[group[later]], first_ids[group[later]]])
+    return np.vstack([fingerprints[starts], first_ids, first_tags]), _without_repeats(pairs)[0]
 
 
-def _distinct(pairs: np.ndarray) -> np.ndarray:
-    pairs = pairs[:, np.lexsort(pairs)]
-    return np.hstack([pairs[:, :1], pairs[:, 1:][:, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)]])
+def _without_repeats(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs once each, unless their tags clash, and no findings."""
+    pairs = pairs.take(np.argsort(pairs[0] << 32 | pairs[2]), 1)
+    is_new = np.ones(pairs.shape[1], bool)
+    is_new[1:] = (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)
+    return pairs.compress(is_new, 1), pairs[:, :0]
 
 
 def _parse_pairs(min_words: int, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -169,11 +156,13 @@ def greedy_factors(
             origin, limit = found, min(len(target), start + len(source) - found)
             while end < limit and target[end] == source[origin + end - start]:
                 end += 1
-        if origin < 0:
-            start += 1
-        else:
+        if origin >= 0:
             yield start, end - start, origin
             start = end - min_words + 1
+        else:
+            # If the window's last words are not in the reference, no window with them can be.
+            last_words = max(end - 1, start)
+            start = start + 1 if target[last_words : end + 1] in source else last_words + 1
 
 
 def _cut(texts: list[bytes], spans: list) -> Iterator[tuple]:

@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import corpus, parcels
 from salesmart.llm.difference_cover import suffix_ranks
+from salesmart.llm.parcels import Exchange
 from salesmart.llm.words import GOLDEN, eight_byte_view, scramble
+from salesmart.operators.joins import lookup_join
 
 _LENGTHS = range(16, 2**16)
 # Texts are handled in pieces, so that none is too long for a task.
@@ -38,38 +40,45 @@ _ALIGNMENT = 27
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 200, shard_bytes: int = 2**18, volume_bytes: int = 2**33
+    docs: DataFrame, length: int = 200, shard_bytes: int = 2**18, volume_suffixes: int = 2**33
 ) -> DataFrame:
     """Remove each byte within a string of ``length`` bytes that also starts anywhere else.
 
     Adds ``n_bytes``, ``n_removed``, the maximal ``removed_spans`` and ``kept_bytes``. A cut may
     split a character, so the last is binary.
 
-    A task sorts about ``shard_bytes`` suffixes at a time. Beyond ``volume_bytes`` of text to sort,
-    the strings are dealt by their anchors into several suffix arrays, built one after the other.
+    A task sorts about ``shard_bytes`` suffixes at a time. Beyond ``volume_suffixes`` in all, the
+    strings are dealt by their anchors into several suffix arrays, built one after the other.
     Equal strings meet in the same one, so neither size changes the result.
     """
     if length not in _LENGTHS:
         raise ValueError(f"Repeats must be {_LENGTHS[0]} to {_LENGTHS[-1]} bytes long")
-    digest = F.unhex(F.sha2(corpus.text_bytes(), 256))
-    texts = docs.select(digest.alias("digest"), corpus.text_bytes().alias("text"))
+    digest = F.unhex(F.sha2(corpus.text_bytes(), 256)).alias("digest")
+    texts = corpus.keyed(docs, digest, corpus.text_bytes().alias("text"))
     texts = texts.where(F.length("text") >= length)
-    find = partial(_repeats, texts, length, shard_bytes, volume_bytes)
-    spans = corpus.stored_result(docs.sparkSession, find, "repeated_bytes")
 
+    def spans_by_document() -> DataFrame:
+        """Texts meet their spans by document and not by digest, so that copies stay spread out."""
+        by_digest = _repeats(texts, length, shard_bytes, volume_suffixes)
+        documents = texts.drop("text").distinct()
+        return lookup_join(documents, by_digest, "digest", "inner").drop("digest")
+
+    spans = corpus.stored_result(docs.sparkSession, spans_by_document, "repeated_bytes")
     schema = f"n_bytes long, n_removed long, removed_spans {corpus.SPANS}, kept_bytes binary"
-    marked = corpus.attach(docs, spans, {"digest": digest})
-    cut = corpus.annotate(marked, _cut, schema, "removed_spans")
+    cut = corpus.annotate(corpus.attach(docs, spans), _cut, schema, "removed_spans")
     return cut.withColumn("kept_bytes", F.coalesce("kept_bytes", corpus.text_bytes()))
 
 
-def _repeats(texts: DataFrame, length: int, shard_bytes: int, volume_bytes: int) -> DataFrame:
+def _repeats(texts: DataFrame, length: int, shard_bytes: int, volume_suffixes: int) -> DataFrame:
     """The ``removed_spans`` of each ``digest`` that has any."""
     spark = texts.sparkSession
-    select = partial(_suspect_stretches, texts, length, volume_bytes)
+    select = partial(_suspect_stretches, texts, length, volume_suffixes)
     stretches = corpus.stored_result(spark, select, "stretches")
     found = [stretches.where("volume IS NULL").select("digest", "start", "end")]
     last_volume = stretches.agg(F.max("volume")).first()[0]
+    if last_volume:
+        by_volume = stretches.repartitionByRange("volume", "digest").sortWithinPartitions("volume")
+        stretches = corpus.stored(by_volume, "volumes")
     for volume in range(0 if last_volume is None else last_volume + 1):
         own = stretches.where(F.col("volume") == volume)
         sort = partial(_repeats_by_suffix_array, own, length, shard_bytes)
@@ -78,24 +87,25 @@ def _repeats(texts: DataFrame, length: int, shard_bytes: int, volume_bytes: int)
     return reduce(DataFrame.union, found).groupBy("digest").agg(spans)
 
 
-def _suspect_stretches(texts: DataFrame, length: int, volume_bytes: int) -> DataFrame:
+def _suspect_stretches(texts: DataFrame, length: int, volume_suffixes: int) -> DataFrame:
     """The stretches to sort, by ``volume``; and without one, the whole texts that have copies."""
     one_copy = F.first("text").alias("text"), F.count("*").alias("copies")
     distinct = texts.groupBy("digest").agg(*one_copy)
     distinct = distinct.withColumn("number", F.monotonically_increasing_id())
     distinct = corpus.stored(distinct, "distinct_texts")
     size = distinct.agg(F.sum(F.length("text"))).first()[0] or 1
-    buckets = math.ceil(size / (_ANCHORED_STRINGS * length))
+    exchange = Exchange(math.ceil(size / (_ANCHORED_STRINGS * length)), _by_fingerprint)
     anchors = corpus.map_rows(
         distinct.select("number", F.lit(0), "text"),
-        partial(_send_anchors, length, buckets),
-        "bucket long, settled boolean, records binary",
+        partial(_send_anchors, length, exchange),
+        Exchange.SENT,
     )
-    schema = "fingerprint long, number long, start long, size long"
-    suspects = corpus.stored(corpus.map_groups(anchors, "bucket", _recurring, schema), "suspects")
+    schema = "fingerprint long, number long, start long, strings long"
+    suspects = exchange.deliver(anchors, lambda _, recurring: zip(*recurring.tolist()), schema)
+    suspects = corpus.stored(suspects, "suspects")
 
-    volumes = math.ceil((suspects.agg(F.sum("size")).first()[0] or 1) / volume_bytes)
-    suspect = F.array(F.pmod("fingerprint", F.lit(volumes)), "start", "size")
+    volumes = math.ceil((suspects.agg(F.sum("strings")).first()[0] or 1) / volume_suffixes)
+    suspect = F.array(F.pmod("fingerprint", F.lit(volumes)), "start", "strings")
     per_text = suspects.groupBy("number").agg(F.collect_list(suspect).alias("suspects"))
     stretches = corpus.map_rows(
         distinct.join(per_text, "number").select("digest", "text", "suspects"),
@@ -117,20 +127,15 @@ def _piece_size(piece: tuple) -> int:
     return len(piece[-1])
 
 
-def _send_anchors(length: int, buckets: int, texts: Iterator[tuple]) -> Iterator[tuple]:
-    """Anchors that recur within a slice are settled on the spot, and only one of them is sent."""
+def _send_anchors(length: int, exchange: Exchange, texts: Iterator[tuple]) -> Iterator[tuple]:
     pieces = _pieces(texts, length, _PIECE_BYTES)
     for part in corpus.in_slices(pieces, _piece_size, _ANCHORED_STRINGS * length):
         few_at_a_time = corpus.in_slices(part, _piece_size, _PIECE_BYTES)
-        runs = [_anchored_runs(few, length) for few in few_at_a_time]
-        one_of_each, recurring = _by_fingerprint(np.hstack(runs))
-        for bucket, parcel in parcels.deal(one_of_each, one_of_each[0], buckets):
-            yield bucket, False, parcel
-        yield int(one_of_each[0, 0] % buckets), True, parcels.pack(recurring)
+        yield from exchange.send(np.hstack([_anchored_runs(few, length) for few in few_at_a_time]))
 
 
 def _anchored_runs(pieces: list[tuple], length: int) -> np.ndarray:
-    """(fingerprint, owner, start, size) of each run of strings that have the same anchor.
+    """(fingerprint, owner, start, count) of each run of strings that have the same anchor.
 
     A string's anchor is that part of two thirds of its length whose first bytes hash lowest, as in
     winnowing. It depends on nothing outside the string, so equal strings have equal anchors.
@@ -158,29 +163,22 @@ def _anchored_runs(pieces: list[tuple], length: int) -> np.ndarray:
     piece = np.searchsorted(borders, starts, "right") - 1
     owners, offsets = np.array([each[:2] for each in pieces]).T[:, piece]
     starts += offsets - borders[piece]
-    return np.vstack([fingerprints.view(np.int64), owners, starts, counts + length - 1])
+    return np.vstack([fingerprints.view(np.int64), owners, starts, counts])
 
 
 def _by_fingerprint(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One run of each fingerprint, and all runs whose fingerprint recurs."""
-    runs = runs[:, np.argsort(runs[0])]
+    runs = runs.take(np.argsort(runs[0]), 1)
     starts, sizes = parcels.equal_runs(runs[0])
-    return runs[:, starts], runs[:, np.repeat(sizes > 1, sizes)]
-
-
-def _recurring(bucket: int, rows: list[tuple]) -> Iterator[tuple]:
-    runs = [parcels.unpack(parcel) for settled, parcel in rows if settled]
-    if sent := [parcel for settled, parcel in rows if not settled]:
-        runs.append(_by_fingerprint(parcels.unpack_all(sent))[1])
-    return zip(*np.hstack(runs).tolist())
+    return runs.take(starts, 1), runs.compress(np.repeat(sizes > 1, sizes), 1)
 
 
 def _stretches(length: int, texts: Iterator[tuple]) -> Iterator[tuple]:
     """Join a text's consecutive suspects. No string lies whole in two stretches of one volume."""
     for digest, text, suspects in texts:
         by_volume: dict[int, list[tuple[int, int]]] = {}
-        for volume, start, size in suspects:
-            by_volume.setdefault(volume, []).append((start, start + size - length + 1))
+        for volume, start, count in suspects:
+            by_volume.setdefault(volume, []).append((start, start + count))
         for volume, string_starts in by_volume.items():
             for start, end in corpus.merged_spans(string_starts):
                 content = text[start : end + length - 1]

@@ -48,7 +48,9 @@ def test_factors_are_longest_matches_that_cover_every_shared_window(words, refer
     assert covered == {at for at, window in enumerate(windows(words, width)) if window in shared}
 
 
-def test_odd_rows_and_clashing_columns(documents):
+def test_odd_rows_and_clashing_columns_over_several_hops(documents, monkeypatch):
+    monkeypatch.setattr("salesmart.llm.parcels._FAN_OUT", 3)
+    monkeypatch.setattr("salesmart.llm.substring_dedup._INDEXED_BYTES", 50_000)
     passage = prose(1, 200)
     rows = [
         *odd_documents(),

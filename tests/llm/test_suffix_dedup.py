@@ -35,8 +35,9 @@ def summary(cut) -> Counter:
     return bag(cut.selectExpr("doc_id", *shown))
 
 
-@pytest.mark.parametrize("depth", [9, 28, 80])
-def test_ranks_order_the_suffixes_of_all_shards(spark, depth):
+@pytest.mark.parametrize(("depth", "fan_out"), [(9, 2), (28, 3), (80, 512)])
+def test_ranks_order_the_suffixes_of_all_shards(spark, monkeypatch, depth, fan_out):
+    monkeypatch.setattr(parcels, "_FAN_OUT", fan_out)
     chance = np.random.default_rng(depth)
     periodic = np.tile([1, 2, 1, 1, 2], 200)
     periodic[chance.integers(1000, size=12)] = chance.integers(3, size=12)
@@ -72,10 +73,12 @@ def test_odd_rows_and_clashing_columns(documents):
     assert bag(cut, "digest") == {("mine",): len(rows)}
 
 
-def test_several_volumes_find_the_same(documents):
+def test_several_volumes_and_hops_find_the_same(documents, monkeypatch):
+    monkeypatch.setattr(parcels, "_FAN_OUT", 3)
+    monkeypatch.setattr("salesmart.llm.suffix_dedup._ANCHORED_STRINGS", 20)
     chance = random.Random(0)
     rows = [(n, "".join(chance.choices("aé", [9, 1], k=chance.randrange(200)))) for n in range(30)]
-    cut = remove_repeated_bytes(documents(rows), 24, volume_bytes=8000)
+    cut = remove_repeated_bytes(documents(rows), 24, volume_suffixes=1500)
     assert summary(cut) == brute_force(rows, 24)
 
 

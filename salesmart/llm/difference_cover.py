@@ -177,7 +177,9 @@ def _sample_sort(
     once, so a string that fills a third of the text does not swamp one task. If there are many
     ranges, the records pass through stops that each merge some and send them on like a shard.
     """
-    ranges = min(max(math.ceil(count / range_records), 1), _MOST_RANGES)
+    # Smaller ranges, down to a 32nd, keep all partitions busy when there is little to sort.
+    busy = min(corpus.shuffle_partitions(shards.sparkSession), 32 * count // range_records)
+    ranges = min(max(math.ceil(count / range_records), busy, 1), _MOST_RANGES)
     splitters = _splitters(shards, records_of, order_of, count, ranges) if ranges > 1 else None
     route = _Route(order_of, splitters)
     mail = corpus.map_rows(shards, partial(route.from_shards, records_of), _MAIL)

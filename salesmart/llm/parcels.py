@@ -11,6 +11,7 @@ import math
 import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ def strides(buckets: int) -> list[int]:
 
 
 class Exchange:
-    """Brings together the records whose first field, a hash, is equal.
+    """Brings together the records whose ``hashes``, by default their first field, are equal.
 
     ``settle`` turns some records into those that must travel on and those that are findings. It is
     applied before every hop, so a hot hash leaves a task as one record, and once more at the end.
@@ -59,8 +60,14 @@ class Exchange:
 
     SENT = "stop long, settled boolean, parcel binary"
 
-    def __init__(self, buckets: int, settle: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]):
-        self._buckets, self._settle, self._strides = buckets, settle, strides(buckets)
+    def __init__(
+        self,
+        buckets: int,
+        settle: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+        hashes: Callable[[np.ndarray], np.ndarray] = itemgetter(0),
+    ):
+        self._buckets, self._strides = buckets, strides(buckets)
+        self._settle, self._hashes = settle, hashes
 
     def send(self, records: np.ndarray) -> Iterator[tuple]:
         """In a task: ``SENT`` rows for about a bucket's worth of records."""
@@ -78,7 +85,7 @@ class Exchange:
     def _pass_on(self, stride: int, records: np.ndarray, findings: np.ndarray) -> Iterator[tuple]:
         """The buckets of a stride share as many stops, and a sender uses one of them: its lane."""
         lane = int(records[0].sum())
-        stops = records[0] % self._buckets // stride * stride + lane % stride
+        stops = self._hashes(records) % self._buckets // stride * stride + lane % stride
         order = np.argsort(stops.astype(np.min_scalar_type(self._buckets + stride)), kind="stable")
         for start, size in zip(*equal_runs(stops[order])):
             yield stops[order[start]], False, pack(records.take(order[start : start + size], 1))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import corpus
 from salesmart.llm.parcels import Exchange, equal_runs
-from salesmart.llm.words import WHITE_SPACE, Words, word_rule
+from salesmart.llm.words import WHITE_SPACE, Words, scramble, word_rule
 from salesmart.operators.joins import lookup_join
 
 _RULE = word_rule(WHITE_SPACE, lower=False)
@@ -90,13 +90,14 @@ def _block_pairs(texts: DataFrame, cut: partial, min_words: int) -> DataFrame:
     """Each block with, for every window that it repeats, a block of an earlier holder."""
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 1
     buckets = math.ceil(size / _INDEXED_BYTES)
-    by_window, by_block = Exchange(buckets, _earliest_holders), Exchange(buckets, _without_repeats)
+    by_window = Exchange(buckets, _earliest_holders)
+    by_pair = Exchange(buckets, _without_repeats, _pair_hashes)
     entries = corpus.map_rows(
         texts, lambda rows: _index_entries(cut(rows), min_words, by_window), Exchange.SENT
     )
-    found = by_window.deliver(entries, lambda _, pairs: by_block.send(pairs), Exchange.SENT)
+    found = by_window.deliver(entries, lambda _, pairs: by_pair.send(pairs), Exchange.SENT)
     schema = "tag long, doc_id long, source_tag long, source_id long"
-    return by_block.deliver(found, lambda pairs, _: zip(*pairs.tolist()), schema)
+    return by_pair.deliver(found, lambda pairs, _: zip(*pairs.tolist()), schema)
 
 
 def _index_entries(blocks: Iterator[tuple], min_words: int, index: Exchange) -> Iterator[tuple]:
@@ -121,9 +122,16 @@ def _earliest_holders(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.vstack([fingerprints[starts], first_ids, first_tags]), _without_repeats(pairs)[0]
 
 
+def _pair_hashes(pairs: np.ndarray) -> np.ndarray:
+    """31 bits per pair. Tags alone would not do: all copies of a text have the same ones."""
+    tags, ids, source_tags, source_ids = pairs.view(np.uint64)
+    mixed = scramble(scramble(scramble(tags << 32 | source_tags) + ids) + source_ids)
+    return (mixed >> 33).view(np.int64)
+
+
 def _without_repeats(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs once each, unless their tags clash, and no findings."""
-    pairs = pairs.take(np.argsort(pairs[0] << 32 | pairs[2]), 1)
+    """The pairs once each, unless their hashes clash, and no findings."""
+    pairs = pairs.take(np.argsort(pairs[0] << 31 | _pair_hashes(pairs)), 1)
     is_new = np.ones(pairs.shape[1], bool)
     is_new[1:] = (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)
     return pairs.compress(is_new, 1), pairs[:, :0]

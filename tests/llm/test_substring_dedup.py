@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from salesmart.llm import queries
+from salesmart.llm import queries, substring_dedup
 from salesmart.llm.substring_dedup import greedy_factors, long_factors, remove_repeated_passages
 from tests.llm.texts import Document, edited, odd_documents, prose, sha256, windows, words_of
 from tests.support import bag
@@ -66,6 +69,31 @@ def test_odd_rows_and_clashing_columns_over_several_hops(documents, monkeypatch)
     assert bag(cut, "variant") == {("mine",): len(rows)}
 
 
+@pytest.mark.parametrize("tag_bits", [32, 1], ids=["own_tags", "clashing_tags"])
+def test_texts_stitched_from_many_sources(documents, monkeypatch, tag_bits):
+    def blocks(*arguments):
+        return ((n, tag % 2**tag_bits, *rest) for n, tag, *rest in whole_tags(*arguments))
+
+    whole_tags = substring_dedup._blocks
+    monkeypatch.setattr(substring_dedup, "_blocks", blocks)
+    sentences = [f"{prose(n, 3 + n % 9)} é{n}." for n in range(40)]
+    rows = [(n, " ".join(random.Random(n).sample(sentences, 1 + n % 12))) for n in range(60)]
+    cut = remove_repeated_passages(documents(rows), 7, block_windows=32)
+    assert summary(cut) == brute_force(rows, 7)
+
+
+def test_each_copy_of_a_text_is_parsed_once(documents):
+    factors = long_factors(documents([(n, prose(1, 200)) for n in range(300)]), 13)
+    assert bag(factors, "doc_id", "length") == {(n, 200): 1 for n in range(1, 300)}
+
+
+def test_the_pairs_of_copies_spread_over_all_buckets():
+    pairs = np.full((4, 6400), 7)
+    pairs[1] = np.arange(6400) * 64
+    loads = np.bincount(substring_dedup._pair_hashes(pairs) % 64, minlength=64)
+    assert 50 < loads.min() and loads.max() < 150
+
+
 def test_a_factor_names_its_source_and_the_rest_keeps_its_layout(documents):
     docs = documents([(1, "x a b c d y"), (2, "one\n\ntwo a b\tc d three\nfour")])
     shown = ("doc_id", "start", "length", "source_id", "source_start")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import partial
 from itertools import count, pairwise
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,7 +17,6 @@ from salesmart.sources.extracts import arriving_files
 from salesmart.sources.specs import ORDERS
 from salesmart.storage.catalog import Schema
 from salesmart.storage.keyed import Batch, KeyedTable
-from salesmart.storage.scratch import shared_folder
 from salesmart.streaming import corrections, orders, products
 from tests.files import land, order_file
 from tests.rows import at, awkward_tables, table
@@ -80,13 +78,16 @@ def assert_holds(tables: Schema, kept: KeyedTable, folder: str, query: str) -> N
     assert_same_rows(stored.toArrow(), sql_result(folder, query))
 
 
-def test_lines_are_withdrawn_when_their_row_id_recurs(spark, tables, deliver, awkward_dir):
+def test_lines_are_withdrawn_when_their_row_id_recurs(
+    spark, tables, deliver, awkward_dir, tmp_path, monkeypatch
+):
     data = SalesData.in_folder(spark, awkward_dir)
     lookups = pinned_lookups(tables, data.customers, data.products)
-    scratch = Path(shared_folder(spark).removeprefix("file:"))
-    before = set(scratch.iterdir())
+    # Other applications may be writing to the session's shared folder at the same time.
+    scratch = tmp_path / "scratch"
+    monkeypatch.setattr("salesmart.storage.scratch.shared_folder", lambda _: str(scratch))
     deliver(partial(orders.split_by_quality, lookups=lookups), by_arrival("orders_raw"))
-    assert set(scratch.iterdir()) == before
+    assert list(scratch.iterdir()) == []
     assert_holds(tables, orders.CLEAN, awkward_dir, "SELECT * FROM orders_clean")
     assert_holds(tables, orders.QUARANTINE, awkward_dir, "SELECT * FROM rejected_lines")
     assert_holds(tables, AGGREGATE, awkward_dir, "SELECT * FROM profit_aggregate")

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
+# The last penalties are charged to this many features at a time, to keep the copies small.
+_BLOCK_FEATURES = 2**16
+
 
 @dataclass(frozen=True)
 class Training:
@@ -36,6 +40,11 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
+    @cached_property
+    def self_products(self) -> np.ndarray:
+        """Each feature's factors times themselves."""
+        return (self.factors**2).sum(axis=0)
+
     def probabilities(self, examples: Sequence[np.ndarray]) -> np.ndarray:
         """An example is an array of distinct feature numbers."""
         return _Batch(self, examples).probabilities
@@ -48,29 +57,67 @@ class FactorizationMachine:
         freedom: np.ndarray,
         training: Training = Training(),
     ) -> FactorizationMachine:
-        """``freedom`` is a positive number per feature that divides the penalty on its weight."""
+        """``freedom`` is a positive number per feature that divides the penalty on its weight.
+
+        A step touches only the features of its batch. The others owe their penalties until their
+        next turn, which keeps a step cheap however many rare features there are.
+        """
         random = np.random.default_rng(training.seed)
         prior = np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 0.9))
-        factors = random.normal(0, 0.05, (training.factors, len(freedom)))
+        factors = random.normal(0, 0.05, (training.factors, len(freedom))).astype(np.float32)
         model = cls(np.array([prior]), np.zeros(len(freedom)), factors)
-        parts = model.bias, model.weights, model.factors
-        rates = training.rate, training.rate * freedom, training.rate / 2
-        squares = [np.full(part.shape, 1e-4) for part in parts]
-        weight_penalty = training.sparsity / freedom / max(len(labels), 1)
-        factor_penalty = training.factor_sparsity / max(len(labels), 1)
-        for _ in range(training.steps if len(labels) else 0):
+        squares = [np.full_like(part, 1e-4) for part in (model.bias, model.weights, factors)]
+        steps, paid = training.steps if len(labels) else 0, np.zeros(len(freedom), np.int32)
+
+        def penalised(own: np.ndarray, step: int) -> FactorizationMachine:
+            """The machine of some features, after the penalties of all steps before ``step``."""
+            part = cls(model.bias, model.weights[own], factors.take(own, 1))
+            owed = (step - paid[own]).astype(np.float32) * training.rate / max(len(labels), 1)
+            paid[own] = step
+            by_weight = owed * training.sparsity / np.sqrt(squares[1][own])
+            by_factor = owed / 2 * training.factor_sparsity / np.sqrt(squares[2].take(own, 1))
+            _shrink(part.weights, abs(part.weights), by_weight)
+            _shrink(part.factors, np.linalg.norm(part.factors, axis=0), by_factor)
+            return part
+
+        for step in range(steps):
             chosen = random.choice(len(labels), min(training.batch, len(labels)), replace=False)
-            slopes = _Batch(model, [examples[each] for each in chosen]).slopes(labels[chosen])
-            strides = []
-            for part, rate, square, slope in zip(parts, rates, squares, slopes):
-                square += slope**2
-                strides.append(rate / np.sqrt(square))
-                part -= strides[-1] * slope
-            _shrink(model.weights, abs(model.weights), strides[1] * weight_penalty)
-            _shrink(factors, np.linalg.norm(factors, axis=0), strides[2] * factor_penalty)
+            own, batch = renumbered([examples[each] for each in chosen])
+            part = penalised(own, step)
+            slopes = _Batch(part, batch).slopes(labels[chosen])
+            rates = training.rate, training.rate * freedom[own], training.rate / 2
+            for values, at, rate, square, slope in zip(
+                (part.bias, part.weights, part.factors), ([0], own, own), rates, squares, slopes
+            ):
+                slope = slope.astype(values.dtype)
+                grown = square.take(at, -1) + slope**2
+                values -= rate / np.sqrt(grown) * slope
+                _put(square, at, grown)
+            model.weights[own] = part.weights
+            _put(factors, own, part.factors)
+        for own in np.array_split(np.arange(len(freedom)), len(freedom) // _BLOCK_FEATURES + 1):
+            part = penalised(own, steps)
+            model.weights[own] = part.weights
+            _put(factors, own, part.factors)
         return model
 
 
+def renumbered(examples: Sequence[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The features that occur, in order, and the examples as places among those."""
+    occurs = np.zeros(max((each.max(initial=0) for each in examples), default=0) + 1, bool)
+    for example in examples:
+        occurs[example] = True
+    features, places = np.flatnonzero(occurs), np.empty(len(occurs), np.int32)
+    places[features] = np.arange(len(features))
+    return features, [places[example] for example in examples]
+
+
+def _put(target: np.ndarray, columns: np.ndarray, values: np.ndarray) -> None:
+    """Row by row, which is faster than assigning whole columns."""
+    for row, new in zip(np.atleast_2d(target), np.atleast_2d(values)):
+        row[columns] = new
+
+
 def _shrink(values: np.ndarray, sizes: np.ndarray, amount: np.ndarray) -> None:
     values *= np.maximum(sizes - amount, 0) / np.maximum(sizes, 1e-12)
 
@@ -81,14 +128,16 @@ class _Batch:
     def __init__(self, model: FactorizationMachine, examples: Sequence[np.ndarray]):
         sizes = np.array([len(example) for example in examples])
         self._model, self._features = model, np.concatenate(examples).astype(np.intp)
-        self._owners = np.repeat(np.arange(len(sizes)), sizes)
-        self._damping = 1 / np.sqrt(np.maximum(sizes, 1))
+        self._sizes, self._damping = sizes, 1 / np.sqrt(np.maximum(sizes, 1))
+        starts = (np.cumsum(sizes) - sizes)[sizes > 0]
 
         def total(values: np.ndarray) -> np.ndarray:
-            return np.bincount(self._owners, values[self._features], len(sizes))
+            sums = np.zeros(len(sizes))
+            sums[sizes > 0] = np.add.reduceat(values.take(self._features), starts)
+            return sums
 
         self._sums = np.array([total(row) for row in model.factors])
-        pairs = ((self._sums**2).sum(axis=0) - total((model.factors**2).sum(axis=0))) / 2
+        pairs = ((self._sums**2).sum(axis=0) - total(model.self_products)) / 2
         log_odds = model.bias + total(model.weights) + pairs * self._damping
         self.probabilities = (1 + np.tanh(log_odds / 2)) / 2
 
@@ -96,7 +145,7 @@ class _Batch:
         """The mean loss's gradient by the bias, the weights and the factors."""
 
         def per_feature(values: np.ndarray) -> np.ndarray:
-            return np.bincount(self._features, values[self._owners], len(self._model.weights))
+            return np.bincount(self._features, values.repeat(self._sizes), len(self._model.weights))
 
         errors = (self.probabilities - labels) / len(labels)
         damped, factors = errors * self._damping, self._model.factors

@@ -3,8 +3,9 @@
 Besides a weight per term, the model learns how terms interact in pairs. So it can flag an insult
 next to the mention of a group although neither is toxic alone, which no sum of weights can.
 
-A score depends on the set of words in the whole text and on nothing else. A text without known
-words, null included, gets the score of the bias. Labels that are null or name no document are
+Every word and stem is hashed into a fixed number of buckets, which are the features. A score
+depends on the set of words in the whole text and on nothing else. A text that fills no bucket seen
+in training, null included, gets the score of the bias. Labels that are null or name no document are
 ignored, and a document with conflicting labels is toxic. Without labels every score is 0.1.
 """
 
@@ -13,16 +14,17 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm import corpus
-from salesmart.llm.factorization import FactorizationMachine, Training
+from salesmart.llm.factorization import FactorizationMachine, Training, renumbered
+from salesmart.llm.near_dedup import Similarity, find_components
 from salesmart.llm.parcels import equal_runs
-from salesmart.llm.words import NOT_ALPHANUMERIC, HashIndex, Words, word_rule
+from salesmart.llm.words import NOT_ALPHANUMERIC, Words, word_rule
+from salesmart.operators.broadcasts import sized_lookup
 from salesmart.operators.joins import lookup_join
 from salesmart.storage.scratch import scratch_scope
 
@@ -31,22 +33,30 @@ _RULE = word_rule(NOT_ALPHANUMERIC, lower=True)
 _WIDE_PUNCTUATION = re.compile(r"[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]")
 # A word's beginning is a term too, so that what is learnt of one inflection holds for the others.
 _STEM_BYTES = 6
+# With this many buckets a harmless word seldom shares one with an insult.
+_BUCKET_BITS = 22
+_COPIES = Similarity(shingle_words=2)
 _PRIOR_DOCUMENTS, _LEAST_FREEDOM = 3, 0.02
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the known terms, and the machine whose features they are."""
+    """A machine whose features are the ``buckets`` with a weight or factors, and one more.
 
-    terms: np.ndarray
+    That last feature stands for each bucket whose weight and factors are all zero.
+    """
+
+    buckets: np.ndarray
     machine: FactorizationMachine
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add each document's ``score``, the chance that it is toxic. Nothing is shuffled."""
-        index = HashIndex(self.terms)
 
         def scores(texts: list[bytes]) -> Iterator[tuple]:
-            return zip(self.machine.probabilities(_known_terms(index, texts)).tolist())
+            features = np.full(2**_BUCKET_BITS, len(self.buckets), np.int32)
+            features[self.buckets] = np.arange(len(self.buckets))
+            examples = [features[own] for own in _buckets(texts)]
+            return zip(self.machine.probabilities(examples).tolist())
 
         return corpus.annotate(docs, scores, "score double")
 
@@ -55,62 +65,60 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 30_000,
-    max_terms: int = 4096,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks by ``doc_id`` as ``toxic``, 1, or not, 0.
 
-    The sample is the ``max_examples`` labelled documents whose ids hash lowest. Half of the
-    ``max_terms`` are those that go with either label most clearly, and the rest are the commonest,
-    which may matter only in pairs. Together the two limits bound the data that the fit holds.
+    Equal and near-equal texts with the same label count as the first of them. Of those documents,
+    the sample is the ``max_examples`` whose ids hash lowest, with all their terms.
     """
     with scratch_scope():
-        sample = corpus.stored(_labelled_sample(docs, labels, max_examples), "labelled")
-        terms, freedom = _choose_terms(sample, max_terms)
-        known = partial(_known_terms, HashIndex(terms))
-        described = corpus.annotate(sample, lambda texts: zip(known(texts)), "terms array<int>")
-        table = described.drop("text").toArrow().sort_by("doc_id")
-    examples = table["terms"].to_numpy(zero_copy_only=False)
-    machine = FactorizationMachine.fit(examples, table["toxic"].to_numpy(), freedom, training)
-    return ToxicityModel(terms, machine)
+        sample = _labelled_sample(docs, labels, max_examples)
+        described = corpus.annotate(sample, lambda texts: zip(_buckets(texts)), "terms array<int>")
+        table = corpus.stored(described.drop("text"), "examples").toArrow().sort_by("doc_id")
+    buckets, examples = renumbered(table["terms"].to_numpy(zero_copy_only=False))
+    toxic = table["toxic"].to_numpy()
+    freedom = _freedom(examples, toxic, len(buckets))
+    machine = FactorizationMachine.fit(examples, toxic, freedom, training)
+    nonzero = (machine.weights != 0) | machine.factors.any(axis=0)
+    weights = np.pad(machine.weights[nonzero], (0, 1))
+    factors = np.pad(machine.factors[:, nonzero], ((0, 0), (0, 1))).astype(float)
+    return ToxicityModel(buckets[nonzero], FactorizationMachine(machine.bias, weights, factors))
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
+    """Copies are merged before the draw, so that they cannot crowd other texts out of it."""
     verdicts = (
         labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL")
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic"))
     )
-    present = lookup_join(verdicts, docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-
-
-def _choose_terms(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen terms' hashes, sorted, and how freely each one's weight may grow."""
-    total, positives = sample.agg(F.count("*"), F.zeroifnull(F.sum("toxic"))).first()
-    counts = (
-        corpus.annotate(sample, _all_terms, "terms array<long>")
-        .select(F.explode("terms").alias("term"), "toxic")
-        .groupBy("term")
-        .agg(F.count("*").alias("documents"), F.sum("toxic").alias("toxic"))
-        .where("documents > 1")
+    verdicts = sized_lookup(verdicts, "small")
+    texts = lookup_join(docs.select("doc_id", "text"), verdicts, "doc_id", "left_semi")
+    # Texts without words are linked with nothing, but are all the same example.
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group")
+    originals = (
+        lookup_join(find_components(texts, _COPIES), verdicts, "doc_id", "inner")
+        .groupBy(group, "toxic")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .drop("group")
     )
-    counts = corpus.stored(counts, "term_counts")
-    rate, documents = (positives + 0.5) / (total + 1), F.col("documents")
-    chi_squared = (F.col("toxic") - rate * documents) ** 2 / (documents * (total + 1 - documents))
-    telling = counts.orderBy(chi_squared.desc(), "term").limit(limit // 2)
-    common = counts.orderBy(documents.desc(), "term").limit(limit - limit // 2)
-    chosen = telling.union(common).toArrow()
-    terms, rows = np.unique(chosen["term"].to_numpy().view(np.uint64), return_index=True)
-    seen, toxic = (chosen[name].to_numpy()[rows] for name in ("documents", "toxic"))
-    return terms, _freedom(seen, toxic, rate)
-
-
-def _freedom(seen: np.ndarray, toxic: np.ndarray, rate: float) -> np.ndarray:
-    """Grows with a term's smoothed odds ratio, so harmless words can hardly excuse an insult."""
-    odds = (toxic + _PRIOR_DOCUMENTS * rate) / (seen - toxic + _PRIOR_DOCUMENTS * (1 - rate))
+    chosen = originals.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return sample.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+
+
+def _freedom(examples: list[np.ndarray], labels: np.ndarray, features: int) -> np.ndarray:
+    """Grows with a term's smoothed odds ratio, so harmless words can hardly excuse an insult.
+
+    One toxic text is no evidence, or its rare words would take the blame for its insults.
+    """
+    counts = np.zeros((2, features), np.int32)
+    for example, label in zip(examples, labels):
+        counts[label, example] += 1
+    harmless, toxic = counts[0], np.maximum(counts[1] - 1, 0)
+    rate = (labels.sum() + 0.5) / (len(labels) + 1)
+    odds = (toxic + _PRIOR_DOCUMENTS * rate) / (harmless + _PRIOR_DOCUMENTS * (1 - rate))
     return np.maximum(np.log(odds * (1 - rate) / rate), 0) ** 2 / 3 + _LEAST_FREEDOM
 
 
@@ -125,16 +133,9 @@ def _terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.append(words.text_of, words.text_of[stemmed]), np.append(words.hashes, stems)
 
 
-def _all_terms(texts: list[bytes]) -> Iterator[tuple]:
-    owners, hashes = _terms(texts)
-    terms, numbers = np.unique(hashes.view(np.int64), return_inverse=True)
-    return ((terms[own],) for own in _per_text(owners, numbers, len(texts)))
-
-
-def _known_terms(index: HashIndex, texts: list[bytes]) -> list[np.ndarray]:
+def _buckets(texts: list[bytes]) -> list[np.ndarray]:
     owners, hashes = _terms(texts)
-    found, numbers = index.find(hashes)
-    return _per_text(owners[found], numbers, len(texts))
+    return _per_text(owners, (hashes >> 64 - _BUCKET_BITS).view(np.int64), len(texts))
 
 
 def _per_text(owners: np.ndarray, numbers: np.ndarray, texts: int) -> list[np.ndarray]:

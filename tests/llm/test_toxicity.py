@@ -13,7 +13,7 @@ from salesmart.llm import queries
 from salesmart.llm.factorization import Training
 from salesmart.llm.toxicity import fit_toxicity
 from salesmart.session import small_table
-from tests.llm.texts import odd_documents, prose
+from tests.llm.texts import edited, odd_documents, prose
 from tests.support import bag, by_key
 
 
@@ -32,6 +32,34 @@ def test_only_pairs_of_terms_can_tell_whom_a_word_insults(spark, documents, fact
     assert least <= np.mean([(scores[n] > 0.5) == cases[n][1] for n in range(800, 1000)]) <= most
 
 
+@pytest.mark.parametrize("edits", [0, 10], ids=["equal", "near_equal"])
+def test_a_long_text_copied_over_a_third_of_the_labels_hides_no_insult(spark, documents, edits):
+    insults = [f"oaf{n // 4 % 10}" * (n % 4 == 0) for n in range(300)]
+    rows = [(n, f"{prose(n, 30, 100)} {insult}") for n, insult in enumerate(insults)]
+    rant = f"{prose(1000, 5000, 100_000)} oaf0"
+    docs = documents(rows + [(n, edited(rant, n, edits)) for n in range(1000, 1100)])
+    marks = [(n, int(n % 4 == 0)) for n in range(200)]
+
+    def scores(copies: int) -> list[float]:
+        known = labels(spark, marks + [(1000 + n, 1) for n in range(copies)])
+        found = by_key(fit_toxicity(docs, known, max_examples=201).score(docs), "doc_id", "score")
+        return [found[n] for n in range(200, 300)]
+
+    with_copies = scores(100)
+    assert [score >= queries.TOXIC_FROM for score in with_copies] == [*map(bool, insults[200:])]
+    assert with_copies == pytest.approx(scores(1))
+
+
+def test_each_of_thousands_of_insults_raises_the_score(spark, documents):
+    insults = [f"x{n}" for n in range(6000)]
+    dealt = np.random.default_rng(0).permuted(np.tile(insults, (4, 1)), axis=1).reshape(120, -1)
+    texts = [*map(" ".join, dealt), *[prose(n, 30, 100) for n in range(120)]]
+    known = labels(spark, [(n, int(n < 120)) for n in range(240)])
+    model = fit_toxicity(documents([*enumerate(texts)]), known, training=Training(0, sparsity=0))
+    scores = by_key(model.score(documents([*enumerate(["", *insults])])), "text", "score")
+    assert min(scores[insult] for insult in insults) > scores[""]
+
+
 def test_odd_rows_and_clashing_columns(spark, documents):
     rows = [(n, prose(n, 30, 100) + " “Blockhéad”" * (n % 5 == 0)) for n in range(100)]
     rows += [*odd_documents(), (200, prose(0, 100_000, 100) + " BLOCKHÉADS")]

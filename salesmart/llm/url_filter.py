@@ -11,7 +11,7 @@ allowed. A page with null HTML has no links. Every page row comes back, repeated
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -19,11 +19,14 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import corpus
 from salesmart.operators.joins import lookup_join
+from salesmart.storage.scratch import Passes
 
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # The host of an anchor whose target is absolute or begins with '//'.
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
 _NODE = ["verdict", "host"]
+# A host that is still on the threshold at this relative error is a tie, which no pass can decide.
+_TIE_ERROR = 1e-12
 
 
 class Rule(NamedTuple):
@@ -56,7 +59,7 @@ def judge_pages(
     )
     winner = _winning_rule(rules)
     ruled = located.withColumns({"rule": winner["rule"], "verdict": winner["verdict"]})
-    reputation = host_reputation(_host_links(located), _seeds(ruled), damping, tolerance)
+    reputation = host_reputation(_host_links(located), _seeds(ruled), damping, tolerance, threshold)
 
     trust, distrust = F.zeroifnull("trust"), F.zeroifnull("distrust")
     by_links = F.when(distrust > threshold * (trust + distrust), "block").otherwise("allow")
@@ -66,44 +69,69 @@ def judge_pages(
 
 
 def host_reputation(
-    links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 0.01
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 0.01,
+    threshold: float | None = None,
 ) -> DataFrame:
     """The ``trust`` and ``distrust`` of every ``host`` that a seed reaches; each adds up to 1.
 
     ``links`` has a ``source`` and a ``target`` host, and ``seeds`` a ``host``, a ``verdict`` and a
-    positive ``weight``. Both ranks spread in the same passes, until no more than ``tolerance`` of
-    either is still on its way. A walk that meets a dead end starts again from the seeds.
+    positive ``weight``. A walk that meets a dead end starts again from the seeds.
+
+    Both ranks spread in the same passes, until every host in reach has them to within a relative
+    ``tolerance`` of its own final values, however small those are. With a ``threshold`` they go on
+    while the remaining error could carry any host's share of distrust across it.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("Ranks settle only with a damping below 1 and a positive tolerance")
-    spread = partial(_spread, links, seeds, damping, tolerance)
+    spread = partial(_spread, links, seeds, damping, tolerance, threshold)
     return corpus.stored_result(links.sparkSession, spread, "reputation")
 
 
-def _spread(links: DataFrame, seeds: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Sum the power series of PageRank. Each wave holds only the hosts that it has reached."""
-    steps = corpus.stored(_steps(links), "steps")
-    waves = [corpus.stored(seeds.groupBy(*_NODE).agg(F.sum("weight").alias("mass")), "wave")]
-    masses = [_masses(waves[0])]
-    while any(mass > tolerance * masses[0][verdict] for verdict, mass in masses[-1].items()):
-        passed_on = (
-            lookup_join(steps, waves[-1], _NODE, "inner")
-            .groupBy("verdict", F.col("next_host").alias("host"))
-            .agg((damping * F.sum(F.col("mass") / F.col("degree"))).alias("mass"))
+def _spread(
+    links: DataFrame, seeds: DataFrame, damping: float, tolerance: float, threshold: float | None
+) -> DataFrame:
+    """Sum the power series of PageRank: ``total`` of all waves so far, ``mass`` of the latest."""
+    steps, passes = corpus.stored(_steps(links), "steps"), Passes(links.sparkSession, "waves")
+    first_wave = seeds.groupBy(*_NODE).agg(F.sum("weight").alias("mass"))
+    reached, waves = passes.store(first_wave.withColumn("total", F.col("mass"))), 1
+    while not _is_settled(reached, waves, tolerance, threshold):
+        share = damping * F.col("mass") / F.col("degree")
+        passed_on = lookup_join(steps, reached.where("mass > 0"), _NODE, "inner").select(
+            "verdict", F.col("next_host").alias("host"), share.alias("mass"), share.alias("total")
         )
-        waves.append(corpus.stored(passed_on, "wave"))
-        masses.append(_masses(waves[-1]))
+        both = reached.withColumn("mass", F.lit(0.0)).unionByName(passed_on)
+        sums = F.sum("mass").alias("mass"), F.sum("total").alias("total")
+        reached, waves = passes.store(both.groupBy(*_NODE).agg(*sums)), waves + 1
+    return _ranks(reached)
 
-    def rank(verdict: str) -> Column:
-        total = sum(wave.get(verdict, 0.0) for wave in masses) or 1.0
-        return F.sum(F.when(F.col("verdict") == verdict, F.col("mass")).otherwise(0.0)) / total
 
-    ranks = rank("allow").alias("trust"), rank("block").alias("distrust")
-    return reduce(DataFrame.unionByName, waves).groupBy("host").agg(*ranks)
+def _is_settled(reached: DataFrame, waves: int, tolerance: float, threshold: float | None) -> bool:
+    """Whether further waves can neither move a rank by ``tolerance`` nor turn a verdict.
 
+    If the last of n waves makes up at most a share s of every total, all later waves together make
+    up at most n * s of any final total. A wave that reaches a new host has s = 1.
+    """
+    error = waves * (reached.agg(F.max(F.try_divide("mass", "total"))).first()[0] or 0.0)
+    if error >= min(tolerance, 1):
+        return False
+    if threshold is None or error <= _TIE_ERROR:
+        return True
+    sides = threshold * F.col("trust"), (1 - threshold) * F.col("distrust")
+    return _ranks(reached).where(F.least(*sides) > (1 - error) ** 2 * F.greatest(*sides)).isEmpty()
+
+
+def _ranks(reached: DataFrame) -> DataFrame:
+    totals = dict(reached.groupBy("verdict").sum("total").collect())
 
-def _masses(wave: DataFrame) -> dict[str, float]:
-    return dict(wave.groupBy("verdict").sum("mass").collect())
+    def rank(verdict: str) -> Column:
+        own = F.when(F.col("verdict") == verdict, F.col("total")).otherwise(0.0)
+        return F.sum(own) / (totals.get(verdict) or 1.0)
+
+    ranks = rank("allow").alias("trust"), rank("block").alias("distrust")
+    return reached.groupBy("host").agg(*ranks)
 
 
 def _steps(links: DataFrame) -> DataFrame:

@@ -111,15 +111,23 @@ def _index_entries(blocks: Iterator[tuple], min_words: int, index: Exchange) ->
 
 
 def _earliest_holders(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of (fingerprint, id, tag) records: the first per fingerprint, and the later ones' pairs."""
-    fingerprints, ids, tags = entries.take(np.argsort(entries[0]), 1)
+    """Of (fingerprint, id, tag) records: those of each first holder, and the later ones' pairs.
+
+    A first holder keeps a record for every block with the window, because a still earlier holder
+    may turn up at the next stop, and then each of those blocks needs its pair.
+    """
+    entries = entries.take(np.argsort(entries[0]), 1)
+    fingerprints, ids, tags = entries
     starts, sizes = equal_runs(fingerprints)
     first_ids = np.minimum.reduceat(ids, starts)
     group = np.repeat(np.arange(len(starts)), sizes)
     later = ids > first_ids[group]
     first_tags = np.maximum.reduceat(np.where(later, 0, tags), starts)
     pairs = np.vstack([tags[later], ids[later], first_tags[group[later]], first_ids[group[later]]])
-    return np.vstack([fingerprints[starts], first_ids, first_tags]), _without_repeats(pairs)[0]
+    firsts = np.vstack([fingerprints[starts], first_ids, first_tags])
+    if (in_other_block := ~later & (tags != first_tags[group])).any():
+        firsts = np.hstack([firsts, np.unique(entries.compress(in_other_block, 1), axis=1)])
+    return firsts, _without_repeats(pairs)[0]
 
 
 def _pair_hashes(pairs: np.ndarray) -> np.ndarray:

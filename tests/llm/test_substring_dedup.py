@@ -82,6 +82,17 @@ def test_texts_stitched_from_many_sources(documents, monkeypatch, tag_bits):
     assert summary(cut) == brute_force(rows, 7)
 
 
+@pytest.mark.parametrize("fan_out", [2, 512], ids=["several_hops", "one_hop"])
+def test_a_passage_goes_from_every_block_of_a_later_text(documents, monkeypatch, fan_out):
+    monkeypatch.setattr("salesmart.llm.parcels._FAN_OUT", fan_out)
+    monkeypatch.setattr("salesmart.llm.substring_dedup._INDEXED_BYTES", 10_000)
+    passage = prose(0, 13)
+    later = [(n, " ".join(f"{prose(n + k, 300)} {passage}" for k in range(8))) for n in (10, 20)]
+    docs = documents([(1, passage)]).union(documents(later))
+    cut = remove_repeated_passages(docs, 13)
+    assert summary(cut) == brute_force([(1, passage), *later], 13)
+
+
 def test_each_copy_of_a_text_is_parsed_once(documents):
     factors = long_factors(documents([(n, prose(1, 200)) for n in range(300)]), 13)
     assert bag(factors, "doc_id", "length") == {(n, 200): 1 for n in range(1, 300)}

@@ -12,10 +12,12 @@ from salesmart.plans.aggregate_upkeep import AGGREGATE, pinned_lookups
 from salesmart.plans.build import build_sales
 from salesmart.plans.partitions import refresh_years, store_by_year
 from salesmart.plans.reports import serve_reports
+from salesmart.sales import enrichment
 from salesmart.sales.corrections import judge_corrections
 from salesmart.sales.orders import LINE_COLUMNS, type_lines
+from salesmart.session import settings
 from salesmart.sources.specs import CUSTOMERS
-from salesmart.storage.release import Release
+from salesmart.storage.release import Release, overwrite
 from tests.files import customer_file, land
 from tests.rows import at
 from tests.support import bag, by_key
@@ -168,3 +170,40 @@ def test_a_refresh_leaves_the_files_of_other_years_alone(spark, make, tmp_path):
         assert stored == {1: 2021, 2: 2022, 3: 2022, 4: 2024}
     assert refresh_years(lines({}), str(table)) == []
     assert untouched and files(2021) == untouched
+
+
+@pytest.fixture
+def lookup_joins(spark, monkeypatch):
+    """The plans of all joins with a lookup, none of which counts as trivial."""
+    plans = []
+
+    def noted(rows, lookup, key, join=enrichment.lookup_join):
+        joined = join(rows, lookup, key)
+        plans.append(joined._jdf.queryExecution().sparkPlan().toString())
+        return joined
+
+    monkeypatch.setattr(enrichment, "lookup_join", noted)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield plans
+
+
+def test_correcting_a_fresh_build_broadcasts_no_lookup(make, tables, request):
+    raw = {"customers_raw": make.customers({}), "products_raw": make.products({})}
+    build_sales(SalesData({**raw, "orders_raw": make.orders({}, {})}.get), Release(tables))
+    plans = request.getfixturevalue("lookup_joins")
+    corrections.correct_published(tables, make.corrections({"profit": "1"}))
+    assert plans
+    for key in ("customer_id", "product_id"):
+        assert not any(f"BroadcastHashJoin [{key}" in plan for plan in plans)
+    assert bag(tables.read(AGGREGATE.name), "total_profit", "order_line_count") == {(13.5, 2): 1}
+
+
+def test_a_table_replaced_later_is_not_from_the_run_of_the_others(spark, tables):
+    release = Release(tables)
+    release.stage("lines", spark.range(1))
+    release.stage("lookup", spark.range(1))
+    release.publish()
+    assert Release(tables).from_one_run("lines", "lookup")
+    assert not Release(tables).from_one_run("lines", "absent")
+    overwrite(tables, "lookup", spark.range(2))
+    assert not Release(tables).from_one_run("lines", "lookup")

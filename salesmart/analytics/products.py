@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.numbers import money_sum, ratio
@@ -16,15 +16,36 @@ _DRILL_DOWN = ("order_year", "product_category", "product_sub_category")
 def rollup_profit(categorised: DataFrame) -> DataFrame:
     """Totals at every level from sub-category up to everything.
 
-    Lines are reduced to one row per customer and group before the rollup copies them per level.
+    Lines are first brought together by customer, in parts of bounded size over which a dominant
+    customer is split. Each customer is then counted once per level, in the first of their groups
+    there. So all measures add up, and the rollup copies only the groups' totals per level.
     """
-    per_customer = categorised.groupBy(*_DRILL_DOWN, "customer_id").agg(
-        F.count("*").alias("lines"), F.sum("price").alias("price"), F.sum("profit").alias("profit")
+    lines = categorised.select(*_DRILL_DOWN, "customer_id", "price", "profit")
+    # Spark would not split a part if the grouping relied on it, so the parts go by a hash.
+    lines = lines.withColumn("part", F.xxhash64("customer_id")).hint("rebalance", "part")
+    amounts = [F.sum(name).alias(name) for name in ("price", "profit")]
+    per_customer = lines.groupBy(*_DRILL_DOWN, "customer_id").agg(
+        F.count("*").alias("lines"), *amounts
     )
-    levels = per_customer.rollup(*_DRILL_DOWN).agg(
-        (len(_DRILL_DOWN) - F.bit_count(F.grouping_id())).alias("depth"),
+    own_groups = Window.partitionBy("customer_id").orderBy(*_DRILL_DOWN)
+    opens = [F.lag("customer_id").over(own_groups).isNull()]
+    for name in _DRILL_DOWN:
+        opens.append(opens[-1] | ~F.lag(name).over(own_groups).eqNullSafe(F.col(name)))
+    new_customers = {
+        f"customers_{depth}": F.when(is_first, F.col("customer_id"))
+        for depth, is_first in enumerate(opens)
+    }
+    counts = [F.count(name).alias(name) for name in new_customers]
+    groups = (
+        per_customer.withColumns(new_customers)
+        .groupBy(*_DRILL_DOWN)
+        .agg(F.sum("lines").alias("lines"), *amounts, *counts)
+    )
+    depth = len(_DRILL_DOWN) - F.bit_count(F.grouping_id())
+    levels = groups.rollup(*_DRILL_DOWN).agg(
+        depth.alias("depth"),
         F.sum("lines").alias("line_count"),
-        F.count_distinct("customer_id").alias("customer_count"),
+        F.get(F.array(*map(F.sum, new_customers)), depth).alias("customer_count"),
         money_sum("price").alias("total_price"),
         money_sum("profit").alias("total_profit"),
     )

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import SalesData, enrich_lines
+from salesmart.analytics.products import rollup_profit
 from salesmart.operators.broadcasts import LIMIT_SETTING, sized_lookup
 from salesmart.operators.dedup import repeated_serials
 from salesmart.operators.joins import lookup_join
@@ -21,7 +22,7 @@ from salesmart.session import settings
 from salesmart.storage.keyed import Batch, KeyedTable
 from salesmart.storage.scratch import materialize
 from salesmart.streaming.corrections import timely_pairs
-from tests.support import final_plan
+from tests.support import bag, final_plan
 
 # Thresholds in proportion to the test's rows, so that lookups are shuffled and skew is noticed.
 LIKE_A_CLUSTER = {
@@ -196,3 +197,22 @@ def test_the_corrections_of_any_hot_line_are_split_over_tasks(spark, hot_id):
     )
     with settings(spark, {**LIKE_A_CLUSTER, LIMIT_SETTING: "0"}):
         assert "skew=true" in final_plan(timely_pairs(loads, feed, timedelta(1), timedelta(14)))
+
+
+def test_the_rollup_splits_a_hot_customer_and_copies_no_customer_per_level(spark):
+    levels = ("order_year", "product_category", "product_sub_category")
+    lines = spark.range(0, 30_000, 1, 8).selectExpr(
+        "int(id % 2) AS order_year",
+        "string(id % 5) AS product_category",
+        "string(id % 7) AS product_sub_category",
+        "string(IF(id % 3 = 0, 1, id DIV 11)) AS customer_id",
+        "decimal(id) AS price",
+        "decimal(-id) AS profit",
+    )
+    measures = F.count("*"), F.count_distinct("customer_id"), F.sum("price"), F.sum("profit")
+    expected = bag(lines.rollup(*levels).agg(*measures))
+    with settings(spark, LIKE_A_CLUSTER):
+        rolled_up = rollup_profit(lines).drop("depth")
+        plan = final_plan(rolled_up)
+        assert bag(rolled_up) == expected
+    assert "skewed" in plan and not re.search("Expand .*customer_id", plan)

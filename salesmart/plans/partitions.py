@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from salesmart.operators.broadcasts import sized_lookup
@@ -11,7 +11,7 @@ from salesmart.operators.joins import lookup_join
 
 def store_by_year(lines: DataFrame, location: str) -> None:
     """Write a new table. Each task writes its own part of a year, so a big year is no burden."""
-    lines.write.partitionBy("order_year").parquet(location)
+    _by_year(lines).parquet(location)
 
 
 def refresh_years(new_lines: DataFrame, location: str) -> list[int]:
@@ -25,6 +25,14 @@ def refresh_years(new_lines: DataFrame, location: str) -> list[int]:
         stored = new_lines.sparkSession.read.schema(new_lines.schema).parquet(location)
         touched = stored.where(F.col("order_year").isin(years))
         kept = lookup_join(touched, sized_lookup(new_lines.select("row_id")), "row_id", "left_anti")
-        writer = kept.unionByName(new_lines).write.partitionBy("order_year")
+        writer = _by_year(kept.unionByName(new_lines))
         writer.option("partitionOverwriteMode", "dynamic").parquet(location, mode="overwrite")
     return years
+
+
+def _by_year(lines: DataFrame) -> DataFrameWriter:
+    """A task sorts all that it writes by year, so it gets a part of bounded size.
+
+    An input split would not do: its lines are many times larger once unpacked and enriched.
+    """
+    return lines.hint("rebalance", "row_id").write.partitionBy("order_year")

@@ -16,6 +16,7 @@ from salesmart.operators.dedup import repeated_serials
 from salesmart.operators.joins import lookup_join
 from salesmart.operators.salting import CountedLookup
 from salesmart.operators.screening import KeyScreen
+from salesmart.plans.partitions import refresh_years, store_by_year
 from salesmart.quality import audits
 from salesmart.queries import QUERIES
 from salesmart.session import settings
@@ -216,3 +217,19 @@ def test_the_rollup_splits_a_hot_customer_and_copies_no_customer_per_level(spark
         plan = final_plan(rolled_up)
         assert bag(rolled_up) == expected
     assert "skewed" in plan and not re.search("Expand .*customer_id", plan)
+
+
+def test_no_task_writes_a_whole_input_split_by_year(spark, tmp_path):
+    def most_lines_in_a_file() -> int:
+        files = spark.read.parquet(table).groupBy(F.input_file_name()).count()
+        return files.agg(F.max("count")).first()[0]
+
+    table = str(tmp_path / "by_year")
+    lines = spark.range(0, 20_000, 1, 1).selectExpr("id AS row_id", "2024 AS order_year")
+    small_parts = {**LIKE_A_CLUSTER, "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    with settings(spark, small_parts):
+        store_by_year(lines.where("row_id < 10000"), table)
+        assert most_lines_in_a_file() < 2500
+        refresh_years(lines.where("row_id >= 10000"), table)
+        assert most_lines_in_a_file() < 2500
+    assert spark.read.parquet(table).count() == 20_000

@@ -207,3 +207,14 @@ def test_a_table_replaced_later_is_not_from_the_run_of_the_others(spark, tables)
     assert not Release(tables).from_one_run("lines", "absent")
     overwrite(tables, "lookup", spark.range(2))
     assert not Release(tables).from_one_run("lines", "lookup")
+
+
+def test_a_batch_of_corrections_broadcasts_no_lookup(make, tables, lookup_joins):
+    pinned = pinned_lookups(tables, make.customers({}), make.products({}))
+    corrections.store_lines(tables, type_lines(make.orders({}, {})), pinned)
+    lookup_joins.clear()
+    corrections.merge_batch(tables, make.corrections({"profit": "1"}), pinned)
+    assert lookup_joins
+    for key in ("customer_id", "product_id"):
+        assert not any(f"BroadcastHashJoin [{key}" in plan for plan in lookup_joins)
+    assert bag(tables.read(AGGREGATE.name), "total_profit", "order_line_count") == {(13.5, 2): 1}

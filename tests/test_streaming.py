@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from salesmart import SalesData
 from salesmart.plans.aggregate_upkeep import AGGREGATE, pinned_lookups
+from salesmart.sales.orders import type_lines
 from salesmart.session import STATE_ON_DISK, settings
 from salesmart.sources.extracts import arriving_files
 from salesmart.sources.specs import ORDERS
@@ -197,3 +198,14 @@ def test_each_file_is_taken_once(spark, tmp_path, tables):
     receipts = tables.read("orders_receipts").selectExpr("source_file", "refusal IS NULL AS taken")
     taken = by_key(receipts, "source_file", "taken")
     assert taken == {"a": True, "cut": False, "a again": True, "b": True}
+
+
+def test_a_stream_looks_its_dates_up_and_reads_them_as_a_batch_does(spark, tmp_path):
+    inbox, typed, checkpoint = (str(tmp_path / name) for name in ("inbox", "typed", "checkpoint"))
+    pq.write_to_dataset(awkward_tables()["orders_raw"], inbox)
+    raw = spark.read.parquet(inbox)
+    lines = type_lines(spark.readStream.schema(raw.schema).parquet(inbox))
+    query = lines.writeStream.trigger(availableNow=True).start(typed, checkpointLocation=checkpoint)
+    query.awaitTermination()
+    assert "BroadcastHashJoin [order_date" in query._jsq.explainInternal(False)
+    assert bag(spark.read.parquet(typed)) == bag(type_lines(raw))

@@ -64,7 +64,9 @@ class FactorizationMachine:
         """
         random = np.random.default_rng(training.seed)
         prior = np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 0.9))
-        factors = random.normal(0, 0.05, (training.factors, len(freedom))).astype(np.float32)
+        factors = np.empty((training.factors, len(freedom)), np.float32)
+        for row in factors:
+            row[:] = random.normal(0, 0.05, len(row))
         model = cls(np.array([prior]), np.zeros(len(freedom)), factors)
         squares = [np.full_like(part, 1e-4) for part in (model.bias, model.weights, factors)]
         steps, paid = training.steps if len(labels) else 0, np.zeros(len(freedom), np.int32)

@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,9 +76,8 @@ def fit_toxicity(
     with scratch_scope():
         sample = _labelled_sample(docs, labels, max_examples)
         described = corpus.annotate(sample, lambda texts: zip(_buckets(texts)), "terms array<int>")
-        table = corpus.stored(described.drop("text"), "examples").toArrow().sort_by("doc_id")
-    buckets, examples = renumbered(table["terms"].to_numpy(zero_copy_only=False))
-    toxic = table["toxic"].to_numpy()
+        stored = corpus.stored(described.drop("text"), "examples")
+        buckets, examples, toxic = _training_set(stored.toArrow())
     freedom = _freedom(examples, toxic, len(buckets))
     machine = FactorizationMachine.fit(examples, toxic, freedom, training)
     nonzero = (machine.weights != 0) | machine.factors.any(axis=0)
@@ -108,6 +108,19 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     return sample.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
 
 
+def _training_set(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The buckets that occur, and the examples and their labels in the order of their ids.
+
+    Only views of the terms are put in order. Sorting the table would copy them several times over.
+    """
+    terms = []
+    for chunk in table["terms"].chunks:
+        values, borders = chunk.values.to_numpy(), chunk.offsets.to_pylist()
+        terms += [values[start:end] for start, end in zip(borders, borders[1:])]
+    order = np.argsort(table["doc_id"].to_numpy())
+    return *renumbered([terms[each] for each in order]), table["toxic"].to_numpy()[order]
+
+
 def _freedom(examples: list[np.ndarray], labels: np.ndarray, features: int) -> np.ndarray:
     """Grows with a term's smoothed odds ratio, so harmless words can hardly excuse an insult.
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from salesmart.llm import queries
+from salesmart.llm import queries, toxicity
 from salesmart.llm.factorization import Training
 from salesmart.llm.toxicity import fit_toxicity
 from salesmart.session import small_table
@@ -88,3 +88,14 @@ def test_held_out_labels_are_predicted_although_they_were_falsified(spark, data_
     assert len(tested) == held_out.sum()
     assert tested[tested.toxic == 1].predicted.mean() > 0.85
     assert tested[tested.toxic == 0].predicted.mean() < 0.01
+
+
+def test_examples_are_put_in_order_without_a_copy_of_their_table():
+    terms = pa.array([np.arange(n, n + 50_000) for n in (9, 2, 0, 1)], pa.list_(pa.int32()))
+    table = pa.table({"doc_id": [0, 30, 10, 20], "toxic": [0, 1, 0, 0], "terms": terms})
+    table = pa.concat_tables([table.slice(1, 1), table.slice(2)])
+    allocated = pa.default_memory_pool().total_bytes_allocated()
+    buckets, examples, toxic = toxicity._training_set(table)
+    assert pa.default_memory_pool().total_bytes_allocated() - allocated < table.nbytes / 10
+    assert [buckets[each].tolist() for each in examples] == terms.take([2, 3, 1]).to_pylist()
+    assert toxic.tolist() == [0, 0, 1]

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Callable, Generator, Iterator
+from collections.abc import Callable, Generator, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -72,14 +72,26 @@ def _sample_depth(depth: int) -> int:
 
 def _whole(values: np.ndarray, depth: int) -> np.ndarray:
     """Which positions have ``depth`` symbols before the next separator or the end."""
-    separators = np.cumsum(np.concatenate([[False], values == 0, np.ones(depth, bool)]))
-    return separators[depth : depth + len(values)] == separators[: len(values)]
+    whole, covered = np.concatenate([values != 0, np.zeros(depth - 1, bool)]), 1
+    while covered < depth:
+        step = min(covered, depth - covered)
+        whole, covered = whole[:-step] & whole[step:], covered + step
+    return whole
+
+
+def _symbols(
+    values: np.ndarray, starts: np.ndarray, steps: Sequence[int], blank: int = 0
+) -> np.ndarray:
+    """Records of the symbols so many ``steps`` after each start, behind some ``blank`` fields."""
+    records = np.empty((blank + len(steps), len(starts)), np.int64)
+    for field, step in zip(records[blank:], steps):
+        values[step:].take(starts, out=field, mode="clip")
+    return records
 
 
 def _prefixes(depth: int, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     wanted = _whole(values, depth)
-    starts = np.flatnonzero(wanted)
-    return wanted, np.vstack([values[starts + step] for step in range(depth)])
+    return wanted, _symbols(values, np.flatnonzero(wanted), range(depth))
 
 
 def _sample_positions(count: int) -> np.ndarray:
@@ -90,7 +102,7 @@ def _sample_positions(count: int) -> np.ndarray:
 def _triples(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     positions = _sample_positions(len(values))
     wanted = _whole(np.pad(values, (0, 3)), 3)[positions]
-    return wanted, np.vstack([values[positions[wanted] + step] for step in range(3)])
+    return wanted, _symbols(values, positions[wanted], range(3))
 
 
 def _own_names(bits: int, shards: Iterator[tuple]) -> Iterator[tuple]:
@@ -113,10 +125,11 @@ def _suffix_records(
     rank_at[_sample_positions(len(values))] = sample_ranks
     wanted = _whole(values, depth)
     starts = np.flatnonzero(wanted)
-    residue = starts % 3
-    near, far = rank_at[starts + (residue == 0)], rank_at[starts + 2 - (residue == 1)]
-    steps = [0, 1, *range(3 * _sample_depth(depth), depth)]
-    return wanted, np.vstack([residue, near, far, *[values[starts + step] for step in steps]])
+    records = _symbols(values, starts, [0, 1, *range(3 * _sample_depth(depth), depth)], blank=3)
+    residue = np.subtract(starts, starts // 3 * 3, out=records[0])
+    rank_at.take(starts + (residue == 0), out=records[1], mode="clip")
+    rank_at[1:].take(starts + (residue != 1), out=records[2], mode="clip")
+    return wanted, records
 
 
 def _merged_order(records: np.ndarray) -> np.ndarray:
@@ -146,25 +159,41 @@ def _counts_below(values: np.ndarray, limit: int) -> np.ndarray:
 
 
 def _tuple_order(fields: np.ndarray | list[np.ndarray]) -> np.ndarray:
-    """Dense lexicographic ranks. Fields share one sort for as long as they fit into one number."""
-    key = fields[0]
-    for field in fields[1:]:
-        if _bits(key) + _bits(field) > 63:
-            key = _dense(key)
-        if _bits(key) + _bits(field) > 63:
-            field = _dense(field)
-        key = key << _bits(field) | field
+    """Dense lexicographic ranks. Each sort takes the ranks so far and as many more bits as fit."""
+    room = 63 - len(fields[0]).bit_length()
+    key, used = 0, 0
+    for field in map(_narrowed, fields):
+        left = _bits(field)
+        while used + left > room:
+            left -= room - used
+            key = _dense(key << room - used | field >> left)
+            field, used = field & (1 << left) - 1, _bits(key)
+        key, used = key << left | field if used else field, used + left
     return _dense(key)
 
 
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Values in the same order, less the idle bits between a rank's range and its place there."""
+    if _bits(values) <= 32:
+        return values
+    low = values & 2**32 - 1
+    return values >> 32 << _bits(low) | low
+
+
 def _bits(values: np.ndarray) -> int:
     return int(values.max(initial=0)).bit_length()
 
 
 def _dense(values: np.ndarray) -> np.ndarray:
-    order = np.argsort(values)
-    ascending, ranks = values[order], np.zeros(len(values), np.int64)
-    ranks[order[1:]] = np.cumsum(ascending[1:] != ascending[:-1])
+    """Dense ranks of values with room for their positions, which spares a far slower argsort."""
+    shift = len(values).bit_length()
+    tagged = values << shift
+    tagged |= np.arange(len(values))
+    tagged.sort()
+    order = tagged & (1 << shift) - 1
+    tagged >>= shift
+    ranks = np.zeros(len(values), np.int64)
+    ranks[order[1:]] = (tagged[1:] != tagged[:-1]).astype(np.int64).cumsum()
     return ranks
 
 

@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from salesmart.llm import parcels, queries
+from salesmart.llm import difference_cover, parcels, queries
 from salesmart.llm.difference_cover import suffix_ranks
 from salesmart.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.texts import Document, edited, odd_documents, prose, sha256, windows
@@ -89,3 +89,14 @@ def test_nothing_to_sort(documents, rows):
 
 def test_the_sample_corpus(spark, corpus_dir, sample_documents):
     assert bag(queries.repeated_bytes(spark, corpus_dir)) == brute_force(sample_documents, 200)
+
+
+@pytest.mark.parametrize("widths", [(9, 9), (27, 27, 27), (63, 1, 63), (0, 40, 0, 54)])
+def test_records_of_any_width_are_ranked_without_an_indirect_sort(monkeypatch, widths):
+    chance = np.random.default_rng(0)
+    fields = [chance.choice(chance.integers(2**width, size=9), 500) for width in widths]
+    fields[0] ^= chance.integers(2, size=500) * bool(widths[0])
+    records = list(zip(*fields))
+    ranks = {record: rank for rank, record in enumerate(sorted(set(records)))}
+    monkeypatch.delattr(np, "argsort")
+    assert difference_cover._tuple_order(fields).tolist() == [ranks[each] for each in records]
